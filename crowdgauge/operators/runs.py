@@ -18,6 +18,10 @@ from crowdgauge.operators.readings import dedup_keep_last, floor_time
 
 BLOCK_MINUTES = 6 * 60
 
+# A counter is frozen once it has shown the same count this often and for this long.
+FROZEN_READINGS = 4
+FROZEN_SPAN = timedelta(hours=2)
+
 Adjacent = Callable[[Column, Column], Column]
 
 
@@ -71,7 +75,7 @@ def find_runs(readings: DataFrame, value: Column, adjacent: Adjacent) -> DataFra
 
 
 def frozen_counters(
-    readings: DataFrame, min_readings: int = 4, min_span: timedelta = timedelta(hours=2)
+    readings: DataFrame, min_readings: int = FROZEN_READINGS, min_span: timedelta = FROZEN_SPAN
 ) -> DataFrame:
     """The stretches within a day in which a counter kept showing one count other than 0."""
     counted = dedup_keep_last(readings).dropna(subset="occupancy")
