@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from crowdgauge.operators.readings import (
     latest_per_slot,
     prepare_readings,
 )
-from crowdgauge.schemas import WEEK
-from crowdgauge.sources.store import PartitionedTable, write_weekly_partitions
+from crowdgauge.schemas import READINGS, WEEK
+from crowdgauge.sources.store import PartitionedTable, weekly_table, write_weekly_partitions
 from crowdgauge.sources.tables import read_table, read_tables
-from crowdgauge.sources.week_range import Week, WeekRange
+from crowdgauge.sources.week_range import ALL_WEEKS, WeekRange
 
 
 def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -34,38 +32,48 @@ def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     return table.read().drop(*WEEK)
 
 
-def _with_origin(readings: DataFrame, origin: str) -> DataFrame:
-    return clamp_negatives(latest_per_slot(readings)).drop("seq").withColumn("origin", F.lit(origin))
-
+def refresh_weeks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Replace, whole, each place's stored weeks that occur in the re-read `fresh_readings`.
 
-def store_for_refresh(readings: DataFrame, path: str) -> PartitionedTable:
-    """Start the table that `refresh_weeks` keeps: one clamped row per slot, with its `origin`."""
-    return write_weekly_partitions(_with_origin(readings, "stored"), path)
+    The first run stores `readings` beforehand. The table has one clamped row per slot, with its
+    `origin`: 'stored' or 'fresh'.
+    """
 
+    def slots(name: str, origin: str) -> DataFrame:
+        latest = latest_per_slot(read_table(spark, input_dir, name)).drop("seq")
+        return clamp_negatives(latest).withColumn("origin", F.lit(origin))
 
-def refresh_weeks(table: PartitionedTable, fresh: DataFrame) -> None:
-    """Replace, whole, each place's weeks that occur in the re-read `fresh`."""
-    slots = _with_origin(fresh, "fresh")
-    table.rewrite(table.partitions_of(fresh), lambda stored: merging.refresh_tail(stored, slots))
-
+    history, fresh = slots("readings", "stored"), slots("fresh_readings", "fresh")
+    table = weekly_table(spark, f"{output_dir}/readings", history.schema)
+    table.initialize(history)
+    table.rewrite(table.partitions_of(fresh), lambda stored: merging.refresh_tail(stored, fresh))
+    return table.read().drop(*WEEK)
 
-def store_for_upsert(readings: DataFrame, path: str) -> PartitionedTable:
-    """Start the table that `upsert_slots` keeps: one unchanged row per slot, with its `action`."""
-    slots = latest_per_slot(readings).drop("seq").withColumn("action", F.lit("kept"))
-    return write_weekly_partitions(slots, path)
 
+def upsert_readings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge the late and corrected `fresh_readings` into the stored slots. Nothing is deleted.
 
-def upsert_slots(table: PartitionedTable, fresh: DataFrame) -> None:
-    """Merge late and corrected readings by place and slot. Nothing is deleted."""
+    The first run stores `readings` beforehand. Counters are kept as they came.
+    """
+    readings, fresh = read_tables(spark, input_dir, "readings", "fresh_readings")
+    history = latest_per_slot(readings).drop("seq").withColumn("action", F.lit("kept"))
     slots = latest_per_slot(fresh)
+    table = weekly_table(spark, f"{output_dir}/readings", history.schema)
+    table.initialize(history)
     table.rewrite(table.partitions_of(fresh), lambda stored: merging.upsert(stored, slots))
+    return table.read().drop(*WEEK)
+
+
+def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A weekly table of readings as they arrived, which collectors append to."""
+    return weekly_table(spark, path, READINGS)
 
 
-def compact(table: PartitionedTable, weeks: Sequence[Week] | None = None) -> None:
-    """Rewrite weeks of raw readings, by default all, into few files without superseded rows."""
+def compact(table: PartitionedTable, week_range: WeekRange = ALL_WEEKS) -> None:
+    """Rewrite weeks of a `raw_table` into few files, keeping the last row per place and time."""
     table.finish_interrupted()
-    chosen = table.partitions() if weeks is None else weeks
-    table.rewrite(chosen, lambda stored: dedup_keep_last(stored.drop(*WEEK)))
+    weeks = week_range.choose(table.partitions())
+    table.rewrite(weeks, lambda stored: dedup_keep_last(stored.drop(*WEEK)))
 
 
 def week_figures(stored: DataFrame) -> DataFrame:

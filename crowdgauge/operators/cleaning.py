@@ -42,7 +42,11 @@ def slot_quartiles(series: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
         with_calendar(series, "dow", "slot")
         .repartition(*keys, "dow", "slot")
         .groupBy(*keys, "dow", "slot")
-        .agg(F.count("*").alias("n_readings"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
+        .agg(
+            F.count("occupancy").alias("n_readings"),
+            quartiles[0].alias("q1"),
+            quartiles[1].alias("q3"),
+        )
         .withColumns(dict(zip(("low", "high"), fence())))
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from crowdgauge.jobs import history, statistics
 from crowdgauge.operators import merging
 from crowdgauge.queries.settings import BATCHES
-from crowdgauge.schemas import READINGS, WEEK
+from crowdgauge.schemas import WEEK
 from crowdgauge.sources.arrivals import arrival_batches
 from crowdgauge.sources.folders import materialize, scratch_folder
-from crowdgauge.sources.store import weekly_table, write_weekly_partitions
+from crowdgauge.sources.store import write_weekly_partitions
 from crowdgauge.sources.tables import read_table, read_tables
 from crowdgauge.sources.week_range import WeekRange
 
@@ -31,10 +31,7 @@ def prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the re-read weeks have replaced their stored rows."""
-    readings, fresh = read_tables(spark, data_dir, "readings", "fresh_readings")
-    table = history.store_for_refresh(readings, scratch_folder(spark, "history"))
-    history.refresh_weeks(table, fresh)
-    return table.read().drop(*WEEK)
+    return history.refresh_weeks(spark, data_dir, scratch_folder(spark, "history"))
 
 
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +41,7 @@ def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after late and corrected readings were merged into it by key."""
-    readings, fresh = read_tables(spark, data_dir, "readings", "fresh_readings")
-    table = history.store_for_upsert(readings, scratch_folder(spark, "history"))
-    history.upsert_slots(table, fresh)
-    return table.read().drop(*WEEK)
+    return history.upsert_readings(spark, data_dir, scratch_folder(spark, "history"))
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +51,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_weekly_store(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Per week, what compaction makes of readings that were appended batch by batch."""
-    table = weekly_table(spark, scratch_folder(spark, "history"), READINGS)
+    table = history.raw_table(spark, scratch_folder(spark, "history"))
     for batch in arrival_batches(read_table(spark, data_dir, "readings"), batches):
         table.append(batch)
     before = materialize(table.read().groupBy(*WEEK).agg(F.count("*").alias("rows_before")))

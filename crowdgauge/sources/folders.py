@@ -74,7 +74,8 @@ class OwnFolder(SharedPath):
         self._fs.deleteOnExit(self._path)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """`spark.checkpoint.dir`. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -87,7 +88,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below `spark.checkpoint.dir`, for a job that was given no output folder."""
-    return str(OwnFolder(spark, _scratch_root(spark), label))
+    return str(OwnFolder(spark, scratch_root(spark), label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     choice of joins. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, _scratch_root(spark), "intermediate")
+    folder = OwnFolder(spark, scratch_root(spark), "intermediate")
     folder.remove_when_application_ends()
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -25,6 +25,7 @@ Partition = tuple[int, ...]
 _STAGED = "_staged"
 _APPLIED = "_applied"
 _READY = "_READY"
+_FIRST_LOAD = "first-load"
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,6 +80,12 @@ class PartitionedTable:
         self.finish_interrupted()
         self._overwrite(rows)
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Fill the table with its first rows. Once that has succeeded, this does nothing."""
+        if not self._receipt(_FIRST_LOAD).exists():
+            self.overwrite(rows)
+            self._receipt(_FIRST_LOAD).write_marker()
+
     def rewrite(
         self,
         partitions: Sequence[Partition],
