@@ -22,14 +22,14 @@ WEEK_RULES = ("iso", "first_monday")
 # The first day of each season as (month, day), in calendar order.
 SEASON_STARTS = {"spring": (3, 20), "summer": (6, 21), "autumn": (9, 23), "winter": (12, 21)}
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def wall_clock(moment: date | datetime) -> Column:
     """A wall-clock literal. `F.lit` would read a datetime in the local zone of the process."""
     if isinstance(moment, datetime) and moment.tzinfo is not None:
         raise ValueError(f"times are wall clock and carry no zone: {moment}")
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def duration(span: timedelta) -> Column:
@@ -55,12 +55,12 @@ def slot_timestamp(day: Column, slot: Column) -> Column:
 
 def epoch_minutes(ts: Column) -> Column:
     """Minutes from 1970-01-01 00:00 to a time on a full minute, for arithmetic on grids."""
-    return F.floor((ts - wall_clock(_EPOCH)).cast("long") / 60)
+    return F.floor((ts - wall_clock(EPOCH)).cast("long") / 60)
 
 
 def from_epoch_minutes(minutes: Column) -> Column:
     """The inverse of `epoch_minutes`."""
-    return F.timestamp_add("MINUTE", minutes, wall_clock(_EPOCH))
+    return F.timestamp_add("MINUTE", minutes, wall_clock(EPOCH))
 
 
 def microseconds(span: Column) -> Column:
@@ -70,12 +70,12 @@ def microseconds(span: Column) -> Column:
 
 def as_instant(ts: Column) -> Column:
     """A wall-clock time read as UTC. Watermarks accept instants only."""
-    return F.timestamp_micros(microseconds(ts - wall_clock(_EPOCH)))
+    return F.timestamp_micros(microseconds(ts - wall_clock(EPOCH)))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """The inverse of `as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))
 
 
 def iso_year(ts: Column | str) -> Column:
@@ -90,7 +90,7 @@ def iso_week_key(ts: Column | str) -> dict[str, Column]:
 
 def week_start(ts: Column | str) -> Column:
     """The date of the Monday on or before `ts`."""
-    return F.trunc(F.to_date(ts), "week")
+    return F.date_sub(F.to_date(ts), F.weekday(ts))
 
 
 def weeks_in_year(year: Column) -> Column:
@@ -157,4 +157,4 @@ def lookback_start(as_of: datetime, weeks: int = 0) -> datetime:
 def slot_end(moment: datetime) -> datetime:
     """The end, exclusive, of the quarter hour that holds `moment`."""
     step = timedelta(minutes=SLOT_MINUTES)
-    return moment - (moment - _EPOCH) % step + step
+    return moment - (moment - EPOCH) % step + step

@@ -17,6 +17,8 @@ from crowdgauge.sources.store import PartitionedTable, weekly_table, write_weekl
 from crowdgauge.sources.tables import read_table, read_tables
 from crowdgauge.sources.week_range import ALL_WEEKS, WeekRange
 
+FEED_INPUTS = ("readings", "snapshots", "weekly_logs", "places")
+
 
 def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the canonical table of the raw `readings`, partitioned by week."""
@@ -27,8 +29,8 @@ def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 
 def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Unite stored readings, landed responses and old logs in one weekly table."""
-    feeds = read_tables(spark, input_dir, "readings", "snapshots", "weekly_logs", "places")
-    table = write_weekly_partitions(merging.merge_feeds(*feeds), f"{output_dir}/readings")
+    counts = merging.feed_counts(*read_tables(spark, input_dir, *FEED_INPUTS))
+    table = write_weekly_partitions(merging.merge_feeds(counts), f"{output_dir}/readings")
     return table.read().drop(*WEEK)
 
 

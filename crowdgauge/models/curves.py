@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.timeparts import MINUTES_PER_DAY, SLOT_MINUTES
 from crowdgauge.operators.readings import with_calendar
 
-# Monday to Friday share a curve; Saturday and Sunday have their own.
-DAY_TYPES = (0, 5, 6)
-CURVE_KEY = ["place_id", "day_type", "slot"]
+# A curve has a point per quarter hour of three types of day: Monday to Friday, Saturday, Sunday.
+DAY_POINTS = MINUTES_PER_DAY // SLOT_MINUTES
+CURVE_POINTS = 3 * DAY_POINTS
+_POINT = f"int(greatest(dow - 4, 0) * {DAY_POINTS} + slot / {SLOT_MINUTES})"
 
 # A closed day can hold a stray count, so a day is open only above this share of non-zero counts.
 OPEN_SHARE = 0.1
@@ -18,58 +19,52 @@ OPEN_SHARE = 0.1
 NEIGHBOUR_WEIGHT = 4
 
 
-def with_day_type(rows: DataFrame) -> DataFrame:
-    """Add `date`, `dow`, `slot` and the `day_type` whose curve applies."""
-    dated = with_calendar(rows, "date", "dow", "slot")
-    return dated.withColumn("day_type", F.expr("IF(dow < 5, 0, dow)"))
-
-
 def share_occupied() -> Column:
     """Aggregate: the share of counts above 0, to compare with `OPEN_SHARE`."""
     return F.expr("avg(int(occupancy > 0))")
 
 
+def _median_points(series: DataFrame) -> DataFrame:
+    """Every `point` of every place's curve, with the `median` of its `n` readings on open days."""
+    is_open = share_occupied().over(Window.partitionBy("place_id", "date")) > OPEN_SHARE
+    return (
+        with_calendar(series.repartition("place_id"), "date", "dow", "slot")
+        .withColumn("occupancy", F.when(is_open, F.col("occupancy")))
+        .groupBy("place_id", F.expr(_POINT).alias("point"))
+        .agg(F.median("occupancy").alias("median"), F.count("occupancy").alias("n"))
+        .groupBy("place_id")
+        .agg(F.expr("map_from_entries(collect_list((point, (median, n)))) AS known"))
+        .selectExpr("*", f"explode(sequence(0, {CURVE_POINTS - 1})) AS point")
+        .selectExpr("place_id", "point", "known[point].median AS median", "known[point].n AS n")
+    )
+
+
 def typical_curves(series: DataFrame) -> DataFrame:
-    """`typical` for every place, day type and quarter hour: a smoothed median over open days.
+    """Each place's `curve`: an array of smoothed medians over its open days.
 
     The fewer readings a slot has, the more it leans on the nearest slots before and after it. A
-    day type without any readings borrows from the others, so the curves have no holes.
+    type of day without any readings borrows from the others, so a curve has no holes.
     """
-    day = Window.partitionBy("place_id", "date")
-    medians = (
-        with_day_type(series.repartition("place_id"))
-        .withColumn("occupancy", F.when(share_occupied().over(day) > OPEN_SHARE, F.col("occupancy")))
-        .groupBy(*CURVE_KEY)
-        .agg(F.median("occupancy").alias("median"), F.count("occupancy").alias("n"))
-    )
-    all_slots = F.expr(f"sequence(0, {MINUTES_PER_DAY - 1}, {SLOT_MINUTES})")
-    known = F.map_from_entries(F.collect_list(F.expr("(day_type * 10000 + slot, (median, n))")))
-    grid = (
-        medians.groupBy("place_id")
-        .agg(known.alias("known"))
-        .withColumn("day_type", F.explode(F.lit(list(DAY_TYPES))))
-        .withColumn("slot", F.explode(all_slots))
-        .withColumn("cell", F.expr("try_element_at(known, day_type * 10000 + slot)"))
-        .select(*CURVE_KEY, "cell.*")
-    )
-
-    curve = Window.partitionBy("place_id", "day_type").rowsBetween(Window.unboundedPreceding, -1)
+    day = Window.partitionBy("place_id", "day_type").rowsBetween(Window.unboundedPreceding, -1)
     nearest = {
-        "before": F.last("median", ignorenulls=True).over(curve.orderBy("slot")),
-        "after": F.last("median", ignorenulls=True).over(curve.orderBy(F.desc("slot"))),
+        "before": F.last("median", ignorenulls=True).over(day.orderBy("point")),
+        "after": F.last("median", ignorenulls=True).over(day.orderBy(F.desc("point"))),
     }
-    smoothed = F.expr(
-        f"""coalesce((n * median + {NEIGHBOUR_WEIGHT} * (before + after) / 2) / (n + {NEIGHBOUR_WEIGHT}),
-                     median, (before + after) / 2, before, after)"""
-    )
-    other_days = F.avg("smoothed").over(Window.partitionBy("place_id", "slot"))
+    around = "(before + after) / 2"
+    blend = f"(n * median + {NEIGHBOUR_WEIGHT} * {around}) / (n + {NEIGHBOUR_WEIGHT})"
+    same_time = Window.partitionBy("place_id", F.col("point") % DAY_POINTS)
     return (
-        grid.withColumns(nearest)
-        .withColumn("smoothed", smoothed)
-        .select(*CURVE_KEY, F.coalesce("smoothed", other_days, F.lit(0.0)).alias("typical"))
+        _median_points(series)
+        .withColumn("day_type", F.expr(f"point div {DAY_POINTS}"))
+        .withColumns(nearest)
+        .withColumn("own", F.expr(f"coalesce({blend}, median, {around}, before, after)"))
+        .withColumn("typical", F.coalesce("own", F.avg("own").over(same_time), F.lit(0.0)))
+        .groupBy("place_id")
+        .agg(F.expr("sort_array(collect_list((point, typical))).typical AS curve"))
     )
 
 
 def with_typical(rows: DataFrame, curves: DataFrame) -> DataFrame:
-    """Add `typical` to rows with a `place_id` and a floored `ts`. Places without curves drop out."""
-    return with_day_type(rows).join(curves, CURVE_KEY)
+    """Add `date`, `dow`, `slot` and the curve's `typical` there. Places without one drop out."""
+    dated = with_calendar(rows.join(curves, "place_id"), "date", "dow", "slot")
+    return dated.withColumn("typical", F.expr(f"curve[{_POINT}]")).drop("curve")

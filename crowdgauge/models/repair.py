@@ -15,6 +15,10 @@ from crowdgauge.models.curves import typical_curves, with_typical
 from crowdgauge.operators.readings import clamp_negatives, latest_per_slot, with_centre
 from crowdgauge.operators.runs import FROZEN_READINGS, FROZEN_SPAN
 
+# A day's only negative count is taken for a miscount, not for a reset, down to this value.
+LOWEST_MISCOUNT = -3
+
+_INT_MAX = 2**31 - 1
 _SO_FAR = (Window.unboundedPreceding, 0)
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -24,85 +28,85 @@ def _find_resets(slots: DataFrame) -> DataFrame:
     """Add `reset_no`, the number of the day's resets so far, and each reading's `shortfall`.
 
     The shortfall is how far a count lies below where the three readings before it were heading. A
-    reset shows in the entry total, which starts over. If instead the count turns negative, the
-    reset is put at the largest shortfall up to then.
+    reset shows in the entry total, which starts over. Where counts turn negative without that, it
+    is placed at the steepest fall to about 0 that precedes them.
     """
     day = Window.partitionBy("place_id", "date").orderBy("ts")
-    so_far, whole = day.rowsBetween(*_SO_FAR), day.rowsBetween(*_WHOLE)
-    last_entries = F.last("entries", ignorenulls=True).over(day.rowsBetween(*_BEFORE))
-    recent = F.array_compact(F.array(*[F.lag("surplus", back).over(day) for back in (1, 2, 3)]))
-    candidate = "IF(negatives_before = 0 AND restarts = 0, shortfall, NULL)"
+    before, so_far, whole = (day.rowsBetween(*frame) for frame in (_BEFORE, _SO_FAR, _WHOLE))
+    surplus = F.expr("occupancy - typical")
+    past = {
+        "recent": F.array(*[F.lag(surplus, back, 0).over(day) for back in (1, 2, 3)]),
+        "last_entries": F.last("entries", ignorenulls=True).over(before),
+        "negatives_before": F.expr("count_if(occupancy < 0)").over(before),
+    }
+    signs = {
+        "shortfall": F.sort_array("recent")[1] - surplus,
+        "restarts": F.expr("count_if(entries < last_entries / 2)").over(so_far),
+    }
+    fall = "IF(negatives_before = 0 AND restarts = 0, shortfall - 2D * greatest(occupancy, 0), NULL)"
+    unexplained = {
+        "n_negative": F.expr("count_if(occupancy < 0 AND restarts = 0)").over(whole),
+        "lowest": F.expr("min(IF(restarts = 0, occupancy, NULL))").over(whole),
+        "fell_at": F.expr(f"max_by(ts, {fall})").over(whole),
+    }
+    after_fall = f"(n_negative > 1 OR lowest < {LOWEST_MISCOUNT}) AND ts >= fell_at"
     return (
-        slots.withColumn("surplus", F.expr("occupancy - typical"))
-        .withColumns({"recent": F.sort_array(recent), "restart": F.col("entries") < last_entries / 2})
-        .withColumn("shortfall", F.expr("coalesce(get(recent, int((size(recent) - 1) / 2)), 0) - surplus"))
-        .withColumns(
-            {
-                "restarts": F.count_if("restart").over(so_far),
-                "negatives_before": F.expr("count_if(occupancy < 0)").over(day.rowsBetween(*_BEFORE)),
-            }
-        )
-        .withColumns(
-            {
-                "unexplained": F.expr("bool_or(occupancy < 0 AND restarts = 0)").over(whole),
-                "steepest_at": F.expr(f"max_by(ts, {candidate})").over(whole),
-            }
-        )
-        .withColumn("reset_no", F.expr("restarts + IF(unexplained AND ts >= steepest_at, 1, 0)"))
+        slots.withColumns(past)
+        .withColumns(signs)
+        .withColumns(unexplained)
+        .withColumn("reset_no", F.expr(f"restarts + IF({after_fall}, 1, 0)"))
     )
 
 
 def _undo_resets(slots: DataFrame) -> DataFrame:
-    """Add `restored`: the count plus the people forgotten, who are at least its lowest negative."""
+    """Add `restored`: the count plus the people forgotten, enough to lift every count to 0."""
     stretch = Window.partitionBy("place_id", "date", "reset_no")
     forgotten = F.greatest(
-        F.min_by("shortfall", "ts").over(stretch),
-        -F.min("occupancy").over(stretch).cast("double"),
-        F.lit(0.0),
-    )
-    return slots.withColumn(
-        "restored", F.col("occupancy") + F.when(F.col("reset_no") > 0, forgotten).otherwise(0)
+        F.expr("min_by(greatest(shortfall, 0), ts)").over(stretch),
+        F.expr("max(-double(occupancy))").over(stretch),
     )
+    restored = F.expr("occupancy + IF(reset_no > 0, forgotten, 0)")
+    return slots.withColumn("forgotten", forgotten).withColumn("restored", restored)
 
 
 def _thaw(slots: DataFrame) -> DataFrame:
     """Add `thawed` to the repeats of a frozen count: the typical curve, bent to meet both ends."""
     day = Window.partitionBy("place_id", "date").orderBy("ts")
     run = Window.partitionBy("place_id", "date", "run_no").orderBy("ts").rowsBetween(*_WHOLE)
-    moved = (F.col("occupancy") != F.lag("occupancy").over(day)) | (
-        F.col("entries") != F.lag("entries").over(day)
-    )
+    changes = [F.col(name) != F.lag(name).over(day) for name in ("occupancy", "entries")]
+    neighbours = {
+        "moved": changes[0] | changes[1],
+        "next_slot": F.lead("slot").over(day),
+        "next_surplus": F.lead("surplus").over(day),
+    }
     ends = {
-        "n_run": F.count("*").over(run),
-        "span": F.last("ts").over(run) - F.first("ts").over(run),
-        "start": F.first("anchor").over(run),
-        "finish": F.last("next_anchor").over(run),
+        "run_length": F.count("*").over(run),
+        "run_span": F.last("ts").over(run) - F.first("ts").over(run),
+        "from_slot": F.first("slot").over(run),
+        "from_surplus": F.first("surplus").over(run),
+        "to_slot": F.last("next_slot").over(run),
+        "to_surplus": F.last("next_surplus").over(run),
     }
-    is_repeat = (
-        (F.col("n_run") >= FROZEN_READINGS)
-        & (F.col("span") >= duration(FROZEN_SPAN))
-        & F.expr("occupancy != 0 AND slot > start.slot")
-    )
-    bent = F.expr(
-        """typical + start.surplus + coalesce(
-               (finish.surplus - start.surplus) * (slot - start.slot) / (finish.slot - start.slot), 0)"""
-    )
+    is_repeat = F.expr(f"occupancy != 0 AND slot > from_slot AND run_length >= {FROZEN_READINGS}")
+    is_long = F.col("run_span") >= duration(FROZEN_SPAN)
+    drift = "(to_surplus - from_surplus) * (slot - from_slot) / (to_slot - from_slot)"
+    bent_curve = F.expr(f"typical + from_surplus + coalesce({drift}, 0)")
     return (
-        slots.withColumn("anchor", F.expr("struct(slot, restored - typical AS surplus)"))
-        .withColumns({"moved": moved, "next_anchor": F.lead("anchor").over(day)})
+        slots.withColumn("surplus", F.expr("restored - typical"))
+        .withColumns(neighbours)
         .withColumn("run_no", F.count_if("moved").over(day.rowsBetween(*_SO_FAR)))
         .withColumns(ends)
-        .withColumn("thawed", F.when(is_repeat, bent))
+        .withColumn("thawed", F.when(is_repeat & is_long, bent_curve))
     )
 
 
 def repair_counter_resets(readings: DataFrame, places: DataFrame) -> DataFrame:
     """One row per place and quarter hour: the raw `counted` value and the `estimate` of the truth.
 
-    `repair` is 'reset' or 'frozen' where the two may differ, and 'none' where the count stands.
-    `centre_id` is null for an unregistered place.
+    `repair` is 'reset', 'frozen', 'clamped' for a miscount just below 0, or 'none' where the count
+    stands. `centre_id` is null for an unregistered place.
     """
-    counted = latest_per_slot(readings).dropna(subset="occupancy")
+    counted = latest_per_slot(readings).where("occupancy IS NOT NULL")
     slots = with_typical(counted, typical_curves(clamp_negatives(counted)))
     repaired = slots.transform(_find_resets).transform(_undo_resets).transform(_thaw)
     return with_centre(repaired, places, "left").selectExpr(
@@ -110,7 +114,7 @@ def repair_counter_resets(readings: DataFrame, places: DataFrame) -> DataFrame:
         "centre_id",
         "ts",
         "occupancy AS counted",
-        f"int(least(greatest(rint(coalesce(thawed, restored)), 0), {2**31 - 1})) AS estimate",
-        """CASE WHEN thawed IS NOT NULL THEN 'frozen' WHEN reset_no > 0 THEN 'reset' ELSE 'none' END
-           AS repair""",
+        f"int(least(greatest(rint(coalesce(thawed, restored)), 0), {_INT_MAX})) AS estimate",
+        """CASE WHEN thawed IS NOT NULL THEN 'frozen' WHEN reset_no > 0 THEN 'reset'
+                WHEN occupancy < 0 THEN 'clamped' ELSE 'none' END AS repair""",
     )

@@ -14,7 +14,7 @@ from crowdgauge.operators.readings import with_calendar, with_centre
 from crowdgauge.schemas import PLACE
 
 FENCE_FACTOR = 1.5
-MARGINS = ("q1", "iqr")
+MARGINS = {"q1": "q1", "iqr": "q3 - q1"}
 
 
 def fence(margin: str = "q1", k: float = FENCE_FACTOR) -> tuple[Column, Column]:
@@ -24,10 +24,9 @@ def fence(margin: str = "q1", k: float = FENCE_FACTOR) -> tuple[Column, Column]:
     is, and never rejects a low count. "iqr" is Tukey's margin, `k` times the interquartile range.
     """
     if margin not in MARGINS:
-        raise ValueError(f"margin must be one of {MARGINS}, not {margin!r}")
-    q1, q3 = F.col("q1"), F.col("q3")
-    width = k * (q1 if margin == "q1" else q3 - q1)
-    return q1 - width, q3 + width
+        raise ValueError(f"margin must be one of {tuple(MARGINS)}, not {margin!r}")
+    width = f"{float(k)}D * ({MARGINS[margin]})"
+    return F.expr(f"q1 - {width}"), F.expr(f"q3 + {width}")
 
 
 def within_fence(margin: str = "q1", k: float = FENCE_FACTOR) -> Column:
@@ -61,16 +60,13 @@ def attach_slot_quartiles(series: DataFrame, keys: Sequence[str] = PLACE) -> Dat
     whole_slot = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def quantile(p: float) -> Column:
-        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_rank") - F.col("_top_rank") * p))
-        return F.sum(F.col("occupancy") * weight).over(whole_slot)
+        weight = f"greatest(1 - abs(_rank - 1 - (_size - 1) * {p}D), 0)"
+        return F.expr(f"sum(occupancy * {weight})").over(whole_slot)
 
-    ranks = {
-        "_rank": F.row_number().over(by_value) - 1,
-        "_top_rank": F.count("*").over(whole_slot) - 1,
-    }
+    ranks = {"_rank": F.row_number().over(by_value), "_size": F.count("*").over(whole_slot)}
     return (
         with_calendar(series, "dow", "slot")
-        .where(F.col("occupancy").isNotNull())
+        .where("occupancy IS NOT NULL")
         .withColumns(ranks)
         .withColumns({"q1": quantile(0.25), "q3": quantile(0.75)})
         .drop(*ranks)
@@ -89,7 +85,7 @@ def drop_closed_days(series: DataFrame, keys: Sequence[str] = PLACE) -> DataFram
     return (
         with_calendar(series, "date")
         .withColumn("_peak", F.max("occupancy").over(Window.partitionBy(*keys, "date")))
-        .where(F.col("_peak") > 0)
+        .where("_peak > 0")
         .drop("_peak")
     )
 

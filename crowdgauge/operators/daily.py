@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import rounded_mean
 from crowdgauge.functions.timeparts import MINUTES_PER_DAY, minute_of_day
+from crowdgauge.operators.cleaning import fence_outliers
 from crowdgauge.operators.readings import with_calendar
 
 
@@ -37,6 +38,14 @@ def daily_peak_mean(series: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_days(series: DataFrame) -> DataFrame:
+    """The same as `daily_peak_mean(clean_readings(series))`.
+
+    Closed days are dropped once they are single rows, which saves sorting all readings by date.
+    """
+    return daily_peak_mean(fence_outliers(series.repartition("place_id"))).where("peak > 0")
+
+
 def annotate_day_stats(series: DataFrame) -> DataFrame:
     """Put `day_peak` and the unrounded `day_mean` beside every reading."""
     day = Window.partitionBy("place_id", "date")

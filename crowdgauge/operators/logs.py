@@ -13,10 +13,10 @@ from crowdgauge.sources import log_format
 
 def dated_lines(lines: DataFrame, week_rule: str = "iso") -> DataFrame:
     """The well-formed lines of well-named files, with their file's week and their own `ts`."""
-    text = F.col("line_text")
+    name, text = F.col("file_name"), F.col("line_text")
     return (
-        lines.withColumns(log_format.file_partition_columns(F.col("file_name")))
-        .where(F.col("iso_week").isNotNull() & log_format.is_well_formed(text))
+        lines.where(log_format.is_well_named(name) & log_format.is_well_formed(text))
+        .withColumns(log_format.file_partition_columns(name))
         .withColumn("ts", log_format.line_timestamp(text, *map(F.col, WEEK), week_rule))
     )
 
@@ -53,6 +53,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def file_catalog(lines: DataFrame) -> DataFrame:
     """One row per file: its lines, its Monday under both week rules, and the gap before it."""
+    well_named = log_format.is_well_named(F.col("file_name"))
+    numbers = log_format.file_partition_columns(F.col("file_name"))
     year, week = map(F.col, WEEK)
     day_no = F.unix_date("monday")
     earlier_weeks = (
@@ -65,7 +67,7 @@ def file_catalog(lines: DataFrame) -> DataFrame:
             F.count("*").alias("n_lines"),
             F.count_if(F.col("line_text").endswith("\r")).alias("cr_lines"),
         )
-        .withColumns(log_format.file_partition_columns(F.col("file_name")))
+        .withColumns({part: F.when(well_named, number) for part, number in numbers.items()})
         .withColumn("monday", week_date(year, week, F.lit(0)))
         .withColumn("legacy_monday", week_date(year, week, F.lit(0), "first_monday"))
         .withColumn("weeks_missing_before", (weeks_apart - 1).cast("int"))

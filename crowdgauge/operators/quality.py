@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -173,3 +174,36 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
             F.max(delay).cast("long").alias("max_delay_seconds"),
         )
     )
+
+
+def lateness_limit_losses(
+    readings: DataFrame, limits_minutes: Collection[int] = (15, 60, 360, 1440, 10080)
+) -> DataFrame:
+    """What each of some lateness limits would cost each place, were it enforced row by row.
+
+    A row is lost if an earlier arrival of its place is stamped the limit or more past the end of
+    its quarter hour. `changed_slots` would miss their last arrival, and `lost_slots` all of them.
+    """
+    slot_end = F.col("slot_start") + timeparts.duration(timedelta(minutes=timeparts.SLOT_MINUTES))
+    limits = sorted(set(limits_minutes))
+    lost_rows = [
+        F.count_if(F.col("overdue") >= timeparts.duration(timedelta(minutes=limit)))
+        for limit in limits
+    ]
+    return (
+        floor_time(with_delay(readings), into="slot_start")
+        .withColumn("overdue", F.col("ts") + F.col("delay") - slot_end)
+        .groupBy("place_id", "slot_start")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.map_from_arrays(F.lit(limits), F.array(*lost_rows)).alias("lost_by_limit"),
+        )
+        .selectExpr("place_id", "n_rows", "explode(lost_by_limit) AS (limit_minutes, lost)")
+        .groupBy("place_id", "limit_minutes")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("lost").alias("lost_rows"),
+            F.expr("count_if(lost > 0) AS changed_slots"),
+            F.expr("count_if(lost = n_rows) AS lost_slots"),
+        )
+    )

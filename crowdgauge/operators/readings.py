@@ -7,13 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.timeparts import CALENDAR_PARTS, SLOT_MINUTES, calendar_parts
+from crowdgauge.functions.timeparts import (
+    CALENDAR_PARTS,
+    EPOCH,
+    SLOT_MINUTES,
+    calendar_parts,
+    wall_clock,
+)
 from crowdgauge.schemas import READING_KEY
 
 
 def floor_time(readings: DataFrame, minutes: int = SLOT_MINUTES, into: str = "ts") -> DataFrame:
-    """Put `ts`, floored to a multiple of `minutes`, into column `into`."""
-    return readings.withColumn(into, F.window("ts", f"{minutes} minutes")["start"])
+    """Put `ts`, floored to a multiple of `minutes`, into column `into`.
+
+    `window` drops rows without a time, so the fallback is never used. It marks the column as never
+    null, which keeps later joins from pushing differing null checks into branches that could
+    otherwise share one scan and shuffle.
+    """
+    start = F.window("ts", f"{minutes} minutes")["start"]
+    return readings.withColumn(into, F.coalesce(start, wall_clock(EPOCH)))
 
 
 def dedup_keep_last(
@@ -24,8 +36,8 @@ def dedup_keep_last(
     Rows that tie on `order` must be copies. This is an aggregate rather than a ranking so that a
     key with very many rows collapses before the shuffle.
     """
-    values = [F.max_by(c, order).alias(c) for c in rows.columns if c not in (*keys, order)]
-    return rows.groupBy(*keys).agg(F.max(order).alias(order), *values).select(*rows.columns)
+    values = [F.expr(f"max_by(`{c}`, `{order}`) AS `{c}`") for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
 def latest_per_slot(readings: DataFrame) -> DataFrame:
@@ -33,18 +45,19 @@ def latest_per_slot(readings: DataFrame) -> DataFrame:
 
     A table without `seq`, such as the output of `prepare_readings`, is past this step already.
     """
-    return dedup_keep_last(floor_time(readings)) if "seq" in readings.columns else readings
+    if "seq" not in readings.columns:
+        return readings
+    return dedup_keep_last(floor_time(readings.where("place_id IS NOT NULL")))
 
 
 def clamp_negatives(readings: DataFrame) -> DataFrame:
     """Turn the negative occupancy that a counter reset leaves into 0. Null stays null."""
-    occupancy = F.col("occupancy")
-    return readings.withColumn("occupancy", F.when(occupancy < 0, 0).otherwise(occupancy))
+    return readings.withColumn("occupancy", F.expr("IF(occupancy < 0, 0, occupancy)"))
 
 
 def usable_counts(readings: DataFrame) -> DataFrame:
     """The rows that have an occupancy, clamped at 0."""
-    return clamp_negatives(readings.where(F.col("occupancy").isNotNull()))
+    return clamp_negatives(readings.where("occupancy IS NOT NULL"))
 
 
 def slot_series(readings: DataFrame) -> DataFrame:

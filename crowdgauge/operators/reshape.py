@@ -14,12 +14,12 @@ HALF_HOUR_COLUMNS = {f"t{s // 60:02d}{s % 60:02d}": s for s in range(0, MINUTES_
 MONTH_DAY_COLUMNS = {f"d{day:02d}": day for day in range(1, 32)}
 
 
-def _spread(
-    table: DataFrame, rows: Sequence[str], across: str, value: str, columns: Mapping[str, object]
+def _matrix(
+    table: DataFrame, rows: Sequence[str], across: str, value: str, columns: Mapping[str, int]
 ) -> DataFrame:
-    """One column of `value` per value of `across`. Unlike `pivot`, this aggregates only once."""
+    """One column of `value` per value of `across`, 0 where empty, in a single aggregation."""
     cells = [
-        F.max(F.when(F.col(across) == key, F.col(value))).alias(name)
+        F.expr(f"coalesce(max(IF({across} = {key}, {value}, NULL)), 0) AS {name}")
         for name, key in columns.items()
     ]
     return table.groupBy(*rows).agg(*cells)
@@ -28,13 +28,16 @@ def _spread(
 def places_wide(series: DataFrame, places: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per centre and time. `columns` maps each output column to the name of its place."""
     chosen = select_places(places, columns.values()).select("place_id", "centre_id", "place")
-    named = series.join(chosen, "place_id")
-    return _spread(named, ["centre_id", "ts"], "place", "occupancy", columns)
+    cells = [
+        F.max(F.when(F.col("place") == place, F.col("occupancy"))).alias(name)
+        for name, place in columns.items()
+    ]
+    return series.join(chosen, "place_id").groupBy("centre_id", "ts").agg(*cells)
 
 
 def weekday_slot_matrix(profile: DataFrame) -> DataFrame:
     """A slot profile with weekdays down and half hours across. Empty cells are 0."""
-    return _spread(profile, ["place_id", "dow"], "slot", "people", HALF_HOUR_COLUMNS).fillna(0)
+    return _matrix(profile, ["place_id", "dow"], "slot", "people", HALF_HOUR_COLUMNS)
 
 
 def calendar_matrix(
@@ -42,7 +45,7 @@ def calendar_matrix(
 ) -> DataFrame:
     """Calendar day means with months down and days across. Empty and impossible days are 0."""
     rows = ["place_id", *by, "month"]
-    return _spread(day_means, rows, "month_day", value, MONTH_DAY_COLUMNS).fillna(0)
+    return _matrix(day_means, rows, "month_day", value, MONTH_DAY_COLUMNS)
 
 
 def period_delta_matrix(day_means: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from crowdgauge.functions.timeparts import lookback_start, slot_end
+from crowdgauge.functions.timeparts import lookback_start, slot_end, slot_timestamp, wall_clock
 from crowdgauge.operators import baseline
 from crowdgauge.operators.charts import robust_ceiling
 from crowdgauge.operators.filters import filter_time_range, filter_weekday
@@ -18,8 +19,12 @@ from crowdgauge.operators.readings import slot_series, with_calendar
 
 FRAMES = ("first_week", "baseline")
 
+# Added to both sides of a ratio of head counts, so that 3 people instead of 1 is no rush.
+PACE_CUSHION = 5
 
-def _week_so_far(readings: DataFrame, as_of: datetime) -> DataFrame:
+
+def week_so_far(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The uncleaned series from this week's Monday through the quarter hour of `as_of`."""
     return slot_series(filter_time_range(readings, lookback_start(as_of), slot_end(as_of)))
 
 
@@ -27,7 +32,7 @@ def day_curve(
     readings: DataFrame, as_of: datetime, weekdays: Collection[int] | None = None
 ) -> DataFrame:
     """This week's uncleaned readings, with a chart `ceiling` from the place's whole history."""
-    current = with_calendar(_week_so_far(filter_weekday(readings, weekdays), as_of), "dow")
+    current = with_calendar(week_so_far(filter_weekday(readings, weekdays), as_of), "dow")
     ceilings = robust_ceiling(slot_series(readings))
     return current.join(ceilings, "place_id").select("place_id", "ts", "dow", "occupancy", "ceiling")
 
@@ -54,8 +59,26 @@ def current_vs_baseline(
         readings, lookback_start(as_of, weeks), lookback_start(as_of, weeks - 1)
     )
     fallback = baseline.week_values(slot_series(first_week), "fallback")
-    current = baseline.week_values(_week_so_far(readings, as_of), "current")
+    current = baseline.week_values(week_so_far(readings, as_of), "current")
     usual = baseline.baseline_profile(readings, as_of, weeks)
     slots = baseline.centre_frame(fallback if frame == "first_week" else usual, places)
     overlaid = baseline.overlay_baseline(slots, usual, fallback)
     return baseline.comparison_long(baseline.align_current(overlaid, current))
+
+
+def rest_of_day_outlook(readings: DataFrame, as_of: datetime, weeks: int = 4) -> DataFrame:
+    """The `outlook` for today's remaining slots: their `baseline`, scaled by today's `pace`.
+
+    The pace is the median ratio of today's counts so far to their baselines, or 1 without any.
+    """
+    readings = filter_weekday(readings, [as_of.weekday()])
+    today = baseline.week_values(week_so_far(readings, as_of), "today")
+    slots = baseline.align_current(baseline.baseline_profile(readings, as_of, weeks), today)
+    ratio = F.expr(f"(today + {PACE_CUSHION}D) / (baseline + {PACE_CUSHION}D)")
+    pace = F.coalesce(F.median(ratio).over(Window.partitionBy("place_id")), F.lit(1.0))
+    outlook = f"greatest((baseline + {PACE_CUSHION}D) * pace - {PACE_CUSHION}, 0) AS outlook"
+    return (
+        slots.withColumns({"ts": slot_timestamp(F.lit(as_of.date()), F.col("slot")), "pace": pace})
+        .where(F.col("ts") > wall_clock(as_of))
+        .selectExpr("place_id", "ts", "baseline", "pace", outlook)
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.timeparts import iso_week_key
 from crowdgauge.operators import charts, filters, profiles, trend
 from crowdgauge.operators.cleaning import clean_readings
-from crowdgauge.operators.daily import daily_peak_mean
+from crowdgauge.operators.daily import cleaned_days
 from crowdgauge.operators.merging import union_weeks
 from crowdgauge.operators.readings import slot_series
 from crowdgauge.operators.reshape import calendar_matrix, period_delta_matrix, weekday_slot_matrix
@@ -148,8 +148,8 @@ def annual_days(
     switches between mornings and afternoons.
     """
     chosen = filters.filter_years(readings, years, since)
-    cleaned = clean_readings(slot_series(filters.filter_periods(chosen, periods)))
-    return daily_peak_mean(cleaned), charts.padded_peak(slot_series(chosen))
+    daily = cleaned_days(slot_series(filters.filter_periods(chosen, periods)))
+    return daily, charts.padded_peak(slot_series(chosen))
 
 
 def annual_overview(

@@ -7,13 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdgauge.queries import cleaning, history, ingest, models, pages, quality, streams, trends, usage
+from crowdgauge.queries import (
+    charts,
+    cleaning,
+    history,
+    ingest,
+    models,
+    pages,
+    quality,
+    streams,
+    trends,
+    usage,
+)
 
-TOPICS = (ingest, history, cleaning, pages, trends, quality, usage, models, streams)
+TOPICS = (ingest, history, cleaning, pages, charts, trends, quality, usage, models, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
     for topic in TOPICS
     for name, member in vars(topic).items()
-    if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    if inspect.isfunction(member) and inspect.getmodule(member) is topic and name[0] != "_"
 }

@@ -54,16 +54,19 @@ SELECT place_id, ts, occupancy, capacity, entries, exits, 'kept'
 FROM stored ANTI JOIN fresh USING (place_id, ts)
 """
 
+FEED_CANDIDATES = f"""(
+    SELECT * REPLACE ({CLAMPED} AS occupancy), ['reading', 'snapshot', 'log'][trust] AS feed FROM (
+        SELECT place_id, {FLOORED} AS ts, occupancy, 1 AS trust, '' AS file_name, seq
+        FROM readings JOIN places USING (place_id)
+        UNION ALL SELECT place_id, ts, occupancy, 2, '', seq FROM {PLACE_RECORDS}
+        UNION ALL SELECT place_id, {FLOORED}, occupancy, 3, file_name, line_no
+        FROM {logged_values(dated_lines())} JOIN places USING (centre_id, place))
+    WHERE occupancy IS NOT NULL)"""
+
 MERGE_FEEDS = f"""
-WITH candidates AS (
-    SELECT place_id, {FLOORED} AS ts, occupancy, 1 AS trust, '' AS file_name, seq
-    FROM readings JOIN places USING (place_id)
-    UNION ALL SELECT place_id, ts, occupancy, 2, '', seq FROM {PLACE_RECORDS}
-    UNION ALL SELECT place_id, {FLOORED}, occupancy, 3, file_name, line_no
-    FROM {logged_values(dated_lines())} JOIN places USING (centre_id, place))
-SELECT place_id, ts, first({CLAMPED} ORDER BY trust, file_name DESC, seq DESC) AS occupancy,
-       ['reading', 'snapshot', 'log'][min(trust)] AS feed, count(DISTINCT trust)::INT AS n_feeds
-FROM candidates WHERE occupancy IS NOT NULL GROUP BY place_id, ts
+SELECT place_id, ts, first(occupancy ORDER BY trust, file_name DESC, seq DESC) AS occupancy,
+       first(feed ORDER BY trust) AS feed, count(DISTINCT trust)::INT AS n_feeds
+FROM {FEED_CANDIDATES} GROUP BY place_id, ts
 """
 
 COMPACT_WEEKLY_STORE = f"""

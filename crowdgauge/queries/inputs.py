@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.operators.cleaning import clean_readings
-from crowdgauge.operators.daily import daily_peak_mean
+from crowdgauge.operators.daily import cleaned_days
 from crowdgauge.operators.readings import slot_series
 from crowdgauge.sources.tables import read_table
 
@@ -22,4 +22,4 @@ def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_cleaned_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures of the cleaned series."""
-    return daily_peak_mean(read_cleaned(spark, data_dir))
+    return cleaned_days(read_series(spark, data_dir))

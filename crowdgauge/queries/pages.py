@@ -1,4 +1,4 @@
-"""The dashboard's pages and the tables behind single charts."""
+"""The dashboard's pages, their baselines and their selectors."""
 
 from __future__ import annotations
 
@@ -35,6 +35,13 @@ def current_vs_baseline(
     return live.current_vs_baseline(readings, places, as_of, weeks, weekdays)
 
 
+def rest_of_day_outlook(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 4
+) -> DataFrame:
+    """How full each place should be for the rest of today, given how the day has gone so far."""
+    return live.rest_of_day_outlook(read_table(spark, data_dir, "readings"), as_of, weeks)
+
+
 def baseline_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The live page's baselines for all four lookbacks and all weekdays."""
     return baseline.baseline_profiles(read_table(spark, data_dir, "readings"), as_of)

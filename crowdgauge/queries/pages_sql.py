@@ -11,19 +11,20 @@ from crowdgauge.queries.shared_sql import (
     with_line,
 )
 
-_THIS_WEEK = "ts BETWEEN TIMESTAMP '2021-03-08' AND TIMESTAMP '2021-03-10 18:00:00'"
+THIS_WEEK = "ts BETWEEN TIMESTAMP '2021-03-08' AND TIMESTAMP '2021-03-10 18:00:00'"
+FOUR_WEEKS_BEFORE = "ts >= DATE '2021-02-08' AND ts < DATE '2021-03-08'"
 
 DAY_CURVE = f"""
 SELECT place_id, ts, dow, occupancy,
        quantile_cont(occupancy, 0.992) OVER (PARTITION BY place_id) AS ceiling
-FROM {SERIES} QUALIFY {_THIS_WEEK}
+FROM {SERIES} QUALIFY {THIS_WEEK}
 """
 
 CURRENT_VS_BASELINE = f"""
-WITH lookback AS {series("ts >= DATE '2021-02-08' AND ts < DATE '2021-03-08'")},
+WITH lookback AS {series(FOUR_WEEKS_BEFORE)},
 first_week AS (SELECT place_id, dow, slot, occupancy AS early FROM lookback WHERE ts < DATE '2021-02-15'),
 usual AS (SELECT place_id, dow, slot, {PEOPLE} AS mean FROM {cleaned("lookback")} GROUP BY 1, 2, 3),
-this_week AS (SELECT place_id, dow, slot, occupancy AS now FROM {series(_THIS_WEEK)}),
+this_week AS (SELECT place_id, dow, slot, occupancy AS now FROM {series(THIS_WEEK)}),
 frame AS (SELECT DISTINCT centre_id, dow, slot FROM first_week JOIN places USING (place_id))
 SELECT place_id, dow, slot, unnest(['baseline', 'current']) AS series,
        unnest([coalesce(mean, early), now]) AS people
@@ -33,6 +34,18 @@ LEFT JOIN first_week USING (place_id, dow, slot)
 LEFT JOIN this_week USING (place_id, dow, slot)
 """
 
+REST_OF_DAY_OUTLOOK = f"""
+WITH usual AS (
+    SELECT place_id, slot, {PEOPLE} AS baseline
+    FROM {cleaned(series(FOUR_WEEKS_BEFORE))} WHERE dow = 2 GROUP BY place_id, slot),
+paces AS (
+    SELECT place_id, quantile_cont((occupancy + 5.0::DOUBLE) / (baseline + 5.0::DOUBLE), 0.5) AS seen
+    FROM usual JOIN {series(f"{THIS_WEEK} AND dow = 2")} USING (place_id, slot) GROUP BY place_id)
+SELECT place_id, TIMESTAMP '2021-03-10' + to_minutes(slot) AS ts, baseline,
+       coalesce(seen, 1) AS pace, greatest((baseline + 5.0::DOUBLE) * pace - 5, 0) AS outlook
+FROM usual LEFT JOIN paces USING (place_id) WHERE slot > 18 * 60
+"""
+
 _BY_LOOKBACK = f"""(
     FROM {SERIES}, unnest([1, 4, 12, 52]) t(weeks)
     WHERE ts >= DATE '2021-03-08' - weeks * 7 AND ts < DATE '2021-03-08')"""

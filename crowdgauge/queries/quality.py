@@ -1,10 +1,12 @@
-"""Faults, gaps and lateness of the raw readings."""
+"""Faults, gaps, lateness and drift of the feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdgauge.operators import quality, runs
+from crowdgauge.jobs.history import FEED_INPUTS
+from crowdgauge.operators import drift, merging, quality, runs
+from crowdgauge.queries.inputs import read_series
 from crowdgauge.sources.tables import read_table, read_tables
 
 
@@ -38,3 +40,29 @@ def frozen_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and day, whether occupancy agrees with entries minus exits."""
     return quality.counter_balance(read_table(spark, data_dir, "readings"))
+
+
+def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and slots that each place would lose under lateness limits of up to a week."""
+    return quality.lateness_limit_losses(read_table(spark, data_dir, "readings"))
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well stored readings, landed responses and old logs agree where they overlap."""
+    return merging.feed_agreement(merging.feed_counts(*read_tables(spark, data_dir, *FEED_INPUTS)))
+
+
+def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each place was polled every 30 minutes, and when every 15."""
+    return drift.polling_cadence(read_table(spark, data_dir, "readings"))
+
+
+def observed_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When people really are in each centre, beside its configured opening hours."""
+    places, opening_hours = read_tables(spark, data_dir, "places", "opening_hours")
+    return drift.observed_opening_hours(read_series(spark, data_dir), places, opening_hours)
+
+
+def unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the logs that match no registered place, and which place each may be."""
+    return drift.unregistered_names(*read_tables(spark, data_dir, "weekly_logs", "places"))

@@ -1,6 +1,15 @@
 """The results of `quality` in DuckDB SQL."""
 
-from crowdgauge.queries.shared_sql import EXACT, FLOORED, ISO_WEEK, is_open
+from crowdgauge.queries.history_sql import FEED_CANDIDATES
+from crowdgauge.queries.shared_sql import (
+    EXACT,
+    FLOORED,
+    ISO_WEEK,
+    SERIES,
+    dated_lines,
+    is_open,
+    logged_values,
+)
 
 READING_QUALITY = f"""
 WITH ids AS (SELECT place_id FROM readings UNION SELECT place_id FROM places),
@@ -67,3 +76,63 @@ SELECT place_id, ts::DATE AS date, count(*) AS n_readings, count(*) FILTER (gap
 FROM (SELECT *, occupancy::BIGINT - entries + exits AS gap FROM {EXACT})
 WHERE gap IS NOT NULL GROUP BY 1, 2
 """
+
+LATENESS_LIMIT_LOSSES = f"""
+WITH clocked AS (
+    SELECT *, {FLOORED} AS slot_start, max(ts) OVER (PARTITION BY place_id ORDER BY seq) AS clock
+    FROM readings),
+slots AS (
+    SELECT place_id, limit_minutes, count(*) AS n, count(*) FILTER (lost) AS n_lost,
+           last(lost ORDER BY seq) AS last_lost, bool_and(lost) AS all_lost
+    FROM (SELECT *, clock >= slot_start + to_minutes(15 + limit_minutes) AS lost
+          FROM clocked, unnest([15, 60, 360, 1440, 10080]) t(limit_minutes))
+    GROUP BY place_id, limit_minutes, slot_start)
+SELECT place_id, limit_minutes, sum(n)::BIGINT AS n_rows, sum(n_lost)::BIGINT AS lost_rows,
+       count(*) FILTER (last_lost) AS changed_slots, count(*) FILTER (all_lost) AS lost_slots
+FROM slots GROUP BY place_id, limit_minutes
+"""
+
+FEED_AGREEMENT = f"""
+WITH winners AS MATERIALIZED (
+    FROM {FEED_CANDIDATES} QUALIFY
+    row_number() OVER (PARTITION BY place_id, ts, feed ORDER BY file_name DESC, seq DESC) = 1)
+SELECT place_id, a.feed AS feed_a, b.feed AS feed_b, count(*) AS n_common,
+       count(*) FILTER (a.occupancy <> b.occupancy) AS n_different,
+       avg(abs(a.occupancy - b.occupancy)) AS mean_abs_difference,
+       avg(a.occupancy - b.occupancy) AS bias
+FROM winners a JOIN winners b USING (place_id, ts) WHERE a.trust < b.trust GROUP BY 1, 2, 3
+"""
+
+POLLING_CADENCE = f"""
+WITH days AS (
+    SELECT place_id, ts::DATE AS date,
+           if(4 * count(*) FILTER (minute(ts) IN (15, 45)) > count(*), 15, 30) AS cadence_minutes
+    FROM (SELECT DISTINCT place_id, {FLOORED} AS ts FROM readings)
+    GROUP BY 1, 2 HAVING count(*) >= 8)
+SELECT place_id, cadence_minutes, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS n_days
+FROM (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY date)
+                - row_number() OVER (PARTITION BY place_id, cadence_minutes ORDER BY date) AS run_no
+      FROM days)
+GROUP BY place_id, cadence_minutes, run_no
+"""
+
+OBSERVED_OPENING_HOURS = f"""
+WITH days AS (
+    SELECT centre_id, dow, min(slot) AS first_slot, max(slot) AS last_slot,
+           bool_and(in_hours) AS all_in_hours
+    FROM (SELECT *, {is_open("r")} AS in_hours FROM (FROM {SERIES} JOIN places USING (place_id)) r)
+    WHERE occupancy > 0 GROUP BY centre_id, dow, date)
+SELECT centre_id, dow, open_slot, close_slot, quantile_cont(first_slot, 0.5) AS usual_first,
+       quantile_cont(last_slot, 0.5) AS usual_last, count(*) AS n_days,
+       count(*) FILTER (NOT all_in_hours) AS days_outside
+FROM days LEFT JOIN opening_hours USING (centre_id, dow) GROUP BY 1, 2, 3, 4
+"""
+
+UNREGISTERED_NAMES = f"""
+SELECT *, (SELECT min(place_id) FROM places p
+           WHERE p.centre_id = n.centre_id AND lower(trim(p.place)) = lower(trim(n.place)))
+          AS likely_place_id
+FROM (SELECT centre_id, place, count(*) AS n_lines, min(ts) AS first_ts, max(ts) AS last_ts
+      FROM {logged_values(dated_lines())} ANTI JOIN places USING (centre_id, place) GROUP BY 1, 2) n
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
 from crowdgauge.sources.folders import SharedPath
-from crowdgauge.sources.log_format import file_partition_columns
+from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
 
 SINGLE_CENTRE = 0
@@ -36,10 +36,11 @@ def _file_identity() -> list[Column]:
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The well-named files of a log folder with week, size and time of change. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    changed = F.unix_millis("modificationTime").alias("changed")
     return (
-        files.select(*_file_identity(), "length", F.unix_millis("modificationTime").alias("changed"))
+        files.select(*_file_identity(), "length", changed)
+        .where(is_well_named(F.col("file_name")))
         .withColumns(file_partition_columns(F.col("file_name")))
-        .where(F.col("iso_week").isNotNull())
     )
 
 
@@ -67,12 +68,13 @@ def scan_weekly_logs(
             .select(*_file_identity(), position.alias("line_no"), "line_text")
         )
 
-    year, week = file_partition_columns(F.col("_metadata.file_name")).values()
-    if weeks is None:
-        lines = scan(week.isNotNull())
-    else:
-        lines = scan((year * 100 + week).isin([y * 100 + w for y, w in weeks]))
-    return lines.union(scan(week.isNull(), ignoreCorruptFiles=True)) if strays else lines
+    name = F.col("_metadata.file_name")
+    wanted = is_well_named(name)
+    if weeks is not None:
+        year, week = file_partition_columns(name).values()
+        wanted &= (year * 100 + week).isin([y * 100 + w for y, w in weeks])
+    lines = scan(wanted)
+    return lines.union(scan(~is_well_named(name), ignoreCorruptFiles=True)) if strays else lines
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

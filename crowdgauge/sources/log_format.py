@@ -39,15 +39,16 @@ _NAME_AND_VALUES = r"'([^']+)': \(([^)]+)\)"
 
 
 def file_partition_columns(file_name: Column) -> dict[str, Column]:
-    """`iso_year` and `iso_week` of a log's name, for `withColumns`.
+    """`iso_year` and `iso_week` of a well-named log, for `withColumns`."""
+    year = F.substring(F.split_part(file_name, F.lit("_"), F.lit(2)), 1, 4)
+    week = F.substring(file_name, -len("WW.csv"), 2)
+    return {"iso_year": year.try_cast("int"), "iso_week": week.try_cast("int")}
 
-    Both are null for a stray file, and for a week that the year doesn't have.
-    """
-    has_shape = file_name.rlike(_FILE_NAME)
-    year = F.when(has_shape, F.split_part(file_name, F.lit("_"), F.lit(2)).try_cast("int"))
-    week = F.substring(file_name, -len("WW.csv"), 2).try_cast("int")
-    exists = week.between(1, timeparts.weeks_in_year(year))
-    return {"iso_year": F.when(exists, year), "iso_week": F.when(exists, week)}
+
+def is_well_named(file_name: Column) -> Column:
+    """Whether a file is named like a log, with a week that its year really has."""
+    year, week = file_partition_columns(file_name).values()
+    return file_name.rlike(_FILE_NAME) & week.between(1, timeparts.weeks_in_year(year))
 
 
 def log_file_name(ts: Column) -> Column:
@@ -66,7 +67,7 @@ def is_well_formed(line: Column) -> Column:
 def line_fault(file_name: Column, line: Column) -> Column:
     """The first reason why a line cannot be imported; null if it can."""
     return (
-        F.when(file_partition_columns(file_name)["iso_week"].isNull(), "file_name")
+        F.when(~is_well_named(file_name), "file_name")
         .when(is_well_formed(line), F.lit(None))
         .when(line.isin("", "\r"), "blank")
         .when(~line.rlike(rf"\A{_WEEKDAY}(?:,|{_END})"), "weekday")
@@ -101,9 +102,10 @@ def decode_payload(lines: DataFrame) -> DataFrame:
     names, tuples = (
         F.reverse(F.regexp_extract_all("line_text", F.lit(_NAME_AND_VALUES), i)) for i in (1, 2)
     )
+    # An inner explode would match every line twice more, in a filter for empty arrays.
     entries = (
         lines.select(*others, names.alias("names"), tuples.alias("tuples"))
-        .select("*", F.posexplode("names").alias("from_end", "place"))
+        .select("*", F.posexplode_outer("names").alias("from_end", "place"))
         .where(F.array_position("names", F.col("place")) == F.col("from_end") + 1)
         .withColumn("values", F.split(F.get("tuples", "from_end"), ","))
     )

@@ -250,3 +250,10 @@ def test_repairs_come_far_closer_to_the_truth_than_clamping(spark, true_counts,
     assert not error[planted == "none"].any()
     for fault in ("reset", "frozen"):
         assert error[planted == fault].mean() < 0.35 * clamping_error[planted == fault].mean()
+
+
+def test_a_lone_count_just_below_zero_is_no_reset(spark, true_counts):
+    true_counts[5, 58] = -1
+    result = repair.repair_counter_resets(as_readings(spark, true_counts), frame(spark, "places", []))
+    changed = result.where("repair != 'none' OR estimate != counted")
+    assert values(changed, "counted", "estimate", "repair") == [(-1, 0, "clamped")]
