@@ -43,20 +43,21 @@ def collect_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> D
 
 
 def write_weekly_logs(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the accepted responses as one CSV log per centre and week.
+    """Write the accepted responses as one CSV log per centre and week, and read the logs back.
 
     A file is always written whole, so the input must hold all responses of the weeks it touches.
     """
     snapshots, places, opening_hours = read_tables(spark, input_dir, *INPUTS)
     accepted = collector.accepted_readings(snapshots, places, opening_hours)
     write_log_files(collector.log_lines(accepted, places), output_dir, order="seq")
-    return number_lines(scan_weekly_logs(spark, output_dir))
+    return number_lines(scan_weekly_logs(spark, output_dir, strays=True))
 
 
 def audit_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Judge every landed response, and quarantine those that are not accepted with their body."""
+    """Check every landed response, and quarantine those that are not accepted with their body."""
     snapshots, places, opening_hours = read_tables(spark, input_dir, *INPUTS)
     audit = materialize(collector.audit_snapshots(snapshots, places, opening_hours))
     refused = audit.where(F.col("status") != "accepted").select("seq", "status")
-    publish_table(snapshots.join(refused, "seq").distinct(), f"{output_dir}/quarantine", "snapshots")
+    with_bodies = snapshots.dropDuplicates(["seq"]).join(refused, "seq")
+    publish_table(with_bodies, f"{output_dir}/quarantine", "snapshots")
     return audit

@@ -44,7 +44,7 @@ def quarantine_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def import_logs(spark: SparkSession, log_dir: str, output_dir: str) -> DataFrame:
     """Import a whole log folder into a weekly table, and quarantine the lines that don't fit."""
-    lines = materialize(number_lines(scan_weekly_logs(spark, log_dir, strays=True)))
+    lines = number_lines(scan_weekly_logs(spark, log_dir, strays=True))
     quarantine_rejects(lines, output_dir)
     table = imported_table(spark, output_dir)
     readings = logs.normalize_readings(lines).drop("file_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.operators import gaps, sketches, stable_cleaning
 from crowdgauge.operators.merging import refresh_tail, union_weeks
-from crowdgauge.operators.readings import slot_series
+from crowdgauge.operators.readings import latest_per_slot, slot_series
 from crowdgauge.plans.statistics import statistics_tables
 from crowdgauge.schemas import PLACE, WEEK
 from crowdgauge.sources.folders import materialize
@@ -22,7 +22,8 @@ def rebuild_statistics(spark: SparkSession, input_dir: str, output_dir: str) ->
     All tables come from one pass and appear as one release; if the run fails, the release before
     stays current. Returns each written table's row count and the total of its means.
     """
-    history = refresh_tail(*read_tables(spark, input_dir, "readings", "fresh_readings"))
+    feeds = read_tables(spark, input_dir, "readings", "fresh_readings")
+    history = refresh_tail(*[latest_per_slot(feed).drop("seq") for feed in feeds])
     figures = [
         table.select(
             F.lit(name).alias("table_name"),

@@ -49,7 +49,8 @@ def robust_peak_trend(daily: DataFrame) -> DataFrame:
     It is `intercept + slope * days since first_date`, and `loss` is the sum of those residuals.
     Unlike least squares, a spike pulls on it no harder than any other day.
     """
-    schema = "place_id long, first_date date, n_days long, intercept double, slope double, loss double"
+    schema = "place_id long, first_date date, n_days long"
+    schema += ", intercept double, slope double, loss double"
     peaks = daily.where("peak > 0").select("place_id", "date", "peak")
     return peaks.groupBy("place_id").applyInArrow(_least_absolute_line, schema).where("n_days > 1")
 

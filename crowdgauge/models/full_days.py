@@ -1,4 +1,4 @@
-"""The chance that a place reaches its capacity on a day, by one logistic regression for all places."""
+"""The chance that a place reaches its capacity on a day, by logistic regression."""
 
 from __future__ import annotations
 

@@ -55,7 +55,7 @@ def _closest(pairs: DataFrame, owner: str, k: int) -> DataFrame:
 
 
 def _split_into_cells(points: DataFrame, trees: range, cell_size: int) -> DataFrame:
-    """Every point once per tree, with a `cell` that it shares with fewer than `cell_size` others."""
+    """Every point once per tree, in a `cell` of at most `cell_size` points."""
     roots = F.lit(list(trees)).cast("array<long>")
     pending = points.select(F.explode(roots).alias("cell"), "point_id", "profile")
     at_random = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "point_id"), "point_id")
@@ -80,7 +80,7 @@ def _split_into_cells(points: DataFrame, trees: range, cell_size: int) -> DataFr
 
 
 def _nearest_points(points: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """`(point_id, neighbour_id, distance)` for the `k` nearest of each of some distinct profiles."""
+    """`(point_id, neighbour_id, distance)` for the `k` nearest of each distinct profile."""
 
     def search(cells: DataFrame) -> DataFrame:
         schema = "point_id long, neighbour_id long, distance double"

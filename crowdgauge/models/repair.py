@@ -43,7 +43,7 @@ def _find_resets(slots: DataFrame) -> DataFrame:
         "shortfall": F.sort_array("recent")[1] - surplus,
         "restarts": F.expr("count_if(entries < last_entries / 2)").over(so_far),
     }
-    fall = "IF(negatives_before = 0 AND restarts = 0, shortfall - 2D * greatest(occupancy, 0), NULL)"
+    fall = "IF(negatives_before + restarts = 0, shortfall - 2D * greatest(occupancy, 0), NULL)"
     unexplained = {
         "n_negative": F.expr("count_if(occupancy < 0 AND restarts = 0)").over(whole),
         "lowest": F.expr("min(IF(restarts = 0, occupancy, NULL))").over(whole),

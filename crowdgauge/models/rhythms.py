@@ -15,6 +15,8 @@ from crowdgauge.sources.folders import materialize
 HOURS = 24
 # K-means finds a local optimum, so the best of a few starts is taken.
 SEEDS = (1, 2, 3)
+# At most this share of places may end up nearer to the mean of another cluster than to their own.
+RESTLESS_SHARE = 0.001
 
 Centres = Sequence[Sequence[float]]
 
@@ -35,28 +37,32 @@ def hourly_profiles(series: DataFrame) -> DataFrame:
 
 
 def with_nearest(rows: DataFrame) -> DataFrame:
-    """Replace the array of profiles `centres` with the index of the one `nearest` to `profile`.
+    """Replace the array of profiles `centres` with the `distances` from `profile` to each.
 
-    Adds the Euclidean `distance` to it.
+    Adds `nearest`, the index of the smallest.
     """
-    squared = """transform(centres, centre ->
-        aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x))"""
-    closest = {
-        "nearest": F.expr("int(array_position(squared, array_min(squared))) - 1"),
-        "distance": F.expr("sqrt(array_min(squared))"),
-    }
-    return rows.withColumn("squared", F.expr(squared)).withColumns(closest).drop("centres", "squared")
+    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    distances = f"transform(centres, centre -> sqrt(aggregate({squares}, 0D, (s, x) -> s + x)))"
+    return (
+        rows.withColumn("distances", F.expr(distances))
+        .withColumn("nearest", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        .drop("centres")
+    )
 
 
-def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+def _measure(rows: DataFrame, centres: Centres) -> DataFrame:
     literal = F.array(*[F.lit(np.asarray(centre)) for centre in centres])
-    assigned = with_nearest(profiles.withColumn("centres", literal.cast("array<array<double>>")))
-    return assigned.withColumnRenamed("nearest", "cluster_no")
+    return with_nearest(rows.withColumn("centres", literal.cast("array<array<double>>")))
+
+
+def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+    return _measure(profiles, centres).selectExpr("place_id", "profile", "nearest AS cluster_no")
 
 
-def _summarize(assigned: DataFrame) -> DataFrame:
+def summarize_clusters(members: DataFrame) -> DataFrame:
+    """Each cluster's `size`, `first_place_id` and `mean_profile`."""
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
-    return assigned.groupBy("cluster_no").agg(
+    return members.groupBy("cluster_no").agg(
         F.count("*").alias("size"),
         F.min("place_id").alias("first_place_id"),
         F.expr(f"array({means})").alias("mean_profile"),
@@ -69,38 +75,38 @@ def _k_means(profiles: DataFrame, k: int) -> Centres:
     if len(distinct) <= k or k == 1:
         return [row.profile for row in distinct[:k]]
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fits = [KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(points) for seed in SEEDS]
+    fits = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-5).fit(points) for seed in SEEDS]
     centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
     return [*centres, *[centres[0]] * (k - len(centres))]
 
 
-def settle_centres(profiles: DataFrame, centres: Centres) -> Centres:
-    """Move centres until each is the mean of a non-empty cluster; order them by lowest place.
+def settle_clusters(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Go on with k-means from `centres` until no cluster is empty and hardly a place would move.
 
     MLlib may stop early or leave a cluster empty. Such a cluster restarts at the place that is
-    farthest from its centre. After a converged fit this is a single pass.
+    farthest from its centre. After a converged fit the loop runs once.
     """
-    while len(centres):
-        assigned = _assign(profiles, centres)
-        clusters = sorted(_summarize(assigned).collect(), key=lambda row: row.first_place_id)
+    while True:
+        summary = summarize_clusters(_assign(profiles, centres))
+        clusters = sorted(summary.collect(), key=lambda cluster: cluster.first_place_id)
         held = [centres[cluster.cluster_no] for cluster in clusters]
-        means = [cluster.mean_profile for cluster in clusters]
         if len(held) < len(centres):
-            farthest = assigned.orderBy(F.desc("distance"), "place_id").first().profile
-            centres = held + [farthest] * (len(centres) - len(held))
-        elif np.allclose(held, means, rtol=0, atol=1e-11):
-            return held
-        else:
-            centres = means
-    return centres
-
-
-def cluster_profiles(profiles: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
+            by_distance = _measure(profiles, held).orderBy(F.desc(F.array_min("distances")))
+            centres = held + [by_distance.first().profile] * (len(centres) - len(held))
+            continue
+        centres = [cluster.mean_profile for cluster in clusters]
+        members = _measure(_assign(profiles, held), centres)
+        restless = members.where("distances[cluster_no] > distances[nearest] + 1e-9").count()
+        if restless <= RESTLESS_SHARE * sum(cluster.size for cluster in clusters):
+            distance = "distances[cluster_no] AS distance"
+            return members.selectExpr("place_id", "cluster_no", distance, "profile")
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 5) -> DataFrame:
     """Split places into `k` clusters, or as many as there are distinct profiles.
 
-    Returns the members, `(place_id, cluster_no, distance)`, and the clusters with their `size` and
-    `mean_profile`. Only the `k` centres ever leave the executors.
+    Adds `cluster_no`, from 0 in the order of the clusters' lowest places, and the `distance` to the
+    cluster's mean profile. Only the `k` centres ever leave the executors.
     """
     profiles = materialize(profiles)
-    assigned = _assign(profiles, settle_centres(profiles, _k_means(profiles, k)))
-    return assigned.drop("profile"), _summarize(assigned)
+    return settle_clusters(profiles, _k_means(profiles, k))

@@ -38,6 +38,7 @@ def unusual_days(series: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
             F.expr("avg(seen * seen) AS seen_square"),
             F.expr("avg(expected * expected) AS expected_square"),
         )
+        .withColumn("unexplained", F.expr("seen_square - scale * scale * expected_square"))
     )
     place = Window.partitionBy("place_id")
     nearby = place.orderBy(F.unix_date("date")).rangeBetween(-LEVEL_DAYS, LEVEL_DAYS)
@@ -45,9 +46,10 @@ def unusual_days(series: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     comparison = {
         "level_ratio": F.expr("pow(scale / usual_scale, 2)"),
         "level_distance": F.expr("abs(scale - usual_scale) * sqrt(expected_square)"),
-        "shape_distance": F.expr("sqrt(greatest(seen_square - scale * scale * expected_square, 0))"),
+        "shape_distance": F.expr("sqrt(greatest(unexplained, 0))"),
     }
     distance = F.hypot("level_distance", "shape_distance")
+    usual_distance = F.greatest(F.median(distance).over(place), F.lit(CHANCE_DISTANCE))
     verdict = (
         F.when(F.col("score") < threshold, "usual")
         .when(~F.col("is_open"), "closed")
@@ -58,6 +60,6 @@ def unusual_days(series: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     return (
         days.withColumn("usual_scale", F.coalesce(usual_scale, F.lit(1.0)))
         .withColumns(comparison)
-        .withColumn("score", distance / F.greatest(F.median(distance).over(place), F.lit(CHANCE_DISTANCE)))
+        .withColumn("score", distance / usual_distance)
         .select("place_id", "date", "n_readings", *comparison, "score", verdict.alias("verdict"))
     )

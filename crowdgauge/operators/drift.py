@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.logs import dated_lines
-from crowdgauge.operators.readings import floor_time, with_calendar, with_centre
+from crowdgauge.operators.readings import reported_slots, with_calendar, with_centre
 from crowdgauge.schemas import LOGGED_PLACE
 from crowdgauge.sources.log_format import decode_payload
 
@@ -20,9 +20,7 @@ def polling_cadence(readings: DataFrame, min_slots: int = 8) -> DataFrame:
     in_order = Window.partitionBy("place_id").orderBy("date")
     quarterly_share = "size(filter(slots, slot -> slot % 30 = 15)) / size(slots)"
     return (
-        with_calendar(floor_time(readings), "date", "slot")
-        .groupBy("place_id", "date")
-        .agg(F.collect_set("slot").alias("slots"))
+        reported_slots(readings)
         .where(F.size("slots") >= min_slots)
         .withColumn("cadence_minutes", F.expr(f"IF({quarterly_share} > 0.25, 15, 30)"))
         .withColumn("changed", F.col("cadence_minutes") != F.lag("cadence_minutes").over(in_order))

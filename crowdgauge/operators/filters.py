@@ -83,6 +83,9 @@ def crossfilter_months(rows: DataFrame, picks: DataFrame, pairs: bool = False) -
     By default years and months are tested separately, so January 2020 and February 2021 also bring
     February 2020 and January 2021. With `pairs`, only the picked months themselves are kept.
     """
+    # Distinct calendar months are few, however many picks there are.
+    real_month = "pick_year BETWEEN 1 AND 9999 AND pick_month BETWEEN 1 AND 12"
+    picks = F.broadcast(picks.select("pick_year", "pick_month").where(real_month).distinct())
     same_year = F.year("ts") == F.col("pick_year")
     same_month = F.month("ts") == F.col("pick_month")
     if pairs:

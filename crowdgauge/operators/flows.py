@@ -102,5 +102,5 @@ def daily_stay_time(readings: DataFrame, max_hold: timedelta = timedelta(minutes
             (spent / _MICROS_PER_MINUTE).alias("person_minutes"),
             F.when(never_fell, F.max("last_entries")).alias("visits"),
         )
-        .withColumn("mean_stay", F.when(F.col("visits") > 0, F.col("person_minutes") / F.col("visits")))
+        .withColumn("mean_stay", F.expr("IF(visits > 0, person_minutes / visits, NULL)"))
     )

@@ -35,12 +35,13 @@ def resample_grid(
     points = with_calendar(series, *part).select(
         "place_id", *part, epoch_minutes(F.col("ts")).alias("at"), "occupancy"
     )
-    centre_spans = (
-        with_centre(points, places)
-        .groupBy("centre_id", *part)
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    own_spans = points.groupBy("place_id", *part).agg(
+        F.min(at).alias("first"), F.max(at).alias("last")
+    )
+    centre = Window.partitionBy("centre_id", *part)
+    spans = with_centre(own_spans, places).withColumns(
+        {"first": F.min("first").over(centre), "last": F.max("last").over(centre)}
     )
-    spans = places.select("place_id", "centre_id").join(centre_spans, "centre_id")
 
     in_order = Window.partitionBy("place_id", *part).orderBy("at")
     reach = {
@@ -94,7 +95,7 @@ def fill_gaps(
     """An unbroken series within opening hours; `fill` tells how each value came about."""
     filled = backfill(interpolate_linear(resample_grid(series, places, scope)))
     values = filled.select("place_id", "ts", "occupancy", "fill")
-    return filter_opening_hours(values, opening_hours, places)
+    return filter_opening_hours(values, places, opening_hours)
 
 
 def summarize_fill(filled: DataFrame) -> DataFrame:

@@ -40,15 +40,16 @@ def normalize_readings(
         .withColumn("rank", F.row_number().over(last_first))
         .where(F.col("rank") == 1)
     )
-    readings = with_calendar(clamp_negatives(log_format.decode_payload(winners)), "year", "period")
-    return readings.select("centre_id", "file_name", "place", "ts", *COUNTERS, *WEEK, "year", "period")
+    columns = ("centre_id", "file_name", "place", "ts", *COUNTERS, *WEEK)
+    readings = clamp_negatives(log_format.decode_payload(winners)).select(*columns)
+    return with_calendar(readings, "year", "period")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be imported, unchanged, with the `reason`."""
     reason = log_format.line_fault(F.col("file_name"), F.col("line_text"))
-    judged = lines.select("centre_id", "file_name", "line_no", reason.alias("reason"), "line_text")
-    return judged.where(F.col("reason").isNotNull())
+    marked = lines.select("centre_id", "file_name", "line_no", reason.alias("reason"), "line_text")
+    return marked.where(F.col("reason").isNotNull())
 
 
 def file_catalog(lines: DataFrame) -> DataFrame:

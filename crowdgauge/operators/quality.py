@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import timeparts
-from crowdgauge.operators.hours import HOURS_COLUMNS, is_open, open_slots, with_hours
-from crowdgauge.operators.readings import dedup_keep_last, floor_time, with_calendar, with_centre
+from crowdgauge.operators.hours import is_open, open_slots, with_hours, with_place_hours
+from crowdgauge.operators.readings import (
+    dedup_keep_last,
+    floor_time,
+    reported_slots,
+    with_calendar,
+    with_centre,
+)
 from crowdgauge.schemas import WEEK
 from crowdgauge.sources.folders import materialize
 
@@ -79,15 +85,11 @@ def collection_coverage(
     Counts are expected on every date from a place's first through its last with a count.
     """
     day, date = F.col("day"), F.col("date")
-    counted = floor_time(readings.dropna(subset="occupancy"))
-    place_hours = with_hours(places, opening_hours).select("place_id", *HOURS_COLUMNS)
+    seen_days = reported_slots(readings.where("occupancy IS NOT NULL"))
     next_date = F.lead(date).over(Window.partitionBy("place_id").orderBy(date))
     seen = F.when(day == date, F.size(F.array_intersect("due", "slots"))).otherwise(0)
     return (
-        with_calendar(counted, "date", "slot")
-        .groupBy("place_id", "date")
-        .agg(F.collect_set("slot").alias("slots"))
-        .join(place_hours, "place_id")
+        with_place_hours(seen_days, places, opening_hours)
         .withColumn("silent_until", F.coalesce(F.date_sub(next_date, 1), date))
         .withColumn("day", F.explode(F.sequence(date, "silent_until")))
         .withColumns({"due": open_slots(day), **timeparts.iso_week_key(day)})
@@ -109,8 +111,14 @@ def collector_outages(
     at, due = F.col("at"), F.col("due")
     in_order = Window.partitionBy("centre_id").orderBy(at)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    deliveries = with_centre(floor_time(readings), places).select("centre_id", "ts").distinct()
+    deliveries = (
+        with_centre(reported_slots(readings), places)
+        .select("centre_id", "date", F.explode("slots").alias("slot"))
+        .distinct()
+        .withColumn("ts", timeparts.slot_timestamp(F.col("date"), F.col("slot")))
+    )
     first_after = at - F.pmod(at, step_minutes) + step_minutes
+    until_next = F.sequence(first_after, F.col("next_at") - 1, F.lit(step_minutes))
     return (
         with_hours(deliveries, opening_hours)
         .withColumn("at", timeparts.epoch_minutes(F.col("ts")))
@@ -121,7 +129,7 @@ def collector_outages(
             }
         )
         .where(first_after < F.col("next_at"))
-        .withColumn("due", F.explode(F.sequence(first_after, F.col("next_at") - 1, F.lit(step_minutes))))
+        .withColumn("due", F.explode(until_next))
         .withColumn("due", timeparts.from_epoch_minutes(due))
         .where(is_open(due))
         .groupBy("centre_id", "run_no")

@@ -80,6 +80,12 @@ def prepare_readings(readings: DataFrame) -> DataFrame:
     return with_calendar(latest, *CALENDAR_PARTS)
 
 
+def reported_slots(readings: DataFrame) -> DataFrame:
+    """Per place and `date`, the array of the up to 96 `slots` in which it has any raw row."""
+    slots = with_calendar(floor_time(readings), "date", "slot")
+    return slots.groupBy("place_id", "date").agg(F.collect_set("slot").alias("slots"))
+
+
 def with_centre(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
     """Add `centre_id`. Unregistered places drop out, unless `how` is "left".
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.daily import earliest_peak
-from crowdgauge.operators.hours import HOURS_COLUMNS, with_hours
+from crowdgauge.operators.hours import HOURS_COLUMNS, with_place_hours
 from crowdgauge.operators.readings import with_calendar, with_centre
 
 
@@ -48,7 +48,7 @@ def best_times_to_visit(
         "busiest": F.row_number().over(weekday.orderBy(F.desc("people"), "slot")),
     }
     return (
-        profile.join(with_hours(places, opening_hours), "place_id")
+        with_place_hours(profile, places, opening_hours)
         .where((F.col("slot") >= opens) & (F.col("slot") + visit_minutes <= closes))
         .withColumns(ranks)
         .unpivot(["place_id", "dow", "slot", "people"], list(ranks), "kind", "slot_rank")

@@ -30,12 +30,12 @@ def slice_readings(
 
     `start` is inclusive and `end` exclusive; both apply to the floored times.
     """
-    chosen_places = filters.select_places(places, names)
     chosen = (
         readings.transform(filters.filter_time_range, _next_on_grid(start), _next_on_grid(end))
         .transform(filters.filter_years, years)
         .transform(filters.filter_weekday, weekdays)
         .transform(filters.filter_periods, periods)
     )
-    named = slot_series(chosen).select("place_id", "ts", "occupancy").join(chosen_places, "place_id")
+    series = slot_series(chosen).select("place_id", "ts", "occupancy")
+    named = series.join(filters.select_places(places, names), "place_id")
     return named.select("place_id", "centre_id", "place", "ts", "occupancy")

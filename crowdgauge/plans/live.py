@@ -33,8 +33,8 @@ def day_curve(
 ) -> DataFrame:
     """This week's uncleaned readings, with a chart `ceiling` from the place's whole history."""
     current = with_calendar(week_so_far(filter_weekday(readings, weekdays), as_of), "dow")
-    ceilings = robust_ceiling(slot_series(readings))
-    return current.join(ceilings, "place_id").select("place_id", "ts", "dow", "occupancy", "ceiling")
+    scaled = current.join(robust_ceiling(slot_series(readings)), "place_id")
+    return scaled.select("place_id", "ts", "dow", "occupancy", "ceiling")
 
 
 def current_vs_baseline(

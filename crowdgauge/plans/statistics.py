@@ -79,7 +79,8 @@ def temporal_crossfilter(
     readings: DataFrame, picks: DataFrame, pairs: bool = False, clean_selection: bool = False
 ) -> Page:
     """Means by weekday, period of day and half hour over the picked months."""
-    return _means_page(picked_series(readings, picks, pairs, clean_selection), CROSSFILTERED_REPORTS)
+    series = picked_series(readings, picks, pairs, clean_selection)
+    return _means_page(series, CROSSFILTERED_REPORTS)
 
 
 def temporal_comparison(

@@ -46,8 +46,8 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_hours_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings taken while their centre was open."""
-    opening_hours, places = read_tables(spark, data_dir, "opening_hours", "places")
-    kept = hours.filter_opening_hours(read_series(spark, data_dir), opening_hours, places)
+    places, opening_hours = read_tables(spark, data_dir, "places", "opening_hours")
+    kept = hours.filter_opening_hours(read_series(spark, data_dir), places, opening_hours)
     return with_calendar(kept, "dow", "slot").select("place_id", "ts", "dow", "slot", "occupancy")
 
 

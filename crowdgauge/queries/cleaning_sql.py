@@ -39,9 +39,11 @@ def _filled(part: str) -> str:
     """The filled grid within opening hours. Nothing is carried between values of `part`."""
     return f"""(
 WITH known AS MATERIALIZED (
-    SELECT place_id, centre_id, {part} AS part, ts, occupancy FROM {SERIES} JOIN places USING (place_id)),
+    SELECT place_id, centre_id, {part} AS part, ts, occupancy
+    FROM {SERIES} JOIN places USING (place_id)),
 grid AS (
-    FROM (SELECT centre_id, part, unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
+    FROM (SELECT centre_id, part,
+                 unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
           FROM known GROUP BY centre_id, part)
     JOIN (SELECT DISTINCT centre_id, part, place_id FROM known) USING (centre_id, part))
 SELECT g.place_id, g.ts,

@@ -70,7 +70,8 @@ def select_week_range(
         history.read_week_range(table, week_range).withColumn("selection", F.lit(name))
         for name, week_range in selections.items()
     ]
-    return merging.union_weeks(*parts).select("selection", "seq", "place_id", "ts", "occupancy", *WEEK)
+    selected = merging.union_weeks(*parts)
+    return selected.select("selection", "seq", "place_id", "ts", "occupancy", *WEEK)
 
 
 def rebuild_statistics_tables(spark: SparkSession, data_dir: str) -> DataFrame:

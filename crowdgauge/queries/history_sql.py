@@ -16,7 +16,8 @@ from crowdgauge.queries.shared_sql import (
 )
 
 _IS_REREAD = """EXISTS (
-    SELECT 1 FROM fresh_readings f WHERE f.place_id = r.place_id AND yearweek(f.ts) = yearweek(r.ts))"""
+    SELECT 1 FROM fresh_readings f
+    WHERE f.place_id = r.place_id AND yearweek(f.ts) = yearweek(r.ts))"""
 
 _REFRESHED = latest(f"""(
     SELECT *, 'stored' AS origin FROM readings r WHERE NOT {_IS_REREAD}

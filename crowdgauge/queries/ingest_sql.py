@@ -35,8 +35,10 @@ FROM {RECORDS}
 """
 
 SNAPSHOT_AUDIT = f"""
-WITH codes AS (SELECT DISTINCT seq, centre_id, area_code FROM {RECORDS} WHERE area_code IS NOT NULL),
-polls AS (SELECT * REPLACE ({FLOORED} AS ts), records IS NOT NULL AS readable FROM {SNAPSHOTS_ONCE}),
+WITH codes AS (
+    SELECT DISTINCT seq, centre_id, area_code FROM {RECORDS} WHERE area_code IS NOT NULL),
+polls AS (
+    SELECT * REPLACE ({FLOORED} AS ts), records IS NOT NULL AS readable FROM {SNAPSHOTS_ONCE}),
 missing AS (
     SELECT seq, count(*) AS n_missing
     FROM polls JOIN places USING (centre_id) ANTI JOIN codes USING (seq, area_code) GROUP BY seq),

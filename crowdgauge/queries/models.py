@@ -32,10 +32,10 @@ def predict_full_days(
 
 def cluster_place_profiles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The places grouped by their daily rhythm. The clusters themselves are published."""
-    profiles = rhythms.hourly_profiles(read_series(spark, data_dir))
-    members, clusters = rhythms.cluster_profiles(profiles, k)
+    members = rhythms.cluster_profiles(rhythms.hourly_profiles(read_series(spark, data_dir)), k)
+    clusters = rhythms.summarize_clusters(members)
     publish_table(clusters, scratch_folder(spark, "clusters"), "clusters")
-    return members
+    return members.drop("profile")
 
 
 def similar_places(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

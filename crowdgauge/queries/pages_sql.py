@@ -22,7 +22,8 @@ FROM {SERIES} QUALIFY {THIS_WEEK}
 
 CURRENT_VS_BASELINE = f"""
 WITH lookback AS {series(FOUR_WEEKS_BEFORE)},
-first_week AS (SELECT place_id, dow, slot, occupancy AS early FROM lookback WHERE ts < DATE '2021-02-15'),
+first_week AS (
+    SELECT place_id, dow, slot, occupancy AS early FROM lookback WHERE ts < DATE '2021-02-15'),
 usual AS (SELECT place_id, dow, slot, {PEOPLE} AS mean FROM {cleaned("lookback")} GROUP BY 1, 2, 3),
 this_week AS (SELECT place_id, dow, slot, occupancy AS now FROM {series(THIS_WEEK)}),
 frame AS (SELECT DISTINCT centre_id, dow, slot FROM first_week JOIN places USING (place_id))
@@ -39,7 +40,8 @@ WITH usual AS (
     SELECT place_id, slot, {PEOPLE} AS baseline
     FROM {cleaned(series(FOUR_WEEKS_BEFORE))} WHERE dow = 2 GROUP BY place_id, slot),
 paces AS (
-    SELECT place_id, quantile_cont((occupancy + 5.0::DOUBLE) / (baseline + 5.0::DOUBLE), 0.5) AS seen
+    SELECT place_id,
+           quantile_cont((occupancy + 5.0::DOUBLE) / (baseline + 5.0::DOUBLE), 0.5) AS seen
     FROM usual JOIN {series(f"{THIS_WEEK} AND dow = 2")} USING (place_id, slot) GROUP BY place_id)
 SELECT place_id, TIMESTAMP '2021-03-10' + to_minutes(slot) AS ts, baseline,
        coalesce(seen, 1) AS pace, greatest((baseline + 5.0::DOUBLE) * pace - 5, 0) AS outlook
@@ -118,7 +120,8 @@ _HALF_HOUR_CELLS = ", ".join(
 
 WEEKDAY_SLOT_MATRIX = f"""
 SELECT place_id, dow, {_HALF_HOUR_CELLS}
-FROM (SELECT place_id, dow, slot, {PEOPLE} AS people FROM {CLEANED} WHERE slot % 30 = 0 GROUP BY 1, 2, 3)
+FROM (SELECT place_id, dow, slot, {PEOPLE} AS people
+      FROM {CLEANED} WHERE slot % 30 = 0 GROUP BY 1, 2, 3)
 GROUP BY place_id, dow
 """
 
@@ -133,7 +136,8 @@ WITH days AS MATERIALIZED {CLEANED_DAYS}
 SELECT place_id, date, peak, mean, week_level, week_date, trend, slope, axis_top
 FROM days
 JOIN {with_line(_NUMBERED_WEEKS, "week_no", "week_level")} USING (place_id, iso_year, iso_week)
-JOIN (SELECT place_id, max(occupancy) * 1.2::DOUBLE AS axis_top FROM {SERIES} GROUP BY 1) USING (place_id)
+JOIN (SELECT place_id, max(occupancy) * 1.2::DOUBLE AS axis_top FROM {SERIES} GROUP BY 1)
+    USING (place_id)
 """
 
 AFTERNOON_DAILY_SERIES = f"""
@@ -142,7 +146,8 @@ SELECT place_id, date, unnest(['peak', 'mean']) AS series, unnest([peak, mean])
        peak, mean, axis_top
 FROM (SELECT place_id, date, max(occupancy) AS peak, {PEOPLE} AS mean
       FROM {cleaned("(FROM chosen WHERE period = 'afternoon')")} GROUP BY place_id, date)
-JOIN (SELECT place_id, max(occupancy) * 1.2::DOUBLE AS axis_top FROM chosen GROUP BY 1) USING (place_id)
+JOIN (SELECT place_id, max(occupancy) * 1.2::DOUBLE AS axis_top FROM chosen GROUP BY 1)
+    USING (place_id)
 """
 
 SEASON_OVERVIEW = f"""
@@ -181,5 +186,6 @@ SELECT place_id, dimension, value,
 FROM (SELECT place_id, 'year' AS dimension, year::VARCHAR AS value, -year AS sort_key FROM dated
       UNION SELECT place_id, 'weekday', lower(dayname(ts)), dow FROM dated
       UNION SELECT place_id, 'period', period, (period = 'afternoon')::INT FROM dated
-      UNION SELECT place_id, 'year_start', iso_year || '-01-01', iso_year FROM dated WHERE iso_week = 1)
+      UNION SELECT place_id, 'year_start', iso_year || '-01-01', iso_year
+      FROM dated WHERE iso_week = 1)
 """

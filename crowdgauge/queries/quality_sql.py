@@ -39,7 +39,8 @@ FROM (FROM grid WHERE {is_open("grid")}) LEFT JOIN seen USING (place_id, ts) GRO
 
 COLLECTOR_OUTAGES = f"""
 WITH delivered AS (
-    SELECT DISTINCT centre_id, {FLOORED} AS ts, 1 AS hit FROM readings JOIN places USING (place_id)),
+    SELECT DISTINCT centre_id, {FLOORED} AS ts, 1 AS hit
+    FROM readings JOIN places USING (place_id)),
 grid AS (
     SELECT centre_id, unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
     FROM delivered GROUP BY centre_id),
@@ -55,7 +56,8 @@ LATE_ARRIVALS = """
 SELECT place_id, count(*) AS n_rows, count(*) FILTER (delay > 0) AS late_rows,
        count(*) FILTER (delay > 3600000000) AS over_hour,
        count(*) FILTER (delay > 86400000000) AS over_day, max(delay) // 1000000 AS max_delay_seconds
-FROM (SELECT place_id, epoch_us(max(ts) OVER (PARTITION BY place_id ORDER BY seq)) - epoch_us(ts) AS delay
+FROM (SELECT place_id,
+             epoch_us(max(ts) OVER (PARTITION BY place_id ORDER BY seq)) - epoch_us(ts) AS delay
       FROM readings)
 GROUP BY place_id
 """

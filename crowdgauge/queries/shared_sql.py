@@ -116,7 +116,8 @@ PLACE_RECORDS = f"""(
 
 ACCEPTED = f"""(
     SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY seq) AS found FROM {PLACE_RECORDS}) r
-    WHERE {is_open("r")} AND found = (SELECT count(*) FROM places p WHERE p.centre_id = r.centre_id))"""
+    WHERE {is_open("r")}
+      AND found = (SELECT count(*) FROM places p WHERE p.centre_id = r.centre_id))"""
 
 TIME_PATTERN = "([01]?[0-9]|2[0-3]):[0-5][0-9]"
 _PAIR = "(None|-?[0-9]{1,9}), (None|-?[0-9]{1,9})"
@@ -160,9 +161,11 @@ def logged_values(lines: str) -> str:
                      string_split(trim(split_part(entry, '''', 3), ': ()'), ', ') AS v
               FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry,
                            generate_subscripts(entries, 1) AS entry_no FROM {lines}))
-        QUALIFY entry_no = max(entry_no) OVER (PARTITION BY centre_id, file_name, line_no, place))"""
+        QUALIFY entry_no = max(entry_no) OVER (
+            PARTITION BY centre_id, file_name, line_no, place))"""
 
 
 LOGGED = logged_values(f"""(
     SELECT * FROM {dated_lines()}
-    QUALIFY row_number() OVER (PARTITION BY centre_id, ts ORDER BY file_name DESC, line_no DESC) = 1)""")
+    QUALIFY row_number() OVER (
+        PARTITION BY centre_id, ts ORDER BY file_name DESC, line_no DESC) = 1)""")

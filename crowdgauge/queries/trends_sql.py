@@ -53,12 +53,14 @@ GROUP BY 1, 2, 3
 
 LEVEL_SHIFTS = f"""
 WITH splits AS (
-    SELECT place_id, date AS shift_date, count(*) OVER early AS n_early, count(*) OVER late AS n_late,
+    SELECT place_id, date AS shift_date,
+           count(*) OVER early AS n_early, count(*) OVER late AS n_late,
            avg(peak) OVER early AS mean_before, avg(peak) OVER late AS mean_after,
            var_pop(peak) OVER early AS spread_early, var_pop(peak) OVER late AS spread_late
     FROM {CLEANED_DAYS}
-    WINDOW early AS (PARTITION BY place_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-           late AS (PARTITION BY place_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+    WINDOW by_date AS (PARTITION BY place_id ORDER BY date),
+           early AS (by_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           late AS (by_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
 SELECT place_id, shift_date, n_early + n_late AS n_days, mean_before, mean_after
 FROM splits WHERE n_early >= 14 AND n_late >= 14
 QUALIFY row_number() OVER (PARTITION BY place_id

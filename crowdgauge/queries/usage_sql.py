@@ -15,20 +15,21 @@ GROUP BY place_id, capacity, run_no
 CAPACITY_UTILISATION = f"""
 SELECT place_id, year, month, count(*) AS n_readings, avg(occupancy / allowed) AS mean_load,
        max(occupancy / allowed) AS peak_load, count(*) FILTER (occupancy >= allowed) AS full_slots
-FROM (SELECT *, last_value(capacity IGNORE NULLS) OVER (PARTITION BY place_id ORDER BY ts) AS allowed
+FROM (SELECT *, last_value(capacity IGNORE NULLS) OVER (PARTITION BY place_id ORDER BY ts)
+                AS allowed
       FROM {SERIES})
 WHERE allowed > 0 GROUP BY place_id, year, month
 """
 
 CROWDING_EPISODES = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, capacity > 0 AND occupancy >= capacity AS is_full,
            ts > lag(ts) OVER (PARTITION BY place_id ORDER BY ts) + INTERVAL 30 MINUTE AS after_pause
     FROM {EXACT} WHERE occupancy IS NOT NULL AND capacity IS NOT NULL)
 SELECT place_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings,
        max(occupancy) AS peak
 FROM (SELECT *, count(*) FILTER (NOT is_full OR after_pause)
-                OVER (PARTITION BY place_id ORDER BY ts) AS episode_no FROM judged)
+                OVER (PARTITION BY place_id ORDER BY ts) AS episode_no FROM marked)
 WHERE is_full GROUP BY place_id, episode_no
 """
 
@@ -77,7 +78,8 @@ QUALIFY row_number() OVER (PARTITION BY centre_id, date ORDER BY sum(occupancy)
 
 OCCUPANCY_ROLLUP = f"""
 SELECT CASE grouping(centre_id, place_id, year)
-           WHEN 0 THEN 'place_year' WHEN 1 THEN 'place' WHEN 3 THEN 'centre' ELSE 'all' END AS grain,
+           WHEN 0 THEN 'place_year' WHEN 1 THEN 'place' WHEN 3 THEN 'centre' ELSE 'all'
+       END AS grain,
        centre_id, place_id, year, count(*) AS n_readings, avg(occupancy) AS mean,
        quantile_cont(occupancy, 0.5) AS median, max(occupancy) AS peak
 FROM (FROM {CLEANED} JOIN places USING (place_id))

@@ -49,16 +49,21 @@ class SchemaError(ValueError):
 def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
     """The columns of `schema` from `table`, after checking that they exist in the right types.
 
-    Nothing is cast: a zoned timestamp, for one, would silently move with the session time zone.
+    Only INT is widened to BIGINT. Nothing else is cast: a zoned timestamp, for one, would silently
+    move with the session time zone.
     """
-    found = {field.name: field.dataType for field in table.schema}
-    faults = []
+    found = dict(table.dtypes)
+    faults, chosen = [], []
     for field in schema:
-        if field.name not in found:
+        actual, wanted = found.get(field.name), field.dataType.simpleString()
+        if actual == wanted:
+            chosen.append(f"`{field.name}`")
+        elif (actual, wanted) == ("int", "bigint"):
+            chosen.append(f"bigint(`{field.name}`) AS `{field.name}`")
+        elif actual is None:
             faults.append(f"column {field.name} is missing")
-        elif found[field.name] != field.dataType:
-            actual, wanted = found[field.name].simpleString(), field.dataType.simpleString()
+        else:
             faults.append(f"column {field.name} is {actual}, not {wanted}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return table.select(*schema.fieldNames())
+    return table.selectExpr(*chosen)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
-from crowdgauge.sources.folders import SharedPath
+from crowdgauge.sources.folders import SharedPath, materialize
 from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
 
@@ -61,7 +61,8 @@ def scan_weekly_logs(
 
     def scan(chosen: Column, **options: bool) -> DataFrame:
         reader = spark.read.schema("line_text string").options(recursiveFileLookup=True, **options)
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        block = F.col("_metadata.file_block_start").alias("block")
+        position = F.struct(block, F.monotonically_increasing_id().alias("position"))
         return (
             reader.text(folder, lineSep="\n")
             .where(chosen)
@@ -78,9 +79,22 @@ def scan_weekly_logs(
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace the positions of `scan_weekly_logs` with line numbers from 1."""
-    in_file = Window.partitionBy("centre_id", "file_name").orderBy("line_no")
-    return lines.withColumn("line_no", F.row_number().over(in_file).cast("long"))
+    """Replace the positions of an unfiltered `scan_weekly_logs` with line numbers from 1.
+
+    The lines are copied once, which also fixes the state of files that are still growing. Within
+    a block of a file, positions are consecutive, so only the blocks have to be put in order.
+    """
+    block_key = ["centre_id", "file_name", "block"]
+    copy = materialize(lines.select("centre_id", "file_name", "line_no.*", "line_text"))
+    in_file = Window.partitionBy("centre_id", "file_name").orderBy("block")
+    blocks = (
+        copy.groupBy(*block_key)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .withColumn("last_line_no", F.sum("n_lines").over(in_file))
+    )
+    return copy.join(blocks, block_key).selectExpr(
+        "centre_id", "file_name", "last_line_no - last_position + position AS line_no", "line_text"
+    )
 
 
 def write_log_files(lines: DataFrame, folder: str, order: str = "line_no") -> None:

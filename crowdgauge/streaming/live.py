@@ -93,8 +93,8 @@ def stream_daily_peak_mean(
         def merge(stored: DataFrame) -> DataFrame:
             earlier = stored.join(touched, day, "left_semi").select("place_id", F.inline("slots"))
             slots = latest_per_slot(earlier.unionByName(arrived.drop("date")))
-            packed = F.collect_list(F.struct(*_COUNT.fieldNames())).cast(DAYS["slots"].dataType)
-            days = with_calendar(slots, "date").groupBy(*day).agg(*day_figures(), packed.alias("slots"))
+            packed = F.collect_list(F.struct(*_COUNT.fieldNames())).alias("slots")
+            days = with_calendar(slots, "date").groupBy(*day).agg(*day_figures(), packed)
             return stored.join(touched, day, "left_anti").drop(*WEEK).unionByName(days)
 
         table.rewrite(table.partitions_of(arrived), merge)

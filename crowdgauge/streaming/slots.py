@@ -43,7 +43,9 @@ def fold_slots(batch: DataFrame, change_id: str, folder: str) -> None:
     table.rewrite(table.partitions_of(arrived), merge, change_id)
 
 
-def stream_slot_latest(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def stream_slot_latest(
+    readings: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `slots_table` current, without a limit on lateness."""
     return fold_batches(
         readings, lambda batch, change_id: fold_slots(batch, change_id, folder), folder, every

@@ -75,7 +75,7 @@ def _readings(rng: random.Random, count: int, days: list[datetime]) -> list[tupl
 def _snapshots(rng: random.Random) -> list[tuple]:
     def record(code: object) -> dict:
         odd = [None, "7", 1.0, 2**31, True, [1], {"Ocupacion": 1}, -INT_MAX - 1]
-        counters = [rng.choice(odd) if rng.random() < 0.1 else rng.randrange(-2, 50) for _ in range(4)]
+        counters = [rng.choice(odd if rng.random() < 0.1 else range(-2, 50)) for _ in range(4)]
         fields = [*zip(FIELDS, [code, *counters]), ("ocupacion", 999), ("note", '}],[{"')]
         return dict(rng.sample(fields, rng.choice([6, 7, 7, 7])))
 
@@ -83,7 +83,8 @@ def _snapshots(rng: random.Random) -> list[tuple]:
     for seq in rng.sample(range(10_000), 400):
         codes = rng.sample([10, 10, 11, 11, -12, 13, 99, None, "13"], rng.choice([5, 8, 9, 9]))
         body = json.dumps([record(code) for code in codes], indent=rng.choice([None, 1]))
-        broken = [None, "", "[]", "[null]", "[1]", "<html>", body[:-2], body + "x", body[1:-1], "{}"]
+        broken = [None, "", "[]", "[null]", "[1]", "<html>", "{}"]
+        broken += [body[:-2], body + "x", body[1:-1]]
         body = rng.choice(broken) if rng.random() < 0.2 else body
         days = [*_DAYS[38:43], *_DAYS[58:61], _DAYS[-2]]
         rows += [(seq, rng.choice([1, 1, 2, 3, 9]), _time(rng, days), body)] * rng.choice([1, 1, 3])
@@ -104,7 +105,8 @@ def _log_lines(rng: random.Random) -> list[tuple]:
         broken += [text.replace(time, "24:00"), text.replace(")", ", 1)"), f" {text}"]
         return (rng.choice(broken) if rng.random() < 0.2 else text) + rng.choice(["", "\r"])
 
-    names = [f"counts_{week[:4]}_week_{week[4:]}.csv" for week in ("202001", "202013", "202053", "202109")]
+    weeks = [(2020, 1), (2020, 13), (2020, 53), (2021, 9)]
+    names = [f"counts_{year}_week_{week:02d}.csv" for year, week in weeks]
     names += ["Recount_2021_w_09.csv", "recount_2021_w_09.csv", "counts_2021_week_53.csv"]
     names += ["counts_2021_week_00.csv", "counts_2021_week_09.csv.gz", "../a: b.txt", "_notes"]
     return [

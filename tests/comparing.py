@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from crowdgauge.sources.tables import INPUT_TABLES
@@ -42,8 +45,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         else:
             same = np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())])
         wrong = np.flatnonzero(~same)[:3]
-        assert not len(wrong), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not len(wrong), [table.take(wrong).to_pylist() for table in (actual, expected)]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+def run_side_by_side(
+    request: pytest.FixtureRequest, check: Callable[[str, str], None]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """A fixture's body: starts `check(data_dir, name)` for each selected test that uses it.
+
+    A small query leaves most cores idle. Each test then waits for its own `(data, name)`.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in users]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, request.getfixturevalue(case[0]), case[1]) for case in cases}
+    pool.shutdown(cancel_futures=True)

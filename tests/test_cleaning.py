@@ -60,7 +60,8 @@ def test_quartiles_interpolate_and_skip_missing_counts(spark):
 
 def test_days_that_share_a_week_number_and_weekday_stay_apart(spark):
     first, last = datetime(2023, 1, 1), datetime(2023, 12, 31)
-    rows = [(1, first, 0), (1, first.replace(hour=1), 0), (1, last, 0), (1, last.replace(hour=1), 40)]
+    rows = [(1, first, 0), (1, first.replace(hour=1), 0)]
+    rows += [(1, last, 0), (1, last.replace(hour=1), 40)]
     kept = cleaning.drop_closed_days(readings(spark, rows))
     assert values(kept, "date", "occupancy") == [(last.date(), 0), (last.date(), 40)]
 
@@ -84,7 +85,8 @@ def test_repeated_cleaning_peels_outliers_pass_by_pass(spark):
 
 def _clean_once(place):
     slots = place.groupby(["dow", "slot"]).occupancy
-    kept = place[place.occupancy <= slots.transform("quantile", 0.75) + 1.5 * slots.transform("quantile", 0.25)]
+    q1, q3 = (slots.transform("quantile", p) for p in (0.25, 0.75))
+    kept = place[place.occupancy <= q3 + 1.5 * q1]
     return kept[kept.groupby("date").occupancy.transform("max") > 0]
 
 

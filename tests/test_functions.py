@@ -101,7 +101,8 @@ def test_doubles_are_rounded_half_to_even(spark):
 
 
 def test_ratios_are_rounded_exactly(spark):
-    cases = [(top, bottom) for top in [*range(-210, 210), 2**55 + 1] for bottom in (0, 1, 7, 8, 200)]
+    tops = [*range(-210, 210), 2**55 + 1]
+    cases = [(top, bottom) for top in tops for bottom in (0, 1, 7, 8, 200)]
     ratios = spark.createDataFrame(cases, "top long, bottom long").withColumn(
         "ratio", rounding.rounded_ratio(F.col("top"), F.col("bottom"), digits=2)
     )

@@ -24,7 +24,7 @@ def test_a_usual_week_has_377_polls(spark):
 def test_both_ends_of_the_hours_are_open(spark, places):
     times = ["07:15", "07:30", "22:30", "22:45"]
     rows = readings(spark, [(place, at(time), 1) for time in times for place in (1, 9)])
-    kept = hours.filter_opening_hours(rows, frame(spark, "opening_hours", USUAL_HOURS), places)
+    kept = hours.filter_opening_hours(rows, places, frame(spark, "opening_hours", USUAL_HOURS))
     assert values(kept, "place_id", "ts") == [(1, at("07:30")), (1, at("22:30"))]
 
 

@@ -32,7 +32,8 @@ def test_the_forecast_beats_the_naive_mean_on_held_out_weeks(spark, request, dat
     assert_matches_sql(result.drop("predicted"), data_dir, sql)
     rows = result.toArrow().to_pandas()
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
-    assert (rows.predicted - rows.actual).abs().mean() < 0.95 * (rows.naive - rows.actual).abs().mean()
+    errors = rows[["predicted", "naive"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.predicted < 0.95 * errors.naive
 
 
 def changed_from(series, moment):
@@ -59,7 +60,8 @@ def test_full_days_are_ranked_above_others(spark, medium_data):
     result = models.predict_full_days(spark, medium_data)
     sql = f"""SELECT place_id, date, bool_or(occupancy >= capacity) AS is_full
               FROM {SERIES} WHERE capacity > 0 GROUP BY 1, 2
-              QUALIFY date >= '2021-02-15' AND min(date) OVER (PARTITION BY place_id) < '2021-02-15'"""
+              QUALIFY date >= '2021-02-15'
+                  AND min(date) OVER (PARTITION BY place_id) < '2021-02-15'"""
     assert_matches_sql(result.drop("probability"), medium_data, sql)
     rows = result.toArrow().to_pandas()
     full, other = (rows.probability[rows.is_full == label].to_numpy() for label in (True, False))
@@ -82,7 +84,8 @@ def test_full_days_are_scored_even_if_training_saw_none(spark):
 
 
 def true_profiles(data_dir):
-    rows = run_sql(data_dir, f"SELECT place_id, hour(ts) AS hour, occupancy FROM {SERIES}").to_pandas()
+    sql = f"SELECT place_id, hour(ts) AS hour, occupancy FROM {SERIES}"
+    rows = run_sql(data_dir, sql).to_pandas()
     means = rows.pivot_table("occupancy", "place_id", "hour").reindex(columns=range(24)).fillna(0)
     return means.div(means.sum(axis=1), axis=0).dropna()
 
@@ -100,9 +103,10 @@ def assert_good_clusters(result, profiles, k):
     members = result.toArrow().to_pandas().set_index("place_id").sort_index()
     assert list(members.index) == list(profiles.index)
     assert list(members.cluster_no.drop_duplicates()) == list(range(k))
-    to_means = distances(profiles.to_numpy(), profiles.groupby(members.cluster_no).mean().to_numpy())
-    np.testing.assert_allclose(members.distance, to_means.min(axis=1), atol=1e-9)
-    np.testing.assert_allclose(members.distance, np.choose(members.cluster_no, to_means.T), atol=1e-9)
+    means = profiles.groupby(members.cluster_no).mean()
+    to_means = distances(profiles.to_numpy(), means.to_numpy())
+    for expected in (to_means.min(axis=1), np.choose(members.cluster_no, to_means.T)):
+        np.testing.assert_allclose(members.distance, expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -113,15 +117,16 @@ def test_every_place_is_nearest_to_its_own_cluster(spark, request, data):
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     profiles = pd.DataFrame(np.eye(24)[[7, 7, 3, 7, 9, 3]])
-    members, clusters = rhythms.cluster_profiles(as_frame(spark, profiles))
+    members = rhythms.cluster_profiles(as_frame(spark, profiles))
     assert_good_clusters(members, profiles, 3)
+    clusters = rhythms.summarize_clusters(members)
     assert values(clusters, "cluster_no", "size") == [(0, 3), (1, 2), (2, 1)]
 
 
 def test_an_empty_cluster_is_given_a_place(spark):
-    corners = np.eye(24)[:4]
-    settled = rhythms.settle_centres(as_frame(spark, pd.DataFrame(corners)), [corners[0]] * 3)
-    assert len(set(distances(corners, np.array(settled)).argmin(axis=1))) == 3
+    corners = pd.DataFrame(np.eye(24)[:4])
+    settled = rhythms.settle_clusters(as_frame(spark, corners), [corners.to_numpy()[0]] * 3)
+    assert_good_clusters(settled, corners, 3)
 
 
 def recall(result, profiles, k=5):
@@ -145,10 +150,12 @@ def test_few_places_get_their_exact_neighbours(spark, request, data):
 
 def test_neighbours_are_found_across_many_cells_and_among_copies(spark):
     rng = np.random.default_rng(0)
-    shares = rng.dirichlet(np.ones(24), 4)[rng.integers(4, size=2400)] + rng.normal(0, 0.01, (2400, 24))
+    shares = rng.dirichlet(np.ones(24), 4)[rng.integers(4, size=2400)]
+    shares += rng.normal(0, 0.01, (2400, 24))
     shares[::3] = shares[0]
     profiles = pd.DataFrame(shares)
-    assert recall(neighbours.similar_places(as_frame(spark, profiles), cell_size=200), profiles) > 0.95
+    found = neighbours.similar_places(as_frame(spark, profiles), cell_size=200)
+    assert recall(found, profiles) > 0.95
 
 
 def least_loss(x, y):
@@ -161,7 +168,8 @@ def least_loss(x, y):
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_no_line_has_a_smaller_loss_than_the_robust_trend(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"""SELECT place_id, date, max(occupancy) AS peak FROM {SERIES} GROUP BY 1, 2 HAVING peak > 0
+    sql = f"""SELECT place_id, date, max(occupancy) AS peak
+              FROM {SERIES} GROUP BY 1, 2 HAVING peak > 0
               QUALIFY count(*) OVER (PARTITION BY place_id) > 1"""
     places = run_sql(data_dir, sql).to_pandas().groupby("place_id")
     fits = values(models.robust_peak_trend(spark, data_dir))
@@ -174,10 +182,12 @@ def test_no_line_has_a_smaller_loss_than_the_robust_trend(spark, request, data):
 
 def assert_least_squares(result):
     fit = result.toArrow().to_pandas(date_as_object=False)
-    np.testing.assert_allclose(fit.week_level + fit.weekday_effect + fit.residual, fit.day_mean, atol=1e-6)
+    parts = fit.week_level + fit.weekday_effect + fit.residual
+    np.testing.assert_allclose(parts, fit.day_mean, atol=1e-6)
     weeks = fit.groupby(["place_id", fit.date.dt.to_period("W")])
     weekdays = fit.groupby(["place_id", fit.date.dt.weekday])
-    assert (weeks.week_level.nunique() == 1).all() and (weekdays.weekday_effect.nunique() == 1).all()
+    assert (weeks.week_level.nunique() == 1).all()
+    assert (weekdays.weekday_effect.nunique() == 1).all()
     effect_sums = weekdays.weekday_effect.first().groupby("place_id").sum()
     for zeros in (weeks.residual.mean(), weekdays.residual.mean(), effect_sums):
         assert zeros.abs().max() < 1e-5
@@ -254,6 +264,7 @@ def test_repairs_come_far_closer_to_the_truth_than_clamping(spark, true_counts,
 
 def test_a_lone_count_just_below_zero_is_no_reset(spark, true_counts):
     true_counts[5, 58] = -1
-    result = repair.repair_counter_resets(as_readings(spark, true_counts), frame(spark, "places", []))
+    rows = as_readings(spark, true_counts)
+    result = repair.repair_counter_resets(rows, frame(spark, "places", []))
     changed = result.where("repair != 'none' OR estimate != counted")
     assert values(changed, "counted", "estimate", "repair") == [(-1, 0, "clamped")]

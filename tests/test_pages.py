@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.timeparts import day_period
 from crowdgauge.operators import baseline, charts, daily, filters, profiles, trend
 from crowdgauge.plans import extract, live, statistics
+from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.tables import read_table
 from tests.rows import at, frame, mondays, readings, values
 
@@ -49,7 +50,7 @@ def test_years_are_chosen_before_cleaning(spark):
 
 def test_the_tables_of_a_page_equal_the_single_operators(spark, small_data):
     rows = read_table(spark, small_data, "readings")
-    cleaned = spark.createDataFrame(statistics.cleaned_series(rows).toArrow(), statistics.cleaned_series(rows).schema)
+    cleaned = materialize(statistics.cleaned_series(rows))
     comparison = statistics.temporal_comparison(rows).tables()
     seasons = statistics.season_overview(rows).tables()
     for table, operator in [

@@ -4,14 +4,25 @@ import re
 
 import pytest
 
+from crowdgauge.jobs.collector import INPUTS
 from crowdgauge.jobs.history import raw_table
+from crowdgauge.operators.collector import accepted_readings, audit_snapshots
 from crowdgauge.operators.filters import filter_time_range
 from crowdgauge.queries import cleaning, pages, quality, trends, usage
 from crowdgauge.queries.catalog import QUERIES
+from crowdgauge.sources.tables import read_tables
 from tests.rows import at, mondays
 
 TOPICS = {topic.__name__ for topic in (cleaning, pages, quality, trends, usage)}
 
+# The only broadcasts that are forced, and what bounds their size.
+BOUNDED_BROADCASTS = {
+    "late_arrivals": "one row per shuffle partition",
+    "lateness_limit_losses": "one row per shuffle partition",
+    "temporal_crossfilter": "one row per calendar month",
+    "picked_months_weekday_means": "one row per calendar month",
+}
+
 
 @pytest.fixture(scope="module")
 def large(spark):
@@ -36,12 +47,12 @@ def plan(capsys):
 def test_nothing_funnels_into_one_task_or_pairs_all_rows(large, empty_data, plan, name):
     text = plan(QUERIES[name](large, empty_data))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", text)
-    # The one forced broadcast has at most a row per shuffle partition.
-    assert ("BroadcastExchange" in text) == (name == "late_arrivals")
+    assert ("BroadcastExchange" in text) == (name in BOUNDED_BROADCASTS)
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_readings", "weekday_slot_matrix", "calendar_overview", "year_over_year", "level_shifts"]
+    "name",
+    "clean_readings weekday_slot_matrix calendar_overview year_over_year level_shifts".split(),
 )
 def test_reports_on_cleaned_readings_shuffle_twice(large, small_data, plan, name):
     text = plan(QUERIES[name](large, small_data))
@@ -52,7 +63,8 @@ def test_reports_on_cleaned_readings_shuffle_twice(large, small_data, plan, name
 
 @pytest.mark.parametrize("name", ["baseline_profiles", "monthly_means_labelled", "slice_readings"])
 def test_time_ranges_reach_the_scan(large, small_data, plan, name):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan(QUERIES[name](large, small_data)))
+    text = plan(QUERIES[name](large, small_data))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", text)
 
 
 def test_time_ranges_prune_weekly_partitions(large, out, plan):
@@ -67,3 +79,25 @@ def test_bodies_are_parsed_once_and_before_the_shuffle(large, small_data, plan):
     *shuffled, scan_stage = plan(QUERIES["decode_snapshots"](large, small_data)).split("Exchange")
     assert "body" not in "".join(shuffled)
     assert len(re.findall(r"from_json\([^#]*IdRecinto,IntegerType", scan_stage)) == 1
+
+
+@pytest.mark.parametrize("operator, joins", [(accepted_readings, 1), (audit_snapshots, 2)])
+def test_a_centre_that_sends_most_responses_is_split(large, medium_data, plan, operator, joins):
+    session = large.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "1000",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    snapshots, *dimensions = read_tables(session, medium_data, *INPUTS)
+    from_one_counter = snapshots.repartition(8).selectExpr(
+        "seq",
+        "least(centre_id, 1) AS centre_id",
+        "least(ts, TIMESTAMP_NTZ '2018-01-01 12:00:00') AS ts",
+        """regexp_replace(body, '"IdRecinto":[0-9]+', '"IdRecinto":7') AS body""",
+    )
+    result = operator(from_one_counter, *dimensions)
+    result.collect()
+    assert plan(result).count("SortMergeJoin(skew=true)") == joins

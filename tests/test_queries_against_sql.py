@@ -7,22 +7,31 @@ import pyarrow as pa
 import pytest
 
 from crowdgauge.queries.catalog import QUERIES
-from tests.comparing import assert_matches_sql, assert_same_table
+from tests.comparing import assert_matches_sql, assert_same_table, run_side_by_side
 
 
 def _statement(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    def compare(data_dir, name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    yield from run_side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_query_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize(

@@ -59,7 +59,8 @@ def test_a_count_holds_for_at_most_half_an_hour(spark):
 
 def test_one_early_arrival_makes_rows_late_in_all_later_ranges(spark):
     rows = [(1, at(days=2))] + every(1, at(), [()] * 999)
-    assert values(quality.late_arrivals(readings(spark, rows))) == [(1, 1000, 999, 999, 999, 172_800)]
+    lateness = quality.late_arrivals(readings(spark, rows))
+    assert values(lateness) == [(1, 1000, 999, 999, 999, 172_800)]
 
 
 def test_correlations_are_the_same_when_a_centre_is_cut_into_tiles(spark, medium_data):

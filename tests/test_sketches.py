@@ -25,11 +25,12 @@ def assert_near_quantile(estimate, numbers, p, rank_error):
 @pytest.mark.parametrize("data", DATA)
 def test_slot_quartiles_are_within_their_rank_error(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"SELECT place_id, dow, slot, list(occupancy) AS counts FROM {SERIES} GROUP BY ALL ORDER BY ALL"
+    sql = f"""SELECT [place_id, dow, slot] AS key, list(occupancy) AS counts
+              FROM {SERIES} GROUP BY 1 ORDER BY 1"""
     exact = run_sql(data_dir, sql).to_pylist()
     found = values(usage.approx_slot_quartiles(spark, data_dir))
     for (*key, n_readings, q1, q3), slot in zip(found, exact, strict=True):
-        assert [*key, n_readings] == [slot["place_id"], slot["dow"], slot["slot"], len(slot["counts"])]
+        assert (key, n_readings) == (slot["key"], len(slot["counts"]))
         assert q1 <= q3
         assert_near_quantile(q1, slot["counts"], 0.25, 0.01)
         assert_near_quantile(q3, slot["counts"], 0.75, 0.01)
@@ -40,8 +41,9 @@ def test_ceilings_are_within_their_rank_error(spark, request, data):
     data_dir = request.getfixturevalue(data)
     sql = f"""SELECT place_id, count(DISTINCT yearweek(ts)) AS weeks, list(occupancy) AS counts
               FROM {counts("readings")} GROUP BY 1 ORDER BY 1"""
+    exact = run_sql(data_dir, sql).to_pylist()
     found = values(usage.approx_ceiling(spark, data_dir))
-    for (*sizes, median, ceiling), place in zip(found, run_sql(data_dir, sql).to_pylist(), strict=True):
+    for (*sizes, median, ceiling), place in zip(found, exact, strict=True):
         assert sizes == [place["place_id"], len(place["counts"]), place["weeks"]]
         assert_near_quantile(median, place["counts"], 0.5, 0.002)
         assert_near_quantile(ceiling, place["counts"], 0.992, 0.002)

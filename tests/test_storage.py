@@ -33,7 +33,8 @@ def lose_week_on_overwrite(patch, week_folder):
 
 
 def weeks_with_reread(folder, *fresh):
-    stored = [(1, at(weeks=0), 1), (1, at(weeks=2), 3), (1, at("11:00", weeks=2), 4), (2, at(weeks=2), 5)]
+    stored = [(1, at(weeks=0), 1), (1, at(weeks=2), 3)]
+    stored += [(1, at("11:00", weeks=2), 4), (2, at(weeks=2), 5)]
     return write_tables(folder, readings=numbered(stored), fresh_readings=numbered(fresh))
 
 
@@ -49,7 +50,7 @@ MERGES = [
 
 
 @pytest.mark.parametrize("job, label, expected", MERGES)
-def test_merging_twice_equals_once_and_spares_other_weeks(spark, tmp_path, out, job, label, expected):
+def test_merges_are_repeatable_and_spare_other_weeks(spark, tmp_path, out, job, label, expected):
     job(spark, weeks_with_reread(tmp_path / "before"), out)
     first_week = f"{out}/readings/iso_year=2021/iso_week=1"
     untouched = data_files(first_week)
@@ -61,7 +62,7 @@ def test_merging_twice_equals_once_and_spares_other_weeks(spark, tmp_path, out,
 
 
 @pytest.mark.parametrize("job, label, expected", MERGES)
-def test_an_interrupted_merge_loses_nothing(spark, tmp_path, out, monkeypatch, job, label, expected):
+def test_interrupted_merges_lose_nothing(spark, tmp_path, out, monkeypatch, job, label, expected):
     job(spark, weeks_with_reread(tmp_path / "before"), out)
     data_dir = weeks_with_reread(tmp_path / "after", *REREAD)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
@@ -72,7 +73,8 @@ def test_an_interrupted_merge_loses_nothing(spark, tmp_path, out, monkeypatch, j
 
 def test_an_interrupted_compaction_loses_nothing(spark, out, monkeypatch):
     table = history.raw_table(spark, out)
-    rows = readings(spark, [(1, at(), 1), (1, at(weeks=1), 2), (1, at(), None), (1, at("10:01"), 4)])
+    arrivals = [(1, at(), 1), (1, at(weeks=1), 2), (1, at(), None), (1, at("10:01"), 4)]
+    rows = readings(spark, arrivals)
     for seq in range(1, 5):
         table.append(rows.where(F.col("seq") == seq))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
@@ -105,7 +107,8 @@ def test_a_week_range_reads_only_its_folders(spark, out):
     table = history.raw_table(spark, out)
     table.append(mondays(spark, range(12)))
     latest = history.read_week_range(table, WeekRange(latest=2))
-    assert {Path(file).parent.name for file in latest.inputFiles()} == {"iso_week=11", "iso_week=12"}
+    weeks_read = {Path(file).parent.name for file in latest.inputFiles()}
+    assert weeks_read == {"iso_week=11", "iso_week=12"}
 
 
 def test_a_failed_release_leaves_the_previous_one_current(spark, out):
@@ -136,7 +139,8 @@ def test_rebuilding_replaces_all_six_tables(spark, tmp_path, out):
 def test_input_with_wrong_columns_is_refused(spark, tmp_path, out):
     faulty = mondays(spark, [1]).drop("exits").withColumn("ts", F.col("ts").cast("timestamp"))
     faulty.write.parquet(str(tmp_path / "readings.parquet"))
-    with pytest.raises(SchemaError, match="ts is timestamp, not timestamp_ntz; column exits is missing"):
+    faults = "ts is timestamp, not timestamp_ntz; column exits is missing"
+    with pytest.raises(SchemaError, match=faults):
         history.prepare(spark, str(tmp_path), out)
 
 
