@@ -22,8 +22,8 @@ from crowdgauge.sources.folders import materialize
 send_with_tasks(__name__)
 
 CELL_SIZE = 2048
-MAX_PIVOTS = 32
-TREES_PER_STEP = 4
+MAX_PIVOTS = 12
+TREES_PER_STEP = 3
 # The search ends with the first step that contributes less than this share of the neighbours.
 SETTLED_SHARE = 0.05
 
