@@ -57,7 +57,8 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
 
     Returns the weeks that were read again. The list of loaded files is taken before reading and
     saved after writing, so a file that grows meanwhile, or a load that fails, is picked up by the
-    next one. Files that have left the folder keep their rows.
+    next one. Files that have left the folder keep their rows, and so does a week in which no
+    readable line is left.
     """
     ledger = f"{output_dir}/loaded"
     present = changed = materialize(list_log_files(spark, log_dir))

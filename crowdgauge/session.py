@@ -7,10 +7,13 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Recording the Python line behind every column expression doubles the time to build a plan.
+SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(app_name: str = "crowdgauge") -> SparkSession:
     """The active session, or a new one. Master and sizing are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -8,12 +8,12 @@ finishes the change from the staged copy. A table must have one writer at a time
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdgauge.functions.timeparts import iso_week_key
@@ -22,6 +22,8 @@ from crowdgauge.sources.folders import OwnFolder, SharedPath
 
 Partition = tuple[int, ...]
 
+HASH_BUCKETS = 16
+
 _STAGED = "_staged"
 _APPLIED = "_applied"
 _READY = "_READY"
@@ -76,7 +78,7 @@ class PartitionedTable:
         self.append(rows.join(self.read(partitions), list(self.key), "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, where they don't come from this table."""
+        """Replace the partitions that `rows` fall in. Rows read from this table need `rewrite`."""
         self.finish_interrupted()
         self._overwrite(rows)
 
@@ -94,9 +96,9 @@ class PartitionedTable:
     ) -> None:
         """Replace `partitions` with what `change` makes of their stored rows.
 
-        The result must stay within those partitions; no others are read or written. A change that
-        cannot be repeated safely, such as adding to a count, passes a `change_id` and is then
-        applied only once under that id.
+        The result must stay within those partitions; no others are read or written. None is ever
+        cleared: one that gets no rows stays as it was. A change that cannot be repeated safely,
+        such as adding to a count, passes a `change_id` and is then applied only once under that id.
         """
         self.finish_interrupted()
         change_id = change_id or uuid.uuid4().hex
@@ -105,7 +107,7 @@ class PartitionedTable:
         changed = change(self.read(partitions))
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGED}", "change")
         conform(changed, self.schema, self.path).write.parquet(f"{staged}/rows")
-        (staged / _READY).write_marker(json.dumps({"id": change_id, "partitions": partitions}))
+        (staged / _READY).write_marker(change_id)
         self._apply(staged)
         staged.remove()
 
@@ -144,16 +146,10 @@ class PartitionedTable:
         writer.mode("overwrite").parquet(self.path)
 
     def _apply(self, staged: SharedPath) -> None:
-        change = json.loads((staged / _READY).read_marker())
-        receipt = self._receipt(change["id"])
-        if receipt.exists():
-            return
-        rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        self._overwrite(rows)
-        # A dynamic overwrite passes over partitions that the change left without rows.
-        for emptied in set(map(tuple, change["partitions"])) - set(self.partitions_of(rows)):
-            rows.limit(0).write.mode("overwrite").parquet(self._folder(emptied))
-        receipt.write_marker()
+        receipt = self._receipt((staged / _READY).read_marker())
+        if not receipt.exists():
+            self._overwrite(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
+            receipt.write_marker()
 
 
 def weekly_table(
@@ -167,6 +163,14 @@ def weekly_table(
     return PartitionedTable(spark, path, schema, key, iso_week_key(time_column))
 
 
+def hashed_table(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+) -> PartitionedTable:
+    """A table partitioned by a hash of its first key column, for rows that move through time."""
+    bucket = F.pmod(F.hash(key[0]), F.lit(HASH_BUCKETS))
+    return PartitionedTable(spark, path, schema, key, {"bucket": bucket})
+
+
 def write_weekly_partitions(
     rows: DataFrame, path: str, key: Sequence[str] = READING_KEY
 ) -> PartitionedTable:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.functions.timeparts import duration
 from crowdgauge.jobs.collector import append_accepted, collected_table
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, columns
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
 SESSION_GAP = timedelta(minutes=40)
@@ -35,8 +35,8 @@ def stream_ingest(
 
 
 def sessions_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """Each centre's stretches of polling, filed under the week in which they end."""
-    return weekly_table(spark, f"{folder}/sessions", SESSIONS, ("centre_id", "first_ts"), "last_ts")
+    """Each centre's stretches of polling: about one row per centre and day."""
+    return hashed_table(spark, f"{folder}/sessions", SESSIONS, ("centre_id", "first_ts"))
 
 
 def add_polls(sessions: DataFrame, polls: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -69,20 +69,16 @@ def add_polls(sessions: DataFrame, polls: DataFrame, gap: timedelta = SESSION_GA
 
 
 def fold_polls(batch: DataFrame, change_id: str, folder: str, gap: timedelta = SESSION_GAP) -> None:
-    """Count the polls of a batch that no earlier batch had into the stored sessions."""
-    spark = batch.sparkSession
-    seen = weekly_table(spark, f"{folder}/polls", POLLS, key=("seq",))
-    sessions = sessions_table(spark, folder)
+    """Count the polls of a batch that no earlier batch had into the stored sessions.
+
+    Polls are noted as seen last, so a batch that is delivered again can still tell which are new.
+    """
+    seen = weekly_table(batch.sparkSession, f"{folder}/polls", POLLS, key=("seq",))
+    sessions = sessions_table(batch.sparkSession, folder)
     polls = batch.select(*POLLS.fieldNames()).distinct()
-    reach = F.explode(F.array("ts", F.col("ts") - duration(gap))).alias("ts")
-    weeks = seen.partitions_of(batch.select(reach))
-    if not weeks:
-        return
-    new_polls = polls.join(seen.read(weeks), "seq", "left_anti")
-    # A poll can only touch sessions that end after it, or at most `gap` before.
-    sessions.finish_interrupted()
-    affected = sorted({*weeks, *(week for week in sessions.partitions() if week >= weeks[0])})
-    sessions.rewrite(affected, lambda stored: add_polls(stored, new_polls, gap), change_id)
+    new_polls = polls.join(seen.read(seen.partitions_of(batch)), "seq", "left_anti")
+    buckets = sessions.partitions_of(batch)
+    sessions.rewrite(buckets, lambda stored: add_polls(stored, new_polls, gap), change_id)
     seen.append(new_polls)
 
 

@@ -19,11 +19,9 @@ from crowdgauge.operators.readings import (
     with_calendar,
 )
 from crowdgauge.schemas import BIGINT, INT, PLACE, WALL_CLOCK, WEEK, columns
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
-BOARD_BUCKETS = 16
-
 _COUNT = columns(ts=WALL_CLOCK, seq=BIGINT, occupancy=INT)
 _ARRIVAL = columns(columns(place_id=BIGINT), _COUNT)
 BOARD = columns(_ARRIVAL, capacity=INT)
@@ -40,8 +38,7 @@ DAYS = columns(
 
 
 def _board_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    bucket = F.pmod(F.hash("place_id"), F.lit(BOARD_BUCKETS))
-    return PartitionedTable(spark, f"{folder}/board", BOARD, PLACE, {"bucket": bucket})
+    return hashed_table(spark, f"{folder}/board", BOARD, PLACE)
 
 
 def stream_live_board(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -96,11 +96,12 @@ def test_a_change_with_an_id_is_applied_once(spark, out):
     assert not list(Path(out, "_staged").iterdir())
 
 
-def test_a_rewrite_can_empty_a_week(spark, out):
+def test_a_rewrite_never_clears_a_week(spark, out):
     table = history.raw_table(spark, out)
     table.append(mondays(spark, [1, 2]))
-    table.rewrite(table.partitions(), lambda stored: stored.where("occupancy = 2"))
-    assert values(table.read(), "occupancy") == [2]
+    files = data_files(out)
+    table.rewrite(table.partitions(), lambda stored: stored.where("false"))
+    assert len(files) == 2 and data_files(out) == files
 
 
 def test_a_week_range_reads_only_its_folders(spark, out):
