@@ -118,7 +118,7 @@ def slot_statistics(
     statistics = charts.profile_scale(profiles.slot_mean_median(series, LOGGED_PLACE), LOGGED_PLACE)
     if weekdays is not None:
         statistics = statistics.where(F.col("dow").isin(list(weekdays)))
-    return publish_table(statistics, output_dir, "slot_statistics")
+    return publish_table(statistics.drop("ticks"), output_dir, "slot_statistics")
 
 
 def weekday_heatmap(

@@ -64,8 +64,8 @@ def _split_into_cells(points: DataFrame, trees: range, cell_size: int) -> DataFr
         crowded = pending.groupBy("cell").count().where(F.col("count") > cell_size)
         if crowded.isEmpty():
             return finished.union(pending)
-        finished = finished.union(pending.join(crowded, "cell", "left_anti"))
-        pivots = (
+        # The first cells are few and huge. Once written, their pivots are known to be small.
+        pivots = materialize(
             pending.withColumn("draw", F.row_number().over(at_random))
             .where(F.col("draw") <= MAX_PIVOTS)
             .join(crowded, "cell")
@@ -73,6 +73,7 @@ def _split_into_cells(points: DataFrame, trees: range, cell_size: int) -> DataFr
             .groupBy("cell")
             .agg(F.sort_array(F.collect_list("profile")).alias("centres"))
         )
+        finished = finished.union(pending.join(pivots, "cell", "left_anti"))
         split = with_nearest(pending.join(pivots, "cell"))
         pending = materialize(
             split.select(F.xxhash64("cell", "nearest").alias("cell"), "point_id", "profile")

@@ -11,58 +11,61 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import round_half_even
 from crowdgauge.functions.timeparts import SLOT_MINUTES, epoch_minutes, from_epoch_minutes
-from crowdgauge.operators.hours import filter_opening_hours
-from crowdgauge.operators.readings import with_calendar, with_centre
+from crowdgauge.operators.hours import is_open, with_hours
+from crowdgauge.operators.readings import with_calendar
 
 SCOPES = {"day": ["date"], "series": []}
 
 
+def _centre_spans(points: DataFrame, places: DataFrame, part: list[str]) -> DataFrame:
+    """For each place and part with points, the `first` and `last` minute of its whole centre."""
+    centre = Window.partitionBy("centre_id", *part)
+    return (
+        points.groupBy("place_id", *part)
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .join(places, "place_id")
+        .withColumns({"first": F.min("first").over(centre), "last": F.max("last").over(centre)})
+    )
+
+
 def resample_grid(
     series: DataFrame, places: DataFrame, scope: str = "day", step_minutes: int = SLOT_MINUTES
 ) -> DataFrame:
     """One row per place and step from the first to the last reading of its centre.
 
     With scope "day" each date has a grid of its own; "series" bridges nights and missing weeks.
-    `occupancy` and `fill` are null in the new rows. `before` and `after` are the nearest counts,
-    null at the ends, and `minute` lies `elapsed` minutes into the `gap` between them.
+    Rows have the columns of `places`. `occupancy` and `fill` are null in the new ones. `before` and
+    `after` are the nearest counts, null at the ends; `ts` lies `elapsed` minutes into their `gap`.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {tuple(SCOPES)}, not {scope!r}")
     if step_minutes < 1 or SLOT_MINUTES % step_minutes:
         raise ValueError(f"the step must divide {SLOT_MINUTES} minutes, not {step_minutes}")
     part = SCOPES[scope]
-    at, minute, count = F.col("at"), F.col("minute"), F.col("occupancy")
     points = with_calendar(series, *part).select(
         "place_id", *part, epoch_minutes(F.col("ts")).alias("at"), "occupancy"
     )
-    own_spans = points.groupBy("place_id", *part).agg(
-        F.min(at).alias("first"), F.max(at).alias("last")
-    )
-    centre = Window.partitionBy("centre_id", *part)
-    spans = with_centre(own_spans, places).withColumns(
-        {"first": F.min("first").over(centre), "last": F.max("last").over(centre)}
-    )
-
     in_order = Window.partitionBy("place_id", *part).orderBy("at")
-    reach = {
-        "next_at": F.lead(at).over(in_order),
-        "next_count": F.lead(count).over(in_order),
-        "start": F.when(F.lag(at).over(in_order).isNull(), F.col("first")).otherwise(at),
+    neighbours = {
+        "previous_at": F.lag("at").over(in_order),
+        "next_at": F.lead("at").over(in_order),
+        "next_occupancy": F.lead("occupancy").over(in_order),
     }
-    stop = F.coalesce(F.col("next_at") - step_minutes, F.col("last"))
+    start, stop = "nvl2(previous_at, at, first)", f"coalesce(next_at - {step_minutes}, last)"
     return (
-        points.join(spans, ["place_id", *part])
-        .withColumns(reach)
-        .withColumn("minute", F.explode(F.sequence("start", stop, F.lit(step_minutes))))
-        .select(
-            "place_id",
-            from_epoch_minutes(minute).alias("ts"),
-            F.when(minute == at, count).alias("occupancy"),
-            F.when(minute == at, "observed").alias("fill"),
-            F.when(minute >= at, count).alias("before"),
-            F.when(minute >= at, F.col("next_count")).otherwise(count).alias("after"),
-            (minute - at).alias("elapsed"),
-            (F.col("next_at") - at).alias("gap"),
+        points.withColumns(neighbours)
+        .join(_centre_spans(points, places, part), ["place_id", *part])
+        .withColumn("minute", F.expr(f"explode(sequence({start}, {stop}, {step_minutes}))"))
+        .withColumn("ts", from_epoch_minutes(F.col("minute")))
+        .selectExpr(
+            *places.columns,
+            "ts",
+            "IF(minute = at, occupancy, NULL) AS occupancy",
+            "IF(minute = at, 'observed', NULL) AS fill",
+            "IF(minute >= at, occupancy, NULL) AS before",
+            "IF(minute >= at, next_occupancy, occupancy) AS after",
+            "minute - at AS elapsed",
+            "next_at - at AS gap",
         )
     )
 
@@ -93,9 +96,8 @@ def fill_gaps(
     series: DataFrame, places: DataFrame, opening_hours: DataFrame, scope: str = "day"
 ) -> DataFrame:
     """An unbroken series within opening hours; `fill` tells how each value came about."""
-    filled = backfill(interpolate_linear(resample_grid(series, places, scope)))
-    values = filled.select("place_id", "ts", "occupancy", "fill")
-    return filter_opening_hours(values, places, opening_hours)
+    grid = resample_grid(series, with_hours(places, opening_hours), scope).where(is_open())
+    return backfill(interpolate_linear(grid)).select("place_id", "ts", "occupancy", "fill")
 
 
 def summarize_fill(filled: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Reading and writing folders of weekly log files.
 
-A log folder holds one subfolder per centre, named `centre_<id>`. Files outside such a subfolder
-belong to centre 0, so the flat folder of a single collector can be read as it is.
+A log folder holds one subfolder per centre, named `centre_<id>`. Files directly in the folder
+belong to centre 0, so the flat folder of a single collector can be read as it is. Files in any
+other subfolder are strays.
 """
 
 from __future__ import annotations
 
 import itertools
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
@@ -24,13 +26,20 @@ from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
 
 SINGLE_CENTRE = 0
-_CENTRE_FOLDER = r"/centre_(-?[0-9]+)/[^/]+\z"
 
 
-def _file_identity() -> list[Column]:
-    centre = F.regexp_extract("_metadata.file_path", _CENTRE_FOLDER, 1)
-    centre_id = F.when(centre != "", centre.try_cast("long")).otherwise(SINGLE_CENTRE)
-    return [centre_id.alias("centre_id"), F.col("_metadata.file_name").alias("file_name")]
+def _centre_folders(spark: SparkSession, folder: str) -> str:
+    """A pattern for the part of a file's path up to its centre's folder, capturing the centre."""
+    depth = len(re.split("/+", SharedPath(spark, folder).qualified().rstrip("/")))
+    return rf"\A(?:[^/]++/++){{{depth}}}(?:centre_(-?[0-9]+)/)?"
+
+
+def _file_identity(centre_folders: str) -> list[Column]:
+    centre, name = (
+        F.regexp_extract("_metadata.file_path", f"{centre_folders}(.*)", group) for group in (1, 2)
+    )
+    centre_id = F.coalesce(F.nullif(centre, F.lit("")).cast("long"), F.lit(SINGLE_CENTRE))
+    return [centre_id.alias("centre_id"), name.alias("file_name")]
 
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +47,7 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     changed = F.unix_millis("modificationTime").alias("changed")
     return (
-        files.select(*_file_identity(), "length", changed)
+        files.select(*_file_identity(_centre_folders(spark, folder)), "length", changed)
         .where(is_well_named(F.col("file_name")))
         .withColumns(file_partition_columns(F.col("file_name")))
     )
@@ -58,6 +67,7 @@ def scan_weekly_logs(
     other files, as far as they can be read. Here `line_no` is a position that merely sorts in file
     order, which costs no shuffle; `number_lines` turns it into a count.
     """
+    centre_folders = _centre_folders(spark, folder)
 
     def scan(chosen: Column, **options: bool) -> DataFrame:
         reader = spark.read.schema("line_text string").options(recursiveFileLookup=True, **options)
@@ -66,16 +76,17 @@ def scan_weekly_logs(
         return (
             reader.text(folder, lineSep="\n")
             .where(chosen)
-            .select(*_file_identity(), position.alias("line_no"), "line_text")
+            .select(*_file_identity(centre_folders), position.alias("line_no"), "line_text")
         )
 
     name = F.col("_metadata.file_name")
-    wanted = is_well_named(name)
+    in_place = F.col("_metadata.file_path").rlike(rf"{centre_folders}[^/]+\z")
+    wanted = is_log = in_place & is_well_named(name)
     if weeks is not None:
         year, week = file_partition_columns(name).values()
         wanted &= (year * 100 + week).isin([y * 100 + w for y, w in weeks])
     lines = scan(wanted)
-    return lines.union(scan(~is_well_named(name), ignoreCorruptFiles=True)) if strays else lines
+    return lines.union(scan(~is_log, ignoreCorruptFiles=True)) if strays else lines
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -105,13 +116,14 @@ def write_log_files(lines: DataFrame, folder: str, order: str = "line_no") -> No
     """
     root = SharedPath(lines.sparkSession, folder)
     root.make_folder()
-    # A name from the data must not leave its folder or hide from readers, nor a line become two.
+    # A name from the data must not leave its folder or hide from readers.
     name = F.col("file_name")
     safe_name = F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"), name).otherwise(
         F.concat(F.lit("escaped-"), F.url_encode(name))
     )
     path = F.concat(F.lit("centre_"), F.col("centre_id").cast("string"), F.lit("/"), safe_name)
-    text = F.concat(F.replace(F.col("line_text"), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
+    # Readers would split at a line feed and skip a byte-order mark. Such a line must stay faulty.
+    text = F.concat(F.regexp_replace("line_text", "\n|^\ufeff", r"\\?"), F.lit("\n"))
     (
         lines.repartition("centre_id", "file_name")
         .sortWithinPartitions("centre_id", "file_name", order)

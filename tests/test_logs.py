@@ -33,6 +33,7 @@ def test_a_flat_folder_of_one_collector_is_imported(spark, log_dir, out):
     append(log_dir / "visitas_2021_semana_01.csv", line(40), "day,time,counts", newer)
     append(log_dir / "visitas_2021_semana_02.csv", line(41), end="\n")
     append(log_dir / "notes.txt", line(1))
+    append(log_dir / "old/visitas_2021_semana_02.csv", line(99))
     append(log_dir / "backup.gz", "not compressed at all")
     for _ in range(2):
         imported = logs.import_logs(spark, str(log_dir), out)
@@ -45,6 +46,7 @@ def test_a_flat_folder_of_one_collector_is_imported(spark, log_dir, out):
     rejects = read_published(spark, f"{out}/quarantine")["lines"]
     assert values(rejects, "file_name", "line_no", "reason") == [
         ("notes.txt", 1, "file_name"),
+        ("old/visitas_2021_semana_02.csv", 1, "file_name"),
         ("visitas_2021_semana_01.csv", 2, "weekday"),
     ]
 
@@ -64,6 +66,14 @@ def test_file_names_from_the_data_stay_inside_the_folder(spark, log_dir, tmp_pat
     assert [path.parent for path in written] == [log_dir / "centre_1"] * len(names)
 
 
+def test_writing_a_faulty_line_does_not_make_it_readable(spark, log_dir):
+    texts = ["\ufeff" + line(1), line(2) + "\n" + line(3), line(4, name="G\nym")]
+    rows = [(1, "a_2021_b_01.csv", line_no, text) for line_no, text in enumerate(texts, start=1)]
+    write_log_files(frame(spark, "weekly_logs", rows), str(log_dir))
+    lines = scan_weekly_logs(spark, str(log_dir))
+    assert lines.count() == 3 and normalize_readings(lines).isEmpty()
+
+
 def test_a_line_with_thousands_of_places_is_read_whole(spark):
     entries = ", ".join(f"'Room {n}': ({n}, 9)" for n in range(5000))
     lines = frame(spark, "weekly_logs", [(1, "a_2021_b_01.csv", 1, f'monday,9:00,"{{{entries}}}"')])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.timeparts import day_period
 from crowdgauge.operators import baseline, charts, daily, filters, profiles, trend
+from crowdgauge.operators.merging import union_weeks
+from crowdgauge.operators.readings import slot_series
 from crowdgauge.plans import extract, live, statistics
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.tables import read_table
@@ -182,3 +184,27 @@ def test_labels_are_added_for_the_columns_present(spark):
         "period_label": "Mañana",
         "time_label": "10:00",
     }
+
+
+def test_the_scale_ends_at_the_first_tick_that_clears_mean_and_median(spark):
+    profile = profiles.slot_mean_median(mondays(spark, [0, 41, 41]))
+    assert values(charts.profile_scale(profile), "axis_top", "ticks") == [(60, [0, 20, 40, 60])]
+
+
+def test_the_outlook_is_closer_to_the_rest_of_the_day_than_the_baseline(spark, medium_data):
+    rows = read_table(spark, medium_data, "readings")
+    noons = [datetime(2021, 3, day, 13) for day in (8, 9, 10, 11)]
+    outlooks = union_weeks(*[live.rest_of_day_outlook(rows, as_of) for as_of in noons])
+    outlook_error, baseline_error = (
+        outlooks.join(slot_series(rows), ["place_id", "ts"])
+        .selectExpr("avg(abs(outlook - occupancy))", "avg(abs(baseline - occupancy))")
+        .first()
+    )
+    assert outlook_error < baseline_error
+
+
+def test_a_places_figures_depend_on_neither_other_places_nor_partitioning(spark, awkward_data):
+    rows = read_table(spark, awkward_data, "readings")
+    together = statistics.annual_overview(rows.repartition(7)).combined.collect()
+    alone = statistics.annual_overview(rows.where("place_id = 1").coalesce(1)).combined.collect()
+    assert alone and sorted(alone) == sorted(row for row in together if row.place_id == 1)
