@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.timeparts import MINUTES_PER_DAY, SLOT_MINUTES
-from crowdgauge.operators.readings import with_calendar
+from crowdgauge.operators.readings import shuffled, with_calendar
 
 # A curve has a point per quarter hour of three types of day: Monday to Friday, Saturday, Sunday.
 DAY_POINTS = MINUTES_PER_DAY // SLOT_MINUTES
@@ -66,5 +66,5 @@ def typical_curves(series: DataFrame) -> DataFrame:
 
 def with_typical(rows: DataFrame, curves: DataFrame) -> DataFrame:
     """Add `date`, `dow`, `slot` and the curve's `typical` there. Places without one drop out."""
-    dated = with_calendar(rows.join(curves, "place_id"), "date", "dow", "slot")
+    dated = with_calendar(rows.join(shuffled(curves), "place_id"), "date", "dow", "slot")
     return dated.withColumn("typical", F.expr(f"curve[{_POINT}]")).drop("curve")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import WIDE_INTEGER
 from crowdgauge.functions.timeparts import MINUTES_PER_DAY, epoch_minutes
+from crowdgauge.operators.readings import shuffled
 from crowdgauge.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -82,7 +83,7 @@ def place_correlation(
     schema += [f"{name} {WIDE_INTEGER}" for name in _SUMS]
     sums = (
         series.select("place_id", epoch_minutes(F.col("ts")).alias("minute"), "occupancy")
-        .join(_tiled_places(places, tile_places), "place_id")
+        .join(shuffled(_tiled_places(places, tile_places)), "place_id")
         .withColumn("stretch", F.floor(F.col("minute") / (STRETCH_DAYS * MINUTES_PER_DAY)))
         .groupBy(*_GROUP)
         .applyInArrow(_pair_sums, ", ".join(schema))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.rounding import round_half_even
 from crowdgauge.functions.timeparts import SLOT_MINUTES, epoch_minutes, from_epoch_minutes
 from crowdgauge.operators.hours import is_open, with_hours
-from crowdgauge.operators.readings import with_calendar
+from crowdgauge.operators.readings import shuffled, with_calendar
 
 SCOPES = {"day": ["date"], "series": []}
 
@@ -54,7 +54,7 @@ def resample_grid(
     start, stop = "nvl2(previous_at, at, first)", f"coalesce(next_at - {step_minutes}, last)"
     return (
         points.withColumns(neighbours)
-        .join(_centre_spans(points, places, part), ["place_id", *part])
+        .join(shuffled(_centre_spans(points, places, part)), ["place_id", *part])
         .withColumn("minute", F.expr(f"explode(sequence({start}, {stop}, {step_minutes}))"))
         .withColumn("ts", from_epoch_minutes(F.col("minute")))
         .selectExpr(

@@ -86,6 +86,14 @@ def reported_slots(readings: DataFrame) -> DataFrame:
     return slots.groupBy("place_id", "date").agg(F.collect_set("slot").alias("slots"))
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Mark a derived table so that a join with it broadcasts neither side.
+
+    Spark overestimates whatever comes out of a join, and would broadcast the readings instead.
+    """
+    return lookup.hint("merge")
+
+
 def with_centre(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
     """Add `centre_id`. Unregistered places drop out, unless `how` is "left".
 

@@ -61,6 +61,17 @@ def test_reports_on_cleaned_readings_shuffle_twice(large, small_data, plan, name
     assert "struct<seq:bigint,place_id:bigint,ts:timestamp_ntz,occupancy:int>" in text
 
 
+@pytest.mark.parametrize(
+    "name", "fill_gaps opening_hours_readings baseline_backtest place_correlation".split()
+)
+def test_the_whole_series_is_not_broadcast_even_when_it_looks_small(spark, small_data, plan, name):
+    lines = plan(QUERIES[name](spark, small_data)).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for top in (number for number, line in enumerate(lines) if "BroadcastExchange" in line):
+        end = next(n for n in range(top + 1, len(lines)) if depths[n] <= depths[top])
+        assert "occupancy" not in "".join(lines[top:end])
+
+
 @pytest.mark.parametrize("name", ["baseline_profiles", "monthly_means_labelled", "slice_readings"])
 def test_time_ranges_reach_the_scan(large, small_data, plan, name):
     text = plan(QUERIES[name](large, small_data))
