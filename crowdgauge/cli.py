@@ -17,11 +17,13 @@ from crowdgauge.jobs import collector, history, logs, statistics
 from crowdgauge.operators.baseline import LOOKBACKS, baseline_profile
 from crowdgauge.operators.charts import format_labels
 from crowdgauge.operators.filters import filter_time_range, select_places
+from crowdgauge.operators.logs import normalize_readings, registered_readings
 from crowdgauge.plans import live as live_page
 from crowdgauge.plans import statistics as pages
 from crowdgauge.queries.catalog import QUERIES
 from crowdgauge.session import get_session
 from crowdgauge.sources.folders import materialize
+from crowdgauge.sources.log_files import scan_weekly_logs
 from crowdgauge.sources.releases import publish, publish_table
 from crowdgauge.sources.tables import read_table
 from crowdgauge.sources.week_range import WeekRange
@@ -82,7 +84,11 @@ def _run_compact(spark: SparkSession, args: Arguments) -> None:
 
 def _page_tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     table = partial(read_table, spark, args.input)
-    readings = table("readings")
+    if args.logs:
+        logged = normalize_readings(scan_weekly_logs(spark, args.logs))
+        readings = materialize(registered_readings(logged, table("places")))
+    else:
+        readings = table("readings")
     match args.name:
         case "live":
             comparison = live_page.current_vs_baseline(
@@ -194,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     page = add("page", _run_page, "Publish the tables of a dashboard page.", PAGES)
     _add_selectors(page)
     _add_baseline_options(page)
+    page.add_argument("--logs", help="a log folder to read instead of the readings table")
     page.add_argument("--year", action="append", type=int, help="default: all years")
     page.add_argument("--since", type=int, help="annual page: the first year")
     page.add_argument("--period", action="append", choices=PERIODS, help="annual page")

@@ -63,6 +63,12 @@ def from_epoch_minutes(minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, wall_clock(EPOCH))
 
 
+def weekday_and_slot(minutes: Column) -> dict[str, Column]:
+    """`dow` and `slot` of `epoch_minutes`, far more cheaply than by way of a timestamp."""
+    dow = F.pmod(F.floor(minutes / MINUTES_PER_DAY) + EPOCH.weekday(), 7)
+    return {"dow": dow.cast("int"), "slot": F.pmod(minutes, MINUTES_PER_DAY).cast("int")}
+
+
 def microseconds(span: Column) -> Column:
     """The exact length of an interval."""
     return (span.cast("decimal(19,6)") * 1_000_000).cast("long")

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import round_half_even
-from crowdgauge.functions.timeparts import SLOT_MINUTES, epoch_minutes, from_epoch_minutes
+from crowdgauge.functions.timeparts import (
+    SLOT_MINUTES,
+    epoch_minutes,
+    from_epoch_minutes,
+    weekday_and_slot,
+)
 from crowdgauge.operators.hours import is_open, with_hours
 from crowdgauge.operators.readings import shuffled, with_calendar
 
@@ -57,9 +62,12 @@ def resample_grid(
         .join(shuffled(_centre_spans(points, places, part)), ["place_id", *part])
         .withColumn("minute", F.expr(f"explode(sequence({start}, {stop}, {step_minutes}))"))
         .withColumn("ts", from_epoch_minutes(F.col("minute")))
+        .withColumns(weekday_and_slot(F.col("minute")))
         .selectExpr(
             *places.columns,
             "ts",
+            "dow",
+            "slot",
             "IF(minute = at, occupancy, NULL) AS occupancy",
             "IF(minute = at, 'observed', NULL) AS fill",
             "IF(minute >= at, occupancy, NULL) AS before",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.timeparts import week_date
+from crowdgauge.functions.timeparts import epoch_minutes, week_date
 from crowdgauge.operators.readings import clamp_negatives, with_calendar
-from crowdgauge.schemas import COUNTERS, WEEK
+from crowdgauge.schemas import COUNTERS, LOGGED_PLACE, READINGS, WEEK
 from crowdgauge.sources import log_format
 
 
@@ -45,6 +45,15 @@ def normalize_readings(
     return with_calendar(readings, "year", "period")
 
 
+def registered_readings(imported: DataFrame, places: DataFrame) -> DataFrame:
+    """Imported logs as readings of the registered places, which every report accepts.
+
+    Logs have no order of arrival, so within a quarter hour the later time stands in for it.
+    """
+    matched = imported.join(places, list(LOGGED_PLACE))
+    return matched.withColumn("seq", epoch_minutes(F.col("ts"))).select(*READINGS.fieldNames())
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be imported, unchanged, with the `reason`."""
     reason = log_format.line_fault(F.col("file_name"), F.col("line_text"))

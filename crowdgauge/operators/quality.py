@@ -108,34 +108,33 @@ def collector_outages(
     Polls are due every `step_minutes` within opening hours; the default suits collectors of either
     cadence. Only a delivered due poll ends a run, so an outage can span nights and closed days.
     """
-    at, due = F.col("at"), F.col("due")
+    at = F.col("at")
     in_order = Window.partitionBy("centre_id").orderBy(at)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     deliveries = (
         with_centre(reported_slots(readings), places)
         .select("centre_id", "date", F.explode("slots").alias("slot"))
         .distinct()
-        .withColumn("ts", timeparts.slot_timestamp(F.col("date"), F.col("slot")))
+        .withColumn("at", F.expr(f"unix_date(date) * {timeparts.MINUTES_PER_DAY}L + slot"))
+        .withColumn("dow", F.weekday("date"))
     )
+    progress = {
+        "run_no": F.count_if(is_open() & (at % step_minutes == 0)).over(so_far),
+        "next_at": F.lead(at).over(in_order),
+    }
     first_after = at - F.pmod(at, step_minutes) + step_minutes
     until_next = F.sequence(first_after, F.col("next_at") - 1, F.lit(step_minutes))
     return (
         with_hours(deliveries, opening_hours)
-        .withColumn("at", timeparts.epoch_minutes(F.col("ts")))
-        .withColumns(
-            {
-                "run_no": F.count_if(is_open() & (at % step_minutes == 0)).over(so_far),
-                "next_at": F.lead(at).over(in_order),
-            }
-        )
+        .withColumns(progress)
         .where(first_after < F.col("next_at"))
         .withColumn("due", F.explode(until_next))
-        .withColumn("due", timeparts.from_epoch_minutes(due))
-        .where(is_open(due))
+        .withColumns(timeparts.weekday_and_slot(F.col("due")))
+        .where(is_open())
         .groupBy("centre_id", "run_no")
         .agg(
-            F.min(due).alias("first_missed"),
-            F.max(due).alias("last_missed"),
+            timeparts.from_epoch_minutes(F.min("due")).alias("first_missed"),
+            timeparts.from_epoch_minutes(F.max("due")).alias("last_missed"),
             F.count("*").alias("n_missed"),
         )
         .drop("run_no")

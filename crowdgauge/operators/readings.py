@@ -100,4 +100,4 @@ def with_centre(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataF
     `places` grows with the number of centres, so whether to broadcast it is left to Spark's check
     of its size.
     """
-    return rows.join(places.select("place_id", "centre_id"), "place_id", how)
+    return rows.drop("centre_id").join(places.select("place_id", "centre_id"), "place_id", how)

@@ -32,7 +32,8 @@ def places_wide(series: DataFrame, places: DataFrame, columns: Mapping[str, str]
         F.max(F.when(F.col("place") == place, F.col("occupancy"))).alias(name)
         for name, place in columns.items()
     ]
-    return series.join(chosen, "place_id").groupBy("centre_id", "ts").agg(*cells)
+    named = series.select("place_id", "ts", "occupancy").join(chosen, "place_id")
+    return named.groupBy("centre_id", "ts").agg(*cells)
 
 
 def weekday_slot_matrix(profile: DataFrame) -> DataFrame:
