@@ -45,16 +45,22 @@ grid AS (
     FROM (SELECT centre_id, part,
                  unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
           FROM known GROUP BY centre_id, part)
-    JOIN (SELECT DISTINCT centre_id, part, place_id FROM known) USING (centre_id, part))
-SELECT g.place_id, g.ts,
-       CASE WHEN a.ts IS NULL THEN b.occupancy WHEN b.ts IS NULL OR a.ts = g.ts THEN a.occupancy
-            ELSE round_even(a.occupancy + (b.occupancy - a.occupancy) * epoch(g.ts - a.ts)
-                                          / epoch(b.ts - a.ts), 0) END::INT AS occupancy,
-       CASE WHEN a.ts = g.ts THEN 'observed' WHEN a.ts IS NULL THEN 'backward'
-            WHEN b.ts IS NULL THEN 'forward' ELSE 'linear' END AS fill
-FROM (FROM grid WHERE {is_open("grid")}) g
-ASOF LEFT JOIN known a ON a.place_id = g.place_id AND a.part = g.part AND g.ts >= a.ts
-ASOF LEFT JOIN known b ON b.place_id = g.place_id AND b.part = g.part AND g.ts <= b.ts)"""
+    JOIN (SELECT DISTINCT centre_id, part, place_id FROM known) USING (centre_id, part)),
+bracketed AS MATERIALIZED (
+    SELECT g.*, last_value(k.ts IGNORE NULLS) OVER up AS t0,
+           last_value(k.ts IGNORE NULLS) OVER down AS t1,
+           last_value(k.occupancy IGNORE NULLS) OVER up AS v0,
+           last_value(k.occupancy IGNORE NULLS) OVER down AS v1
+    FROM grid g LEFT JOIN known k ON k.place_id = g.place_id AND k.ts = g.ts
+    WINDOW up AS (PARTITION BY g.place_id, g.part ORDER BY g.ts),
+           down AS (PARTITION BY g.place_id, g.part ORDER BY g.ts DESC))
+SELECT place_id, ts,
+       CASE WHEN t0 IS NULL THEN v1 WHEN t1 IS NULL OR t0 = ts THEN v0
+            ELSE round_even(v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), 0)
+       END::INT AS occupancy,
+       CASE WHEN t0 = ts THEN 'observed' WHEN t0 IS NULL THEN 'backward'
+            WHEN t1 IS NULL THEN 'forward' ELSE 'linear' END AS fill
+FROM bracketed WHERE {is_open("bracketed")})"""
 
 
 FILL_GAPS = f"SELECT * FROM {_filled('date')}"
