@@ -1,51 +1,70 @@
-"""The places with the most similar daily rhythm, without comparing all with all.
+"""The places with the most similar daily rhythm, exactly and without comparing all with all.
 
-Profiles are split around random pivots, again and again, until every cell is small. Close profiles
-tend to end in the same cell, which is searched exactly. Independent splittings ("trees") are added
-until they stop finding better neighbours. The work grows like n log n. With few enough places there
-is one cell and the result is exact.
+Each profile belongs to the cell of its nearest pivot. Its neighbours in that cell tell how far its
+true neighbours can be at most, and it then visits only the cells whose border lies within that
+reach. A crowded cell is dealt into blocks, so that every task has a bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.models.rhythms import with_nearest
 from crowdgauge.session import send_with_tasks
 from crowdgauge.sources.folders import materialize
 
 send_with_tasks(__name__)
 
-CELL_SIZE = 2048
-MAX_PIVOTS = 12
-TREES_PER_STEP = 3
-# The search ends with the first step that contributes less than this share of the neighbours.
-SETTLED_SHARE = 0.05
-
-
-def _cell_search(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The task that finds each point's `k` nearest within one cell."""
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("point_id")
-        ids = cell["point_id"].to_numpy()
-        points = cell["profile"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        centred = points - points.mean(axis=0)
-        # Within a row this sorts like the squared distance, from which it differs by a constant.
-        remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-        np.fill_diagonal(remoteness, np.inf)
-        found = min(k, len(ids) - 1)
-        near = np.argpartition(remoteness, found, axis=1)[:, :found].ravel()
-        own = np.repeat(np.arange(len(ids)), found)
-        distance = np.linalg.norm(points[own] - points[near], axis=1)
-        return pa.table({"point_id": ids[own], "neighbour_id": ids[near], "distance": distance})
-
-    return search
+BLOCK_SIZE = 1024
+# There are as many pivots as the root of the number of profiles, up to this bound on what is sent
+# to the tasks. Their number decides how much is pruned, never what is found.
+MAX_PIVOTS = 8192
+# Covers the rounding of squared distances that come from a matrix product.
+MARGIN = 1e-12
+
+
+def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.stack(profiles.to_numpy(zero_copy_only=False))
+
+
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    squares = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
+    return np.maximum(squares - 2 * points @ others.T, 0)
+
+
+def _cells_in_reach(block: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
+    """Each point of a block once for every cell that could hold one of its `k` nearest."""
+    points, home = _matrix(block["profile"]), block["cell"][0].as_py()
+    to_pivots = _squared_distances(points, pivots)
+    # Pivots are points too. Either way, one of the k + 1 nearest may be the point itself.
+    bounds = [
+        np.partition(squares, k, axis=1)[:, k]
+        for squares in (_squared_distances(points, points), to_pivots)
+        if squares.shape[1] > k
+    ]
+    reach = np.sqrt(np.min([np.full(len(points), np.inf), *bounds], axis=0) + MARGIN)
+    apart = np.linalg.norm(pivots - pivots[home], axis=1)
+    to_border = (to_pivots - to_pivots[:, [home]] - MARGIN) / (2 * apart + MARGIN)
+    point, cell = np.nonzero(to_border <= reach[:, None])
+    return block.select(["point_id", "profile"]).take(point).append_column("cell", pa.array(cell))
+
+
+def _nearest_in_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """The `k` nearest of a block for each visitor, with any that tie with the last."""
+    ids, block_ids = visitors["point_id"].to_numpy(), block["point_id"].to_numpy()
+    own = near = np.zeros(0, np.intp)
+    distance = np.zeros(0)
+    if len(visitors) and len(block):
+        points, others = _matrix(visitors["profile"]), _matrix(block["profile"])
+        squares, last = _squared_distances(points, others), min(k, len(others) - 1)
+        close = squares <= np.partition(squares, last, axis=1)[:, [last]] + MARGIN
+        own, near = np.nonzero(close & (ids[:, None] != block_ids))
+        distance = np.linalg.norm(points[own] - others[near], axis=1)
+    return pa.table({"point_id": ids[own], "neighbour_id": block_ids[near], "distance": distance})
 
 
 def _closest(pairs: DataFrame, owner: str, k: int) -> DataFrame:
@@ -54,66 +73,51 @@ def _closest(pairs: DataFrame, owner: str, k: int) -> DataFrame:
     return ranked.where(F.col("neighbour_rank") <= k)
 
 
-def _split_into_cells(points: DataFrame, trees: range, cell_size: int) -> DataFrame:
-    """Every point once per tree, in a `cell` of at most `cell_size` points."""
-    roots = F.lit(list(trees)).cast("array<long>")
-    pending = points.select(F.explode(roots).alias("cell"), "point_id", "profile")
-    at_random = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "point_id"), "point_id")
-    finished = pending.limit(0)
-    while True:
-        crowded = pending.groupBy("cell").count().where(F.col("count") > cell_size)
-        if crowded.isEmpty():
-            return finished.union(pending)
-        # The first cells are few and huge. Once written, their pivots are known to be small.
-        pivots = materialize(
-            pending.withColumn("draw", F.row_number().over(at_random))
-            .where(F.col("draw") <= MAX_PIVOTS)
-            .join(crowded, "cell")
-            .where(F.col("draw") <= F.ceil(2 * F.col("count") / cell_size))
-            .groupBy("cell")
-            .agg(F.sort_array(F.collect_list("profile")).alias("centres"))
-        )
-        finished = finished.union(pending.join(pivots, "cell", "left_anti"))
-        split = with_nearest(pending.join(pivots, "cell"))
-        pending = materialize(
-            split.select(F.xxhash64("cell", "nearest").alias("cell"), "point_id", "profile")
-        )
+def _nearest_points(points: DataFrame, k: int, block_size: int) -> DataFrame:
+    """`(point_id, neighbour_id, distance)` rows that include each profile's `k` nearest."""
+    points = points.select("point_id", "profile")
+    n_pivots = min(math.isqrt(points.count()) + 1, MAX_PIVOTS)
+    drawn = points.orderBy(F.xxhash64("point_id")).limit(n_pivots)
+    pivots = np.array([row.profile for row in drawn.collect()])
 
+    @F.arrow_udf("long")
+    def nearest_pivot(profiles: pa.Array) -> pa.Array:
+        parts = np.array_split(_matrix(profiles), math.ceil(len(profiles) / block_size))
+        return pa.array(np.concatenate([_squared_distances(p, pivots).argmin(1) for p in parts]))
 
-def _nearest_points(points: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """`(point_id, neighbour_id, distance)` for the `k` nearest of each distinct profile."""
-
-    def search(cells: DataFrame) -> DataFrame:
-        schema = "point_id long, neighbour_id long, distance double"
-        return cells.groupBy("cell").applyInArrow(_cell_search(k), schema)
-
-    n_points = points.count()
-    if n_points <= cell_size:
-        return search(points.select(F.lit("all").alias("cell"), "point_id", "profile"))
-    best, step = None, 0
-    while True:
-        trees = range(step * TREES_PER_STEP, (step + 1) * TREES_PER_STEP)
-        pairs = search(_split_into_cells(points, trees, cell_size)).withColumn("step", F.lit(step))
-        merged = (
-            (pairs if best is None else pairs.union(best))
-            .groupBy("point_id", "neighbour_id")
-            .agg(F.min("distance").alias("distance"), F.min("step").alias("step"))
+    def parts_per_cell(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name)))
+
+    def dealt(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+        return rows.join(parts, "cell").withColumn(name, F.pmod(F.xxhash64("point_id"), name))
+
+    def repeated(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+        every_part = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        return rows.join(parts, "cell").withColumn(name, every_part)
+
+    homes = materialize(points.withColumn("cell", nearest_pivot("profile")))
+    blocks = parts_per_cell(homes, "block")
+    residents = dealt(homes, blocks, "block")
+    visits = materialize(
+        residents.groupBy("cell", "block").applyInArrow(
+            lambda block: _cells_in_reach(block, pivots, k), homes.schema
         )
-        best = materialize(_closest(merged, "point_id", k).drop("neighbour_rank"))
-        found, new = best.select(F.count("*"), F.count_if(F.col("step") == step)).first()
-        if found == n_points * k and new < SETTLED_SHARE * found:
-            return best.drop("step")
-        step += 1
+    )
+    turns = parts_per_cell(visits, "turn")
+    meeting = ("cell", "block", "turn")
+    visitors = repeated(dealt(visits, turns, "turn"), blocks, "block").groupBy(*meeting)
+    return visitors.cogroup(repeated(residents, turns, "turn").groupBy(*meeting)).applyInArrow(
+        lambda guests, block: _nearest_in_block(guests, block, k),
+        "point_id long, neighbour_id long, distance double",
+    )
 
 
-def similar_places(profiles: DataFrame, k: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
+def similar_places(profiles: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each place's `k` nearest others: `(place_id, neighbour_rank, neighbour_id, distance)`.
 
     Places with equal profiles are searched as one point. Ties go to the lower id, so no more than
     the `k + 1` lowest places of a point can be anyone's neighbours.
     """
-    if cell_size <= k:
-        raise ValueError(f"cells of {cell_size} profiles cannot hold {k} neighbours")
     profiles = materialize(profiles)
     lowest_first = Window.partitionBy("profile").orderBy("place_id")
     points = materialize(
@@ -124,7 +128,8 @@ def similar_places(profiles: DataFrame, k: int = 5, cell_size: int = CELL_SIZE)
     )
     itself = points.selectExpr("point_id", "point_id AS neighbour_id", "0D AS distance")
     candidates = (
-        _nearest_points(points, k, cell_size)
+        _closest(_nearest_points(points, k, block_size), "point_id", k)
+        .drop("neighbour_rank")
         .union(itself)
         .join(points.selectExpr("point_id AS neighbour_id", "members"), "neighbour_id")
         .selectExpr("point_id", "explode(members) AS neighbour_id", "distance")

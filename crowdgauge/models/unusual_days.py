@@ -2,7 +2,8 @@
 
 A fence sees one slot at a time, and misses a day that is a little off all day long or has its rush
 at the wrong hour. Here a day's counts are compared as one curve, on a square-root scale, on which
-the chance variation of a head count is about the same at every level.
+the chance variation of a head count is about the same at every level. Single slots are the fence's
+business, so none may count for much more than the day's other slots do.
 """
 
 from __future__ import annotations
@@ -17,6 +18,20 @@ LEVEL_DAYS = 21
 # The spread of the root of a Poisson count. No place is expected to be steadier than that.
 CHANCE_DISTANCE = 0.5
 UNUSUAL_SCORE = 2.5
+# A slot counts as no further from its day's curve than this many times the day's median slot is.
+SLOT_REACH = 4
+
+
+def _without_spikes(slots: DataFrame) -> DataFrame:
+    """Pull `seen` back to within reach of the curve that most of its day agrees with."""
+    day = Window.partitionBy("place_id", "date")
+    reach = SLOT_REACH * F.greatest(F.median(F.abs("miss")).over(day), F.lit(CHANCE_DISTANCE))
+    return (
+        slots.withColumn("fitted", F.expr("expected") * F.expr("median(seen / expected)").over(day))
+        .withColumn("miss", F.expr("seen - fitted"))
+        .withColumn("reach", reach)
+        .withColumn("seen", F.expr("fitted + least(greatest(miss, -reach), reach)"))
+    )
 
 
 def unusual_days(series: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -30,6 +45,7 @@ def unusual_days(series: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     days = (
         with_typical(series, typical_curves(series))
         .selectExpr("*", "sqrt(occupancy + 0.375D) AS seen", "sqrt(typical + 0.375D) AS expected")
+        .transform(_without_spikes)
         .groupBy("place_id", "date")
         .agg(
             F.count("*").alias("n_readings"),

@@ -143,7 +143,7 @@ def recall(result, profiles, k=5):
 
 
 @pytest.mark.parametrize("data", ["small_data", *DATA])
-def test_few_places_get_their_exact_neighbours(spark, request, data):
+def test_places_get_their_exact_neighbours(spark, request, data):
     data_dir = request.getfixturevalue(data)
     assert recall(models.similar_places(spark, data_dir), true_profiles(data_dir)) == 1
 
@@ -154,8 +154,16 @@ def test_neighbours_are_found_across_many_cells_and_among_copies(spark):
     shares += rng.normal(0, 0.01, (2400, 24))
     shares[::3] = shares[0]
     profiles = pd.DataFrame(shares)
-    found = neighbours.similar_places(as_frame(spark, profiles), cell_size=200)
-    assert recall(found, profiles) > 0.95
+    found = neighbours.similar_places(as_frame(spark, profiles), block_size=60)
+    assert recall(found, profiles) == 1
+
+
+@pytest.mark.parametrize("n_places", [1, 2, 7])
+def test_a_handful_of_places_find_each_other_across_cells(spark, n_places):
+    profiles = pd.DataFrame(np.eye(24)[:n_places])
+    found = neighbours.similar_places(as_frame(spark, profiles))
+    others = [[other for other in range(n_places) if other != own][:5] for own in range(n_places)]
+    assert [row[2] for row in values(found)] == list(itertools.chain(*others))
 
 
 def least_loss(x, y):
@@ -231,6 +239,8 @@ def test_planted_days_are_the_unusual_ones(spark, true_counts):
     true_counts[22] = np.roll(true_counts[22], -9)
     true_counts[37] = true_counts[37] * 1.7
     true_counts[51] = true_counts[51] * 0.5
+    # Lone spikes and a lone dropout, which leave their days usual, or as unusual as they were.
+    true_counts[[5, 51, 60], [30, 2, 44]] = 9999, 9999, 0
     scored = unusual_days(as_readings(spark, true_counts))
     verdicts = [verdict for _, verdict in values(scored, "date", "verdict")]
     unusual = {day: verdict for day, verdict in enumerate(verdicts) if verdict != "usual"}
