@@ -30,19 +30,28 @@ def _pair_sums(rows: pa.Table) -> pa.Table:
     """For the pairs of places that meet in this group, exact sums over their common times."""
     ids, first_row, column = np.unique(rows["place_id"], return_index=True, return_inverse=True)
     times, line = np.unique(rows["minute"], return_inverse=True)
-    counts = rows["occupancy"].to_numpy()
-    # Doubles multiply fastest and are exact below 2**53; absurd counts fall back to big integers.
-    exact = np.float64 if int(counts.max()) ** 2 * len(times) < 2**53 else object
-    present, value = np.zeros((2, len(times), len(ids)), dtype=exact)
+    # Counts are split into halves of 16 bits, whose sums of products a double holds exactly.
+    present, high, low = np.zeros((3, len(times), len(ids)))
     present[line, column] = 1
-    value[line, column] = counts.astype(exact)
+    high[line, column], low[line, column] = np.divmod(rows["occupancy"].to_numpy(), 1 << 16)
 
-    common, total, squares = (matrix.T @ present for matrix in (present, value, value * value))
+    common = present.T @ present
     tile = rows["tile"].to_numpy()[first_row]
     within_one_tile = rows["low_tile"][0] == rows["high_tile"][0]
     belongs_here = within_one_tile | (tile[:, None] != tile)
     a, b = np.nonzero(np.triu((common > 0) & belongs_here, 1))
-    sums = (total[a, b], total[b, a], squares[a, b], squares[b, a], (value.T @ value)[a, b])
+
+    def total(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+        """Per pair, the sum of products of two values, each given by its digits, lowest first."""
+        return sum(
+            (x.T @ y)[a, b].astype(np.int64).astype(object) << 16 * (i + j)
+            for i, x in enumerate(left)
+            for j, y in enumerate(right)
+        )
+
+    one, value, square = [present], [low, high], [low * low, 2 * low * high, high * high]
+    factors = ((value, one), (one, value), (square, one), (one, square), (value, value))
+    sums = [total(left, right) for left, right in factors]
     return pa.table(
         {
             "centre_id": pa.repeat(rows["centre_id"][0], len(a)),
