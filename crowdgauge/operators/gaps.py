@@ -1,7 +1,8 @@
 """Filling the missing slots of a series.
 
 There is no grid to join against: each reading generates the grid times from itself up to the next
-reading, so every new row is born next to the two neighbours that it is computed from.
+reading, so every new row is born next to the two neighbours that it is computed from. A gap
+is expanded by date first and then by slot, so even one of years never becomes a large array.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import round_half_even
 from crowdgauge.functions.timeparts import (
+    MINUTES_PER_DAY,
     SLOT_MINUTES,
     epoch_minutes,
     from_epoch_minutes,
     weekday_and_slot,
 )
-from crowdgauge.operators.hours import is_open, with_hours
+from crowdgauge.operators.hours import slots_between, with_hours
 from crowdgauge.operators.readings import shuffled, with_calendar
 
 SCOPES = {"day": ["date"], "series": []}
@@ -34,13 +36,18 @@ def _centre_spans(points: DataFrame, places: DataFrame, part: list[str]) -> Data
 
 
 def resample_grid(
-    series: DataFrame, places: DataFrame, scope: str = "day", step_minutes: int = SLOT_MINUTES
+    series: DataFrame,
+    places: DataFrame,
+    scope: str = "day",
+    step_minutes: int = SLOT_MINUTES,
+    opening_hours: DataFrame | None = None,
 ) -> DataFrame:
     """One row per place and step from the first to the last reading of its centre.
 
     With scope "day" each date has a grid of its own; "series" bridges nights and missing weeks.
     Rows have the columns of `places`. `occupancy` and `fill` are null in the new ones. `before` and
     `after` are the nearest counts, null at the ends; `ts` lies `elapsed` minutes into their `gap`.
+    With `opening_hours`, closed times are never generated, but their readings serve as neighbours.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {tuple(SCOPES)}, not {scope!r}")
@@ -56,13 +63,22 @@ def resample_grid(
         "next_at": F.lead("at").over(in_order),
         "next_occupancy": F.lead("occupancy").over(in_order),
     }
-    start, stop = "nvl2(previous_at, at, first)", f"coalesce(next_at - {step_minutes}, last)"
+    start, stop = F.expr("nvl2(previous_at, at, first)"), F.expr("coalesce(next_at - 1, last)")
+    midnights = F.sequence(start - F.pmod(start, MINUTES_PER_DAY), stop, F.lit(MINUTES_PER_DAY))
+    first_slot = F.greatest(start - F.col("midnight"), F.lit(0)).cast("int")
+    last_slot = F.least(stop - F.col("midnight"), F.lit(MINUTES_PER_DAY)).cast("int")
+    if opening_hours is not None:
+        places = with_hours(places, opening_hours)
+        first_slot = F.greatest(first_slot, F.expr("opens[dow]"))
+        last_slot = F.least(last_slot, F.expr("coalesce(closes[dow], -1)"))
     return (
         points.withColumns(neighbours)
         .join(shuffled(_centre_spans(points, places, part)), ["place_id", *part])
-        .withColumn("minute", F.expr(f"explode(sequence({start}, {stop}, {step_minutes}))"))
+        .withColumn("midnight", F.explode(midnights))
+        .withColumn("dow", weekday_and_slot(F.col("midnight"))["dow"])
+        .withColumn("slot", F.explode(slots_between(first_slot, last_slot, step_minutes)))
+        .withColumn("minute", F.col("midnight") + F.col("slot"))
         .withColumn("ts", from_epoch_minutes(F.col("minute")))
-        .withColumns(weekday_and_slot(F.col("minute")))
         .selectExpr(
             *places.columns,
             "ts",
@@ -104,7 +120,7 @@ def fill_gaps(
     series: DataFrame, places: DataFrame, opening_hours: DataFrame, scope: str = "day"
 ) -> DataFrame:
     """An unbroken series within opening hours; `fill` tells how each value came about."""
-    grid = resample_grid(series, with_hours(places, opening_hours), scope).where(is_open())
+    grid = resample_grid(series, places, scope, opening_hours=opening_hours)
     return backfill(interpolate_linear(grid)).select("place_id", "ts", "occupancy", "fill")
 
 
