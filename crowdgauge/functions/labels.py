@@ -12,13 +12,14 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 WEEKDAY_NAMES = dict(enumerate(WEEKDAYS))
 
 # The Spanish names that the charts show, in calendar order.
-SPANISH_WEEKDAYS = "Lunes Martes Miércoles Jueves Viernes Sábado Domingo"
+SPANISH_WEEKDAYS = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")
 SPANISH_MONTHS = (
-    "Enero Febrero Marzo Abril Mayo Junio Julio Agosto Septiembre Octubre Noviembre Diciembre"
+    "Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio",
+    "Julio", "Agosto", "Septiembre", "Octubre", "Noviembre", "Diciembre",
 )
 SPANISH: Mapping[str, Mapping] = {
-    "dow": dict(enumerate(SPANISH_WEEKDAYS.split())),
-    "month": dict(enumerate(SPANISH_MONTHS.split(), start=1)),
+    "dow": dict(enumerate(SPANISH_WEEKDAYS)),
+    "month": dict(enumerate(SPANISH_MONTHS, start=1)),
     "period": {"morning": "Mañana", "afternoon": "Tarde"},
     "season": {"spring": "Primavera", "summer": "Verano", "autumn": "Otoño", "winter": "Invierno"},
 }
