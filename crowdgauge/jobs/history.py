@@ -13,7 +13,7 @@ from crowdgauge.operators.readings import (
     prepare_readings,
 )
 from crowdgauge.schemas import READINGS, WEEK
-from crowdgauge.sources.store import PartitionedTable, weekly_table, write_weekly_partitions
+from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.sources.tables import read_table, read_tables
 from crowdgauge.sources.week_range import ALL_WEEKS, WeekRange
 
@@ -21,17 +21,25 @@ FEED_INPUTS = ("readings", "snapshots", "weekly_logs", "places")
 
 
 def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the canonical table of the raw `readings`, partitioned by week."""
+    """Merge the raw `readings` into the canonical table, partitioned by week.
+
+    The table keeps each slot's `seq`, so the last arrival wins in whichever run it comes.
+    """
     prepared = prepare_readings(read_table(spark, input_dir, "readings"))
-    table = write_weekly_partitions(prepared, f"{output_dir}/readings")
-    return table.read().select(*prepared.columns)
+    table = weekly_table(spark, f"{output_dir}/readings", prepared.drop(*WEEK).schema)
+    table.merge(prepared, lambda stored, new: dedup_keep_last(stored.unionByName(new)))
+    return table.read().select(*prepared.columns).drop("seq")
 
 
 def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Unite stored readings, landed responses and old logs in one weekly table."""
-    counts = merging.feed_counts(*read_tables(spark, input_dir, *FEED_INPUTS))
-    table = write_weekly_partitions(merging.merge_feeds(counts), f"{output_dir}/readings")
-    return table.read().drop(*WEEK)
+    """Unite stored readings, landed responses and old logs in one weekly table.
+
+    The table keeps each feed's last count too, so that feeds can be added in any number of runs.
+    """
+    merged = merging.merge_feeds(merging.feed_counts(*read_tables(spark, input_dir, *FEED_INPUTS)))
+    table = weekly_table(spark, f"{output_dir}/readings", merged.schema)
+    table.merge(merged, lambda stored, new: merging.merge_feeds(merging.last_per_feed(stored, new)))
+    return table.read().drop(*WEEK, *merging.FEEDS)
 
 
 def refresh_weeks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from crowdgauge.plans.statistics import statistics_tables
 from crowdgauge.schemas import PLACE, WEEK
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.releases import publish_table
-from crowdgauge.sources.store import PartitionedTable
+from crowdgauge.sources.store import PartitionedTable, content_id
 from crowdgauge.sources.tables import read_table, read_tables
 
 
@@ -52,12 +52,13 @@ def clean_until_stable(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def update_ceilings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Store a quantile sketch per place and week, and return the ceilings of all stored weeks.
+    """Add new readings to a quantile sketch per place and week, and return all ceilings.
 
-    The weeks in the input replace their stored sketches and the others stay, so a later run needs
-    only the readings of the newest weeks.
+    A run needs only the readings that arrived since the last one, however late they are. An input
+    that was added before changes nothing, but inputs that merely overlap count those rows twice.
     """
-    summaries = sketches.weekly_summaries(read_table(spark, input_dir, "readings"))
+    readings = read_table(spark, input_dir, "readings")
+    summaries = materialize(sketches.weekly_summaries(readings))
     table = PartitionedTable(
         spark,
         f"{output_dir}/weekly_summaries",
@@ -65,5 +66,9 @@ def update_ceilings(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         key=PLACE,
         partitioning={name: F.col(name) for name in WEEK},
     )
-    table.overwrite(summaries)
+    table.rewrite(
+        table.partitions_of(summaries),
+        lambda stored: sketches.merge_summaries(stored.unionByName(summaries)),
+        content_id(readings),
+    )
     return sketches.ceiling_from_summaries(table.read())

@@ -43,11 +43,14 @@ def dedup_keep_last(
 def latest_per_slot(readings: DataFrame) -> DataFrame:
     """The last arrival of each place and quarter hour, with `ts` floored.
 
-    A table without `seq`, such as the output of `prepare_readings`, is past this step already.
+    A table without `seq`, such as a refreshed history, must be past this step already. A time off
+    the grid shows that it is not, and fails the query.
     """
-    if "seq" not in readings.columns:
-        return readings
-    return dedup_keep_last(floor_time(readings.where("place_id IS NOT NULL")))
+    if "seq" in readings.columns:
+        return dedup_keep_last(floor_time(readings.where("place_id IS NOT NULL")))
+    complaint = F.concat(F.lit("readings without seq must lie on quarter hours: "), "ts")
+    on_grid = F.assert_true(F.col("ts") == F.col("_floored"), complaint).isNull()
+    return floor_time(readings, into="_floored").where(on_grid).drop("_floored")
 
 
 def clamp_negatives(readings: DataFrame) -> DataFrame:
@@ -76,8 +79,7 @@ def with_calendar(rows: DataFrame, *names: str) -> DataFrame:
 
 def prepare_readings(readings: DataFrame) -> DataFrame:
     """The canonical table: one row per place and slot, with every calendar column."""
-    latest = clamp_negatives(latest_per_slot(readings)).drop("seq")
-    return with_calendar(latest, *CALENDAR_PARTS)
+    return with_calendar(clamp_negatives(latest_per_slot(readings)), *CALENDAR_PARTS)
 
 
 def reported_slots(readings: DataFrame) -> DataFrame:

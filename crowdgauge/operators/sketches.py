@@ -41,6 +41,14 @@ def weekly_summaries(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per place and week, from the `weekly_summaries` of different rows."""
+    return summaries.groupBy("place_id", *WEEK).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+
+
 def ceiling_from_summaries(summaries: DataFrame, q: float = CEILING_QUANTILE) -> DataFrame:
     """Each place's `median` and `ceiling`, from its `weekly_summaries` alone."""
     quantiles = [

@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +28,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
-    def qualified(self) -> str:
-        """The path with scheme and authority, which means the same on every machine."""
-        return self._fs.makeQualified(self._path).toString()
+    def task_uri(self) -> str:
+        """The address under which `pyarrow.fs` finds this path from any machine."""
+        scheme, _, location = self._fs.makeQualified(self._path).toString().partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -41,6 +46,11 @@ class SharedPath:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file in this folder whose name matches `pattern`."""
+        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return {match.getPath().getName(): match.getLen() for match in matches}
+
     def write_marker(self, text: str = "") -> None:
         """Create a small new file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
@@ -68,12 +78,16 @@ class OwnFolder(SharedPath):
         self.make_folder()
 
     def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def remove_when_application_ends(self) -> None:
         self._fs.deleteOnExit(self._path)
 
 
+_step_folders: ContextVar[list[OwnFolder]] = ContextVar("step_folders")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """`spark.checkpoint.dir`. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
@@ -95,10 +109,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table below `spark.checkpoint.dir`, and read that table.
 
     The copy outlives any executor, cuts the lineage, and gives the optimizer a true size for its
-    choice of joins. It is removed when the application ends.
+    choice of joins. It is removed when the application ends, or the enclosing `finished_step`.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, scratch_root(spark), "intermediate")
     folder.remove_when_application_ends()
+    _step_folders.get([]).append(folder)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def finished_step() -> Iterator[None]:
+    """Remove, on leaving, what `materialize` wrote meanwhile. Streams never end, and need this."""
+    token = _step_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _step_folders.reset(token)
+        for folder in folders:
+            folder.remove()

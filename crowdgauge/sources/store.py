@@ -18,16 +18,16 @@ from pyspark.sql.types import StructType
 
 from crowdgauge.functions.timeparts import iso_week_key
 from crowdgauge.schemas import INT, READING_KEY, WEEK, columns, conform
-from crowdgauge.sources.folders import OwnFolder, SharedPath
+from crowdgauge.sources.folders import OwnFolder, SharedPath, materialize
 
 Partition = tuple[int, ...]
 
 HASH_BUCKETS = 16
+FIRST_LOAD = "first-load"
 
 _STAGED = "_staged"
 _APPLIED = "_applied"
 _READY = "_READY"
-_FIRST_LOAD = "first-load"
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,11 +62,20 @@ class PartitionedTable:
         if partitions is None:
             paths = [self.path] if self._root.exists() else []
         else:
-            paths = [self._folder(p) for p in sorted(set(partitions) & set(self.partitions()))]
+            present = sorted(set(partitions) & set(self.partitions()))
+            paths = [str(self.folder(partition)) for partition in present]
         if not paths:
             return self.spark.range(0).to(schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def folder(self, partition: Partition) -> SharedPath:
+        levels = (f"{name}={value}" for name, value in zip(self.partitioning, partition))
+        return SharedPath(self.spark, "/".join([self.path, *levels]))
+
+    def receipt(self, change_id: str) -> SharedPath:
+        """The marker that exists once the change with this id has been applied."""
+        return SharedPath(self.spark, f"{self.path}/{_APPLIED}/{change_id}")
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their partitions."""
         self.finish_interrupted()
@@ -77,16 +86,23 @@ class PartitionedTable:
         self.finish_interrupted()
         self.append(rows.join(self.read(partitions), list(self.key), "left_anti"))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in. Rows read from this table need `rewrite`."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store what `combine(stored, rows)` makes of the partitions that `rows` fall in.
+
+        Merging the same rows again must change nothing. An empty table takes them as they are.
+        """
         self.finish_interrupted()
-        self._overwrite(rows)
+        if not self.partitions():
+            self.append(rows)
+            return
+        new = materialize(rows)
+        self.rewrite(self.partitions_of(new), lambda old: combine(old.select(*new.columns), new))
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its first rows. Once that has succeeded, this does nothing."""
-        if not self._receipt(_FIRST_LOAD).exists():
-            self.overwrite(rows)
-            self._receipt(_FIRST_LOAD).write_marker()
+        if not self.receipt(FIRST_LOAD).exists():
+            self._overwrite(rows)
+            self.receipt(FIRST_LOAD).write_marker()
 
     def rewrite(
         self,
@@ -102,11 +118,11 @@ class PartitionedTable:
         """
         self.finish_interrupted()
         change_id = change_id or uuid.uuid4().hex
-        if not partitions or self._receipt(change_id).exists():
+        if not partitions or self.receipt(change_id).exists():
             return
         changed = change(self.read(partitions))
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGED}", "change")
-        conform(changed, self.schema, self.path).write.parquet(f"{staged}/rows")
+        self._with_partitions(changed).write.parquet(f"{staged}/rows")
         (staged / _READY).write_marker(change_id)
         self._apply(staged)
         staged.remove()
@@ -125,17 +141,13 @@ class PartitionedTable:
     def _root(self) -> SharedPath:
         return SharedPath(self.spark, self.path)
 
-    def _folder(self, partition: Partition) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.partitioning, partition))
-        return "/".join([self.path, *levels])
-
-    def _receipt(self, change_id: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/{_APPLIED}/{change_id}")
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumns(dict(self.partitioning)), self._full_schema, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
-            conform(rows.withColumns(dict(self.partitioning)), self._full_schema, self.path)
+            self._with_partitions(rows)
             .hint("rebalance", *self.partitioning)
             .sortWithinPartitions(*self.partitioning, *self.key)
             .write.partitionBy(*self.partitioning)
@@ -146,12 +158,18 @@ class PartitionedTable:
         writer.mode("overwrite").parquet(self.path)
 
     def _apply(self, staged: SharedPath) -> None:
-        receipt = self._receipt((staged / _READY).read_marker())
+        receipt = self.receipt((staged / _READY).read_marker())
         if not receipt.exists():
-            self._overwrite(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
+            self._overwrite(self.spark.read.schema(self._full_schema).parquet(f"{staged}/rows"))
             receipt.write_marker()
 
 
+def content_id(rows: DataFrame) -> str:
+    """A `change_id` that is the same for the same rows, in whatever order or files they come."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return "content-{}-{}".format(*rows.select(F.count("*"), checksum).first())
+
+
 def weekly_table(
     spark: SparkSession,
     path: str,
@@ -174,7 +192,7 @@ def hashed_table(
 def write_weekly_partitions(
     rows: DataFrame, path: str, key: Sequence[str] = READING_KEY
 ) -> PartitionedTable:
-    """Store `rows` by ISO week. They replace their weeks, so a rerun leaves the same table."""
+    """Append `rows` to their ISO weeks."""
     table = weekly_table(rows.sparkSession, path, rows.drop(*WEEK).schema, key)
-    table.overwrite(rows)
+    table.append(rows)
     return table

@@ -89,8 +89,8 @@ def test_repeated_and_reordered_rows_change_no_distinct_count(many_readings):
     assert once[-1] == ("all", 100, pytest.approx(400_000, rel=0.05))
 
 
-def test_ceilings_are_updated_from_the_newest_weeks_alone(spark, tmp_path, out):
-    earlier = write_tables(tmp_path / "a", readings=numbered([(1, at(), 90), (1, at(weeks=1), 1)]))
-    newest = write_tables(tmp_path / "b", readings=numbered([(1, at(weeks=1), n) for n in (1, 2)]))
-    update_ceilings(spark, earlier, out)
-    assert values(update_ceilings(spark, newest, out)) == [(1, 3, 2, 2, 90)]
+def test_one_late_reading_adds_one_row_to_the_ceilings(spark, tmp_path, out):
+    rows = numbered([(1, at(), 90), (1, at(weeks=1), 1), (2, at(), 5), (1, at(), 2)])
+    update_ceilings(spark, write_tables(tmp_path / "earlier", readings=rows[:-1]), out)
+    ceilings = update_ceilings(spark, write_tables(tmp_path / "late", readings=rows[-1:]), out)
+    assert values(ceilings) == [(1, 3, 2, 2, 90), (2, 1, 1, 5, 5)]

@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crowdgauge.jobs import history, statistics
-from crowdgauge.schemas import SchemaError
-from crowdgauge.sources import folders
+from crowdgauge.schemas import BIGINT, WALL_CLOCK, SchemaError, columns
+from crowdgauge.sources import folders, layers
 from crowdgauge.sources.arrivals import arrival_batches
 from crowdgauge.sources.releases import publish, read_published
-from crowdgauge.sources.store import PartitionedTable
+from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.sources.week_range import WeekRange
 from tests.rows import at, data_files, mondays, numbered, readings, values, write_tables
 
@@ -145,10 +145,67 @@ def test_input_with_wrong_columns_is_refused(spark, tmp_path, out):
         history.prepare(spark, str(tmp_path), out)
 
 
-def test_preparing_again_leaves_the_same_table(spark, tmp_path, out):
-    data_dir = weeks_with_reread(tmp_path)
-    first = values(history.prepare(spark, data_dir, out))
-    assert len(first) == 4 and values(history.prepare(spark, data_dir, out)) == first
+@pytest.mark.parametrize("job", [history.prepare, history.merge_feeds, statistics.update_ceilings])
+def test_loading_in_turn_equals_loading_together_and_repeats_change_nothing(spark, tmp_path, job):
+    def loaded(name, stored, logged, into):
+        data_dir = write_tables(
+            tmp_path / name,
+            readings=stored,
+            snapshots=[],
+            weekly_logs=logged,
+            places=[(1, 1, "Gym", 1), (2, 2, "Gym", 1)],
+        )
+        return values(job(spark, data_dir, str(tmp_path / into)))
+
+    first = [(5, 1, at(), 50), (2, 1, at("11:00"), 20), (3, 1, at("12:00"), 30)]
+    second = [(1, 1, at(), 10), (4, 1, at("11:00"), 40), (6, 2, at(), 60)]
+    log = [(1, "counts_2021_week_01.csv", 1, '''monday,12:00,"{'Gym': (7, 9)}"''')]
+    together = loaded("both", first + second, log, "together")
+    loaded("a", first, [], "in turn")
+    for _ in range(2):
+        assert loaded("b", second, log, "in turn") == together
+
+
+def tallies(spark, folder):
+    schema = columns(place_id=BIGINT, ts=WALL_CLOCK, occupancy=BIGINT)
+    total = F.sum("occupancy").alias("occupancy")
+    table = weekly_table(spark, folder, schema)
+    return layers.LayeredTable(table, lambda rows: rows.groupBy(*table.key).agg(total))
+
+
+def test_a_layer_that_was_written_in_part_is_completed(spark, out, monkeypatch):
+    table, rows, append = tallies(spark, out), mondays(spark, [1, 2]), PartitionedTable.append
+
+    def append_one_week(self, new):
+        append(self, new.where("occupancy = 1"))
+        raise Interrupted
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(PartitionedTable, "append", append_one_week)
+        table.add(rows, "first")
+    for change_id in ("first", "first", "second"):
+        table.add(rows, change_id)
+    assert values(table.read(), "occupancy") == [2, 4]
+
+
+def test_layers_are_compacted_only_once_they_outweigh_what_is_stored(spark, out, monkeypatch):
+    monkeypatch.setattr(layers, "MIN_LAYERS", 3)
+    table = tallies(spark, out)
+    table.add(readings(spark, [(place, at(), place) for place in range(2, 5000)]), "large")
+    for number in range(3):
+        table.add(mondays(spark, [1, 2]), f"small-{number}")
+    assert [len(data_files(f"{out}/iso_year=2021/iso_week={week}")) for week in (1, 2)] == [4, 1]
+    assert values(table.read().where("place_id = 1"), "occupancy") == [3, 6]
+
+
+def test_a_finished_step_removes_only_its_own_intermediate_tables(spark):
+    def file_of(table):
+        return Path.from_uri(table.inputFiles()[0])
+
+    outer = file_of(folders.materialize(spark.range(1)))
+    with folders.finished_step():
+        inner = file_of(folders.materialize(spark.range(1)))
+    assert outer.exists() and not inner.exists()
 
 
 @pytest.mark.parametrize("n_rows, count", [(0, 3), (1, 3), (10, 1), (10, 4)])
