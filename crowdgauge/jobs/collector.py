@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crowdgauge.operators import collector
 from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, WALL_CLOCK, columns
 from crowdgauge.sources.folders import materialize
-from crowdgauge.sources.log_files import number_lines, scan_weekly_logs, write_log_files
+from crowdgauge.sources.log_writer import append_log_lines
 from crowdgauge.sources.releases import publish_table
 from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.sources.tables import read_tables
@@ -32,7 +32,7 @@ def append_accepted(
 ) -> None:
     """Append the readings of the accepted snapshots, except those that are stored already."""
     accepted = collector.accepted_readings(snapshots, places, opening_hours)
-    table.append_new(accepted, table.partitions_of(snapshots))
+    table.append_new(accepted, table.partitions_of(snapshots) if table.partitions() else [])
 
 
 def collect_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -42,15 +42,16 @@ def collect_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> D
     return table.read()
 
 
-def write_weekly_logs(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the accepted responses as one CSV log per centre and week, and read the logs back.
+def append_to_logs(
+    log_dir: str, snapshots: DataFrame, places: DataFrame, opening_hours: DataFrame
+) -> None:
+    """Append a line for each accepted snapshot to its centre's log of that week, each only once."""
+    append_log_lines(collector.log_lines(snapshots, places, opening_hours), log_dir)
 
-    A file is always written whole, so the input must hold all responses of the weeks it touches.
-    """
-    snapshots, places, opening_hours = read_tables(spark, input_dir, *INPUTS)
-    accepted = collector.accepted_readings(snapshots, places, opening_hours)
-    write_log_files(collector.log_lines(accepted, places), output_dir, order="seq")
-    return number_lines(scan_weekly_logs(spark, output_dir, strays=True))
+
+def write_weekly_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Append landed responses to one CSV log per centre and week, keeping the lines there."""
+    append_to_logs(output_dir, *read_tables(spark, input_dir, *INPUTS))
 
 
 def audit_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

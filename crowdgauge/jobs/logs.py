@@ -22,13 +22,23 @@ from crowdgauge.schemas import (
     columns,
 )
 from crowdgauge.sources.folders import materialize
-from crowdgauge.sources.log_files import list_log_files, number_lines, scan_weekly_logs, weeks_of
+from crowdgauge.sources.log_files import (
+    files_of_weeks,
+    list_log_files,
+    number_lines,
+    scan_weekly_logs,
+    weeks_of,
+)
+from crowdgauge.sources.log_format import line_fault
 from crowdgauge.sources.releases import current_release, publish_table, read_published
 from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.sources.week_range import ALL_WEEKS, Week, WeekRange
 
 IMPORTED = columns(
-    columns(centre_id=BIGINT, place=STRING, ts=WALL_CLOCK), COUNTER_COLUMNS, year=INT, period=STRING
+    columns(centre_id=BIGINT, file_name=STRING, place=STRING, ts=WALL_CLOCK),
+    COUNTER_COLUMNS,
+    year=INT,
+    period=STRING,
 )
 
 
@@ -43,22 +53,26 @@ def quarantine_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def import_logs(spark: SparkSession, log_dir: str, output_dir: str) -> DataFrame:
-    """Import a whole log folder into a weekly table, and quarantine the lines that don't fit."""
-    lines = number_lines(scan_weekly_logs(spark, log_dir, strays=True))
-    quarantine_rejects(lines, output_dir)
-    table = imported_table(spark, output_dir)
-    readings = logs.normalize_readings(lines).drop("file_name")
-    table.overwrite(readings)
-    return table.read().select(*readings.columns)
+    """Merge a whole log folder into a weekly table, and quarantine the lines that don't fit.
+
+    Stored readings of other centres and times stay, so folders can be imported one after another.
+    """
+    files = materialize(list_log_files(spark, log_dir, strays=True))
+    lines = scan_weekly_logs(spark, log_dir, files)
+    is_faulty = line_fault(F.col("file_name"), F.col("line_text")).isNotNull()
+    quarantine_rejects(number_lines(lines, is_faulty), output_dir)
+    table, readings = imported_table(spark, output_dir), logs.normalize_readings(lines)
+    table.merge(readings, logs.merge_imports)
+    return table.read().select(*readings.columns).drop("file_name")
 
 
 def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week]:
     """Bring the imported table up to date with new and grown log files.
 
-    Returns the weeks that were read again. The list of loaded files is taken before reading and
-    saved after writing, so a file that grows meanwhile, or a load that fails, is picked up by the
-    next one. Files that have left the folder keep their rows, and so does a week in which no
-    readable line is left.
+    Only the files of a centre's changed weeks are opened, and those weeks are returned. The list of
+    loaded files is taken before reading and saved after writing, so a file that grows meanwhile, or
+    a load that fails, is picked up by the next one. Files that have left the folder keep their
+    rows, and so does a week in which no readable line of any centre is left.
     """
     ledger = f"{output_dir}/loaded"
     present = changed = materialize(list_log_files(spark, log_dir))
@@ -69,8 +83,8 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
         return []
 
     centre_week = ["centre_id", *WEEK]
-    reread = logs.normalize_readings(scan_weekly_logs(spark, log_dir, weeks))
-    fresh = reread.join(changed, centre_week, "left_semi").drop("file_name")
+    affected = present.join(changed, centre_week, "left_semi")
+    fresh = logs.normalize_readings(scan_weekly_logs(spark, log_dir, affected))
 
     def replace(stored: DataFrame) -> DataFrame:
         return stored.join(changed, centre_week, "left_anti").unionByName(fresh)
@@ -94,10 +108,11 @@ def summarize_weeks(imported: DataFrame) -> DataFrame:
 
 
 def _logged_series(spark: SparkSession, log_dir: str, week_range: WeekRange) -> DataFrame:
-    weeks = None
+    files = list_log_files(spark, log_dir)
     if week_range != ALL_WEEKS:
-        weeks = week_range.choose(weeks_of(list_log_files(spark, log_dir)))
-    readings = logs.normalize_readings(scan_weekly_logs(spark, log_dir, weeks))
+        files = materialize(files)
+        files = files_of_weeks(files, week_range.choose(weeks_of(files)))
+    readings = logs.normalize_readings(scan_weekly_logs(spark, log_dir, files))
     return usable_counts(readings).select(*LOGGED_PLACE, "ts", "occupancy")
 
 

@@ -51,7 +51,20 @@ def registered_readings(imported: DataFrame, places: DataFrame) -> DataFrame:
     Logs have no order of arrival, so within a quarter hour the later time stands in for it.
     """
     matched = imported.join(places, list(LOGGED_PLACE))
-    return matched.withColumn("seq", epoch_minutes(F.col("ts"))).select(*READINGS.fieldNames())
+    numbered = matched.withColumn("seq", epoch_minutes(F.col("ts")))
+    return numbered.select(*READINGS.fieldNames(), *WEEK)
+
+
+def merge_imports(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Two results of `normalize_readings` as one. Of lines in files of one name, `fresh` wins."""
+    last_first = Window.partitionBy("centre_id", "ts").orderBy(F.desc("file_name"), F.desc("fresh"))
+    return (
+        stored.withColumn("fresh", F.lit(False))
+        .unionByName(fresh.withColumn("fresh", F.lit(True)))
+        .withColumn("rank", F.rank().over(last_first))
+        .where("rank = 1")
+        .drop("rank", "fresh")
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from crowdgauge.jobs import collector as collector_jobs
 from crowdgauge.jobs import logs as log_jobs
 from crowdgauge.operators import collector, hours, logs
-from crowdgauge.queries.settings import AS_OF
+from crowdgauge.queries.settings import AS_OF, BATCHES
+from crowdgauge.sources.arrivals import arrival_batches
 from crowdgauge.sources.folders import scratch_folder
-from crowdgauge.sources.log_files import write_log_files
-from crowdgauge.sources.tables import read_table
+from crowdgauge.sources.log_files import list_log_files, number_lines, scan_weekly_logs
+from crowdgauge.sources.log_writer import write_log_files
+from crowdgauge.sources.tables import read_table, read_tables
 
 
 def _as_log_folder(spark: SparkSession, data_dir: str) -> str:
@@ -23,6 +25,13 @@ def _as_log_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _lines_of(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The numbered lines of all files in a log folder, without their line ends."""
+    files = list_log_files(spark, log_dir, strays=True)
+    lines = number_lines(scan_weekly_logs(spark, log_dir, files))
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
 def slot_calendar(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
     """The polls that every centre's collector must make in a year."""
     opening_hours = read_table(spark, data_dir, "opening_hours")
@@ -46,7 +55,18 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the weekly CSV logs that the accepted responses are written to."""
-    return collector_jobs.write_weekly_logs(spark, data_dir, scratch_folder(spark, "logs"))
+    log_dir = scratch_folder(spark, "logs")
+    collector_jobs.write_weekly_logs(spark, data_dir, log_dir)
+    return _lines_of(spark, log_dir)
+
+
+def append_weekly_logs(spark: SparkSession, data_dir: str, runs: int = BATCHES) -> DataFrame:
+    """The lines of the existing logs after the landed responses were appended, run after run."""
+    log_dir = _as_log_folder(spark, data_dir)
+    snapshots, places, opening_hours = read_tables(spark, data_dir, *collector_jobs.INPUTS)
+    for landed in arrival_batches(snapshots, runs):
+        collector_jobs.append_to_logs(log_dir, landed, places, opening_hours)
+    return _lines_of(spark, log_dir)
 
 
 def import_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:

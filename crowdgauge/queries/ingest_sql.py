@@ -57,17 +57,27 @@ COLLECT_SNAPSHOTS = f"""
 SELECT seq, centre_id, place_id, ts, occupancy, capacity, entries, exits, {ISO_WEEK} FROM {ACCEPTED}
 """
 
-WRITE_WEEKLY_LOGS = f"""
+_LOGGED_COUNTERS = """array_to_string(list_transform(
+    [occupancy, capacity, entries, exits],
+    lambda n: CASE WHEN abs(n::BIGINT) < 1e9 THEN n::VARCHAR ELSE 'None' END), ', ')"""
+
+WRITE_WEEKLY_LOGS = rf"""
 SELECT centre_id, strftime(ts, 'counts_%G_week_%V.csv') AS file_name,
        row_number() OVER (PARTITION BY centre_id, strftime(ts, '%G%V') ORDER BY seq) AS line_no,
        lower(strftime(ts, '%A,%H:%M,')) || '"{{' || string_agg(
-           '''' || replace(place, '"', '""') || ''': '
-           || replace(replace(replace([occupancy, capacity, entries, exits]::VARCHAR,
-                                      'NULL', 'None'), '[', '('), ']', ')'),
-           ', ' ORDER BY place_id) || '}}"' AS line_text
+           chr(39) || regexp_replace(place, '[''"\\\r\n]|^$', '_', 'g') || chr(39)
+           || ': (' || {_LOGGED_COUNTERS} || ')', ', ' ORDER BY place_id) || '}}"' AS line_text
 FROM {ACCEPTED} GROUP BY seq, centre_id, ts
 """
 
+APPEND_WEEKLY_LOGS = rf"""
+SELECT centre_id, file_name,
+       row_number() OVER (PARTITION BY centre_id, file_name ORDER BY is_new, line_no) AS line_no,
+       replace(regexp_replace(line_text, '\r$', ''), chr(10), '\') AS line_text
+FROM (SELECT *, false AS is_new FROM weekly_logs
+      UNION ALL BY NAME SELECT *, true AS is_new FROM ({WRITE_WEEKLY_LOGS}))
+"""
+
 IMPORT_WEEKLY_LOGS = f"""
 SELECT centre_id, place, ts, {CLAMPED} AS occupancy, capacity, entries, exits,
        file_year AS iso_year, file_week AS iso_week, year(ts)::INT AS year, {PERIOD} AS period

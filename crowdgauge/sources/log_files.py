@@ -1,56 +1,79 @@
-"""Reading and writing folders of weekly log files.
+"""Listing and reading folders of weekly log files.
 
 A log folder holds one subfolder per centre, named `centre_<id>`. Files directly in the folder
 belong to centre 0, so the flat folder of a single collector can be read as it is. Files in any
-other subfolder are strays.
+other subfolder are strays, and names that begin with a dot or an underscore are hidden.
+
+There is a file for every centre and week, too many for the index that Spark's file sources keep in
+one process. So tasks list the folders, and the list is a table that can be filtered and joined
+before any file is opened.
 """
 
 from __future__ import annotations
 
-import itertools
-import posixpath
+import io
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
+from crowdgauge.session import send_with_tasks
 from crowdgauge.sources.folders import SharedPath, materialize
 from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
 
+send_with_tasks(__name__)
+
 SINGLE_CENTRE = 0
+BLOCK_BYTES = 16 << 20
+FILE_KEY = ["centre_id", "file_name"]
 
+_ENTRIES = "path string, is_folder boolean, length long, changed long"
+_CENTRE_AND_NAME = r"(?s)\A(?:centre_(-?[0-9]+)/)?(.*)"
+_ESCAPED = "%25"
 
-def _centre_folders(spark: SparkSession, folder: str) -> str:
-    """A pattern for the part of a file's path up to its centre's folder, capturing the centre."""
-    depth = len(re.split("/+", SharedPath(spark, folder).qualified().rstrip("/")))
-    return rf"\A(?:[^/]++/++){{{depth}}}(?:centre_(-?[0-9]+)/)?"
+Batches = Iterator[pa.RecordBatch]
 
 
-def _file_identity(centre_folders: str) -> list[Column]:
-    centre, name = (
-        F.regexp_extract("_metadata.file_path", f"{centre_folders}(.*)", group) for group in (1, 2)
-    )
-    centre_id = F.coalesce(F.nullif(centre, F.lit("")).cast("long"), F.lit(SINGLE_CENTRE))
-    return [centre_id.alias("centre_id"), name.alias("file_name")]
-
-
-def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-named files of a log folder with week, size and time of change. None is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    changed = F.unix_millis("modificationTime").alias("changed")
-    return (
-        files.select(*_file_identity(_centre_folders(spark, folder)), "length", changed)
-        .where(is_well_named(F.col("file_name")))
-        .withColumns(file_partition_columns(F.col("file_name")))
+def stored_name(file_name: Column) -> Column:
+    """The name on disk. One that could leave its folder or hide from readers is escaped."""
+    is_safe = file_name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z")
+    return F.when(is_safe, file_name).otherwise(F.concat(F.lit(_ESCAPED), F.url_encode(file_name)))
+
+
+def list_log_files(spark: SparkSession, folder: str, strays: bool = False) -> DataFrame:
+    """The well-named files with `path`, `length`, time `changed` and week. None is opened.
+
+    `strays` adds the other files, whose week is null.
+    """
+    root = SharedPath(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no log folder {folder}")
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
+    top_level = start.mapInArrow(_folder_opener(root.task_uri(), recursive=False), _ENTRIES)
+    entries = _spread(top_level, "path").mapInArrow(_folder_opener(root.task_uri(), True), _ENTRIES)
+
+    centre, name = (F.regexp_extract("path", _CENTRE_AND_NAME, group) for group in (1, 2))
+    unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
+    file_name = F.col("file_name")
+    week = file_partition_columns(file_name)
+    files = (
+        entries.where("NOT is_folder")
+        .select(
+            F.coalesce(centre.try_cast("long"), F.lit(SINGLE_CENTRE)).alias("centre_id"),
+            F.when(stored_name(unescaped) == name, unescaped).otherwise(name).alias("file_name"),
+            "path",
+            "length",
+            "changed",
+        )
+        .withColumns({part: F.when(is_well_named(file_name), week[part]) for part in WEEK})
     )
+    return files if strays else files.dropna(subset=list(WEEK))
 
 
 def weeks_of(files: DataFrame) -> list[Week]:
@@ -58,105 +81,118 @@ def weeks_of(files: DataFrame) -> list[Week]:
     return sorted(tuple(row) for row in files.select(*WEEK).distinct().collect())
 
 
-def scan_weekly_logs(
-    spark: SparkSession, folder: str, weeks: Iterable[Week] | None = None, strays: bool = False
-) -> DataFrame:
-    """The lines of a log folder as `(centre_id, file_name, line_no, line_text)`.
-
-    Only well-named files are opened, and with `weeks` only those of these weeks. `strays` adds the
-    other files, as far as they can be read. Here `line_no` is a position that merely sorts in file
-    order, which costs no shuffle; `number_lines` turns it into a count.
-    """
-    centre_folders = _centre_folders(spark, folder)
-
-    def scan(chosen: Column, **options: bool) -> DataFrame:
-        reader = spark.read.schema("line_text string").options(recursiveFileLookup=True, **options)
-        block = F.col("_metadata.file_block_start").alias("block")
-        position = F.struct(block, F.monotonically_increasing_id().alias("position"))
-        return (
-            reader.text(folder, lineSep="\n")
-            .where(chosen)
-            .select(*_file_identity(centre_folders), position.alias("line_no"), "line_text")
-        )
+def files_of_weeks(files: DataFrame, weeks: Iterable[Week]) -> DataFrame:
+    """Those of the listed files that belong to one of `weeks`."""
+    number = F.col("iso_year") * 100 + F.col("iso_week")
+    return files.where(number.isin([year * 100 + week for year, week in weeks]))
 
-    name = F.col("_metadata.file_name")
-    in_place = F.col("_metadata.file_path").rlike(rf"{centre_folders}[^/]+\z")
-    wanted = is_log = in_place & is_well_named(name)
-    if weeks is not None:
-        year, week = file_partition_columns(name).values()
-        wanted &= (year * 100 + week).isin([y * 100 + w for y, w in weeks])
-    lines = scan(wanted)
-    return lines.union(scan(~is_log, ignoreCorruptFiles=True)) if strays else lines
 
+def scan_weekly_logs(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """The lines of some listed `files`, by default of all well-named ones.
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace the positions of an unfiltered `scan_weekly_logs` with line numbers from 1.
+    Rows are `(centre_id, file_name, line_no, line_text)`. Here `line_no` is a position that merely
+    sorts in file order, which costs no shuffle; `number_lines` turns it into a count.
 
-    The lines are copied once, which also fixes the state of files that are still growing. Within
-    a block of a file, positions are consecutive, so only the blocks have to be put in order.
+    A file is read in blocks, up to its listed length, so a growing file looks the same to every
+    pass. A stray that cannot be read gives one row with a null text; a log that cannot is an error.
     """
-    block_key = ["centre_id", "file_name", "block"]
-    copy = materialize(lines.select("centre_id", "file_name", "line_no.*", "line_text"))
-    in_file = Window.partitionBy("centre_id", "file_name").orderBy("block")
-    blocks = (
-        copy.groupBy(*block_key)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .withColumn("last_line_no", F.sum("n_lines").over(in_file))
+    files = list_log_files(spark, folder) if files is None else files
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(BLOCK_BYTES))
+    blocks = files.where("length > 0").select(
+        *FILE_KEY,
+        "path",
+        "length",
+        F.col("iso_year").isNull().alias("is_stray"),
+        F.explode(starts).alias("block"),
     )
-    return copy.join(blocks, block_key).selectExpr(
-        "centre_id", "file_name", "last_line_no - last_position + position AS line_no", "line_text"
+    lines = _spread(blocks, "path", "block").mapInArrow(
+        _block_reader(SharedPath(spark, folder).task_uri(), BLOCK_BYTES),
+        "centre_id long, file_name string, block long, position long, in_block long, text binary",
     )
+    position = F.struct("block", "position", "in_block").alias("line_no")
+    return lines.select(*FILE_KEY, position, F.col("text").cast("string").alias("line_text"))
 
 
-def write_log_files(lines: DataFrame, folder: str, order: str = "line_no") -> None:
-    """Write `(centre_id, file_name, line_text)` rows as UTF-8 files, sorted by column `order`.
+def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The `wanted` lines of an unfiltered `scan_weekly_logs`, or all, numbered from 1 in each file.
 
-    Spark's own writers cannot name their files, so tasks stream the sorted lines into a hidden
-    draft and move it into place. A file appears whole; a retry or rerun writes the same file again.
+    Beside those, only the first line of each block is stored, for it knows how many its block has.
     """
-    root = SharedPath(lines.sparkSession, folder)
-    root.make_folder()
-    # A name from the data must not leave its folder or hide from readers.
-    name = F.col("file_name")
-    safe_name = F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"), name).otherwise(
-        F.concat(F.lit("escaped-"), F.url_encode(name))
+    kept = materialize(
+        lines.withColumn("wanted", F.lit(True) if wanted is None else wanted)
+        .select(*FILE_KEY, "line_no.*", "line_text", "wanted")
+        .where("wanted OR position = 1")
     )
-    path = F.concat(F.lit("centre_"), F.col("centre_id").cast("string"), F.lit("/"), safe_name)
-    # Readers would split at a line feed and skip a byte-order mark. Such a line must stay faulty.
-    text = F.concat(F.regexp_replace("line_text", "\n|^\ufeff", r"\\?"), F.lit("\n"))
-    (
-        lines.repartition("centre_id", "file_name")
-        .sortWithinPartitions("centre_id", "file_name", order)
-        .select(path.alias("path"), text.cast("binary").alias("text"))
-        .mapInArrow(_file_writer(root.qualified()), "path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+    so_far = F.sum("in_block").over(Window.partitionBy(FILE_KEY).orderBy("block"))
+    later_blocks = (
+        kept.where("position = 1")
+        .select(*FILE_KEY, "block", (so_far - F.col("in_block")).alias("before"))
+        .where("before > 0")
     )
+    numbered = kept.where("wanted").join(later_blocks, [*FILE_KEY, "block"], "left")
+    return numbered.selectExpr(*FILE_KEY, "zeroifnull(before) + position AS line_no", "line_text")
+
 
+def _spread(work: DataFrame, *keys: str) -> DataFrame:
+    """Each of these small rows stands for much work, so they must not be merged into few tasks."""
+    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that turns batches sorted by `path` into files below `root`."""
-    scheme, _, location = root.partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            files = pc.run_end_encode(batch["path"])
-            bounds = itertools.pairwise([0, *files.run_ends.to_pylist()])
-            for path, (start, end) in zip(files.values.to_pylist(), bounds):
-                yield path, b"".join(batch["text"][start:end].to_pylist())
+def _folder_opener(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
+    """The task that replaces each folder among its entries with the visible entries in it."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_folders(batches: Batches) -> Batches:
+        file_system, base = FileSystem.from_uri(uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            found = [entry]
+            if entry["is_folder"]:
+                inside = FileSelector(f"{base}/{entry['path']}".rstrip("/"), recursive=recursive)
+                found = [
+                    {
+                        "path": info.path[len(base) + 1 :],
+                        "is_folder": info.type == FileType.Directory,
+                        "length": info.size or 0,
+                        "changed": info.mtime_ns or 0,
+                    }
+                    for info in file_system.get_file_info(inside)
+                    if not re.search("/[._]", info.path[len(base) :])
+                ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    return open_folders
+
+
+def _block_reader(uri: str, block_bytes: int) -> Callable[[Batches], Batches]:
+    """The task that gives, for each block of a file, the lines that begin in it."""
+
+    def lines_of(file: io.BufferedReader, start: int, length: int) -> list[bytes]:
+        stop = min(start + block_bytes, length)
+        if start:
+            file.seek(start - 1)
+            file.readline(stop - start + 1)
+        data = file.read(stop - file.tell())
+        if data and not data.endswith(b"\n"):
+            data += file.readline(length - stop)
+        return data.removesuffix(b"\n").split(b"\n") if data else []
+
+    def read(batches: Batches) -> Batches:
         file_system, base = FileSystem.from_uri(uri)
-        for path, parts in itertools.groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            centre_folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{centre_folder}/.{uuid.uuid4().hex}.draft"
-            file_system.create_dir(centre_folder)
-            with file_system.open_output_stream(draft) as stream:
-                for _, content in parts:
-                    stream.write(content)
-            file_system.move(draft, f"{base}/{path}")
-            yield pa.record_batch({"path": [path]})
-
-    return write
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                with file_system.open_input_file(f"{base}/{row['path']}") as file:
+                    lines = lines_of(io.BufferedReader(file), row["block"], row["length"])
+            except OSError:
+                if not row["is_stray"]:
+                    raise
+                lines = [None]
+            yield pa.record_batch(
+                {
+                    **{name: pa.repeat(row[name], len(lines)) for name in (*FILE_KEY, "block")},
+                    "position": np.arange(1, len(lines) + 1),
+                    "in_block": pa.repeat(len(lines), len(lines)),
+                    "text": pa.array(lines, pa.binary()),
+                }
+            )
+
+    return read

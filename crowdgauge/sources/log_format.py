@@ -29,6 +29,7 @@ _FILE_NAME = r"\A[A-Za-z]+_(?:19|20)[0-9]{2}_[A-Za-z]+_[0-9]{2}\.csv\z"
 _WEEKDAY = f"(?:{'|'.join(WEEKDAYS)})"
 _TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 _VALUE = r"(?:None|-?[0-9]{1,9})"
+_LARGEST = 10**9 - 1
 _ENTRY = rf"""'[^'"\\\r\n]++': \({_VALUE}, {_VALUE}(?:, {_VALUE}, {_VALUE})?\)"""
 _END = r"\r?\z"
 # The possessive repeat keeps the matcher from recursing once per entry.
@@ -117,11 +118,15 @@ def _counter(text: Column) -> Column:
     return F.when(text != "None", text.try_cast("int"))
 
 
-def encode_entry(place: Column) -> Column:
-    """A place and the row's four counters as one entry of a line."""
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("None")) for name in COUNTERS]
-    quoted = F.replace(place, F.lit('"'), F.lit('""'))
-    return F.concat(F.lit("'"), quoted, F.lit("': ("), F.concat_ws(", ", *values), F.lit(")"))
+def encode_entry(place: Column, counters: Column) -> Column:
+    """A name and a struct of the four counters as one well-formed entry of a line.
+
+    A character that a name may not hold becomes an underscore, and a number too long becomes None.
+    """
+    short = [F.when(counters[c].between(-_LARGEST, _LARGEST), counters[c]) for c in COUNTERS]
+    values = [F.coalesce(value.cast("string"), F.lit("None")) for value in short]
+    name = F.regexp_replace(place, r"""['"\\\r\n]|\A\z""", "_")
+    return F.concat(F.lit("'"), name, F.lit("': ("), F.concat_ws(", ", *values), F.lit(")"))
 
 
 def encode_line(ts: Column, entries: Column) -> Column:

@@ -4,10 +4,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from crowdgauge.jobs import logs
 from crowdgauge.operators.logs import normalize_readings
-from crowdgauge.sources.log_files import number_lines, scan_weekly_logs, write_log_files
+from crowdgauge.sources import log_files
+from crowdgauge.sources.folders import materialize
+from crowdgauge.sources.log_files import list_log_files, number_lines, scan_weekly_logs
+from crowdgauge.sources.log_writer import write_log_files
 from crowdgauge.sources.releases import read_published
 from crowdgauge.sources.week_range import WeekRange
 from tests.rows import at, data_files, frame, values
@@ -45,18 +50,29 @@ def test_a_flat_folder_of_one_collector_is_imported(spark, log_dir, out):
         ]
     rejects = read_published(spark, f"{out}/quarantine")["lines"]
     assert values(rejects, "file_name", "line_no", "reason") == [
+        ("backup.gz", 1, "file_name"),
         ("notes.txt", 1, "file_name"),
         ("old/visitas_2021_semana_02.csv", 1, "file_name"),
         ("visitas_2021_semana_01.csv", 2, "weekday"),
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, log_dir):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, log_dir, monkeypatch):
     rows = [(c, "a_2021_b_01.csv", n, f"text {c} {n}\r") for c in (1, 2) for n in range(1, 25_000)]
     write_log_files(frame(spark, "weekly_logs", reversed(rows)), str(log_dir))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
-    assert values(number_lines(scan_weekly_logs(session, str(log_dir)))) == rows
+    monkeypatch.setattr(log_files, "BLOCK_BYTES", 1000)
+    lines = scan_weekly_logs(spark, str(log_dir))
+    assert values(number_lines(lines)) == rows
+    few = number_lines(lines, F.col("line_text").endswith("777\r"))
+    assert values(few) == [row for row in rows if row[2] % 1000 == 777]
+
+
+def test_lines_longer_than_a_block_and_blank_ones_are_read_once(spark, log_dir, monkeypatch):
+    texts = ["", "a" * 30, "", "", "bcd", "efghijk", "é" * 9]
+    append(log_dir / "a_2021_b_01.csv", "\n".join(texts), end="")
+    monkeypatch.setattr(log_files, "BLOCK_BYTES", 4)
+    numbered = number_lines(scan_weekly_logs(spark, str(log_dir)))
+    assert values(numbered, "line_no", "line_text") == list(enumerate(texts, start=1))
 
 
 def test_file_names_from_the_data_stay_inside_the_folder(spark, log_dir, tmp_path):
@@ -64,6 +80,7 @@ def test_file_names_from_the_data_stay_inside_the_folder(spark, log_dir, tmp_pat
     write_log_files(frame(spark, "weekly_logs", [(1, n, 1, "x") for n in names]), str(log_dir))
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert [path.parent for path in written] == [log_dir / "centre_1"] * len(names)
+    assert values(list_log_files(spark, str(log_dir), strays=True), "file_name") == sorted(names)
 
 
 def test_writing_a_faulty_line_does_not_make_it_readable(spark, log_dir):
@@ -116,12 +133,53 @@ def test_statistics_of_chosen_weeks_share_a_scale_across_weekdays(spark, log_dir
     assert values(chosen) == [(0, "Gym", 0, 600, 2, 12.5, 12.5, 60)]
 
 
-def test_files_of_other_weeks_are_not_opened(spark, log_dir):
-    append(log_dir / "counts_2021_week_01.csv", line(1))
-    append(log_dir / "counts_2021_week_02.csv", line(2))
-    lines = scan_weekly_logs(spark, str(log_dir), weeks=[(2021, 2)])
-    (log_dir / "counts_2021_week_01.csv").unlink()
-    assert values(lines, "file_name") == ["counts_2021_week_02.csv"]
+def test_an_unchanged_centres_file_is_not_opened(spark, log_dir, out, monkeypatch):
+    growing, unchanged = (log_dir / f"centre_{n}/counts_2021_week_01.csv" for n in (1, 2))
+    append(growing, line(1))
+    append(unchanged, line(2))
+    logs.reload_logs(spark, str(log_dir), out)
+    append(growing, line(3, "11:00"))
+
+    def scan_without_the_other_file(*arguments):
+        unchanged.unlink()
+        return scan_weekly_logs(*arguments)
+
+    monkeypatch.setattr(logs, "scan_weekly_logs", scan_without_the_other_file)
+    assert logs.reload_logs(spark, str(log_dir), out) == [(2021, 1)]
+    assert values(logs.imported_table(spark, out).read(), "occupancy") == [1, 2, 3]
+
+
+def test_an_unreadable_stray_leaves_a_trace_and_an_unreadable_log_fails(spark, log_dir):
+    stray, log = log_dir / "notes.txt", log_dir / "counts_2021_week_01.csv"
+    for path in (stray, log):
+        append(path, "text", end="\n")
+    files = materialize(list_log_files(spark, str(log_dir), strays=True))
+    lines = scan_weekly_logs(spark, str(log_dir), files)
+    stray.unlink()
+    assert values(lines, "file_name", "line_text") == [(log.name, "text"), (stray.name, None)]
+    log.unlink()
+    with pytest.raises(PySparkException, match=log.name):
+        lines.collect()
+
+
+def test_importing_folders_in_turn_equals_importing_them_together(spark, tmp_path, out):
+    files = {
+        "a": {"centre_1/b_2021_b_01.csv": [line(1), line(2, "11:00")]},
+        "b": {
+            "centre_2/b_2021_b_01.csv": [line(3)],
+            "centre_1/a_2021_b_01.csv": [line(4), line(5, "12:00")],
+            "centre_1/c_2021_b_01.csv": [line(6, "11:00", name="Pool")],
+        },
+    }
+    for folder, contents in files.items():
+        for name, lines in contents.items():
+            append(tmp_path / folder / name, *lines)
+            append(tmp_path / "both" / name, *lines)
+    together = values(logs.import_logs(spark, str(tmp_path / "both"), f"{out}/together"))
+    logs.import_logs(spark, str(tmp_path / "a"), out)
+    for _ in range(2):
+        assert values(logs.import_logs(spark, str(tmp_path / "b"), out)) == together
+    assert sorted(row[3] for row in together) == [1, 3, 5, 6]
 
 
 @pytest.mark.parametrize(
