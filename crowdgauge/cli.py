@@ -7,19 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge import schemas
 from crowdgauge.functions.labels import WEEKDAYS
 from crowdgauge.functions.timeparts import PERIODS, lookback_start
-from crowdgauge.jobs import collector, history, logs, statistics
+from crowdgauge.jobs import collector, history, logs, pages, statistics
 from crowdgauge.operators.baseline import LOOKBACKS, baseline_profile
 from crowdgauge.operators.charts import format_labels
-from crowdgauge.operators.filters import filter_time_range, select_places
+from crowdgauge.operators.filters import filter_time_range
 from crowdgauge.operators.logs import normalize_readings, registered_readings
-from crowdgauge.plans import live as live_page
-from crowdgauge.plans import statistics as pages
+from crowdgauge.plans.live import LOOKBACK
 from crowdgauge.queries.catalog import QUERIES
 from crowdgauge.session import get_session
 from crowdgauge.sources.folders import materialize
@@ -49,7 +48,6 @@ FOLDER_JOBS = {
     "clean-until-stable": statistics.clean_until_stable,
     "update-ceilings": statistics.update_ceilings,
 }
-PAGES = ("live", "comparison", "annual", "seasons", "calendar", "trends")
 PLAIN_STREAMS = {
     "sessions": collector_streams.stream_collector_sessions,
     "slots": slots.stream_slot_latest,
@@ -66,6 +64,20 @@ def _weekdays(args: Arguments) -> list[int] | None:
     return args.day and [WEEKDAYS.index(name) for name in args.day]
 
 
+def _page_request(args: Arguments) -> pages.PageRequest:
+    return pages.PageRequest(
+        args.name,
+        places=args.place,
+        as_of=args.as_of,
+        lookback=args.lookback,
+        weekdays=_weekdays(args),
+        years=args.year,
+        since=args.since,
+        periods=args.period,
+        picked_months=args.picked_months,
+    )
+
+
 def _run_folder_job(spark: SparkSession, args: Arguments) -> None:
     FOLDER_JOBS[args.command](spark, args.input, args.output)
 
@@ -82,38 +94,16 @@ def _run_compact(spark: SparkSession, args: Arguments) -> None:
     history.compact(history.raw_table(spark, args.table), args.weeks)
 
 
-def _page_tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
-    table = partial(read_table, spark, args.input)
-    if args.logs:
+def _run_page(spark: SparkSession, args: Arguments) -> None:
+    if args.store:
+        tables = pages.serve_page(spark, args.store, args.input, args.request)
+    elif args.logs:
         logged = normalize_readings(scan_weekly_logs(spark, args.logs))
-        readings = materialize(registered_readings(logged, table("places")))
+        readings = registered_readings(logged, read_table(spark, args.input, "places"))
+        tables = pages.page_tables(materialize(readings), args.input, args.request)
     else:
-        readings = table("readings")
-    match args.name:
-        case "live":
-            comparison = live_page.current_vs_baseline(
-                readings, table("places"), args.as_of, args.lookback, _weekdays(args)
-            )
-            curve = live_page.day_curve(readings, args.as_of, _weekdays(args))
-            return {"day_curve": curve, "comparison": comparison}
-        case "comparison":
-            picks = table("month_picks") if args.picked_months else None
-            return pages.temporal_comparison(readings, args.year, picks).tables()
-        case "annual":
-            return pages.annual_overview(readings, args.year, args.since, args.period).tables()
-        case "seasons":
-            return pages.season_overview(readings, args.year).tables()
-        case "calendar":
-            return pages.calendar_overview(readings, args.year).tables()
-        case _:
-            return {"monthly_trend": pages.trends_overview(readings, args.as_of)}
-
-
-def _run_page(spark: SparkSession, args: Arguments) -> None:
-    tables = _page_tables(spark, args)
-    if args.place:
-        chosen = select_places(read_table(spark, args.input, "places"), args.place)
-        tables = {name: rows.join(chosen, "place_id", "left_semi") for name, rows in tables.items()}
+        readings = read_table(spark, args.input, "readings")
+        tables = pages.page_tables(readings, args.input, args.request)
     if args.labels:
         tables = {name: format_labels(rows) for name, rows in tables.items()}
     publish(tables, args.output)
@@ -128,7 +118,8 @@ def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
             places, hours = table("places"), table("opening_hours")
             return collector_streams.stream_ingest(stream, places, hours, args.output, args.every)
         case "deviation":
-            baseline = materialize(baseline_profile(table("readings"), args.as_of, args.lookback))
+            weeks = args.lookback or LOOKBACK
+            baseline = materialize(baseline_profile(table("readings"), args.as_of, weeks))
             current = filter_time_range(stream, lookback_start(args.as_of))
             return live.stream_baseline_deviation(current, baseline, args.output, args.every)
         case "refresh":
@@ -168,7 +159,9 @@ def _add_selectors(command: argparse.ArgumentParser) -> None:
 
 def _add_baseline_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--as-of", type=datetime.fromisoformat, help="the time taken as now")
-    command.add_argument("--lookback", type=int, choices=LOOKBACKS, default=4, help="in weeks")
+    command.add_argument(
+        "--lookback", type=int, choices=LOOKBACKS, help=f"in weeks; default: {LOOKBACK}"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -197,14 +190,18 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("table", help="the folder of the weekly table")
     _add_week_range(compact)
 
-    page = add("page", _run_page, "Publish the tables of a dashboard page.", PAGES)
+    page = add("page", _run_page, "Publish the tables of a dashboard page.", [*pages.PAGE_OPTIONS])
     _add_selectors(page)
     _add_baseline_options(page)
-    page.add_argument("--logs", help="a log folder to read instead of the readings table")
+    source = page.add_mutually_exclusive_group()
+    source.add_argument("--store", help="a job's output folder, to read instead of the readings")
+    source.add_argument("--logs", help="a log folder, to read instead of the readings")
     page.add_argument("--year", action="append", type=int, help="default: all years")
     page.add_argument("--since", type=int, help="annual page: the first year")
     page.add_argument("--period", action="append", choices=PERIODS, help="annual page")
-    page.add_argument("--picked-months", action="store_true", help="cross-filter by month_picks")
+    page.add_argument(
+        "--picked-months", action="store_const", const=True, help="cross-filter by month_picks"
+    )
     page.add_argument("--labels", action="store_true", help="add Spanish labels")
 
     stream_names = (*STREAMS_WITH_TABLES, *PLAIN_STREAMS)
@@ -232,15 +229,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     """The checked arguments. Faulty ones end the program before Spark is started."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if "start" in args:
-        try:
-            args.weeks = WeekRange(args.start, args.end, args.reverse, args.latest)
-        except ValueError as error:
-            parser.error(str(error))
     if "as_of" in args and args.name in NEED_AS_OF and args.as_of is None:
         parser.error(f"{args.command} {args.name} needs --as-of")
-    if args.command == "stream" and args.name in STREAMS_WITH_TABLES and args.tables is None:
-        parser.error(f"stream {args.name} needs --tables")
+    if args.command == "stream":
+        if (args.name in STREAMS_WITH_TABLES) != (args.tables is not None):
+            parser.error(f"stream {args.name} {'takes no' if args.tables else 'needs'} --tables")
+        if args.name not in NEED_AS_OF and (args.as_of or args.lookback):
+            parser.error(f"stream {args.name} takes neither --as-of nor --lookback")
+    try:
+        if "start" in args:
+            args.weeks = WeekRange(args.start, args.end, args.reverse, args.latest)
+        if args.command == "page":
+            args.request = _page_request(args)
+    except ValueError as error:
+        parser.error(str(error))
     return args
 
 

@@ -6,9 +6,10 @@ applied to raw readings, ahead of the first shuffle.
 
 from __future__ import annotations
 
+import itertools
 import operator
-from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from collections.abc import Collection, Iterable
+from datetime import MAXYEAR, MINYEAR, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.timeparts import PERIODS, day_period, wall_clock
 from crowdgauge.schemas import WEEK
+from crowdgauge.sources.folders import materialize
+
+SCAN_RANGES = 32
 
 
 def select_places(rows: DataFrame, names: Collection[str] | None) -> DataFrame:
@@ -23,6 +27,16 @@ def select_places(rows: DataFrame, names: Collection[str] | None) -> DataFrame:
     return rows if names is None else rows.where(F.col("place").isin(list(names)))
 
 
+def places_named(places: DataFrame, names: Collection[str]) -> DataFrame:
+    """The places of some names, stored so that Spark sees how few they are when it joins them."""
+    return materialize(select_places(places, names))
+
+
+def filter_places(rows: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """Keep the rows whose `place_id` is in the table `chosen`."""
+    return rows if chosen is None else rows.join(chosen, "place_id", "left_semi")
+
+
 def filter_weekday(rows: DataFrame, weekdays: Collection[int] | None) -> DataFrame:
     """Keep some weekdays, Monday=0."""
     return rows if weekdays is None else rows.where(F.weekday("ts").isin(list(weekdays)))
@@ -55,6 +69,19 @@ def filter_time_range(
     return rows.where(_in_range(rows, start, end))
 
 
+def narrow_to_ranges(rows: DataFrame, ranges: Iterable[tuple[date, date | None]]) -> DataFrame:
+    """Let the scan skip what lies outside some ranges of time, which must not overlap.
+
+    All but the `SCAN_RANGES` widest gaps between them are bridged, so more rows may pass.
+    """
+    ordered = sorted(ranges)
+    gaps = [(end, start) for (_, end), (start, _) in itertools.pairwise(ordered) if end < start]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:SCAN_RANGES])
+    bounds = [ordered[0][0], *itertools.chain(*widest), ordered[-1][1]] if ordered else []
+    spans = [_in_range(rows, start, end) for start, end in itertools.batched(bounds, 2)]
+    return rows.where(reduce(operator.or_, spans, F.lit(False)))
+
+
 def filter_years(
     rows: DataFrame, years: Collection[int] | None = None, since: int | None = None
 ) -> DataFrame:
@@ -83,14 +110,20 @@ def crossfilter_months(rows: DataFrame, picks: DataFrame, pairs: bool = False) -
     By default years and months are tested separately, so January 2020 and February 2021 also bring
     February 2020 and January 2021. With `pairs`, only the picked months themselves are kept.
     """
-    # Distinct calendar months are few, however many picks there are.
-    real_month = "pick_year BETWEEN 1 AND 9999 AND pick_month BETWEEN 1 AND 12"
-    picks = F.broadcast(picks.select("pick_year", "pick_month").where(real_month).distinct())
-    same_year = F.year("ts") == F.col("pick_year")
-    same_month = F.month("ts") == F.col("pick_month")
-    if pairs:
-        return rows.join(picks, same_year & same_month, "left_semi")
-    return rows.join(picks, same_year, "left_semi").join(picks, same_month, "left_semi")
+    # A year or month that no time can have matches nothing and becomes null, while the other half
+    # of its pick still counts. What is collected is thus bounded by the calendar.
+    year, month = F.col("pick_year"), F.col("pick_month")
+    real = [F.when(year.between(MINYEAR, MAXYEAR), year), F.when(month.between(1, 12), month)]
+    picked = {tuple(row) for row in picks.select(real).distinct().collect()}
+    if not pairs:
+        picked = itertools.product({y for y, _ in picked}, {m for _, m in picked})
+    months = [y * 12 + m - 1 for y, m in picked if y and m]
+
+    def first_day(number: int) -> date | None:
+        return date(number // 12, number % 12 + 1, 1) if number // 12 <= MAXYEAR else None
+
+    narrowed = narrow_to_ranges(rows, [(first_day(n), first_day(n + 1)) for n in months])
+    return narrowed.where((F.year("ts") * 12 + F.month("ts") - 1).isin(months))
 
 
 def is_off_half_hour(slot: Column) -> Column:

@@ -30,12 +30,14 @@ def slice_readings(
 
     `start` is inclusive and `end` exclusive; both apply to the floored times.
     """
-    chosen = (
+    chosen = None if names is None else filters.places_named(places, names)
+    selected = (
         readings.transform(filters.filter_time_range, _next_on_grid(start), _next_on_grid(end))
         .transform(filters.filter_years, years)
         .transform(filters.filter_weekday, weekdays)
         .transform(filters.filter_periods, periods)
+        .transform(filters.filter_places, chosen)
     )
-    series = slot_series(chosen).select("place_id", "ts", "occupancy")
-    named = series.join(filters.select_places(places, names), "place_id")
+    series = slot_series(selected).select("place_id", "ts", "occupancy")
+    named = series.join(places if chosen is None else chosen, "place_id")
     return named.select("place_id", "centre_id", "place", "ts", "occupancy")

@@ -1,6 +1,7 @@
 """The live page: this week so far, alone or against a baseline.
 
-"Now" is always the argument `as_of`, so any past moment can be looked at again.
+"Now" is always the argument `as_of`, so any past moment can be looked at again. `chosen` is a table
+of the places to show, by default all.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.timeparts import lookback_start, slot_end, slot_timestamp, wall_clock
 from crowdgauge.operators import baseline
 from crowdgauge.operators.charts import robust_ceiling
-from crowdgauge.operators.filters import filter_time_range, filter_weekday
+from crowdgauge.operators.filters import filter_places, filter_time_range, filter_weekday
 from crowdgauge.operators.readings import slot_series, with_calendar
 
 FRAMES = ("first_week", "baseline")
+LOOKBACK = 4
 
 # Added to both sides of a ratio of head counts, so that 3 people instead of 1 is no rush.
 PACE_CUSHION = 5
@@ -29,9 +31,13 @@ def week_so_far(readings: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def day_curve(
-    readings: DataFrame, as_of: datetime, weekdays: Collection[int] | None = None
+    readings: DataFrame,
+    as_of: datetime,
+    weekdays: Collection[int] | None = None,
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """This week's uncleaned readings, with a chart `ceiling` from the place's whole history."""
+    readings = filter_places(readings, chosen)
     current = with_calendar(week_so_far(filter_weekday(readings, weekdays), as_of), "dow")
     scaled = current.join(robust_ceiling(slot_series(readings)), "place_id")
     return scaled.select("place_id", "ts", "dow", "occupancy", "ceiling")
@@ -41,9 +47,10 @@ def current_vs_baseline(
     readings: DataFrame,
     places: DataFrame,
     as_of: datetime,
-    weeks: int = 4,
+    weeks: int = LOOKBACK,
     weekdays: Collection[int] | None = None,
     frame: str = "first_week",
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """This week against the cleaned mean of the `weeks` before, as two series per place and slot.
 
@@ -55,18 +62,43 @@ def current_vs_baseline(
     if frame not in FRAMES:
         raise ValueError(f"frame must be one of {FRAMES}, not {frame!r}")
     readings = filter_weekday(readings, weekdays)
-    first_week = filter_time_range(
-        readings, lookback_start(as_of, weeks), lookback_start(as_of, weeks - 1)
-    )
-    fallback = baseline.week_values(slot_series(first_week), "fallback")
-    current = baseline.week_values(week_so_far(readings, as_of), "current")
-    usual = baseline.baseline_profile(readings, as_of, weeks)
-    slots = baseline.centre_frame(fallback if frame == "first_week" else usual, places)
-    overlaid = baseline.overlay_baseline(slots, usual, fallback)
+
+    def first_week(rows: DataFrame) -> DataFrame:
+        week = lookback_start(as_of, weeks), lookback_start(as_of, weeks - 1)
+        return baseline.week_values(slot_series(filter_time_range(rows, *week)), "fallback")
+
+    def usual(rows: DataFrame) -> DataFrame:
+        return baseline.baseline_profile(rows, as_of, weeks)
+
+    # The slots are those of the whole centre, so its other places count for the frame alone.
+    centres = None if chosen is None else places.join(chosen, "centre_id", "left_semi")
+    framing = (first_week if frame == "first_week" else usual)(filter_places(readings, centres))
+    slots = filter_places(baseline.centre_frame(framing, places), chosen)
+    own = filter_places(readings, chosen)
+    overlaid = baseline.overlay_baseline(slots, usual(own), first_week(own))
+    current = baseline.week_values(week_so_far(own, as_of), "current")
     return baseline.comparison_long(baseline.align_current(overlaid, current))
 
 
-def rest_of_day_outlook(readings: DataFrame, as_of: datetime, weeks: int = 4) -> DataFrame:
+def live_page(
+    readings: DataFrame,
+    places: DataFrame,
+    as_of: datetime,
+    weeks: int = LOOKBACK,
+    weekdays: Collection[int] | None = None,
+    chosen: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The page's tables by name. Only the ceiling of `day_curve` needs more than its own weeks."""
+    own = filter_weekday(filter_places(readings, chosen), weekdays)
+    return {
+        "current": week_so_far(own, as_of).select("place_id", "ts", "occupancy"),
+        "baseline": baseline.baseline_profile(own, as_of, weeks),
+        "comparison": current_vs_baseline(readings, places, as_of, weeks, weekdays, chosen=chosen),
+        "day_curve": day_curve(readings, as_of, weekdays, chosen),
+    }
+
+
+def rest_of_day_outlook(readings: DataFrame, as_of: datetime, weeks: int = LOOKBACK) -> DataFrame:
     """The `outlook` for today's remaining slots: their `baseline`, scaled by today's `pace`.
 
     The pace is the median ratio of today's counts so far to their baselines, or 1 without any.

@@ -1,4 +1,7 @@
-"""The statistics pages. Each takes raw or prepared readings; `years=None` means all years."""
+"""The statistics pages. Each takes raw or prepared readings; `years=None` means all years.
+
+`chosen` is a table of the places to show, by default all. The others' readings are dropped first.
+"""
 
 from __future__ import annotations
 
@@ -57,9 +60,12 @@ class Page:
         return publish(self.tables(), folder)
 
 
-def cleaned_series(readings: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-    """The first step of most pages: choose the years, then clean within them."""
-    return clean_readings(slot_series(filters.filter_years(readings, years)))
+def cleaned_series(
+    readings: DataFrame, years: Collection[int] | None = None, chosen: DataFrame | None = None
+) -> DataFrame:
+    """The first step of most pages: choose the places and years, then clean within them."""
+    selected = filters.filter_years(filters.filter_places(readings, chosen), years)
+    return clean_readings(slot_series(selected))
 
 
 def _means_page(series: DataFrame, reports: profiles.Reports) -> Page:
@@ -76,10 +82,14 @@ def picked_series(
 
 
 def temporal_crossfilter(
-    readings: DataFrame, picks: DataFrame, pairs: bool = False, clean_selection: bool = False
+    readings: DataFrame,
+    picks: DataFrame,
+    pairs: bool = False,
+    clean_selection: bool = False,
+    chosen: DataFrame | None = None,
 ) -> Page:
     """Means by weekday, period of day and half hour over the picked months."""
-    series = picked_series(readings, picks, pairs, clean_selection)
+    series = picked_series(filters.filter_places(readings, chosen), picks, pairs, clean_selection)
     return _means_page(series, CROSSFILTERED_REPORTS)
 
 
@@ -89,18 +99,19 @@ def temporal_comparison(
     selection: DataFrame | None = None,
     pairs: bool = False,
     clean_selection: bool = False,
+    chosen: DataFrame | None = None,
 ) -> Page:
     """Cleaned means by month, weekday, period of day and half hour, and the latter as a matrix.
 
     A `selection` of months leaves the monthly report alone and recomputes the others as
     `temporal_crossfilter` does.
     """
-    cleaned = cleaned_series(readings, years)
+    readings = filters.filter_years(filters.filter_places(readings, chosen), years)
+    cleaned = cleaned_series(readings)
     if selection is None:
         stacked = profiles.stacked_means(cleaned, COMPARISON_REPORTS)
     else:
-        chosen = filters.filter_years(readings, years)
-        picked = temporal_crossfilter(chosen, selection, pairs, clean_selection).combined
+        picked = temporal_crossfilter(readings, selection, pairs, clean_selection).combined
         stacked = union_weeks(profiles.stacked_means(cleaned, MONTH_REPORT), picked)
 
     def split(combined: DataFrame) -> dict[str, DataFrame]:
@@ -111,9 +122,11 @@ def temporal_comparison(
     return Page(stacked.select(*columns), split)
 
 
-def season_overview(readings: DataFrame, years: Collection[int] | None = None) -> Page:
+def season_overview(
+    readings: DataFrame, years: Collection[int] | None = None, chosen: DataFrame | None = None
+) -> Page:
     """Cleaned means per season by year, weekday and period of day."""
-    return _means_page(cleaned_series(readings, years), SEASON_REPORTS)
+    return _means_page(cleaned_series(readings, years, chosen), SEASON_REPORTS)
 
 
 def statistics_tables(readings: DataFrame) -> Page:
@@ -121,10 +134,12 @@ def statistics_tables(readings: DataFrame) -> Page:
     return _means_page(cleaned_series(readings), STATISTICS_TABLES)
 
 
-def calendar_overview(readings: DataFrame, years: Collection[int] | None = None) -> Page:
+def calendar_overview(
+    readings: DataFrame, years: Collection[int] | None = None, chosen: DataFrame | None = None
+) -> Page:
     """The typical level of each day of the year, and how afternoons differ from mornings."""
     days = profiles.calendar_day_means(
-        profiles.calendar_period_means(cleaned_series(readings, years))
+        profiles.calendar_period_means(cleaned_series(readings, years, chosen))
     )
 
     def split(combined: DataFrame) -> dict[str, DataFrame]:
@@ -148,9 +163,9 @@ def annual_days(
     The axis is taken before periods are chosen and outliers removed, so it stays put when a user
     switches between mornings and afternoons.
     """
-    chosen = filters.filter_years(readings, years, since)
-    daily = cleaned_days(slot_series(filters.filter_periods(chosen, periods)))
-    return daily, charts.padded_peak(slot_series(chosen))
+    in_years = filters.filter_years(readings, years, since)
+    daily = cleaned_days(slot_series(filters.filter_periods(in_years, periods)))
+    return daily, charts.padded_peak(slot_series(in_years))
 
 
 def annual_overview(
@@ -160,9 +175,10 @@ def annual_overview(
     periods: Collection[str] | None = None,
     basis: str = "blend",
     x: str = "ordinal",
+    chosen: DataFrame | None = None,
 ) -> Page:
     """Daily peak and mean, weekly level and trend line, for some years or those from `since` on."""
-    daily, axes = annual_days(readings, years, since, periods)
+    daily, axes = annual_days(filters.filter_places(readings, chosen), years, since, periods)
     weekly = trend.weekly_trend(trend.weekly_level(daily, basis), x).join(axes, "place_id")
     week_columns = ("week_level", "week_date", "trend", "slope")
 
@@ -178,9 +194,11 @@ def annual_overview(
     return Page(weekly.select("place_id", F.inline("days"), *week_columns, "axis_top"), split)
 
 
-def trends_overview(readings: DataFrame, as_of: datetime, months: int = 24) -> DataFrame:
+def trends_overview(
+    readings: DataFrame, as_of: datetime, months: int = 24, chosen: DataFrame | None = None
+) -> DataFrame:
     """Monthly level and trend over the `months` whole months before the month of `as_of`."""
     year, month = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
     start, end = datetime(year, month + 1, 1), datetime(as_of.year, as_of.month, 1)
-    cleaned = cleaned_series(filters.filter_time_range(readings, start, end))
+    cleaned = cleaned_series(filters.filter_time_range(readings, start, end), chosen=chosen)
     return trend.monthly_trend(profiles.monthly_means(cleaned))

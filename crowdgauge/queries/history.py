@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdgauge.functions.timeparts import lookback_start, slot_timestamp
 from crowdgauge.jobs import history, statistics
+from crowdgauge.jobs.pages import PageRequest, serve_page
 from crowdgauge.operators import merging
 from crowdgauge.queries.settings import BATCHES
 from crowdgauge.schemas import WEEK
@@ -34,6 +37,35 @@ def refresh_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.refresh_weeks(spark, data_dir, scratch_folder(spark, "history"))
 
 
+def serve_pages_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    names: Collection[str] = ("Gym",),
+    as_of: datetime = datetime(2021, 3, 16, 18, 0),
+    weeks: int = 4,
+) -> DataFrame:
+    """The chosen places' lines on the live, annual and comparison pages, served after a refresh."""
+    store_dir = scratch_folder(spark, "history")
+    history.refresh_weeks(spark, data_dir, store_dir)
+
+    def page(name: str, **choices) -> dict[str, DataFrame]:
+        return serve_page(spark, store_dir, data_dir, PageRequest(name, names, **choices))
+
+    def line(name: str, table: DataFrame, ts: Column, people: str) -> DataFrame:
+        points = table.select("place_id", F.lit(name), ts.cast("timestamp_ntz"), people)
+        return points.toDF("place_id", "series", "ts", "people")
+
+    live = page("live", as_of=as_of, lookback=weeks)
+    weekday = F.date_add(F.lit(lookback_start(as_of).date()), "dow")
+    first_of_month = F.make_date("year", "month", F.lit(1))
+    return merging.union_weeks(
+        line("current", live["current"], F.col("ts"), "occupancy"),
+        line("baseline", live["baseline"], slot_timestamp(weekday, F.col("slot")), "baseline"),
+        line("daily", page("annual")["daily"], F.col("date"), "mean"),
+        line("monthly", page("comparison")["month"], first_of_month, "people"),
+    )
+
+
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh would add, change and remove."""
     return merging.refresh_changes(*read_tables(spark, data_dir, "readings", "fresh_readings"))

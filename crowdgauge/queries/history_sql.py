@@ -31,6 +31,23 @@ REFRESH_RECENT_WEEKS = f"""
 SELECT place_id, ts, {CLAMPED} AS occupancy, capacity, entries, exits, origin FROM {_REFRESHED}
 """
 
+_IS_GYM = "place_id IN (SELECT place_id FROM places WHERE place = 'Gym')"
+
+SERVE_PAGES_FROM_STORE = f"""
+WITH chosen AS {counts(_REFRESHED, _IS_GYM)},
+lookback AS (FROM chosen WHERE ts >= '2021-02-15' AND ts < '2021-03-15')
+SELECT place_id, 'current' AS series, ts, occupancy AS people
+FROM chosen WHERE ts BETWEEN '2021-03-15' AND '2021-03-16 18:00:00'
+UNION ALL
+SELECT place_id, 'baseline', TIMESTAMP '2021-03-15' + to_minutes(dow * 1440 + slot), {PEOPLE}
+FROM {cleaned("lookback")} GROUP BY place_id, dow, slot
+UNION ALL
+SELECT place_id, 'daily', date::TIMESTAMP, {PEOPLE} FROM {cleaned("chosen")} GROUP BY place_id, date
+UNION ALL
+SELECT place_id, 'monthly', make_date(year, month, 1)::TIMESTAMP, {PEOPLE}
+FROM {cleaned("chosen")} GROUP BY place_id, year, month
+"""
+
 REFRESH_CHANGES = f"""
 WITH stored AS (
     SELECT place_id, ts, seq, {CLAMPED} AS old_occupancy FROM {latest()} r WHERE {_IS_REREAD}),

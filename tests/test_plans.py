@@ -5,9 +5,11 @@ import re
 import pytest
 
 from crowdgauge.jobs.collector import INPUTS
-from crowdgauge.jobs.history import raw_table
+from crowdgauge.jobs.history import raw_table, refresh_weeks
+from crowdgauge.jobs.pages import PageRequest, serve_page
 from crowdgauge.operators.collector import accepted_readings, audit_snapshots
-from crowdgauge.operators.filters import filter_time_range
+from crowdgauge.operators.filters import filter_time_range, places_named
+from crowdgauge.plans import extract, live, statistics
 from crowdgauge.queries import cleaning, pages, quality, trends, usage
 from crowdgauge.queries.catalog import QUERIES
 from crowdgauge.sources.tables import read_tables
@@ -19,8 +21,6 @@ TOPICS = {topic.__name__ for topic in (cleaning, pages, quality, trends, usage)}
 BOUNDED_BROADCASTS = {
     "late_arrivals": "one row per shuffle partition",
     "lateness_limit_losses": "one row per shuffle partition",
-    "temporal_crossfilter": "one row per calendar month",
-    "picked_months_weekday_means": "one row per calendar month",
 }
 
 
@@ -72,7 +72,16 @@ def test_the_whole_series_is_not_broadcast_even_when_it_looks_small(spark, small
         assert "occupancy" not in "".join(lines[top:end])
 
 
-@pytest.mark.parametrize("name", ["baseline_profiles", "monthly_means_labelled", "slice_readings"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "baseline_profiles",
+        "monthly_means_labelled",
+        "picked_months_weekday_means",
+        "slice_readings",
+        "temporal_crossfilter",
+    ],
+)
 def test_time_ranges_reach_the_scan(large, small_data, plan, name):
     text = plan(QUERIES[name](large, small_data))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", text)
@@ -86,6 +95,39 @@ def test_time_ranges_prune_weekly_partitions(large, out, plan):
     assert chosen.count() == 2
 
 
+def test_the_live_page_reads_only_its_own_weeks_of_the_store(large, small_data, out, plan):
+    refresh_weeks(large, small_data, out)
+    page = serve_page(large, out, small_data, PageRequest("live", ["Gym"], as_of=at(weeks=10)))
+    own_weeks = re.compile(r"PartitionFilters: [^\]]*>= 2021(07|11)[^\]]*<= 2021")
+    for name in ("current", "baseline", "comparison"):
+        scans = [line for line in plan(page[name]).splitlines() if f"{out}/readings" in line]
+        assert scans and all(map(own_weeks.search, scans))
+
+
+def test_places_are_chosen_before_the_first_shuffle(spark, small_data, plan):
+    readings, places = read_tables(spark, small_data, "readings", "places")
+    chosen, as_of = places_named(places, ["Gym"]), at(weeks=9)
+    for page in (
+        extract.slice_readings(readings, places, ["Gym"]),
+        live.day_curve(readings, as_of, chosen=chosen),
+        live.current_vs_baseline(readings, places, as_of, chosen=chosen),
+        statistics.temporal_comparison(readings, chosen=chosen).combined,
+        statistics.annual_overview(readings, chosen=chosen).combined,
+        statistics.season_overview(readings, chosen=chosen).combined,
+        statistics.calendar_overview(readings, chosen=chosen).combined,
+        statistics.trends_overview(readings, as_of, chosen=chosen),
+    ):
+        *above_scans, _ = re.split(r"FileScan parquet \[seq", plan(page))
+        assert above_scans and all("LeftSemi" in text.split("Exchange")[-1] for text in above_scans)
+
+
+def test_the_collector_parses_once_and_shuffles_snapshots_once(spark, small_data, plan):
+    text = plan(accepted_readings(*read_tables(spark, small_data, *INPUTS)))
+    exploding, parsing = text.split("Exchange hashpartitioning")
+    assert "Generate" in exploding and "Generate" not in parsing
+    assert len(re.findall(r"from_json\([^#]*IdRecinto,IntegerType", parsing)) == 1
+
+
 def test_bodies_are_parsed_once_and_before_the_shuffle(large, small_data, plan):
     *shuffled, scan_stage = plan(QUERIES["decode_snapshots"](large, small_data)).split("Exchange")
     assert "body" not in "".join(shuffled)
