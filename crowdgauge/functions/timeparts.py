@@ -74,16 +74,6 @@ def microseconds(span: Column) -> Column:
     return (span.cast("decimal(19,6)") * 1_000_000).cast("long")
 
 
-def as_instant(ts: Column) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept instants only."""
-    return F.timestamp_micros(microseconds(ts - wall_clock(EPOCH)))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of `as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))
-
-
 def iso_year(ts: Column | str) -> Column:
     """The year that the ISO week of `ts` belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), ts)

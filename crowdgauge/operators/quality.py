@@ -142,17 +142,15 @@ def collector_outages(
 
 
 def with_delay(readings: DataFrame) -> DataFrame:
-    """`(place_id, seq, ts, delay)`: how far each row lies behind its place's earlier arrivals.
+    """Add `delay`: how far each row lies behind its place's earlier arrivals.
 
     The running maximum is taken in ranges of arrivals of about equal size, however the rows are
     spread over places. Only the first place of a range can continue from the range before, so the
-    table of carried maxima has at most one row per shuffle partition and is broadcast.
+    table of carried maxima has at most one row per shuffle partition and is broadcast. All columns
+    are stored on the way, so pass only those that are needed.
     """
-    ranged = materialize(
-        readings.select("place_id", "seq", "ts")
-        .repartitionByRange("place_id", "seq")
-        .withColumn("range_no", F.spark_partition_id())
-    )
+    in_ranges = readings.repartitionByRange("place_id", "seq")
+    ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy("place_id").orderBy("range_no").rowsBetween(*before)
     earlier_rows = Window.partitionBy("place_id", "range_no").orderBy("seq").rowsBetween(*before)
@@ -164,7 +162,7 @@ def with_delay(readings: DataFrame) -> DataFrame:
     )
     clock = F.greatest("ts", "carried", F.max("ts").over(earlier_rows))
     return ranged.join(F.broadcast(carried), ["place_id", "range_no"], "left").select(
-        "place_id", "seq", "ts", (clock - F.col("ts")).alias("delay")
+        *readings.columns, (clock - F.col("ts")).alias("delay")
     )
 
 
@@ -173,7 +171,7 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     limits = {"late_rows": timedelta(0), "over_hour": timedelta(hours=1), "over_day": timedelta(1)}
     delay = F.col("delay")
     return (
-        with_delay(readings)
+        with_delay(readings.select("place_id", "seq", "ts"))
         .groupBy("place_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -198,7 +196,7 @@ def lateness_limit_losses(
         for limit in limits
     ]
     return (
-        floor_time(with_delay(readings), into="slot_start")
+        floor_time(with_delay(readings.select("place_id", "seq", "ts")), into="slot_start")
         .withColumn("overdue", F.col("ts") + F.col("delay") - slot_end)
         .groupBy("place_id", "slot_start")
         .agg(

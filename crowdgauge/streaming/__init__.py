@@ -5,6 +5,6 @@ and returns the started query. With `every` unset the query works off what has l
 starting it again on the same folder resumes it.
 
 Rows can come weeks late and must still count. A state store would have to keep every key forever,
-so, with one exception that has a watermark, these jobs keep their state in stored tables and touch
-only the partitions that a batch concerns.
+so these jobs keep their state in stored tables. Tables that grow with time are layered: a batch
+only adds files to them. Those with a few rows per place are rewritten.
 """

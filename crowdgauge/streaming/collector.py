@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.functions.timeparts import duration
 from crowdgauge.jobs.collector import append_accepted, collected_table
-from crowdgauge.schemas import BIGINT, WALL_CLOCK, columns
-from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
+from crowdgauge.schemas import BIGINT, WALL_CLOCK, WEEK, columns
+from crowdgauge.sources.folders import materialize
+from crowdgauge.sources.layers import LayeredTable
+from crowdgauge.sources.store import weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
 SESSION_GAP = timedelta(minutes=40)
@@ -34,58 +36,61 @@ def stream_ingest(
     return fold_batches(snapshots, fold, folder, every)
 
 
-def sessions_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """Each centre's stretches of polling: about one row per centre and day."""
-    return hashed_table(spark, f"{folder}/sessions", SESSIONS, ("centre_id", "first_ts"))
+def _span() -> list[Column]:
+    first, last = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return [first, last, F.sum("polls").alias("polls")]
 
 
-def add_polls(sessions: DataFrame, polls: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions after new polls have extended, joined or started some.
-
-    Polls are first reduced to one stretch per centre and `gap` of time, within which they cannot
-    be too far apart. However often a centre is polled, only these stretches are put in order.
-    """
-    figures = [
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("polls").alias("polls"),
-    ]
-    stretches = (
-        polls.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "polls": F.lit(1)})
-        .groupBy("centre_id", F.window("ts", f"{int(gap.total_seconds())} seconds"))
-        .agg(*figures)
-        .drop("window")
-    )
-    in_order = Window.partitionBy("centre_id").orderBy("first_ts", "last_ts")
+def join_stretches(stretches: DataFrame, gap: timedelta, *within: str) -> DataFrame:
+    """Join each centre's stretches of polling that overlap or lie at most `gap` apart."""
+    in_order = Window.partitionBy("centre_id", *within).orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stretches.unionByName(sessions.select(*stretches.columns))
-        .withColumn("starts", F.col("first_ts") - reached > duration(gap))
+        stretches.withColumn("starts", F.col("first_ts") - reached > duration(gap))
         .withColumn("session_no", F.count_if("starts").over(in_order))
-        .groupBy("centre_id", "session_no")
-        .agg(*figures)
-        .drop("session_no")
+        .groupBy("centre_id", *within, "session_no")
+        .agg(*_span())
+        .select(*SESSIONS.fieldNames())
     )
 
 
+def _stretches_table(spark: SparkSession, folder: str, gap: timedelta) -> LayeredTable:
+    """Stretches by the week in which they begin: about one row per centre and day."""
+    key = ("centre_id", "first_ts")
+    table = weekly_table(spark, f"{folder}/sessions", SESSIONS, key, "first_ts")
+    return LayeredTable(table, lambda stretches: join_stretches(stretches, gap, *WEEK))
+
+
+def read_sessions(spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each centre's unbroken stretches of polling, with the number of their `polls`."""
+    return join_stretches(_stretches_table(spark, folder, gap).read(), gap)
+
+
 def fold_polls(batch: DataFrame, change_id: str, folder: str, gap: timedelta = SESSION_GAP) -> None:
-    """Count the polls of a batch that no earlier batch had into the stored sessions.
+    """Store the stretches of those polls of a batch that no earlier batch had.
 
-    Polls are noted as seen last, so a batch that is delivered again can still tell which are new.
+    No stored session is read. Polls are first reduced to one stretch per centre and `gap` of time,
+    so however often a centre is polled, only few rows are put in order. They are noted as seen
+    last, so a batch that is delivered again can still tell which are new.
     """
     seen = weekly_table(batch.sparkSession, f"{folder}/polls", POLLS, key=("seq",))
-    sessions = sessions_table(batch.sparkSession, folder)
+    first_seq = batch.select(F.min("seq")).first()[0]
+    rivals = seen.read(seen.partitions_of(batch)).where(F.col("seq") >= first_seq)
     polls = batch.select(*POLLS.fieldNames()).distinct()
-    new_polls = polls.join(seen.read(seen.partitions_of(batch)), "seq", "left_anti")
-    buckets = sessions.partitions_of(batch)
-    sessions.rewrite(buckets, lambda stored: add_polls(stored, new_polls, gap), change_id)
+    new_polls = materialize(polls.join(rivals, "seq", "left_anti"))
+    stretches = (
+        new_polls.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS polls")
+        .groupBy("centre_id", F.window("ts", f"{int(gap.total_seconds())} seconds"))
+        .agg(*_span())
+    )
+    _stretches_table(batch.sparkSession, folder, gap).add(join_stretches(stretches, gap), change_id)
     seen.append(new_polls)
 
 
 def stream_collector_sessions(
     snapshots: DataFrame, folder: str, every: str | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep `sessions_table` current. A silence of more than `gap` starts a new session."""
+    """Keep what `read_sessions` returns current. A silence of more than `gap` ends a session."""
     return fold_batches(
         snapshots, lambda batch, change_id: fold_polls(batch, change_id, folder, gap), folder, every
     )

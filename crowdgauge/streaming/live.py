@@ -14,11 +14,13 @@ from crowdgauge.operators.baseline import SLOT_KEY
 from crowdgauge.operators.daily import day_figures
 from crowdgauge.operators.readings import (
     clamp_negatives,
+    dedup_keep_last,
     latest_per_slot,
     usable_counts,
     with_calendar,
 )
 from crowdgauge.schemas import BIGINT, INT, PLACE, WALL_CLOCK, WEEK, columns
+from crowdgauge.sources.layers import LayeredTable
 from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
@@ -26,15 +28,7 @@ _COUNT = columns(ts=WALL_CLOCK, seq=BIGINT, occupancy=INT)
 _ARRIVAL = columns(columns(place_id=BIGINT), _COUNT)
 BOARD = columns(_ARRIVAL, capacity=INT)
 DEVIATIONS = columns(_ARRIVAL, baseline=INT, deviation=INT)
-DAYS = columns(
-    place_id=BIGINT,
-    date=DateType(),
-    n_readings=BIGINT,
-    peak=INT,
-    peak_ts=WALL_CLOCK,
-    mean=INT,
-    slots=ArrayType(_COUNT),
-)
+DAYS = columns(place_id=BIGINT, date=DateType(), slots=ArrayType(_COUNT))
 
 
 def _board_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -68,44 +62,39 @@ def read_live_board(spark: SparkSession, folder: str, places: DataFrame) -> Data
     )
 
 
-def _days_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return weekly_table(spark, f"{folder}/days", DAYS, ("place_id", "date"), "date")
+def _as_days(readings: DataFrame) -> DataFrame:
+    """Per place and date, the last arrivals of its up to 96 `slots`, and the figures of those."""
+    slots = with_calendar(latest_per_slot(readings.select(*_ARRIVAL.fieldNames())), "date")
+    packed = F.collect_list(F.struct(*_COUNT.fieldNames())).alias("slots")
+    return slots.groupBy("place_id", "date").agg(*day_figures(), packed)
+
+
+def _days_table(spark: SparkSession, folder: str) -> LayeredTable:
+    table = weekly_table(spark, f"{folder}/days", DAYS, ("place_id", "date"), "date")
+    return LayeredTable(table, lambda days: _as_days(days.select("place_id", F.inline("slots"))))
 
 
 def stream_daily_peak_mean(
     readings: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each place's daily figures, for `read_daily_peak_mean`.
+    """Keep each place's days current, for `read_daily_peak_mean`.
 
-    A correction can lower a peak, so every stored day carries its up to 96 `slots`, and the days
-    that a batch touches are worked out again from them.
+    A correction can lower a peak, so a day is stored as its slots, and a batch adds those it has.
     """
 
-    def fold(batch: DataFrame, _change_id: str) -> None:
-        table = _days_table(batch.sparkSession, folder)
-        day = list(table.key)
-        arrived = with_calendar(clamp_negatives(batch).select(*_ARRIVAL.fieldNames()), "date")
-        touched = arrived.select(*day).distinct()
-
-        def merge(stored: DataFrame) -> DataFrame:
-            earlier = stored.join(touched, day, "left_semi").select("place_id", F.inline("slots"))
-            slots = latest_per_slot(earlier.unionByName(arrived.drop("date")))
-            packed = F.collect_list(F.struct(*_COUNT.fieldNames())).alias("slots")
-            days = with_calendar(slots, "date").groupBy(*day).agg(*day_figures(), packed)
-            return stored.join(touched, day, "left_anti").drop(*WEEK).unionByName(days)
-
-        table.rewrite(table.partitions_of(arrived), merge)
+    def fold(batch: DataFrame, change_id: str) -> None:
+        _days_table(batch.sparkSession, folder).add(_as_days(clamp_negatives(batch)), change_id)
 
     return fold_batches(readings, fold, folder, every)
 
 
 def read_daily_peak_mean(spark: SparkSession, folder: str) -> DataFrame:
     """`n_readings`, `peak`, `peak_ts` and `mean` of each place and day that has a count."""
-    return _days_table(spark, folder).read().where(F.col("n_readings") > 0).drop("slots", *WEEK)
+    return _days_table(spark, folder).read().where(F.col("n_readings") > 0).drop("slots")
 
 
-def _deviations_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return weekly_table(spark, f"{folder}/deviations", DEVIATIONS)
+def _deviations_table(spark: SparkSession, folder: str) -> LayeredTable:
+    return LayeredTable(weekly_table(spark, f"{folder}/deviations", DEVIATIONS), dedup_keep_last)
 
 
 def stream_baseline_deviation(
@@ -116,16 +105,11 @@ def stream_baseline_deviation(
     The baseline is read for every batch, so it should be a stored table rather than a plan.
     """
 
-    def fold(batch: DataFrame, _change_id: str) -> None:
-        table = _deviations_table(batch.sparkSession, folder)
-        arrived = clamp_negatives(batch).select(*_ARRIVAL.fieldNames())
-
-        def merge(stored: DataFrame) -> DataFrame:
-            slots = latest_per_slot(arrived.unionByName(stored.select(*arrived.columns)))
-            compared = with_calendar(slots, "dow", "slot").join(baseline, SLOT_KEY, "left")
-            return compared.withColumn("deviation", F.col("occupancy") - F.col("baseline"))
-
-        table.rewrite(table.partitions_of(arrived), merge)
+    def fold(batch: DataFrame, change_id: str) -> None:
+        slots = latest_per_slot(clamp_negatives(batch).select(*_ARRIVAL.fieldNames()))
+        compared = with_calendar(slots, "dow", "slot").join(baseline, SLOT_KEY, "left")
+        deviations = compared.withColumn("deviation", F.col("occupancy") - F.col("baseline"))
+        _deviations_table(batch.sparkSession, folder).add(deviations, change_id)
 
     return fold_batches(readings, fold, folder, every)
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdgauge.functions.timeparts import SLOT_MINUTES, as_instant, as_wall_clock, duration
+from crowdgauge.functions.timeparts import SLOT_MINUTES, duration
+from crowdgauge.operators.merging import union_weeks
+from crowdgauge.operators.quality import with_delay
 from crowdgauge.operators.readings import floor_time
-from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, COUNTERS, WALL_CLOCK, columns
-from crowdgauge.sources.store import PartitionedTable, weekly_table
-from crowdgauge.streaming.runner import fold_batches, start
+from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, COUNTERS, READINGS, WALL_CLOCK, columns
+from crowdgauge.sources.folders import materialize
+from crowdgauge.sources.layers import LayeredTable
+from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
+from crowdgauge.streaming.runner import fold_batches
 
 LATENESS = timedelta(hours=1)
 SLOT_KEY = ["place_id", "slot_start"]
@@ -20,36 +24,78 @@ SLOTS = columns(
     columns(place_id=BIGINT, slot_start=WALL_CLOCK, seq=BIGINT), COUNTER_COLUMNS, arrivals=BIGINT
 )
 
+_BEFORE_ALL_ARRIVALS = -(2**63)
 
-def _last_arrival(arrivals: Column) -> list[Column]:
+
+def _per_slot(rows: DataFrame, *further: Column) -> DataFrame:
+    """The last arrival of each slot, the sum of its `arrivals`, and any `further` aggregates."""
     counters = [F.max_by(name, "seq").alias(name) for name in COUNTERS]
-    return [F.max("seq").alias("seq"), *counters, arrivals.alias("arrivals")]
+    arrivals = F.sum("arrivals").alias("arrivals")
+    return rows.groupBy(*SLOT_KEY).agg(F.max("seq").alias("seq"), *counters, arrivals, *further)
 
 
-def slots_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def slots_table(spark: SparkSession, folder: str) -> LayeredTable:
     """The last arrival of each place and quarter hour, and the number of `arrivals` there."""
-    return weekly_table(spark, f"{folder}/slots", SLOTS, SLOT_KEY, "slot_start")
-
-
-def fold_slots(batch: DataFrame, change_id: str, folder: str) -> None:
-    """Merge a batch of readings into `slots_table`, once per `change_id`."""
-    table = slots_table(batch.sparkSession, folder)
-    arrived = floor_time(batch, into="slot_start").drop("ts").withColumn("arrivals", F.lit(1))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        rows = arrived.unionByName(stored.select(*arrived.columns))
-        return rows.groupBy(*SLOT_KEY).agg(*_last_arrival(F.sum("arrivals")))
-
-    table.rewrite(table.partitions_of(arrived), merge, change_id)
+    return LayeredTable(
+        weekly_table(spark, f"{folder}/slots", SLOTS, SLOT_KEY, "slot_start"), _per_slot
+    )
 
 
 def stream_slot_latest(
     readings: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `slots_table` current, without a limit on lateness."""
-    return fold_batches(
-        readings, lambda batch, change_id: fold_slots(batch, change_id, folder), folder, every
+
+    def fold(batch: DataFrame, change_id: str) -> None:
+        arrived = floor_time(batch, into="slot_start").withColumn("arrivals", F.lit(1))
+        slots_table(batch.sparkSession, folder).add(_per_slot(arrived), change_id)
+
+    return fold_batches(readings, fold, folder, every)
+
+
+def _open_slots(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The few slots per place that still wait. The latest `last_ts` there is the place's clock."""
+    return hashed_table(spark, f"{folder}/open_slots", columns(SLOTS, last_ts=WALL_CLOCK), SLOT_KEY)
+
+
+def _closed_slots(spark: SparkSession, folder: str) -> LayeredTable:
+    """The slots as they were emitted. Later layers only add to their `late_rows`."""
+    schema = columns(SLOTS, late_rows=BIGINT)
+    table = weekly_table(spark, f"{folder}/final_slots", schema, SLOT_KEY, "slot_start")
+    return LayeredTable(table, lambda rows: _per_slot(rows, F.sum("late_rows").alias("late_rows")))
+
+
+def fold_final_slots(batch: DataFrame, change_id: str, folder: str, lateness: timedelta) -> None:
+    """Judge a batch row by row, emit the slots that it closes, and keep the others waiting."""
+    spark = batch.sparkSession
+    waiting = _open_slots(spark, folder)
+    waiting.finish_interrupted()
+    buckets = waiting.partitions_of(batch)
+    earlier = waiting.read(buckets)
+    deadline = F.col("slot_start") + duration(timedelta(minutes=SLOT_MINUTES) + lateness)
+
+    clocks = earlier.select(
+        "place_id", F.lit(_BEFORE_ALL_ARRIVALS).alias("seq"), F.col("last_ts").alias("ts")
     )
+    arrived = batch.select(*READINGS.fieldNames(), F.lit(True).alias("is_new"))
+    is_late = F.col("ts") + F.col("delay") >= deadline
+    judged = floor_time(with_delay(union_weeks(arrived, clocks)).where("is_new"), into="slot_start")
+    judged = judged.withColumns(
+        {
+            "seq": F.when(~is_late, F.col("seq")),
+            "arrivals": (~is_late).cast("long"),
+            "late_rows": is_late.cast("long"),
+            "last_ts": F.col("ts"),
+        }
+    )
+    further = map(F.expr, ("zeroifnull(sum(late_rows)) AS late_rows", "max(last_ts) AS last_ts"))
+    is_closed = F.max("last_ts").over(Window.partitionBy("place_id")) >= deadline
+    slots = materialize(
+        _per_slot(union_weeks(judged, earlier), *further).withColumn("is_closed", is_closed)
+    )
+    # Emitting comes first, so that a batch delivered again still finds the clocks it started with.
+    _closed_slots(spark, folder).add(slots.where("is_closed"), change_id)
+    waiting.rewrite(buckets, lambda _: slots.where("NOT is_closed"), change_id)
 
 
 def stream_final_slots(
@@ -57,48 +103,30 @@ def stream_final_slots(
 ) -> StreamingQuery:
     """Append each place's quarter hour to `<folder>/final_slots` once, when it can change no more.
 
-    That is when a reading of any place is stamped `lateness` or more after the slot's end. The
-    limit moves between batches, and rows for a slot behind it are ignored. State is held only for
-    the slots that are still open.
+    That is when a reading of the same place is stamped `lateness` or more after the slot's end.
+    Rows that arrive for it after that reading are only counted. Each place has its own clock, and
+    it moves with every row in the order of `seq`, so it doesn't matter where batches are cut, and a
+    wrong stamp at one place costs the others nothing.
     """
-    slots = (
-        readings.withColumn("instant", as_instant(F.col("ts")))
-        .withWatermark("instant", f"{int(lateness.total_seconds())} seconds")
-        .groupBy("place_id", F.window("instant", f"{SLOT_MINUTES} minutes"))
-        .agg(*_last_arrival(F.count("*")))
-        .withColumn("slot_start", as_wall_clock(F.col("window.start")))
-        .select(*SLOTS.fieldNames())
-    )
-    writer = slots.writeStream.format("parquet").option("path", f"{folder}/final_slots")
-    return start(writer.outputMode("append"), folder, every)
+
+    def fold(batch: DataFrame, change_id: str) -> None:
+        fold_final_slots(batch, change_id, folder, lateness)
+
+    return fold_batches(readings, fold, folder, every)
 
 
-def lateness_report(landed: DataFrame, folder: str, lateness: timedelta = LATENESS) -> DataFrame:
-    """Account for every landed row, after `stream_final_slots` has caught up with them.
+def lateness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every row that `stream_final_slots` has had.
 
     There is one row per place and quarter hour. Its `status` is 'final' if it was emitted, 'open'
     if it still waits, and 'missed' if all its rows came too late. Its rows are counted in
     `arrivals` (in time), `late_rows` (ignored) or `waiting_rows`. Only a final slot has counters.
     """
-    final = landed.sparkSession.read.schema(SLOTS).parquet(f"{folder}/final_slots")
-    newest = landed.select(F.max("ts")).scalar()
-    is_open = F.col("slot_start") + duration(timedelta(minutes=SLOT_MINUTES) + lateness) > newest
-    in_time = F.zeroifnull("arrivals")
-    status = F.when(in_time > 0, "final").when(is_open, "open").otherwise("missed")
-    waiting = F.when(F.col("status") == "open", F.col("count")).otherwise(0)
-    return (
-        floor_time(landed, into="slot_start")
-        .groupBy(*SLOT_KEY)
-        .count()
-        .join(final, SLOT_KEY, "left")
-        .withColumn("status", status)
-        .select(
-            *SLOT_KEY,
-            "status",
-            "seq",
-            *COUNTERS,
-            in_time.alias("arrivals"),
-            (F.col("count") - in_time - waiting).alias("late_rows"),
-            waiting.alias("waiting_rows"),
-        )
+    closed = _closed_slots(spark, folder).read()
+    waiting = _open_slots(spark, folder).read()
+    slots = union_weeks(
+        closed.withColumn("status", F.expr("IF(arrivals > 0, 'final', 'missed')")),
+        waiting.selectExpr(*SLOT_KEY, "'open' AS status", "arrivals AS waiting_rows"),
     )
+    tallies = ["arrivals", "late_rows", "waiting_rows"]
+    return slots.select(*SLOT_KEY, "status", "seq", *COUNTERS, *tallies).fillna(0, tallies)

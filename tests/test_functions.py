@@ -78,8 +78,7 @@ def test_time_arithmetic_ignores_daylight_saving_and_the_epoch(spark, day):
         spark,
         timeparts.slot_timestamp(F.lit(day), timeparts.parse_time(F.lit("2:30"))),
         timeparts.from_epoch_minutes(timeparts.epoch_minutes(wall_clock(slot))),
-        timeparts.as_wall_clock(timeparts.as_instant(wall_clock(moment))),
-    ) == [slot, slot, moment]
+    ) == [slot, slot]
     assert timeparts.slot_end(slot) == timeparts.slot_end(moment) == slot + timedelta(minutes=15)
 
 
