@@ -2,43 +2,27 @@
 
 The join itself is a dual traversal of signature trees (`signature_tree`). One tree over a whole
 corpus would prune nothing near its root, where all bits are set, so the corpus is first dealt into
-many small trees in a way that parts no similar pair:
-
-1. Documents with equal sets are one class, and are compared once.
-2. All shingles are put in one order, the common ones last. A set of `n` may lack at most
-   `slack = n - ceil(threshold * n)` of its shingles in a partner, so the first `k` that they share
-   lie among the first `slack + k` of both. A set with too few of those in any other set is alone.
-3. Each shingle among the first `slack + 1` of several sets elects one of them as its leader, and
-   each set goes to the buckets of its shingles' leaders. Near copies mostly elect the same one.
-
-Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
+many small trees in a way that parts no similar pair (`jaccard_candidates`). Documents with equal
+sets are compared once. Shingles are told apart by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.llm.batches import Batches, by_bytes, offsets_of, ragged
-from crowdgauge.llm.frames import broadcast_if_few, describe_texts, row_key, text_of
+from crowdgauge.llm.batches import ragged
+from crowdgauge.llm.frames import broadcast_if_few, row_key, text_of
+from crowdgauge.llm.jaccard_candidates import candidate_groups, summarize_sets
 from crowdgauge.llm.links import Pairs, Tile, describe_classes, link_in_tiles
-from crowdgauge.llm.shingles import shingle_sets
 from crowdgauge.llm.signature_tree import similar_pairs
 from crowdgauge.sources.folders import materialize
 
-COMMON_SHINGLES = 1 << 18
-COMMONNESS_SLOTS = 1 << 23
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 1024
 
-_LEADER_BITS = 44
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -103,19 +87,17 @@ def _link(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         row_key(id_col, text_of(text_col)).alias("node"), text_of(text_col)
     )
-    sets = _summarize_sets(texts, width, ratio, _commonness(texts, width))
+    sets = summarize_sets(texts, width, ratio)
     classes = materialize(
         sets.where("n_shingles > 0")
-        .groupBy("fingerprint", "rare_needed")
+        .groupBy("fingerprint", "needed")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
-    placed = _assign_buckets(sets, _candidates(sets, classes))
 
     def find_links(tile: Tile) -> Pairs:
-        pairs = similar_pairs(*ragged(tile.members["shingles"]), int(tile.right[0]), ratio)
-        return tile.own_pairs(pairs, *ragged(tile.members["buckets"]))
+        return similar_pairs(*ragged(tile.members["shingles"]), int(tile.right[0]), ratio)
 
-    members = _with_shingles(placed, texts, width).withColumn("bucket", F.explode("buckets"))
+    members = candidate_groups(texts, sets, classes, width, ratio)
     weight = F.greatest("n_shingles", F.lit(block_shingles // BLOCK_SETS))
     reports = link_in_tiles(members, weight, block_shingles, find_links)
     return sets.join(describe_classes(classes, reports), "fingerprint", "left").select(
@@ -124,129 +106,3 @@ def _link(
         F.coalesce("root", "node").alias("root"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
-
-
-def _commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """A table of fixed size that grades shingle hashes from 0, rare, upwards.
-
-    It notes the shingles that most often occur in three or more texts of a batch. It only sets
-    the order of shingles: any table gives the same links, and a good one gives fewer candidates.
-    """
-
-    def repeated(batches: Batches) -> Batches:
-        for batch in by_bytes(batches):
-            shingles = np.concatenate(shingle_sets(batch["text"], width))
-            shingles, counts = np.unique(shingles, return_counts=True)
-            slots = (shingles[counts > 2] % COMMONNESS_SLOTS).astype(np.int64)
-            yield pa.record_batch({"slot": slots, "n": counts[counts > 2]})
-
-    common = (
-        texts.select("text")
-        .mapInArrow(repeated, "slot long, n long")
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "slot")
-        .limit(COMMON_SHINGLES)
-        .toArrow()
-    )
-    grades = np.zeros(COMMONNESS_SLOTS, np.uint8)
-    grades[common["slot"].to_numpy()] = np.log2(common["n"].to_numpy())
-    return grades
-
-
-def _summarize_sets(texts: DataFrame, width: int, ratio: Fraction, grades: np.ndarray) -> DataFrame:
-    """Store each set's size, fingerprint and `prefix`, whose first `n_rare` shingles are rare.
-
-    A set can only link if at least `rare_needed` of those are in the prefix of a different set.
-    """
-
-    def slack(size: int) -> int:
-        return size * (ratio.denominator - ratio.numerator) // ratio.denominator
-
-    def witnesses(size: int) -> int:
-        return min(slack(size) // 2 + 1, math.ceil(size * ratio))
-
-    def summarize(shingles: np.ndarray) -> tuple:
-        size = len(shingles)
-        grade = grades[shingles % COMMONNESS_SLOTS]
-        ranks = np.sort(grade.astype(np.uint64) << 57 | shingles >> 7).view(np.int64)
-        prefix = ranks[: slack(size) + witnesses(size)]
-        n_rare = min(len(prefix), size - np.count_nonzero(grade))
-        needed = witnesses(size - slack(size)) - (len(prefix) - n_rare)
-        return size, xxhash.xxh3_128_digest(shingles), slack(size), prefix, n_rare, needed
-
-    def describe(batch: pa.Array) -> list:
-        return list(zip(*map(summarize, shingle_sets(batch, width))))
-
-    columns = (
-        "n_shingles long, fingerprint binary, slack int, prefix array<long>, n_rare int, "
-        "rare_needed int"
-    )
-    return materialize(describe_texts(texts, "node", "text", columns, describe))
-
-
-def _candidates(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The `(node, copies)` of the classes that share enough of their prefix with others."""
-    set_key = F.xxhash64("fingerprint").alias("set_key")
-    # Common shingles are taken as shared without asking, so no window here is a large one.
-    holders = Window.partitionBy("shingle")
-    shared = (
-        sets.select(set_key, F.explode(F.slice("prefix", 1, F.col("n_rare"))).alias("shingle"))
-        .withColumn("shared", F.min("set_key").over(holders) != F.max("set_key").over(holders))
-        .where("shared")
-        .groupBy("set_key")
-        .count()
-    )
-    return materialize(
-        classes.select("*", set_key)
-        .join(shared, "set_key", "left")
-        .where(F.coalesce("count", F.lit(0)) >= F.col("rare_needed") * F.col("copies"))
-        .select("node", "copies")
-    )
-
-
-def _assign_buckets(sets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """`(node, copies, buckets)`. A shingle's leader is the set in which it comes earliest."""
-    heads = sets.join(broadcast_if_few(candidates), "node").select(
-        "node",
-        "copies",
-        F.xxhash64("fingerprint").alias("set_key"),
-        F.posexplode(F.slice("prefix", 1, F.col("slack") + 1)).alias("position", "shingle"),
-    )
-    scale = F.lit(1 << _LEADER_BITS)
-    position = F.least("position", F.lit((1 << 63 - _LEADER_BITS) - 1))
-    leaders = (
-        heads.groupBy("shingle")
-        .agg(
-            (F.min(position * scale + F.pmod("set_key", scale)) % scale).alias("bucket"),
-            (F.min("set_key") != F.max("set_key")).alias("shared"),
-        )
-        .where("shared")
-    )
-    return materialize(
-        heads.join(leaders.hint("merge"), "shingle")
-        .groupBy("node", "copies")
-        .agg(F.collect_set("bucket").alias("buckets"))
-    )
-
-
-def _with_shingles(placed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Add the whole sets. They outweigh their texts, so only now are the needed ones stored."""
-
-    def add_sets(batches: Batches) -> Batches:
-        for batch in by_bytes(batches):
-            sets = shingle_sets(batch["text"], width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            shingles = pa.ListArray.from_arrays(
-                offsets_of(sizes).astype(np.int32), np.concatenate(sets).view(np.int64)
-            )
-            yield (
-                batch.drop_columns("text")
-                .append_column("n_shingles", pa.array(sizes))
-                .append_column("shingles", shingles)
-            )
-
-    wanted = texts.join(broadcast_if_few(placed.select("node")), "node", "semi")
-    schema = f"{placed.schema.toDDL()}, n_shingles long, shingles array<long>"
-    joined = placed.join(wanted.dropDuplicates(["node"]).hint("merge"), "node")
-    return materialize(joined.mapInArrow(add_sets, schema))
