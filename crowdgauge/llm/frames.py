@@ -14,6 +14,8 @@ from crowdgauge.llm.batches import BATCH_BYTES, Batches, by_bytes
 
 BROADCAST_KEYS = 1_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str) -> Column:
     """A text column as `text`: valid UTF-8, and empty where it was null."""
@@ -35,6 +37,26 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(*keys, F.lit("sample")), *keys).limit(size)
 
 
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for wide rows, keeping the memory of the Python workers small.
+
+    Spark's default is to send 64 MB at a time, which is copied several times on the way. Unless the
+    session sets a size of its own, it is lowered to `BATCH_BYTES`. A worker outlives its task, so it
+    also hands back what Arrow has freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+
+    def transform_and_release(batches: Batches) -> Batches:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_and_release, schema)
+
+
 def describe_texts(
     docs: DataFrame,
     id_col: str,
@@ -57,4 +79,4 @@ def describe_texts(
             yield pa.record_batch([batch["id"], *values], names)
 
     schema = StructType([texts.schema["id"], *added]).toNullable()
-    return texts.mapInArrow(describe_batches, schema).withColumnRenamed("id", id_col)
+    return map_batches(texts, describe_batches, schema).withColumnRenamed("id", id_col)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, hash_columns
-from crowdgauge.llm.frames import broadcast_if_few, describe_texts
+from crowdgauge.llm.frames import broadcast_if_few, describe_texts, map_batches
 from crowdgauge.llm.links import connected_components
 from crowdgauge.llm.shingles import shingle_sets
 from crowdgauge.sources.folders import materialize
@@ -126,8 +126,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"slot": slots, "n": counts[counts > 2]})
 
     common = (
-        texts.select("text")
-        .mapInArrow(repeated, "slot long, n long")
+        map_batches(texts.select("text"), repeated, "slot long, n long")
         .groupBy("slot")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "slot")

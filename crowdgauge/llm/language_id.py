@@ -7,6 +7,7 @@ whose model spends the fewest bits per character on it.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,14 +27,15 @@ from crowdgauge.llm.batches import (
     offsets_of,
     raw_bytes,
 )
-from crowdgauge.llm.frames import bounded_sample, describe_texts, text_of
+from crowdgauge.llm.frames import bounded_sample, describe_texts, map_batches, text_of
 from crowdgauge.llm.kneser_ney import CharacterModel, fit_model, surprisal
 from crowdgauge.sources.folders import materialize
 
 UNDETERMINED = "und"
 
 CALIBRATION_ONE_IN = 10
-WINDOW_CHARACTERS = 1 << 21
+WINDOW_CHARACTERS = 1 << 20
+PILED_CHARACTERS = 4 * WINDOW_CHARACTERS
 
 _SPACE = ord(" ")
 
@@ -148,31 +150,41 @@ def keep_identified(
 
 def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for lang, held in set(zip(batch["lang"].to_pylist(), batch["held"].to_pylist())):
-                chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held"], held))
-                for part in by_bytes([batch.filter(chosen)]):
-                    codes, _ = _letters(part["text"].to_pylist(), order)
-                    for _, grams, gram_of in _ngrams(codes, order):
-                        real = ~_is_padding(grams)
-                        size = int(real.sum())
-                        yield pa.record_batch(
-                            {
-                                "lang": pa.repeat(lang, size),
-                                "held": pa.repeat(held, size),
-                                "gram": from_raw(grams[real].ravel(), np.arange(size + 1) * order),
-                                "n": np.bincount(gram_of)[real],
-                            }
-                        )
+        for (lang, held), texts in _sorted_into_piles(batches):
+            for _, grams, gram_of in _ngrams(_letters(texts, order)[0], order):
+                real = ~_is_padding(grams)
+                size = int(real.sum())
+                yield pa.record_batch(
+                    {
+                        "lang": pa.repeat(lang, size),
+                        "held": pa.repeat(held, size),
+                        "gram": from_raw(grams[real].ravel(), np.arange(size + 1) * order),
+                        "n": np.bincount(gram_of)[real],
+                    }
+                )
 
     not_held = F.when(F.col("held"), 0).otherwise(F.col("n"))
     return materialize(
-        examples.mapInArrow(count, "lang string, held boolean, gram binary, n long")
+        map_batches(examples, count, "lang string, held boolean, gram binary, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(not_held).alias("n_not_held"))
     )
 
 
+def _sorted_into_piles(batches: Batches) -> Iterator[tuple[tuple[str, bool], list[str]]]:
+    """Texts by language and fold. Whenever the piles have grown too large, the largest goes out."""
+    piles, sizes = defaultdict(list), Counter()
+    for batch in by_bytes(batches):
+        for row in batch.to_pylist():
+            piles[row["lang"], row["held"]].append(row["text"])
+            sizes[row["lang"], row["held"]] += len(row["text"]) + 1
+        while sizes.total() > PILED_CHARACTERS:
+            largest = max(sizes, key=sizes.get)
+            del sizes[largest]
+            yield largest, piles.pop(largest)
+    yield from piles.items()
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows: for each language, the bands of like counts that fit in its share."""
     banded = counts.withColumn("band", F.floor(F.log2("n") * 4) * 64 + F.pmod(F.hash("gram"), 64))

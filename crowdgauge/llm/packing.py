@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, from_raw, offsets_of, owners, raw_bytes, runs
-from crowdgauge.llm.frames import text_of
+from crowdgauge.llm.frames import map_batches, text_of
 from crowdgauge.llm.tokenizing import Encoder, load_encoder
 
 SEQUENCES_PER_GROUP = 1 << 32
@@ -51,23 +51,23 @@ def pack_documents(
 
     encoder = load_encoder(tokenizer_path)
     piece = f"id {dict(texts.dtypes)['id']}, start long, length long, doc_tokens long"
-    return (
-        texts.withColumn("draw", F.xxhash64("id", "text", F.lit(seed)))
-        .mapInArrow(
-            lambda batches: _cut(batches, encoder, end_id, sequence_length),
-            f"{piece}, token_ids binary, draw long, copy long",
-        )
-        .withColumn("draw", F.xxhash64("draw", "copy", "start"))
+    pieces = map_batches(
+        texts.withColumn("draw", F.xxhash64("id", "text", F.lit(seed))),
+        lambda batches: _cut(batches, encoder, end_id, sequence_length),
+        f"{piece}, token_ids binary, draw long, copy long",
+    )
+    longest_first = (
+        pieces.withColumn("draw", F.xxhash64("draw", "copy", "start"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .drop("copy")
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "draw")
-        .mapInArrow(
-            lambda batches: _pack_groups(batches, sequence_length),
-            f"{piece}, sequence_id long, offset long, token_ids binary",
-        )
-        .withColumnRenamed("id", id_col)
     )
+    return map_batches(
+        longest_first,
+        lambda batches: _pack_groups(batches, sequence_length),
+        f"{piece}, sequence_id long, offset long, token_ids binary",
+    ).withColumnRenamed("id", id_col)
 
 
 def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from crowdgauge.llm.batches import Batches
-from crowdgauge.llm.frames import text_of
+from crowdgauge.llm.frames import map_batches, text_of
 from crowdgauge.sources.folders import OwnFolder, SharedPath, materialize
 
 _FINDINGS = "array<struct<rule_version: string, start: long, end: long>>"
@@ -220,7 +220,7 @@ def _apply_rules(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             entries = batch.select(["blob_id", "rule_versions"])
             yield entries.append_column("findings", pa.array(findings, findings_type))
 
-    return unseen.select("blob_id", "rule_versions", "text").mapInArrow(scan, _ENTRY)
+    return map_batches(unseen.select("blob_id", "rule_versions", "text"), scan, _ENTRY)
 
 
 def _findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:

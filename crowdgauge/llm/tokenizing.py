@@ -66,6 +66,8 @@ class Encoder:
         return np.array([len(ids) for ids in self._encode(texts.to_pylist())], np.int64)
 
     def _load(self):
+        # Spark runs a task per core already, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, code_points
-from crowdgauge.llm.frames import bounded_sample, describe_texts, text_of
+from crowdgauge.llm.frames import bounded_sample, describe_texts, map_batches, text_of
 from crowdgauge.llm.fuzzy_lexicon import FuzzyLexicon
 from crowdgauge.sources.folders import materialize
 
@@ -223,7 +223,7 @@ def _learn_terms(examples: DataFrame, base_rate: float, limit: int) -> Iterator[
             place = np.arange(len(ballots)) - np.searchsorted(ballots, ballots >> 32 << 32)
             yield pa.record_batch({"rank": ballots[place < VOTES_PER_TEXT] & 0xFFFFFFFF})
 
-    votes = examples.where("toxic").mapInArrow(vote, "rank long").distinct()
+    votes = map_batches(examples.where("toxic"), vote, "rank long").distinct()
     elected = candidates.take(votes.orderBy("rank").limit(limit).toArrow()["rank"])
     for row in elected.to_pylist():
         precision = (row["toxic"] + base_rate) / (row["toxic"] + row["clean"] + 1)
@@ -248,7 +248,7 @@ def _telling_words(examples: DataFrame, base_rate: float) -> pa.Table:
 
     surprise = gain(toxic, base_rate) + gain(clean, 1 - base_rate)
     return (
-        examples.mapInArrow(count, "word string, toxic long, clean long")
+        map_batches(examples, count, "word string, toxic long, clean long")
         .groupBy("word")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(F.length("word").between(1, MAX_TERM_LENGTH))
