@@ -84,8 +84,8 @@ def link_embeddings(
 
     Vectors link if they share a bucket and their cosine is `threshold` or more. A pair right at the
     threshold is found with a chance of `recall`, at any size of table, and closer pairs more
-    surely. `component_id` is the smallest id that links reach, and that row is `kept`. Equal vectors
-    are compared once, and a task holds about twice `block_rows` vectors at a time.
+    surely. `component_id` is the smallest id that links reach, and that row is `kept`. Equal
+    vectors are compared once, and a task holds about twice `block_rows` vectors at a time.
 
     Vectors that are null, empty, zero or have a null or non-finite component link with nothing, nor
     do vectors of different lengths with each other. A repeated row is a copy like any other. Rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -28,13 +29,42 @@ def row_key(id_col: str, content: Column) -> Column:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width keys for broadcast if it has few rows, else for a merge."""
+    """Mark a stored table of fixed-width keys for broadcast if it is short, else for a merge."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("merge")
 
 
+def uniform_draw(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, and is the same whenever `keys` are."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
+def thinned(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """About `size` rows, or all of fewer, chosen by a hash of `keys` and without a shuffle."""
+    return rows.where(uniform_draw(*keys) < size / max(rows.count(), 1))
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most `size` rows, chosen by a hash of `keys` and so independent of the partitioning."""
-    return rows.orderBy(F.xxhash64(*keys, F.lit("sample")), *keys).limit(size)
+    return thinned(rows, 2 * size, *keys).orderBy(uniform_draw(*keys), *keys).limit(size)
+
+
+def most_frequent(counts: DataFrame, limit: int, key: str, per: str | None = None) -> DataFrame:
+    """At most `limit` rows of a stored table: those with about the highest `n`.
+
+    Each value of column `per` gets an equal share. A sort would send `limit` rows of every
+    partition through one task, so rows are put into bands of like counts, and whole bands are kept.
+    """
+    band = F.floor(F.log2("n") * 4) * 64 + F.pmod(F.hash(key), 64)
+    group = F.col(per) if per else F.lit("")
+    histogram = counts.groupBy(group.alias("group"), band.alias("band")).count().collect()
+    share = limit // max(1, len({row.group for row in histogram}))
+    taken, lowest = Counter(), {}
+    for name, number, size in sorted(histogram, reverse=True):
+        taken[name] += size
+        if taken[name] <= share:
+            lowest[name] = number
+    floors = [F.when(group == name, number) for name, number in lowest.items()]
+    return counts.where(band >= F.coalesce(*floors, F.lit(None)))
 
 
 def map_batches(
@@ -43,8 +73,8 @@ def map_batches(
     """`mapInArrow` for wide rows, keeping the memory of the Python workers small.
 
     Spark's default is to send 64 MB at a time, which is copied several times on the way. Unless the
-    session sets a size of its own, it is lowered to `BATCH_BYTES`. A worker outlives its task, so it
-    also hands back what Arrow has freed.
+    session sets a size of its own, it is lowered to `BATCH_BYTES`. A worker outlives its task, so
+    it also hands back what Arrow has freed.
     """
     settings = rows.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, hash_columns
-from crowdgauge.llm.frames import broadcast_if_few, describe_texts, map_batches
+from crowdgauge.llm.frames import broadcast_if_few, describe_texts, map_batches, most_frequent
 from crowdgauge.llm.links import connected_components
 from crowdgauge.llm.shingles import shingle_sets
 from crowdgauge.sources.folders import materialize
@@ -125,14 +125,9 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
             slots = (shingles[counts > 2] % COMMONNESS_SLOTS).astype(np.int64)
             yield pa.record_batch({"slot": slots, "n": counts[counts > 2]})
 
-    common = (
-        map_batches(texts.select("text"), repeated, "slot long, n long")
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "slot")
-        .limit(COMMON_SHINGLES)
-        .toArrow()
-    )
+    repeats = map_batches(texts.select("text"), repeated, "slot long, n long")
+    counts = materialize(repeats.groupBy("slot").agg(F.sum("n").alias("n")))
+    common = most_frequent(counts, COMMON_SHINGLES, "slot").toArrow()
     is_common = np.zeros(COMMONNESS_SLOTS, bool)
     is_common[common["slot"].to_numpy()] = True
     return is_common

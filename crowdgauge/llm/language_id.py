@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import (
@@ -27,7 +27,7 @@ from crowdgauge.llm.batches import (
     offsets_of,
     raw_bytes,
 )
-from crowdgauge.llm.frames import bounded_sample, describe_texts, map_batches, text_of
+from crowdgauge.llm.frames import describe_texts, map_batches, most_frequent, text_of, thinned
 from crowdgauge.llm.kneser_ney import CharacterModel, fit_model, surprisal
 from crowdgauge.sources.folders import materialize
 
@@ -85,7 +85,7 @@ def fit_language_identifier(
         .withColumn("draw", F.xxhash64("text"))
         .withColumn("held", F.pmod("draw", F.lit(CALIBRATION_ONE_IN)) == 0)
     )
-    counts = _most_frequent(_count_ngrams(examples, order), max_ngrams).toArrow()
+    counts = most_frequent(_count_ngrams(examples, order), max_ngrams, "gram", "lang").toArrow()
 
     languages = sorted(counts["lang"].unique().to_pylist())
     models, blind_models = [], []
@@ -185,36 +185,19 @@ def _sorted_into_piles(batches: Batches) -> Iterator[tuple[tuple[str, bool], lis
     yield from piles.items()
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows: for each language, the bands of like counts that fit in its share."""
-    banded = counts.withColumn("band", F.floor(F.log2("n") * 4) * 64 + F.pmod(F.hash("gram"), 64))
-    bands = banded.groupBy("lang", "band").count()
-    share = limit // max(1, counts.select("lang").distinct().count())
-    lowest = (
-        bands.withColumn(
-            "so_far", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-        )
-        .where(F.col("so_far") <= share)
-        .groupBy("lang")
-        .agg(F.min("band").alias("lowest"))
-    )
-    kept = banded.join(lowest, "lang").where(F.col("band") >= F.col("lowest"))
-    return kept.select(*counts.columns)
-
-
 def _score_held(
     examples: DataFrame, languages: list[str], models: list[CharacterModel], order: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The true language, the cross-entropies and the length of up to `limit` held texts."""
+    """The true language, the cross-entropies and the length of up to `limit` distinct texts."""
 
     def score(texts: pa.Array) -> list:
         entropies, lengths = _cross_entropies(texts.to_pylist(), models, order)
         return [entropies.tolist(), lengths]
 
     held = examples.where(F.col("held") & F.col("lang").isin(languages))
-    keyed = held.select(F.struct("lang", "draw").alias("key"), "text")
+    keyed = thinned(held, limit, "draw").select(F.struct("lang", "draw").alias("key"), "text")
     scores = describe_texts(keyed, "key", "text", "bits array<double>, length long", score)
-    sample = bounded_sample(scores.where("length > 0"), limit, "key").collect()
+    sample = scores.where("length > 0").dropDuplicates(["key"]).orderBy("key.draw").take(limit)
     return (
         np.array([languages.index(row.key.lang) for row in sample], int),
         np.array([row.bits for row in sample]).reshape(len(sample), len(languages)),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.llm.frames import row_key, text_of
+from crowdgauge.llm.frames import row_key, text_of, uniform_draw
 from crowdgauge.sources.folders import materialize
 
 MAX_DOMAINS = 64
@@ -116,7 +116,7 @@ def fit_mixture(
 
     start = table.withColumn("rate", F.lit(float(min(scale, max_rate))))
     fitted, expected = _descend(start, present, targets, max_rate, tolerance, max_steps)
-    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / 2.0**53
+    draw = uniform_draw("key", F.lit(seed))
     posteriors = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posteriors")
     rates = fitted.withColumns({"posteriors": posteriors, "copies": F.floor(F.col("rate") + draw)})
     return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)))

@@ -57,8 +57,8 @@ def build_index(
     as the sample has `SAMPLE_PER_PARTITION` vectors for each. Ids are integers.
 
     Rows take no part if their id is null, or if their vector is null, empty or zero, has a null or
-    non-finite component, or is not of the most common length. Of rows that share an id, the one with
-    the least vector counts. An empty table gives an index in which nothing is found.
+    non-finite component, or is not of the most common length. Of rows that share an id, the one
+    with the least vector counts. An empty table gives an index in which nothing is found.
     """
     usable = _usable(embeddings, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()

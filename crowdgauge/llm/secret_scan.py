@@ -180,7 +180,8 @@ def _scan(
         )
         (segment / _COMPLETE).write_marker()
 
-    findings = _findings(read_ledger(spark, ledger_path), rules)
+    # Stored, because Spark splits a hot key only in a join of two plain shuffles.
+    findings = materialize(_findings(read_ledger(spark, ledger_path), rules))
     joined = addresses.join(findings, "blob_id", "left")
     return joined.withColumn("findings", F.coalesce("findings", F.array()))
 

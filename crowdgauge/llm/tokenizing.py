@@ -38,7 +38,9 @@ def load_encoder(path: str) -> Encoder:
     vocabulary = Path(path).read_bytes()
     if path.endswith(".model"):
         return PieceEncoder(vocabulary)
-    return (SegmentEncoder if _splits_before_spaces(json.loads(vocabulary)) else Encoder)(vocabulary)
+    if _splits_before_spaces(json.loads(vocabulary)):
+        return SegmentEncoder(vocabulary)
+    return Encoder(vocabulary)
 
 
 class Encoder:

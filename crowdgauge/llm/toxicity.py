@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, code_points
-from crowdgauge.llm.frames import bounded_sample, describe_texts, map_batches, text_of
+from crowdgauge.llm.frames import (
+    bounded_sample,
+    describe_texts,
+    map_batches,
+    most_frequent,
+    text_of,
+)
 from crowdgauge.llm.fuzzy_lexicon import FuzzyLexicon
 from crowdgauge.sources.folders import materialize
 
@@ -50,7 +56,7 @@ _SENTENCE_END = re.compile(r"[.!?]")
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["'‘](?!\s)|[“„«])(?:[^"'‘’“”„«»]|(?<=\w)['’](?=\w))*$""")
 _CLOSE_QUOTE = re.compile(r"""["”“»]|['’](?!\w)""")
 _SPACE = ord(" ")
-_HITS = "array<struct<start: long, end: long, word: string, term: string, edits: int, weight: double>>"
+_HIT = "start: long, end: long, word: string, term: string, edits: int, weight: double"
 
 
 class Term(NamedTuple):
@@ -75,7 +81,7 @@ class ToxicityModel:
 
 
 def seed_model(words: Sequence[str] = SEED_TERMS) -> ToxicityModel:
-    """A model from a word list alone. It allows one edit from five letters on, and two from nine."""
+    """A model from a word list alone, with one edit from five letters on and two from nine."""
     return ToxicityModel(tuple(Term(w.lower(), (len(w) >= 5) + (len(w) >= 9)) for w in words))
 
 
@@ -116,10 +122,10 @@ def fit_toxicity_model(
     base_rate = sizes[True] / (sizes[True] + sizes[False])
     seeded = {term.word for term in model.terms}
     learned = [t for t in _learn_terms(examples, base_rate, max_terms) if t.word not in seeded]
-    model = _review_misspellings(examples, replace(model, terms=(*model.terms, *learned)), base_rate)
+    model = _review_misspellings(examples, ToxicityModel((*model.terms, *learned)), base_rate)
 
     scored = score_toxicity(examples, model, id_col="toxic").select("toxic", "evidence", "n_words")
-    points = scored.groupBy(*scored.columns).count()
+    points = materialize(scored.groupBy(*scored.columns).count())
     sample = bounded_sample(points, max_examples, *scored.columns).toArrow()
     toxic, evidence, n_words, counts = (column.to_numpy() for column in sample.columns)
     fitted = _fit_curve(_features(evidence, n_words), toxic, counts, np.array(model.coefficients))
@@ -146,7 +152,7 @@ def score_toxicity(
         score = _logistic(_features(evidence, n_words) @ np.array(model.coefficients))
         return [score, evidence, n_words, hits]
 
-    columns = f"score double, evidence double, n_words long, hits {_HITS}"
+    columns = f"score double, evidence double, n_words long, hits array<struct<{_HIT}>>"
     return describe_texts(docs, id_col, text_col, columns, describe)
 
 
@@ -157,7 +163,8 @@ def context_factor(text: str, start: int, end: int) -> float:
     preceding = _WORD.findall(_SENTENCE_END.split(before)[-1])[-WINDOW_WORDS:]
     following = _WORD.findall(_SENTENCE_END.split(after)[0])[:WINDOW_WORDS]
     reported = not REPORTING.isdisjoint(preceding)
-    if before.lstrip().startswith(">") or (_CLOSE_QUOTE.search(after) and _OPEN_QUOTE.search(before)):
+    in_quotes = _CLOSE_QUOTE.search(after) and _OPEN_QUOTE.search(before)
+    if in_quotes or before.lstrip().startswith(">"):
         return QUOTED * (REPORTED if reported else 1.0)
     if not ADDRESSING.isdisjoint(preceding + following):
         return 1.0 if reported else ADDRESSED
@@ -270,7 +277,7 @@ def _review_misspellings(
         .groupBy("term", "word")
         .agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("abusive"), F.count("*").alias("n"))
     )
-    ordinary = variants.where("not abusive").orderBy(F.desc("n"), "word").limit(MAX_ORDINARY_WORDS)
+    ordinary = most_frequent(variants.where("not abusive"), MAX_ORDINARY_WORDS, "word")
     trust = (F.count_if("abusive") + 2) / (F.count("*") + 2)
     trusted = dict(variants.groupBy("term").agg(trust).collect())
 
@@ -287,8 +294,8 @@ def _above(share: float, floor: float) -> float:
 
 
 def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    per_hundred_words = 100 * evidence / (n_words + 10)
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(per_hundred_words)])
+    percent = 100 * evidence / (n_words + 10)
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(percent)])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

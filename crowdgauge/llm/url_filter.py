@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdgauge.llm.frames import most_frequent
 from crowdgauge.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +79,7 @@ class Segmenter:
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[start][0] + self.cost(name[start:end]), start) for start in starts))
+            best.append(min((best[at][0] + self.cost(name[at:end]), at) for at in starts))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
@@ -118,19 +119,19 @@ def fit_segmenter(
     extra_words: Sequence[str] = SPAM_WORDS + WEB_WORDS,
     text_col: str = "text",
 ) -> Segmenter:
-    """A unigram model of the `vocabulary_size` most frequent words, counted over all `texts`.
+    """A unigram model of up to `vocabulary_size` frequent words, counted over all `texts`.
 
     Each of `extra_words` has at least the probability of one word in ten thousand.
     """
-    counts = (
+    counts = materialize(
         texts.select(F.explode(F.split(F.lower(text_col), r"\P{L}+")).alias("word"))
         .where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word")
-        .count()
+        .agg(F.count("*").alias("n"))
     )
-    common = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow().to_pydict()
-    total = sum(common["count"])
-    costs = {word: math.log(total / n) for word, n in zip(common["word"], common["count"])}
+    common = most_frequent(counts, vocabulary_size, "word").toArrow().to_pydict()
+    total = sum(common["n"])
+    costs = {word: math.log(total / n) for word, n in zip(common["word"], common["n"])}
     for word in extra_words:
         costs[word] = min(costs.get(word, math.inf), math.log(10_000))
     return Segmenter(costs)
@@ -181,10 +182,10 @@ def fit_url_classifier(
     def log_chance(seen: int, total: int) -> float:
         return math.log((seen + smoothing) / (total + smoothing * kinds))
 
-    frequent = words.orderBy((F.col("bad") + F.col("good")).desc(), "token").limit(max_tokens)
+    frequent = most_frequent(words.withColumn("n", F.expr("bad + good")), max_tokens, "token")
     weights = {
         token: log_chance(bad, all_bad) - log_chance(good, all_good)
-        for token, bad, good in frequent.collect()
+        for token, bad, good, _ in frequent.collect()
     }
     return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), weights)
 
@@ -203,9 +204,9 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Where none fits, `rule`
     is null and the URL is blocked if its chance exceeds `block_above`. Nothing is shuffled.
 
-    A null URL or one without `://` has an empty host and path, and is judged by the prior. Long URLs
-    are read in full. Every row gives a row, also a repeated one or one with a null id, and an empty
-    table gives none.
+    A null URL or one without `://` has an empty host and path, and is judged by the prior. Long
+    URLs are read in full. Every row gives a row, also a repeated one or one with a null id, and an
+    empty table gives none.
     """
 
     @F.arrow_udf("block_chance double, host_words array<string>")
