@@ -6,6 +6,8 @@ last return the columns of `docs`, further ones included, and an empty table sta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.llm.jaccard_join import drop_near_duplicates
@@ -13,7 +15,8 @@ from crowdgauge.llm.language_id import fit_language_identifier, keep_identified
 from crowdgauge.llm.mixing import apply_mixture
 from crowdgauge.llm.queries import domain_mixture, read_corpus_table, training_sequences
 from crowdgauge.llm.secret_scan import redact_secrets
-from crowdgauge.sources.folders import materialize, scratch_folder
+from crowdgauge.session import get_session
+from crowdgauge.sources.folders import finished_step, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,9 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet and read by the next."""
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the packed pieces.
+
+    Each result is written as Parquet to `<output_dir>/<stage>` and read from there by the next. The
+    default is a new folder below `spark.checkpoint.dir`.
+    """
+    output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        with finished_step():
+            stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder of the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.input, args.output)
