@@ -56,7 +56,7 @@ def list_log_files(spark: SparkSession, folder: str, strays: bool = False) -> Da
         raise FileNotFoundError(f"there is no log folder {folder}")
     start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     top_level = start.mapInArrow(_folder_opener(root.task_uri(), recursive=False), _ENTRIES)
-    entries = _spread(top_level, "path").mapInArrow(_folder_opener(root.task_uri(), True), _ENTRIES)
+    entries = spread(top_level, "path").mapInArrow(_folder_opener(root.task_uri(), True), _ENTRIES)
 
     centre, name = (F.regexp_extract("path", _CENTRE_AND_NAME, group) for group in (1, 2))
     unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
@@ -105,7 +105,7 @@ def scan_weekly_logs(spark: SparkSession, folder: str, files: DataFrame | None =
         F.col("iso_year").isNull().alias("is_stray"),
         F.explode(starts).alias("block"),
     )
-    lines = _spread(blocks, "path", "block").mapInArrow(
+    lines = spread(blocks, "path", "block").mapInArrow(
         _block_reader(SharedPath(spark, folder).task_uri(), BLOCK_BYTES),
         "centre_id long, file_name string, block long, position long, in_block long, text binary",
     )
@@ -133,7 +133,7 @@ def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     return numbered.selectExpr(*FILE_KEY, "zeroifnull(before) + position AS line_no", "line_text")
 
 
-def _spread(work: DataFrame, *keys: str) -> DataFrame:
+def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Each of these small rows stands for much work, so they must not be merged into few tasks."""
     return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, columns
 from crowdgauge.session import send_with_tasks
 from crowdgauge.sources.folders import OwnFolder, SharedPath
-from crowdgauge.sources.log_files import BLOCK_BYTES, Batches, stored_name
+from crowdgauge.sources.log_files import BLOCK_BYTES, FILE_KEY, Batches, spread, stored_name
 from crowdgauge.sources.store import weekly_table
 
 send_with_tasks(__name__)
@@ -74,10 +74,12 @@ def _parts(lines: DataFrame, order: str) -> DataFrame:
     """`(path, part, text)`: the bytes of up to `PART_LINES` consecutive lines of a file."""
     path = F.format_string("centre_%d/%s", "centre_id", stored_name(F.col("file_name")))
     # Readers would split a line at a line feed. Such a line must stay one, and stay faulty.
-    text = F.concat(F.translate("line_text", "\n", "\\"), F.lit("\n")).alias("text")
+    text = F.concat(F.replace("line_text", F.lit("\n"), F.lit("\\")), F.lit("\n")).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(order, text)))["text"]
     return (
-        lines.groupBy("centre_id", "file_name", F.expr(f"{order} div {PART_LINES}").alias("part"))
+        lines.withColumn("part", F.expr(f"{order} div {PART_LINES}"))
+        .repartition(*FILE_KEY, "part")
+        .groupBy(*FILE_KEY, "part")
         .agg(F.array_join(in_order, "").cast("binary").alias("text"))
         .select(path.alias("path"), "part", "text")
     )
@@ -87,7 +89,7 @@ def _write_parts(parts: DataFrame, folder: str) -> None:
     """Write each file as its first `kept` bytes, unless that is null, followed by its parts."""
     root = SharedPath(parts.sparkSession, folder)
     root.make_folder()
-    ordered = parts.repartition("path").sortWithinPartitions("path", "part")
+    ordered = spread(parts, "path").sortWithinPartitions("path", "part")
     written = ordered.mapInArrow(_file_writer(root.task_uri()), "path string")
     written.write.format("noop").mode("append").save()
 
@@ -105,7 +107,7 @@ def _length_reader(uri: str) -> Callable:
 def _file_writer(uri: str) -> Callable[[Batches], Batches]:
     def write(batches: Batches) -> Batches:
         file_system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows, written = (row for batch in batches for row in batch.to_pylist()), []
         for (path, kept), parts in itertools.groupby(rows, itemgetter("path", "kept")):
             target = f"{base}/{path}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
@@ -120,7 +122,8 @@ def _file_writer(uri: str) -> Callable[[Batches], Batches]:
             if kept is not None and present not in (kept, length):
                 raise OSError(f"another writer has changed {target}")
             file_system.move(draft, target)
-            yield pa.record_batch({"path": [path]})
+            written.append(path)
+        yield pa.record_batch({"path": pa.array(written, pa.string())})
 
     return write
 
