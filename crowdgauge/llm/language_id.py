@@ -34,6 +34,7 @@ from crowdgauge.sources.folders import materialize
 UNDETERMINED = "und"
 
 CALIBRATION_ONE_IN = 10
+WRONG_LABELS = 0.01
 WINDOW_CHARACTERS = 1 << 20
 PILED_CHARACTERS = 4 * WINDOW_CHARACTERS
 
@@ -71,9 +72,9 @@ def fit_language_identifier(
     collected and sent to the tasks; a language with more than its share loses its rarest ones.
 
     For calibration, a tenth of the texts, and at most `max_calibration_rows`, are scored by models
-    that have not seen them. A language's ceiling lies halfway between its own texts' median
-    cross-entropy and that of the other texts, or higher if more than a share `false_rejections`
-    of its own would fail there.
+    that have not seen them, forwards and backwards. A language's ceiling lies a third of the way
+    from its texts' median cross-entropy to that of the reversed ones, which have the right letters
+    but are no language. It is raised if more than a share `false_rejections` would fail there.
 
     Rows without a language or a letter teach nothing, and a repeated row counts each time.
     """
@@ -95,12 +96,12 @@ def fit_language_identifier(
         models.append(fit_model(grams, own["n"].to_numpy()))
         blind_models.append(fit_model(grams, own["n_not_held"].to_numpy()))
 
-    truth, entropies, lengths = _score_held(
+    truth, entropies, backwards, lengths = _score_held(
         examples, languages, blind_models, order, max_calibration_rows
     )
     ceilings = [
-        _ceiling(column[truth == number], column[truth != number], false_rejections)
-        for number, column in enumerate(entropies.T)
+        _ceiling(entropies[truth == own, own], backwards[truth == own, own], false_rejections)
+        for own in range(len(languages))
     ]
     sharpness = _fit_sharpness(truth, entropies, lengths)
     return LanguageIdentifier(order, languages, models, np.array(ceilings), sharpness)
@@ -187,44 +188,47 @@ def _sorted_into_piles(batches: Batches) -> Iterator[tuple[tuple[str, bool], lis
 
 def _score_held(
     examples: DataFrame, languages: list[str], models: list[CharacterModel], order: int, limit: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The true language, the cross-entropies and the length of up to `limit` distinct texts."""
+) -> tuple[np.ndarray, ...]:
+    """For up to `limit` distinct texts: language, cross-entropies in both directions, length."""
 
-    def score(texts: pa.Array) -> list:
-        entropies, lengths = _cross_entropies(texts.to_pylist(), models, order)
-        return [entropies.tolist(), lengths]
+    def score(batch: pa.Array) -> list:
+        texts = batch.to_pylist()
+        forwards, lengths = _cross_entropies(texts, models, order)
+        backwards, _ = _cross_entropies([text[::-1] for text in texts], models, order)
+        return [forwards.tolist(), backwards.tolist(), lengths]
 
     held = examples.where(F.col("held") & F.col("lang").isin(languages))
     keyed = thinned(held, limit, "draw").select(F.struct("lang", "draw").alias("key"), "text")
-    scores = describe_texts(keyed, "key", "text", "bits array<double>, length long", score)
+    columns = "forwards array<double>, backwards array<double>, length long"
+    scores = describe_texts(keyed, "key", "text", columns, score)
     sample = scores.where("length > 0").dropDuplicates(["key"]).orderBy("key.draw").take(limit)
+    shape = len(sample), len(languages)
     return (
         np.array([languages.index(row.key.lang) for row in sample], int),
-        np.array([row.bits for row in sample]).reshape(len(sample), len(languages)),
+        np.reshape([row.forwards for row in sample], shape),
+        np.reshape([row.backwards for row in sample], shape),
         np.array([row.length for row in sample]),
     )
 
 
-def _ceiling(own: np.ndarray, foreign: np.ndarray, false_rejections: float) -> float:
-    """Without texts of its own a language has no ceiling; without others, they count as thrice."""
-    if not len(own):
+def _ceiling(forwards: np.ndarray, backwards: np.ndarray, false_rejections: float) -> float:
+    """A language without calibration texts has no ceiling."""
+    if not len(forwards):
         return np.inf
-    typical = np.median(own)
-    halfway = (typical + (np.median(foreign) if len(foreign) else 3 * typical)) / 2
-    return max(halfway, np.quantile(own, 1 - false_rejections, method="higher"))
+    between = (2 * np.median(forwards) + np.median(backwards)) / 3
+    return max(between, np.quantile(forwards, 1 - false_rejections, method="higher"))
 
 
 def _fit_sharpness(truth: np.ndarray, entropies: np.ndarray, lengths: np.ndarray) -> float:
-    """The factor with the least squared error of probability, drawn towards 1 by few texts."""
+    """The likeliest factor if a few labels are wrong, drawn towards 1 where texts are few."""
     if not len(truth):
         return 1.0
 
-    def error(sharpness: float) -> float:
-        misses = _posteriors(entropies, lengths, sharpness)
-        misses[np.arange(len(truth)), truth] -= 1
-        return np.square(misses).sum() + 0.1 * np.log(sharpness) ** 2
+    def loss(sharpness: float) -> float:
+        chances = _posteriors(entropies, lengths, sharpness)[np.arange(len(truth)), truth]
+        return np.log(sharpness) ** 2 - np.log(chances + WRONG_LABELS).sum()
 
-    return float(min(np.geomspace(1 / 32, 8, 33), key=error))
+    return float(min(np.geomspace(1 / 32, 8, 33), key=loss))
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
