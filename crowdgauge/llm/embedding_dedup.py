@@ -21,8 +21,8 @@ from crowdgauge.llm.links import Pairs, Tile, describe_classes, link_in_tiles
 from crowdgauge.llm.vectors import as_matrix, has_direction, paired_cosines, unit_rows
 from crowdgauge.sources.folders import materialize
 
-CELL_IN_RADII = 3.0
-STRANGERS_PER_BUCKET = 256
+CELL_IN_RADII = 4.0
+STRANGERS_PER_BUCKET = 512
 ROUNDING_MARGIN = 1e-12
 
 
