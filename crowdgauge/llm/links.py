@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from crowdgauge.llm.batches import Batches, common_bits, owners, runs, shared_bitsets
 from crowdgauge.sources.folders import materialize
 
+EDGES_PER_FILE = 1_000_000
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -68,7 +70,7 @@ def link_in_tiles(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
         .repartition(*tile_key)
-        .sortWithinPartitions(*tile_key, "block")
+        .sortWithinPartitions(*tile_key, "block", "node")
         .mapInArrow(report, f"node {node}, links long, anchor {node}")
     )
 
@@ -91,32 +93,39 @@ def describe_classes(classes: DataFrame, reports: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, root)` for each node of a two-column edge table that can reach a smaller one.
 
-    `root` is the smallest. Small-star and large-star steps alternate (Kiveris et al., 2014), as
-    aggregates and joins, so that a hub's neighbours are never gathered in one place.
+    `root` is the smallest. In each step a node takes its lowest neighbour as its parent and moves
+    on to that one's parent, and its other edges go to the parents of their ends (Liu and Tarjan,
+    2019). Parents are stored, because Spark splits a hub only in a join of two plain shuffles.
     """
-    ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
-    pointers = materialize(edges.select(*ends).where("node != root").distinct())
-    while not _are_stars(pointers):
-        moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        hooked = pointers.join(_lowest(pointers, "node"), "node").select(
-            moved.alias("node"), F.col("lowest").alias("root")
-        )
-        jumped = hooked.join(_lowest(hooked, "root"), "root", "left").select(
-            "node", F.coalesce("lowest", "root").alias("root")
-        )
-        pointers = materialize(jumped.distinct())
-    return pointers
 
-
-def _lowest(pointers: DataFrame, key: str) -> DataFrame:
-    return pointers.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
+    def downhill(first: Column, second: Column) -> list[Column]:
+        return [F.greatest(first, second).alias("node"), F.least(first, second).alias("root")]
+
+    pointers = edges.select(downhill(*map(F.col, edges.columns)))
+    pointers = materialize(pointers.where("node != root").distinct())
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, pointers.count() // EDGES_PER_FILE)
+    while True:
+        nodes = materialize(_parents(pointers).coalesce(files))
+        if nodes.where("unsettled").count() == 0:
+            return pointers
+        parents = nodes.select("node", "parent").hint("merge")
+        moved = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        pointers = materialize(
+            pointers.join(parents, "node")
+            .join(parents.toDF("root", "onward"), "root")
+            .select(downhill(moved, F.col("onward")))
+            .where("node != root")
+            .distinct()
+            .coalesce(files)
+        )
 
 
-def _are_stars(pointers: DataFrame) -> bool:
-    """Whether every node either points at one node or is only pointed at."""
-    ends = pointers.select(F.posexplode(F.array("node", "root")).alias("is_target", "end"))
+def _parents(pointers: DataFrame) -> DataFrame:
+    """Each node's `parent`. It is settled if it either points at one node or is only pointed at."""
+    ends = pointers.select("root", F.posexplode(F.array("node", "root")).alias("is_target", "node"))
     roles = F.sum(1 - F.col("is_target")) + F.max("is_target")
-    return ends.groupBy("end").agg(roles.alias("roles")).where("roles > 1").count() == 0
+    return ends.groupBy("node").agg(F.min("root").alias("parent"), (roles > 1).alias("unsettled"))
 
 
 def _summarize(rows: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
