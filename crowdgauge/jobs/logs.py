@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,12 @@ def import_logs(spark: SparkSession, log_dir: str, output_dir: str) -> DataFrame
     files = materialize(list_log_files(spark, log_dir, strays=True))
     lines = scan_weekly_logs(spark, log_dir, files)
     is_faulty = line_fault(F.col("file_name"), F.col("line_text")).isNotNull()
-    quarantine_rejects(number_lines(lines, is_faulty), output_dir)
     table, readings = imported_table(spark, output_dir), logs.normalize_readings(lines)
-    table.merge(readings, logs.merge_imports)
+    # The two outputs don't depend on each other, and the few rejects would leave most cores idle.
+    with ThreadPoolExecutor(1) as beside:
+        done = beside.submit(lambda: quarantine_rejects(number_lines(lines, is_faulty), output_dir))
+        table.merge(readings, logs.merge_imports)
+        done.result()
     return table.read().select(*readings.columns).drop("file_name")
 
 
