@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+ANY_ENDING = "*"
 MAX_STATES = 100_000
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
@@ -19,6 +20,8 @@ class FuzzyLexicon:
     A state is the set of trie nodes that the letters read so far can reach, each with the fewest
     edits that it takes. States and moves are worked out when a word first needs them and then kept
     in a table, so that whole arrays of words advance by one lookup per letter.
+
+    A term may end in `ANY_ENDING`, which stands for one or more letters.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: Sequence[int]) -> None:
@@ -26,6 +29,7 @@ class FuzzyLexicon:
         # Symbol 0 stands for all the letters that no term has.
         self._symbols = np.zeros(max(letters, default=0) + 2, np.int32)
         self._symbols[letters] = np.arange(len(letters)) + 1
+        self._any_letter = int(self._symbols.take(ord(ANY_ENDING), mode="clip"))
         self._max_edits = list(max_edits)
         self._children: list[dict[int, int]] = [{}]
         self._budget = [max(max_edits, default=0)]
@@ -66,6 +70,8 @@ class FuzzyLexicon:
                 self._children.append({})
                 self._budget.append(0)
             self._budget[node] = max(self._budget[node], self._max_edits[number])
+        if term.endswith(ANY_ENDING):
+            self._children[node][self._any_letter] = node
         self._term_at.setdefault(node, number)
 
     def _forget(self) -> None:
@@ -90,8 +96,8 @@ class FuzzyLexicon:
         reached = []
         for node, edits in state:
             children = self._children[node]
-            if symbol in children:
-                reached.append((children[symbol], edits))
+            for fitting in children.keys() & {symbol, self._any_letter}:
+                reached.append((children[fitting], edits))
             if edits < self._budget[node]:
                 reached += [(target, edits + 1) for target in (node, *children.values())]
         return reached

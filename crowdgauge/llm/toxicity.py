@@ -27,7 +27,7 @@ from crowdgauge.llm.frames import (
     most_frequent,
     text_of,
 )
-from crowdgauge.llm.fuzzy_lexicon import FuzzyLexicon
+from crowdgauge.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from crowdgauge.sources.folders import materialize
 
 # Common English insults: the lexicon before anything is learned.
@@ -49,6 +49,8 @@ MAX_CANDIDATES = 50_000
 MAX_ORDINARY_WORDS = 100_000
 MAX_TERM_LENGTH = 40
 MIN_SURPRISE = 6.0
+MIN_STEM_SURPRISE = 10.0
+STEM_LENGTHS = range(3, 11)
 VOTES_PER_TEXT = 5
 
 _WORD = re.compile(r"\w+")
@@ -60,7 +62,7 @@ _HIT = "start: long, end: long, word: string, term: string, edits: int, weight:
 
 
 class Term(NamedTuple):
-    """A lower-case word, the edits allowed, and what it weighs as it is and when misspelled."""
+    """A lower-case word or stem, the edits allowed, and what it weighs as it is and when misspelled."""
 
     word: str
     max_edits: int
@@ -92,6 +94,7 @@ def fit_toxicity_model(
     seed_terms: Sequence[str] = SEED_TERMS,
     max_examples: int = 200_000,
     max_terms: int = 2_000,
+    max_stems: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -99,8 +102,9 @@ def fit_toxicity_model(
     """Extend the seed lexicon and fit the score to at most `max_examples` labelled documents.
 
     Up to `max_terms` words are added that occur mostly in toxic texts, more often than chance
-    allows. The examples also show which near misses of a term are ordinary words, and how far its
-    other misspellings can be trusted.
+    allows, and up to `max_stems` beginnings that many such words share, which catch their unseen
+    inflections and compounds. The examples also show which near misses of a term are ordinary
+    words, and how far its other misspellings can be trusted.
 
     Null labels, null ids and labels without a document are ignored. An id with both labels counts
     as toxic. Without examples of both kinds, the result is `seed_model`.
@@ -121,7 +125,10 @@ def fit_toxicity_model(
 
     base_rate = sizes[True] / (sizes[True] + sizes[False])
     seeded = {term.word for term in model.terms}
-    learned = [t for t in _learn_terms(examples, base_rate, max_terms) if t.word not in seeded]
+    word_counts = _count_words(examples)
+    words = _learn_terms(examples, word_counts, base_rate, max_terms)
+    stems = _learn_stems(word_counts, base_rate, max_stems)
+    learned = [term for term in (*words, *stems) if term.word not in seeded]
     model = _review_misspellings(examples, ToxicityModel((*model.terms, *learned)), base_rate)
 
     scored = score_toxicity(examples, model, id_col="toxic").select("toxic", "evidence", "n_words")
@@ -213,13 +220,15 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _learn_terms(examples: DataFrame, base_rate: float, limit: int) -> Iterator[Term]:
+def _learn_terms(
+    examples: DataFrame, word_counts: DataFrame, base_rate: float, limit: int
+) -> Iterator[Term]:
     """The words that mark toxic texts, the most telling first.
 
     Every rare word of a much-copied toxic text looks telling. So each toxic text votes only for its
     few most telling words, and words without a vote are passed over.
     """
-    candidates = _telling_words(examples, base_rate)
+    candidates = _most_telling(word_counts, base_rate, MIN_SURPRISE, MAX_CANDIDATES)
     ranked = candidates["word"].combine_chunks()
 
     def vote(batches: Batches) -> Batches:
@@ -233,13 +242,29 @@ def _learn_terms(examples: DataFrame, base_rate: float, limit: int) -> Iterator[
     votes = map_batches(examples.where("toxic"), vote, "rank long").distinct()
     elected = candidates.take(votes.orderBy("rank").limit(limit).toArrow()["rank"])
     for row in elected.to_pylist():
-        precision = (row["toxic"] + base_rate) / (row["toxic"] + row["clean"] + 1)
-        weight = _above(precision, base_rate)
+        weight = _weight(row["toxic"], row["clean"], base_rate)
         yield Term(row["word"], int(len(row["word"]) >= 5), weight, weight * 0.8)
 
 
-def _telling_words(examples: DataFrame, base_rate: float) -> pa.Table:
-    """`(word, toxic, clean)` counts of texts, by falling log likelihood ratio against chance."""
+def _learn_stems(word_counts: DataFrame, base_rate: float, limit: int) -> Iterator[Term]:
+    """The beginnings that mark the words of toxic texts, the longest first.
+
+    A word counts once however many texts have it, so the copies of one text make no stem.
+    """
+    mostly_toxic = F.col("toxic") > F.col("clean")
+    stems = (
+        word_counts.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.length("word") > F.col("letters"))
+        .groupBy(F.left("word", "letters").alias("word"))
+        .agg(F.count_if(mostly_toxic).alias("toxic"), F.count_if(~mostly_toxic).alias("clean"))
+    )
+    telling = _most_telling(stems, base_rate, MIN_STEM_SURPRISE, limit).to_pylist()
+    for row in sorted(telling, key=lambda row: -len(row["word"])):
+        yield Term(row["word"] + ANY_ENDING, 0, _weight(row["toxic"], row["clean"], base_rate))
+
+
+def _count_words(examples: DataFrame) -> DataFrame:
+    """Store for each `word` how many `toxic` and how many `clean` texts have it."""
 
     def count(batches: Batches) -> Batches:
         for batch in by_bytes(batches):
@@ -248,6 +273,16 @@ def _telling_words(examples: DataFrame, base_rate: float) -> pa.Table:
             counts = [np.bincount(word[side], minlength=len(words)) for side in (toxic, ~toxic)]
             yield pa.record_batch([words, *counts], ["word", "toxic", "clean"])
 
+    return materialize(
+        map_batches(examples, count, "word string, toxic long, clean long")
+        .where(F.length("word").between(1, MAX_TERM_LENGTH))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
+def _most_telling(counts: DataFrame, base_rate: float, least: float, limit: int) -> pa.Table:
+    """The mostly toxic rows, by falling log likelihood ratio against chance down to `least`."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def gain(texts: Column, rate: float) -> Column:
@@ -255,13 +290,9 @@ def _telling_words(examples: DataFrame, base_rate: float) -> pa.Table:
 
     surprise = gain(toxic, base_rate) + gain(clean, 1 - base_rate)
     return (
-        map_batches(examples, count, "word string, toxic long, clean long")
-        .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(F.length("word").between(1, MAX_TERM_LENGTH))
-        .where((toxic / (toxic + clean) >= (1 + base_rate) / 2) & (surprise >= MIN_SURPRISE))
+        counts.where((toxic / (toxic + clean) >= (1 + base_rate) / 2) & (surprise >= least))
         .orderBy(surprise.desc(), "word")
-        .limit(MAX_CANDIDATES)
+        .limit(limit)
         .toArrow()
     )
 
@@ -273,7 +304,7 @@ def _review_misspellings(
     variants = materialize(
         score_toxicity(examples, model, id_col="toxic")
         .select("toxic", F.inline("hits"))
-        .where("edits > 0")
+        .where("word != term")
         .groupBy("term", "word")
         .agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("abusive"), F.count("*").alias("n"))
     )
@@ -289,6 +320,10 @@ def _review_misspellings(
     return replace(model, terms=tuple(map(reviewed, model.terms)), ordinary=words)
 
 
+def _weight(toxic: int, clean: int, base_rate: float) -> float:
+    return _above((toxic + base_rate) / (toxic + clean + 1), base_rate)
+
+
 def _above(share: float, floor: float) -> float:
     return max(0.0, (share - floor) / (1 - floor))
 

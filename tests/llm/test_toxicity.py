@@ -39,6 +39,14 @@ def test_the_automaton_agrees_with_the_edit_distance(monkeypatch):
         assert list(zip(*lexicon.match(codes, offsets[:-1], offsets[1:]))) == expected
 
 
+def test_a_stem_takes_any_ending_and_its_own_edits():
+    lexicon = fuzzy_lexicon.FuzzyLexicon(["zorbs", "zorb*", "snark*"], [1, 0, 1])
+    words = ["zorbs", "zorbling語", "zurbling", "azorbling", "snurkiest", "snurgiest", "zor"]
+    codes, offsets = code_points(words, str)
+    found = list(zip(*lexicon.match(codes, offsets[:-1], offsets[1:])))
+    assert found == [(0, 0, 0), (1, 1, 0), (4, 2, 1)]
+
+
 @pytest.mark.parametrize(
     "text, factor",
     [
@@ -89,6 +97,20 @@ def test_terms_are_learned_and_their_harmless_neighbours_are_not(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False, False]
 
 
+def test_a_learned_stem_catches_unseen_forms_but_no_ordinary_word(spark):
+    rng = random.Random(0)
+    texts = [f"{prose(rng, 60)} zorbital" for _ in range(300)]
+    texts += [f"{prose(rng, 60)} zorb{''.join(rng.sample('cdfghjpqwxy', 4))}" for _ in range(40)]
+    labels = table(spark, [(number, int(number >= 300)) for number in range(340)], LABELS)
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels, seed_terms=())
+    assert "zorb*" in {term.word for term in model.terms}
+
+    endings = ["zorbface", "zorbital", "absorbed"]
+    unseen = documents(spark, enumerate(f"{prose(rng, 60)} {ending}" for ending in endings))
+    scores = [score for _, score in values(score_toxicity(unseen, model), "doc_id", "score")]
+    assert [score >= 0.5 for score in scores] == [True, False, False]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, "idiot"), (3, "idiot"), (None, "ka " * 1_000_000 + "moron")]
     scored = score_toxicity(documents(spark, rows), seed_model())
