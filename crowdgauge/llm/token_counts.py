@@ -22,9 +22,9 @@ def count_tokens(
     """One row per document: its id, `n_bytes` in UTF-8 and `n_tokens`. Nothing is shuffled.
 
     Texts are encoded in batches of about `batch_bytes`, and only their lengths leave the task.
-    With byte-level BPE they are first cut at boundaries that no token spans; other tokenizers,
-    for which no such boundary is known, get them whole. No begin or end token is counted, and a
-    special token's string within a text counts as the library has it by default.
+    Long texts are first cut at boundaries that no token spans; only a tokenizer for which no such
+    boundary is known gets them whole. No begin or end token is counted, and a special token's
+    string within a text counts as the library has it by default.
 
     A null text counts as empty: 0 bytes and 0 tokens. Long texts are counted in full. Every row
     gives a row, also a repeated one or one with a null id, and an empty table gives none.

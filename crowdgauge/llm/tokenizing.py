@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import re
+from collections.abc import Iterator
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,16 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from crowdgauge.llm.batches import from_raw, offsets_of, ranges, raw_bytes
+from crowdgauge.llm.batches import balanced_ranges, from_raw, offsets_of, ranges, raw_bytes
 
 CHUNK_BYTES = 512
 CALL_BYTES = 1 << 17
+PART_CHARACTERS = 2048
 REMEMBERED_SEGMENTS = 1 << 20
 
 # The last byte but one in the UTF-8 form of any white space outside ASCII.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_WORD_GAP = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_encoder(path: str) -> Encoder:
+def load_encoder(path: str) -> Encoder | GapEncoder:
     """The encoder for a `tokenizers` (.json) or SentencePiece (.model) file.
 
     The file is read here and travels with the tasks, so executors need no copy of it.
@@ -37,10 +42,12 @@ def load_encoder(path: str) -> Encoder:
         raise ValueError(f"expected a .json or .model vocabulary, not {path}")
     vocabulary = Path(path).read_bytes()
     if path.endswith(".model"):
-        return PieceEncoder(vocabulary)
-    if _splits_before_spaces(json.loads(vocabulary)):
+        whole, safe_gaps = PieceEncoder(vocabulary), _pieces_stay_within_words(vocabulary)
+    elif _splits_before_spaces(json.loads(vocabulary)):
         return SegmentEncoder(vocabulary)
-    return Encoder(vocabulary)
+    else:
+        whole, safe_gaps = Encoder(vocabulary), _takes_words_singly(vocabulary)
+    return GapEncoder(whole) if safe_gaps else whole
 
 
 class Encoder:
@@ -90,6 +97,36 @@ class PieceEncoder(Encoder):
         return self.tokenizer.encode(texts, num_threads=1)
 
 
+class GapEncoder:
+    """For tokenizers that give two words the same ids whether they come together or apart.
+
+    Texts are cut about every `PART_CHARACTERS` at a space between two ASCII letters, which is left
+    out, and the library gets about `CALL_BYTES` of these parts at a time.
+    """
+
+    def __init__(self, whole: Encoder) -> None:
+        self._whole = whole
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls, first_part = self._cut(texts)
+        ids, offsets = zip(*map(self._whole.ids, calls))
+        lengths = np.concatenate([np.diff(own) for own in offsets])
+        return np.concatenate(ids), offsets_of(lengths)[first_part]
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        calls, first_part = self._cut(texts)
+        lengths = np.concatenate([self._whole.lengths(call) for call in calls])
+        return np.diff(offsets_of(lengths)[first_part])
+
+    @staticmethod
+    def _cut(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """The parts for each call of the library, and the offsets of the texts among all parts."""
+        cut = [list(_parts_between_gaps(text)) for text in texts.to_pylist()]
+        parts = pa.array(chain.from_iterable(cut), pa.string())
+        calls = balanced_ranges(pc.binary_length(parts).to_numpy(), CALL_BYTES)
+        return [parts[start:stop] for start, stop in calls], offsets_of(list(map(len, cut)))
+
+
 class SegmentEncoder(Encoder):
     """For byte-level BPE, where no token reaches from a visible character into white space.
 
@@ -170,6 +207,39 @@ def _safe_boundaries(data: np.ndarray) -> np.ndarray:
     return safe
 
 
+def _parts_between_gaps(text: str) -> Iterator[str]:
+    start = 0
+    while gap := _WORD_GAP.search(text, start + PART_CHARACTERS):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _pieces_stay_within_words(vocabulary: bytes) -> bool:
+    """Whether a text starts as if after a space, and no piece has a space behind a character."""
+    model = SentencePieceProcessor(model_proto=vocabulary)
+    pieces = model.id_to_piece(list(range(len(model))))
+    starts_with_space = "".join(model.encode("a b", out_type=str)) == "▁a▁b"
+    return starts_with_space and not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+
+def _takes_words_singly(vocabulary: bytes) -> bool:
+    """Whether a space parts any two letters without a trace, and no added token touches one."""
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    pairs = product(ascii_letters, repeat=2)
+    return (
+        tokenizer.pre_tokenizer is not None
+        and not any(" " in token or token[0].isalpha() or token[-1].isalpha() for token in added)
+        and all(words(f"{one} {other}") == words(one) + words(other) for one, other in pairs)
+    )
+
+
 def _splits_before_spaces(config: dict) -> bool:
     """Whether this is plain byte-level BPE, with no setting that lets a token span a safe cut."""
     splitter, model = config.get("pre_tokenizer") or {}, config["model"]

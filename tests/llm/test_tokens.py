@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from crowdgauge.llm import tokenizing
 from crowdgauge.llm.batches import by_bytes
@@ -38,16 +39,33 @@ def awkward_texts(count):
     return ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(count)]
 
 
-def test_cutting_at_safe_boundaries_never_changes_an_id(monkeypatch):
+@pytest.mark.parametrize(
+    "name, kind",
+    [
+        (BYTE_BPE, tokenizing.SegmentEncoder),
+        ("word_bpe_49k.json", tokenizing.GapEncoder),
+        ("piece_bpe_32k.model", tokenizing.GapEncoder),
+    ],
+)
+def test_cutting_at_safe_boundaries_never_changes_an_id(monkeypatch, name, kind):
     monkeypatch.setattr(tokenizing, "REMEMBERED_SEGMENTS", 3000)
-    encoder, texts = load_encoder(tokenizer_file(BYTE_BPE)), awkward_texts(10_000)
-    assert isinstance(encoder, tokenizing.SegmentEncoder)
+    monkeypatch.setattr(tokenizing, "PART_CHARACTERS", 1)
+    encoder, texts = load_encoder(tokenizer_file(name)), awkward_texts(10_000)
+    texts.append(prose(random.Random(0), 50_000))
+    assert isinstance(encoder, kind)
     found, column = [], pa.array(texts)
     for start in range(0, len(texts), 500):
         ids, offsets = encoder.ids(column.slice(start, 500))
         assert list(encoder.lengths(column.slice(start, 500))) == list(np.diff(offsets))
         found += [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)]
-    assert found == library_ids(BYTE_BPE, texts)
+    assert found == library_ids(name, texts)
+
+
+def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
+    phrases = BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")])
+    Tokenizer(phrases).save(path := str(tmp_path / "phrases.json"))
+    text = "a " * 5000 + "a"
+    assert list(load_encoder(path).lengths(pa.array([text]))) == [5000]
 
 
 def test_batches_are_balanced_by_bytes():
