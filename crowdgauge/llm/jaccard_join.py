@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crowdgauge.llm.batches import ragged
 from crowdgauge.llm.frames import broadcast_if_few, row_key, text_of
 from crowdgauge.llm.jaccard_candidates import candidate_groups, summarize_sets
-from crowdgauge.llm.links import Pairs, Tile, describe_classes, link_in_tiles
+from crowdgauge.llm.links import Pairs, Tile, connect_in_tiles, describe_classes, link_in_tiles
 from crowdgauge.llm.signature_tree import similar_pairs
 from crowdgauge.sources.folders import materialize
 
@@ -44,12 +44,13 @@ def jaccard_join(
     compared in full. A repeated row is a copy like any other, and rows that share only their id
     are different documents. Rows with a null id are left out, and an empty table gives no rows.
     """
-    linked = _link(docs, shingle_words, threshold, block_shingles, id_col, text_col)
+    texts = _keyed_texts(docs, id_col, text_col)
+    linked = _link(texts, shingle_words, threshold, block_shingles, count_links=True)
     return linked.select(
         F.col("node.id").alias(id_col),
         "n_shingles",
         F.col("root.id").alias("component_id"),
-        "n_links",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -58,14 +59,19 @@ def drop_near_duplicates(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    block_shingles: int = BLOCK_SHINGLES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Of each component of `jaccard_join`, the one row with the smallest id, unchanged.
 
+    Links are not counted here, so the near copies of a large group are compared only until they are
+    known to belong together.
+
     A repeated row stays once. Rows without words and rows with a null id resemble nothing and stay.
     """
-    linked = _link(docs, shingle_words, threshold, BLOCK_SHINGLES, id_col, text_col)
+    texts = _keyed_texts(docs, id_col, text_col)
+    linked = _link(texts, shingle_words, threshold, block_shingles, count_links=False)
     surplus = materialize(
         linked.groupBy("node", (F.col("node") == F.col("root")).alias("is_root"))
         .count()
@@ -77,16 +83,19 @@ def drop_near_duplicates(
     return single.unionByName(repeated.dropDuplicates(["node"])).select("row.*")
 
 
+def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.where(F.col(id_col).isNotNull()).select(
+        row_key(id_col, text_of(text_col)).alias("node"), text_of(text_col)
+    )
+
+
 def _link(
-    docs: DataFrame, width: int, threshold: float, block_shingles: int, id_col: str, text_col: str
+    texts: DataFrame, width: int, threshold: float, block_shingles: int, *, count_links: bool
 ) -> DataFrame:
-    """`(node, n_shingles, root, n_links)` for each row."""
+    """Each row's `node`, `n_shingles` and `root`, and if asked for, `n_links` where it has words."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        row_key(id_col, text_of(text_col)).alias("node"), text_of(text_col)
-    )
     sets = summarize_sets(texts, width, ratio)
     classes = materialize(
         sets.where("n_shingles > 0")
@@ -99,10 +108,10 @@ def _link(
 
     members = candidate_groups(texts, sets, classes, width, ratio)
     weight = F.greatest("n_shingles", F.lit(block_shingles // BLOCK_SETS))
-    reports = link_in_tiles(members, weight, block_shingles, find_links)
-    return sets.join(describe_classes(classes, reports), "fingerprint", "left").select(
-        "node",
-        "n_shingles",
-        F.coalesce("root", "node").alias("root"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    tiling = members, weight, block_shingles, find_links
+    root = F.coalesce("root", "node").alias("root")
+    if count_links:
+        found = describe_classes(classes, link_in_tiles(*tiling))
+    else:
+        found = classes.join(connect_in_tiles(*tiling), "node", "left").select("fingerprint", root)
+    return sets.join(found, "fingerprint", "left").withColumn("root", root)

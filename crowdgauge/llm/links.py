@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, common_bits, owners, runs, shared_bitsets
+from crowdgauge.llm.frames import broadcast_if_few
 from crowdgauge.sources.folders import materialize
 
 EDGES_PER_FILE = 1_000_000
@@ -48,31 +49,29 @@ def link_in_tiles(
     `members` has `bucket`, `node`, `copies` (the rows of its class) and whatever `find_links`
     reads. The `weight` of a block's members adds up to about `block_weight` at most.
     """
-    needed = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*")).alias("blocks")
-    large = materialize(members.groupBy("bucket").agg(needed).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tile_key = ["bucket", "low", "high"]
+    dealt = _deal(members, _large_buckets(members, weight, block_weight))
+    return _report_tiles(dealt.withColumn("leading", F.col("blocks")), find_links)
 
-    def report(batches: Batches) -> Batches:
-        for (bucket, low, high), rows in runs(batches, tile_key):
-            block = rows["block"].to_numpy()
-            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            if len(rows) > 1 and len(left) and len(right):
-                first, second = find_links(Tile(bucket, rows, left, right))
-                if len(first):
-                    yield _summarize(rows, first, second)
 
-    node = members.schema["node"].dataType.simpleString()
-    return materialize(
-        members.join(large, "bucket", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .repartition(*tile_key)
-        .sortWithinPartitions(*tile_key, "block", "node")
-        .mapInArrow(report, f"node {node}, links long, anchor {node}")
-    )
+def connect_in_tiles(
+    members: DataFrame, weight: Column, block_weight: int, find_links: Callable[[Tile], Pairs]
+) -> DataFrame:
+    """The `connected_components` of all links that `link_in_tiles` finds, from far fewer tiles.
+
+    The blocks of a large bucket first meet only its first block. The largest component that this
+    gives is the bucket's *core*, within which no further link can change anything. So only the
+    other members go on to meet all blocks, and the cost of a group of near copies follows its size.
+    """
+    large = _large_buckets(members, weight, block_weight)
+    reports = _report_tiles(_deal(members, large).withColumn("leading", F.lit(1)), find_links)
+    roots = connected_components(reports.select("node", "anchor"))
+
+    weighed = members.select("bucket", "node", weight.alias("weight")).join(large, "bucket", "semi")
+    seats = _deal_around_cores(weighed, roots, block_weight)
+    if seats.isEmpty():
+        return roots
+    reports = _report_tiles(members.join(broadcast_if_few(seats), ["bucket", "node"]), find_links)
+    return connected_components(roots.union(reports.select("node", "anchor")))
 
 
 def describe_classes(classes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -121,6 +120,77 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def _blocks_needed(weight: Column, size: Column, block_weight: int) -> Column:
+    return F.least(F.ceil(weight / block_weight), size)
+
+
+def _large_buckets(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    blocks = _blocks_needed(F.sum(weight), F.count("*"), block_weight).alias("blocks")
+    return materialize(members.groupBy("bucket").agg(blocks).where("blocks > 1"))
+
+
+def _deal(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Each member with the number of `blocks` of its bucket, and its own `block`."""
+    return (
+        members.join(large, "bucket", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    )
+
+
+def _deal_around_cores(weighed: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
+    """New blocks for the buckets that have members outside their core: those lead, it follows."""
+    placed = materialize(
+        weighed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
+    core = F.max(F.struct("weight", "size", "root"))
+    rest = F.sum("weight") - core["weight"], F.sum("size") - core["size"]
+    cores = materialize(
+        placed.groupBy("bucket", "root")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            core["root"].alias("core"),
+            _blocks_needed(*rest, block_weight).alias("leading"),
+            _blocks_needed(core["weight"], core["size"], block_weight).alias("following"),
+        )
+        .where("leading > 0")
+    )
+    leading, following, draw = F.col("leading"), F.col("following"), F.xxhash64("node")
+    in_core = F.col("root") == F.col("core")
+    block = F.when(in_core, leading + F.pmod(draw, following)).otherwise(F.pmod(draw, leading))
+    return materialize(
+        placed.join(cores, "bucket").select(
+            "bucket", "node", "leading", (leading + following).alias("blocks"), block.alias("block")
+        )
+    )
+
+
+def _report_tiles(dealt: DataFrame, find_links: Callable[[Tile], Pairs]) -> DataFrame:
+    """Let each of a bucket's first `leading` blocks meet all its `blocks`, and store the reports."""
+    tile_key = ["bucket", "low", "high"]
+
+    def report(batches: Batches) -> Batches:
+        for (bucket, low, high), rows in runs(batches, tile_key):
+            block = rows["block"].to_numpy()
+            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            if len(rows) > 1 and len(left) and len(right):
+                first, second = find_links(Tile(bucket, rows, left, right))
+                if len(first):
+                    yield _summarize(rows, first, second)
+
+    met = F.when(F.col("block") < F.col("leading"), F.col("blocks")).otherwise(F.col("leading"))
+    node = dealt.schema["node"].dataType.simpleString()
+    return materialize(
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("blocks", "leading", "other")
+        .repartition(*tile_key)
+        .sortWithinPartitions(*tile_key, "block", "node")
+        .mapInArrow(report, f"node {node}, links long, anchor {node}")
+    )
+
+
 def _parents(pointers: DataFrame) -> DataFrame:
     """Each node's `parent`. It is settled if it either points at one node or is only pointed at."""
     ends = pointers.select("root", F.posexplode(F.array("node", "root")).alias("is_target", "node"))

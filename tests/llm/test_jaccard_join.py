@@ -8,11 +8,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdgauge.llm import signature_tree
 from crowdgauge.llm.batches import offsets_of, owners, shared_bitsets
 from crowdgauge.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from crowdgauge.llm.links import connected_components
+from crowdgauge.llm.links import connect_in_tiles, connected_components
 from tests.llm.corpus import components, documents, prose
 from tests.rows import values
 
@@ -102,6 +103,32 @@ def test_one_row_of_each_group_stays(spark):
     assert values(kept) == values(documents(spark, staying))
 
 
+def test_dropping_in_small_blocks_keeps_the_roots_of_all_pairs(spark):
+    texts = tangled_texts()
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), block_shingles=600)
+    roots = {root for _, _, root, _ in brute_force(texts, 5, 0.8)}
+    assert values(kept, "doc_id") == sorted(roots)
+
+
+def test_connecting_a_large_group_takes_few_tiles_and_loses_no_outlier(spark):
+    # Points on a line link within a distance of 1: a crowd, a chain leading off it, and a far pair.
+    points = [0] * 2000 + [1, 2, 3, 4, 50, 51, 99]
+    members = spark.createDataFrame(list(enumerate(points)), "node long, point long")
+    members = members.withColumns({"bucket": F.lit(7), "copies": F.lit(1)})
+    tiles = spark.sparkContext.accumulator(0)
+
+    def find_links(tile):
+        tiles.add(1)
+        point = tile.members["point"].to_numpy()
+        near = np.abs(point[tile.left, None] - point[tile.right]) <= 1
+        across, down = np.nonzero(near & (tile.left[:, None] < tile.right))
+        return tile.left[across], tile.right[down]
+
+    roots = dict(values(connect_in_tiles(members, F.lit(1), 20, find_links)))
+    assert roots == dict.fromkeys(range(1, 2004), 0) | {2005: 2004}
+    assert tiles.value <= 2 * len(points) / 20 + 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
