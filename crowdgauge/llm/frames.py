@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crowdgauge.llm.batches import BATCH_BYTES, Batches, by_bytes
+from crowdgauge.sources.folders import finished_step, materialize
 
 BROADCAST_KEYS = 1_000_000
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(column: str) -> Column:
@@ -67,6 +71,28 @@ def most_frequent(counts: DataFrame, limit: int, key: str, per: str | None = Non
     return counts.where(band >= F.coalesce(*floors, F.lit(None)))
 
 
+def distilled(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the tables that it wrote on the way there."""
+    outside = copy_context()
+    with finished_step():
+        return outside.run(materialize, build())
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, let Spark drop a query's shuffle files as soon as the query has ended.
+
+    They would otherwise pile up until a garbage collection, although a chain of stored tables never
+    reads them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from crowdgauge.llm.mixing import Mixture, fit_domain_classifier, fit_mixture
 from crowdgauge.llm.neighbour_search import build_index, search
 from crowdgauge.llm.packing import pack_documents
 from crowdgauge.llm.secret_scan import BASE_RULES, scan_secrets
+from crowdgauge.llm.substring_dedup import remove_repeats
 from crowdgauge.llm.token_counts import count_tokens
 from crowdgauge.llm.tokenizing import tokenizer_file
 from crowdgauge.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -129,6 +130,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > settings.CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of what is left."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """`docs` packed with the production tokenizer: each piece with its ids and their CRC-32."""
     pieces = pack_documents(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = (
     "id", "key", "node", "row", "root", "bucket", "group", "draw", "copy", "copies", "count",
     "word", "score", "rank", "rate", "start", "length", "host", "findings", "blob_id", "vector",
-    "partition", "rejected", "n_links", "n_tokens", "component_id",
+    "partition", "rejected", "n_links", "n_tokens", "component_id", "path", "depth", "section",
+    "place", "version", "spans", "anchor",
 )
 
 
@@ -30,6 +31,10 @@ def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return table(spark, rows, "vec_id long, embedding array<double>")
 
 
+def conversation_turns(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return table(spark, rows, "conv_id long, turn long, role string, text string")
+
+
 def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ne su ta ri vo") -> str:
     """Words of one to four of the given syllables."""
     parts = syllables.split()
