@@ -108,28 +108,34 @@ def _described(turns: DataFrame, id_col: str, turn_col: str, *spoken: str) -> Da
 
 
 def _peel_in_rounds(paths: DataFrame, max_branch: int) -> Iterator[DataFrame]:
-    """The nodes of each round, the deepest first. The last round gives the root."""
+    """The nodes of each round, the deepest first. The last round gives the root.
+
+    In a round of a single depth every row is a branch of its own, so the rows need not be dealt.
+    """
     tallies = {name: F.lit(int(name == "n_convs")) for name in _SUMS}
     totals = [F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _SUMS)]
-    parts, floor = paths.withColumns(tallies), None
-    while floor != 0:
+    parts, deepest = paths.withColumns(tallies), paths.select(F.max(F.size("path"))).first()[0] or 0
+    while deepest >= 0:
         pending = materialize(parts.groupBy("path").agg(*totals))
-        floor = _lowest_floor(pending, max_branch)
-        peeled = materialize(_peel(pending.where(F.size("path") >= floor), floor))
+        floor = _lowest_floor(pending, deepest, max_branch)
+        branches = pending.where(F.size("path") >= floor).select("*", _branch(floor))
+        if floor < deepest:
+            branches = branches.repartition("branch").sortWithinPartitions("branch")
+        peeled = materialize(_peel(branches, floor))
         yield peeled.drop("stripped")
         survivors = peeled.where(F.col("depth") == floor).withColumns(
             {"path": F.col("stripped"), "n_children": F.lit(1)}
         )
         parts = pending.where(F.size("path") < floor).union(survivors.select(*pending.columns))
+        deepest = floor - 1
 
 
 def _branch(floor: Column | int) -> Column:
     return F.xxhash64(F.slice("path", 1, floor)).alias("branch")
 
 
-def _lowest_floor(pending: DataFrame, max_branch: int) -> int:
+def _lowest_floor(pending: DataFrame, deepest: int, max_branch: int) -> int:
     """A low depth at which no branch has over `max_branch` rows. Only the root is peeled to 0."""
-    deepest = pending.select(F.max(F.size("path"))).first()[0] or 0
     if deepest <= 1:
         return deepest
     steps = [1 << power for power in range(deepest.bit_length())]
@@ -145,7 +151,7 @@ def _lowest_floor(pending: DataFrame, max_branch: int) -> int:
     return min(floor for floor in floors if floor > deepest_crowded)
 
 
-def _peel(pending: DataFrame, floor: int) -> DataFrame:
+def _peel(branches: DataFrame, floor: int) -> DataFrame:
     schema = StructType.fromDDL(_PEELED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -154,8 +160,7 @@ def _peel(pending: DataFrame, floor: int) -> DataFrame:
         for nodes in itertools.batched(itertools.chain.from_iterable(branches), NODES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(nodes, arrow_schema)
 
-    dealt = pending.select("*", _branch(floor)).repartition("branch").sortWithinPartitions("branch")
-    return map_batches(dealt, peel, schema)
+    return map_batches(branches, peel, schema)
 
 
 @dataclass
