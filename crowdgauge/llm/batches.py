@@ -67,6 +67,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Each run of `width` values reduced by `combine`, for which repeats must make no difference."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def ragged(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and the offsets of an Arrow list column without nulls."""
     offsets = lists.offsets.to_numpy()

@@ -2,12 +2,11 @@
 
 A suffix array has a record for every byte, far too many to be rows. So a row is a *block* with
 arrays in its columns, and a row of the shuffle holds all that one block has for one *bucket*, which
-is a range of the sorted order. Records are the columns of a matrix with one row per field.
+is a range of the sorted order. Records are held as `Fields`: one vector per field.
 """
 
 from __future__ import annotations
 
-import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -17,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crowdgauge.llm.batches import Batches, hash_columns, offsets_of, runs
+from crowdgauge.llm.batches import Batches, offsets_of, runs
 from crowdgauge.llm.frames import map_batches
 
 # With 32 sampled records per bucket, one in 10**22 buckets is four times as large as planned.
@@ -25,38 +24,47 @@ SAMPLES_PER_BUCKET = 32
 BUCKET_SLACK = 4
 
 _MESSAGES = "bucket long, block long, data binary"
-_SHAPE = "<BBI"
+_HEADER = "<I32p"
 
+Fields = Sequence[np.ndarray]
 
-class Records(NamedTuple):
-    """A block's records, and which of the `length` positions of its result they stand for."""
+# Gives each record a number below their count. Numbers compare as the records do, ties included.
+Ranking = Callable[[Fields], np.ndarray]
+Answer = Callable[[Fields, np.ndarray], np.ndarray]
 
-    fields: np.ndarray
-    positions: np.ndarray
-    length: int
 
+class Records(NamedTuple):
+    """A block's records: the elements of some `sources` wherever `present` is true."""
 
-# Gives each record a number below their count. Numbers compare as the records do, ties included.
-Ranking = Callable[[np.ndarray], np.ndarray]
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+    sources: Fields
+    present: np.ndarray
 
 
-def pack(values: np.ndarray) -> bytes:
-    """A vector or matrix of non-negative integers, compressed with bytes of like weight together."""
-    narrow = np.atleast_2d(values).astype(np.min_scalar_type(int(values.max(initial=0))))
-    planes = narrow[..., None].view(np.uint8).transpose(0, 2, 1)
-    return struct.pack(_SHAPE, *planes.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def pack(*fields: np.ndarray) -> bytes:
+    """Equally long vectors of natural numbers, compressed with the bytes of like weight together."""
+    widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in fields)
+    planes = np.empty((sum(widths), len(fields[0])), np.uint8)
+    free = iter(planes)
+    for field, width in zip(map(np.ascontiguousarray, fields), widths):
+        for weight in range(width):
+            next(free)[:] = field.view(np.uint8)[weight :: field.itemsize]
+    body = pa.compress(planes.reshape(-1), "zstd", asbytes=True)
+    return struct.pack(_HEADER, len(fields[0]), widths) + body
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The matrix that `pack` was given, in its narrowest type; a vector is the only row."""
-    rows, width, count = shape = struct.unpack_from(_SHAPE, data)
-    raw = pa.decompress(data[struct.calcsize(_SHAPE) :], math.prod(shape), "zstd", asbytes=True)
-    planes = np.frombuffer(raw, np.uint8).reshape(shape)
-    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(f"<u{width}").reshape(rows, count)
+def unpack(data: bytes) -> list[np.ndarray]:
+    """The vectors that `pack` was given, each in its narrowest unsigned type."""
+    count, widths = struct.unpack_from(_HEADER, data)
+    raw = pa.decompress(data[struct.calcsize(_HEADER) :], sum(widths) * count, "zstd", asbytes=True)
+    planes = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), count))
+    fields = [np.zeros(count, np.min_scalar_type(256**width - 1)) for width in widths]
+    for field, width in zip(fields, widths):
+        for weight in range(width):
+            field.view(np.uint8)[weight :: field.itemsize] = next(planes)
+    return fields
 
 
-def rank_fields(fields: Sequence[np.ndarray]) -> np.ndarray:
+def rank_fields(fields: Fields) -> np.ndarray:
     """Dense ranks from 0 in the order of the first field, then of the second, and so on.
 
     As many fields as fit are sorted as one 64-bit key. Further ones only have to refine that order.
@@ -79,6 +87,23 @@ def rank_fields(fields: Sequence[np.ndarray]) -> np.ndarray:
     return ranks
 
 
+def first_copies(fields: Fields) -> np.ndarray:
+    """For each record the index of the first that equals it, or in rare cases its own.
+
+    Records are matched by a short hash and then compared, which costs far less than ranking them.
+    """
+    own = np.arange(len(fields[0]))
+    hashes = np.zeros(len(own), np.uint32)
+    for field in fields:
+        hashes ^= field.astype(np.uint32, copy=False)
+        hashes *= np.uint32(0x9E3779B1)
+    keys = np.sort(hashes.astype(np.int64) << 32 | own)
+    order, starts = keys & 0xFFFFFFFF, np.flatnonzero(np.diff(keys >> 32, prepend=1 << 32))
+    first = np.empty_like(own)
+    first[order] = np.repeat(order[starts], np.diff(starts, append=len(own)))
+    return np.where(np.all([field[first] == field for field in fields], axis=0), first, own)
+
+
 def sort_records(
     blocks: DataFrame,
     records_of: Callable[[dict], Records],
@@ -86,21 +111,21 @@ def sort_records(
     ranking: Ranking = rank_fields,
     answer: Answer = lambda _fields, names: names,
 ) -> DataFrame:
-    """`(block, values)`: a packed vector with the name of the record at each position, or 0.
+    """`(block, values)`: a packed vector with the name of each record, and 0 where there is none.
 
     Names are positive, and compare across all blocks as their records do. With `answer`, the values
     are what that makes of a bucket's records and their names; it is also shown the record just
     before the bucket.
 
-    A block sends each of its distinct records once. One that very many blocks have fills several
-    buckets, so a bucket holds about `bucket_size` records however they are distributed.
+    A block sends its copies of a record as one. A record that very many blocks have fills several
+    buckets, so a bucket holds no more than about `bucket_size` however they are distributed.
     """
     bucket_size = max(bucket_size, SAMPLES_PER_BUCKET)
     bounds = _bucket_bounds(blocks, records_of, ranking, bucket_size)
     stride = BUCKET_SLACK * bucket_size
 
     def deal(batches: Batches) -> Batches:
-        for row in _rows(batches):
+        for row in rows_of(batches):
             yield _dealt(row["block"], records_of(row), bounds, ranking)
 
     def sort_buckets(batches: Batches) -> Batches:
@@ -109,15 +134,15 @@ def sort_records(
                 yield messages
                 continue
             parts = [unpack(data) for data in messages["data"].to_pylist()]
-            fields, names = _named(parts, bucket, bounds, ranking, stride)
-            answers, ends = answer(fields, names), offsets_of([part.shape[1] for part in parts])
+            answers = answer(*_named(parts, bucket, bounds, ranking, stride))
+            ends = offsets_of([len(part[0]) for part in parts])
             replies = [pack(answers[start:stop]) for start, stop in pairwise(ends)]
             yield messages.set_column(2, "data", pa.array(replies, pa.binary()))
 
     def gather(batches: Batches) -> Batches:
         for block, messages in runs(batches, ["block"]):
             record_at, *answers = (unpack(data)[0] for data in messages["data"].to_pylist())
-            values = np.concatenate([np.zeros(1, np.uint8), *answers])[record_at]
+            values = np.concatenate([np.zeros(1, np.uint8), *answers]).take(record_at)
             yield pa.record_batch({"block": block, "values": [pack(values)]})
 
     sent = map_batches(blocks, deal, _MESSAGES).repartition("bucket").sortWithinPartitions("bucket")
@@ -126,73 +151,83 @@ def sort_records(
     return map_batches(in_order, gather, "block long, values binary")
 
 
+def rows_of(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 class _Bounds(NamedTuple):
     """The greatest record of each bucket but the last, and the first bucket that ends with it."""
 
-    fields: np.ndarray
+    fields: Fields
     first_bucket: np.ndarray
 
-    def appended_to(self, parts: Sequence[np.ndarray], chosen: slice = slice(None)) -> np.ndarray:
-        return np.hstack([*parts, self.fields[:, chosen]] if len(self.first_bucket) else parts)
+    def appended_to(self, parts: Sequence[Fields], chosen: slice = slice(None)) -> Fields:
+        return _joined([*parts, _taken(self.fields, chosen)] if self.fields else parts)
+
+
+def _taken(fields: Fields, chosen: np.ndarray | slice) -> Fields:
+    return [field[chosen] for field in fields]
+
+
+def _joined(parts: Sequence[Fields]) -> Fields:
+    return [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
 
 
 def _bucket_bounds(
     blocks: DataFrame, records_of: Callable[[dict], Records], ranking: Ranking, bucket_size: int
 ) -> _Bounds:
-    """Bounds from a sample of what the blocks will send, `SAMPLES_PER_BUCKET` for each bucket."""
-    threshold = np.uint64(((1 << 64) - 1) * SAMPLES_PER_BUCKET // bucket_size)
+    """Bounds from a sample of the records, `SAMPLES_PER_BUCKET` for each bucket."""
 
     def draw(batches: Batches) -> Batches:
-        for row in _rows(batches):
-            fields = records_of(row).fields
-            drawn = fields[:, hash_columns([row["block"], *fields], fields.shape[1]) <= threshold]
-            if drawn.size:
-                yield pa.record_batch({"data": [pack(np.unique(drawn, axis=1))]})
-
-    parts = [unpack(row.data) for row in map_batches(blocks, draw, "data binary").collect()]
-    if not parts:
-        return _Bounds(np.zeros((0, 0), np.uint8), np.zeros(0, np.intp))
-    sample = np.hstack(parts)
-    ranks = ranking(sample)
+        for row in rows_of(batches):
+            (sources, present), rng = records_of(row), np.random.default_rng(row["block"])
+            count = rng.binomial(len(present), SAMPLES_PER_BUCKET / bucket_size)
+            drawn = rng.choice(len(present), count, replace=False)
+            yield pa.record_batch({"data": [pack(*_taken(sources, drawn[present[drawn]]))]})
+
+    sample = _joined([unpack(row.data) for row in map_batches(blocks, draw, "data binary").collect()])
+    ranks = ranking(sample) if sample else np.zeros(0, np.intp)
     chosen = np.argsort(ranks)[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]
-    return _Bounds(sample[:, chosen], np.searchsorted(ranks[chosen], ranks[chosen]))
+    return _Bounds(_taken(sample, chosen), np.searchsorted(ranks[chosen], ranks[chosen]))
 
 
 def _dealt(block: int, records: Records, bounds: _Bounds, ranking: Ranking) -> pa.RecordBatch:
     """A message per bucket, after one to the block itself that tells where each answer belongs."""
-    ranks, bound_ranks = np.split(
-        ranking(bounds.appended_to([records.fields])), [len(records.positions)]
-    )
-    example = np.full(len(ranks) + len(bound_ranks), -1)
-    example[ranks] = np.arange(len(ranks))
-    distinct = np.flatnonzero(example >= 0)
-    record_at = np.zeros(records.length, np.uint32)
-    record_at[records.positions] = np.cumsum(example >= 0, dtype=np.uint32)[ranks]
-
-    first, stop = (np.searchsorted(bound_ranks, distinct, side) for side in ("left", "right"))
-    bucket_of = first + block % np.maximum(stop - first, 1)
+    fields = _taken(records.sources, records.present)
+    first = first_copies(fields)
+    sent = np.flatnonzero(first == np.arange(len(first)))
+    fields = _taken(fields, sent)
+    ranks, bound_ranks = np.split(ranking(bounds.appended_to([fields])), [len(sent)])
+    ranks, order = np.divmod(np.sort(ranks << 32 | np.arange(len(sent))), 1 << 32)
+
+    number, record_at = np.zeros(len(first), np.uint32), np.zeros(len(records.present), np.uint32)
+    number[sent[order]] = np.arange(1, len(sent) + 1)
+    record_at[records.present] = number[first]
+
+    lowest, stop = (np.searchsorted(bound_ranks, ranks, side) for side in ("left", "right"))
+    bucket_of = lowest + block % np.maximum(stop - lowest, 1)
     starts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
-    ordered = records.fields.take(example[distinct], axis=1)
-    parts = [ordered[:, start:stop] for start, stop in pairwise([*starts, len(distinct)])]
+    fields = _taken(fields, order)
+    parts = [pack(*_taken(fields, slice(*ends))) for ends in pairwise([*starts, len(sent)])]
     return pa.record_batch(
         {
             "bucket": [-1 - block, *bucket_of[starts].tolist()],
             "block": [block] * (len(parts) + 1),
-            "data": [pack(part) for part in (record_at, *parts)],
+            "data": [pack(record_at), *parts],
         }
     )
 
 
 def _named(
-    parts: Sequence[np.ndarray], bucket: int, bounds: _Bounds, ranking: Ranking, stride: int
-) -> tuple[np.ndarray, np.ndarray]:
+    parts: Sequence[Fields], bucket: int, bounds: _Bounds, ranking: Ranking, stride: int
+) -> tuple[Fields, np.ndarray]:
     """A bucket's records followed by its bounds, and their names. Each bucket owns `stride` names.
 
     A record that ends several buckets gets the last name of the first of them, in all of them.
     """
     fields = bounds.appended_to(parts, slice(max(bucket - 1, 0), bucket + 1))
     ranks = ranking(fields)
-    ranks = np.cumsum(np.bincount(ranks) > 0)[ranks]
+    ranks = np.cumsum(np.minimum(np.bincount(ranks), 1))[ranks]
     if ranks.max() >= stride:
         raise OverflowError(f"bucket {bucket} holds more than {stride} distinct records")
     names = bucket * stride + ranks
@@ -206,10 +241,6 @@ def _refined(order: np.ndarray | None, key: np.ndarray) -> tuple[np.ndarray, np.
     # A stable sort takes linear time where the keys are nearly in order already.
     step = np.argsort(key, stable=order is not None)
     key = key[step]
-    ranks = np.zeros(len(key), np.uint64)
-    np.cumsum(key[1:] != key[:-1], dtype=np.uint64, out=ranks[1:])
-    return (step if order is None else order[step]), ranks
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    rises = np.zeros(len(key), np.uint64)
+    rises[1:] = key[1:] != key[:-1]
+    return (step if order is None else order[step]), np.cumsum(rises)

@@ -8,101 +8,100 @@ decides that a window is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdgauge.llm.batches import Batches, by_bytes, hash_columns, ranges, raw_bytes
+from crowdgauge.llm.batches import Batches, by_bytes, hash_columns, ranges, raw_bytes, sliding
 from crowdgauge.llm.frames import map_batches
+from crowdgauge.llm.record_sort import Fields, Records, pack, rows_of, sort_records, unpack
+from crowdgauge.sources.folders import materialize
 
 HASHED_BYTES = 1 << 16
+LANDMARK_BYTES = 16
 
-_RUN_BITS = 32
-_STRETCH = "start long, text binary, anchor long, anchor_at long"
+_STRETCH = "start long, text binary, landmark long, landmark_at long"
 
 
-def unique_runs(segments: DataFrame, window: int) -> DataFrame:
-    """Per `content` hash of a binary `text`, the `runs` of windows that have their anchor alone.
+def candidate_spans(segments: DataFrame, window: int, block_size: int) -> DataFrame:
+    """Per `content` hash of a binary `text`, the `spans` of the windows that share their anchor.
 
-    Copies of a text count as one. An anchor is one aggregate, however many texts have it.
+    Copies of a text count as one. Runs are sorted by anchor and origin, so those of a common anchor
+    are spread over many tasks, and each only has to look at its neighbours.
     """
 
-    def anchor_runs(batches: Batches) -> Batches:
-        for batch in batches:
-            parts = [_anchor_runs(part, window) for part in by_bytes([batch], HASHED_BYTES)]
-            if parts:
-                yield pa.concat_batches(parts)
+    def fill(batches: Batches) -> Batches:
+        first_block = TaskContext.get().partitionId() << 32
+        found = (_anchor_runs(texts, window) for texts in by_bytes(batches, HASHED_BYTES))
+        for block, parts in enumerate(_blockfuls(found, block_size // 4), first_block):
+            anchors, *runs = map(np.concatenate, zip(*parts))
+            yield pa.record_batch({"block": [block], "anchors": [pack(anchors)], "runs": [pack(*runs)]})
+
+    def join_runs(batches: Batches) -> Batches:
+        return (_shared_spans(row, window) for row in rows_of(batches))
 
     texts = segments.select(F.xxhash64("text").alias("content"), "text")
+    blocks = materialize(map_batches(texts, fill, "block long, anchors binary, runs binary"))
+    flags = sort_records(blocks, _anchors_and_origins, block_size // 4, answer=_may_be_shared)
+    flagged = flags.join(blocks.drop("anchors"), "block")
     return (
-        map_batches(texts, anchor_runs, "anchor long, content long, run long")
-        .groupBy("anchor")
-        .agg(
-            F.min("content").alias("content"),
-            F.min("run").alias("run"),
-            F.expr("min(content) = max(content) AND min(run) = max(run) AS is_unique"),
-        )
-        .where("is_unique")
-        .repartition("content")
+        map_batches(flagged, join_runs, "content long, start long, stop long")
         .groupBy("content")
-        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        .agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("spans"))
     )
 
 
 def candidate_stretches(segments: DataFrame, window: int) -> DataFrame:
-    """Replace each segment's `start`, `text` and unique `runs` with the stretches between those.
+    """Replace each segment's `start`, `text` and `spans` with a row for each of those stretches.
 
-    A stretch has its own `start` and `text`, and the least `anchor` in it, which lies `anchor_at`
-    bytes into it. Stretches that are nearly the same mostly agree on that anchor.
+    A stretch has its own `start` and `text`. Its `landmark` is the least hash in it or in those that
+    it overlaps, and lies `landmark_at` bytes after its start. Near copies mostly agree on that.
     """
-    others = segments.drop("start", "text", "runs").schema
+    others = segments.drop("start", "text", "spans").schema
     added = StructType.fromDDL(_STRETCH)
     kept_names, names = others.names, others.names + added.names
+    length = min(LANDMARK_BYTES, _anchor_bytes(window))
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = [
                 (number, row["start"] + start, *rest)
-                for number, row in enumerate(batch.select(["start", "text", "runs"]).to_pylist())
-                for start, *rest in _stretches(row["text"], row["runs"] or [], window)
+                for number, row in enumerate(batch.select(["start", "text", "spans"]).to_pylist())
+                for start, *rest in _stretches(row["text"], row["spans"], length)
             ]
-            if found:
-                numbers, *columns = map(pa.array, zip(*found))
-                kept = batch.select(kept_names).take(numbers)
-                yield pa.record_batch([*kept.columns, *columns], names)
+            numbers, *columns = map(pa.array, zip(*found))
+            yield pa.record_batch([*batch.select(kept_names).take(numbers).columns, *columns], names)
 
     return map_batches(segments, cut, StructType([*others, *added]).toNullable())
 
 
 def _anchor_bytes(window: int) -> int:
-    """The greatest power of two within a third of the window."""
-    return 1 << max(window // 3, 1).bit_length() - 1
+    """The greatest power of two within two thirds of the window."""
+    return 1 << max(2 * window // 3, 1).bit_length() - 1
 
 
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+def _hashes(data: np.ndarray | bytes, length: int) -> np.ndarray:
     """A hash of the `length` bytes at each position, by doubling from one machine word."""
     covered = min(length, 8)
     hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
     if covered == length:
-        return hash_columns([hashes], len(hashes)).view(np.int64)
+        return hash_columns([hashes], len(hashes))
     while covered < length:
         hashes = hash_columns([hashes[:-covered], hashes[covered:]], len(hashes) - covered)
         covered *= 2
-    return hashes.view(np.int64)
+    return hashes
 
 
-def _anchor_runs(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The runs of consecutive windows that share an anchor, each as its first and stop in a long."""
+def _anchor_runs(texts: pa.RecordBatch, window: int) -> Fields:
+    """The anchor, content, first and stop of each run of consecutive windows with one anchor."""
     data, offsets = raw_bytes(texts["text"])
-    least = hashes = _hashes(data, _anchor_bytes(window))
-    covered, choices = 1, window - _anchor_bytes(window) + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    hashes, choices = _hashes(data, _anchor_bytes(window)), window - _anchor_bytes(window) + 1
+    least = sliding(np.minimum, hashes, choices)
 
     # A run also ends where its anchor comes again, so that no two of its windows are equal.
     opens = np.ones(len(data) + 1, bool)
@@ -112,26 +111,55 @@ def _anchor_runs(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
     text_of = np.searchsorted(offsets, bounds[:-1], "right") - 1
     whole = bounds[:-1] + window <= offsets[text_of + 1]
     firsts, stops, text_of = bounds[:-1][whole], bounds[1:][whole], text_of[whole]
-    return pa.record_batch(
-        {
-            "anchor": least[firsts],
-            "content": texts["content"].take(text_of),
-            "run": (firsts - offsets[text_of]) << _RUN_BITS | (stops - offsets[text_of]),
-        }
-    )
-
-
-def _stretches(text: bytes, unique: list[int], window: int) -> Iterator[tuple[int, bytes, int, int]]:
-    """The bytes of the windows outside the `unique` runs. Overlapping stretches are joined."""
-    run_firsts, run_stops = np.divmod(np.array(unique, np.int64), 1 << _RUN_BITS)
-    firsts, stops = np.append(0, run_stops), np.append(run_firsts, len(text) - window + 1)
-    spans: list[list[int]] = []
-    for gap in np.flatnonzero(firsts < stops):
-        start, stop = int(firsts[gap]), int(stops[gap]) + window - 1
-        if spans and start < spans[-1][1]:
-            spans[-1][1] = stop
+    contents = texts["content"].to_numpy().view(np.uint64)[text_of]
+    return least[firsts], contents, firsts - offsets[text_of], stops - offsets[text_of]
+
+
+def _blockfuls(found: Iterator[Fields], size: int) -> Iterator[list[Fields]]:
+    parts, filled = [], 0
+    for part in found:
+        parts.append(part)
+        filled += len(part[0])
+        if filled >= size:
+            yield parts
+            parts, filled = [], 0
+    if parts:
+        yield parts
+
+
+def _anchors_and_origins(row: dict) -> Records:
+    (anchors,), (contents, firsts, _) = unpack(row["anchors"]), unpack(row["runs"])
+    return Records([anchors, contents + firsts], np.ones(len(anchors), bool))
+
+
+def _may_be_shared(fields: Fields, names: np.ndarray) -> np.ndarray:
+    """Whether a neighbour in the sorted order has the same anchor, or lies in the next bucket."""
+    distinct, place = np.unique(names, return_inverse=True)
+    anchors = np.empty(len(distinct), fields[0].dtype)
+    anchors[place] = fields[0]
+    as_before = np.concatenate([[False], anchors[1:] == anchors[:-1], [True]])
+    return as_before[place] | as_before[place + 1]
+
+
+def _shared_spans(row: dict, window: int) -> pa.RecordBatch:
+    (is_shared,) = unpack(row["values"])
+    contents, firsts, stops = (field[is_shared > 0].astype(np.int64) for field in unpack(row["runs"]))
+    parted = np.ones(len(firsts) + 1, bool)
+    parted[1:-1] = (contents[1:] != contents[:-1]) | (firsts[1:] != stops[:-1])
+    opens, closes = parted[:-1], parted[1:]
+    spans = {"start": firsts[opens], "stop": stops[closes] + window - 1}
+    return pa.record_batch({"content": contents[opens], **spans})
+
+
+def _stretches(text: bytes, spans: Sequence[list[int]], length: int) -> Iterator[tuple]:
+    chains: list[list[list[int]]] = []
+    for span in spans:
+        if chains and span[0] < chains[-1][-1][1]:
+            chains[-1].append(span)
         else:
-            spans.append([start, stop])
-    for start, stop in spans:
-        hashes = _hashes(np.frombuffer(text[start:stop], np.uint8), _anchor_bytes(window))
-        yield start, text[start:stop], int(hashes.min()), int(hashes.argmin())
+            chains.append([span])
+    for chain in chains:
+        hashes = _hashes(text[chain[0][0] : chain[-1][1]], length).view(np.int64)
+        least = int(hashes.argmin())
+        for start, stop in chain:
+            yield start, text[start:stop], int(hashes[least]), chain[0][0] + least - start

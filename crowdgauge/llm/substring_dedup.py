@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, ranges
 from crowdgauge.llm.frames import distilled, map_batches, shuffles_released
-from crowdgauge.llm.record_sort import Records, pack, sort_records, unpack
-from crowdgauge.llm.repeat_candidates import candidate_stretches, unique_runs
+from crowdgauge.llm.record_sort import Fields, Records, first_copies, pack, rows_of, sort_records, unpack
+from crowdgauge.llm.repeat_candidates import candidate_spans, candidate_stretches
 from crowdgauge.llm.suffix_array import rank_suffixes, sampling_period
 from crowdgauge.sources.folders import materialize
 
@@ -71,15 +71,17 @@ def remove_repeats(
 def _repeats(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """Per document, the sorted `spans` that start earlier too. They may overlap."""
     segments = _segments(texts, window, max(block_bytes // 4, 1))
-    catalog = materialize(_catalog(segments))
+    catalog = distilled(lambda: _catalog(segments))
+    total = catalog.selectExpr("zeroifnull(sum(stop - start))").first()[0]
+    size = max(block_bytes, math.isqrt(MESSAGE_RECORDS * total))
 
     def narrowed() -> DataFrame:
-        runs = materialize(unique_runs(segments, window))
-        originals = catalog.where("NOT is_copy").join(runs, "content", "left")
+        spans = distilled(lambda: candidate_spans(segments, window, size))
+        originals = catalog.where("NOT is_copy").join(spans, "content")
         chosen = segments.join(originals, [*_DOCUMENT, "start"])
-        return candidate_stretches(chosen.select("id", "twin", "start", "text", "runs"), window)
+        return candidate_stretches(chosen.select("id", "twin", "start", "text", "spans"), window)
 
-    found = _sorted_repeats(distilled(narrowed), window, block_bytes)
+    found = _sorted_repeats(distilled(narrowed), window, size)
     versions = catalog.select(*_DOCUMENT, "twin").distinct()
     span = F.struct("start", "stop")
     return (
@@ -127,30 +129,28 @@ def _catalog(segments: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_repeats(stretches: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _sorted_repeats(stretches: DataFrame, window: int, size: int) -> DataFrame:
     """`(id, twin, start, stop)` for each run of windows in `stretches` that are not the earliest."""
-    total = stretches.select(F.sum(F.length("text"))).first()[0] or 0
-    size = max(block_bytes, math.isqrt(2 * MESSAGE_RECORDS * total))
-    blocks = materialize(_laid_out(stretches, total, size, sampling_period(window)))
-    layouts = blocks.select("block", "layout")
-    ranks = distilled(lambda: rank_suffixes(blocks.drop("layout"), window, size // 2))
-    firsts = sort_records(ranks.join(layouts, "block"), _contenders, size // 2, answer=_is_first)
+    blocks = materialize(_laid_out(stretches, size, sampling_period(window)))
+    text, layouts = blocks.drop("layout"), blocks.drop("values")
+    ranks = distilled(lambda: rank_suffixes(text, window, size).join(layouts, "block"))
+    firsts = sort_records(ranks, _contenders, size, answer=_is_first)
 
     def later_runs(batches: Batches) -> Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in rows_of(batches):
             yield _later_runs(row, window)
 
     schema = "id long, twin long, start long, stop long"
     return map_batches(firsts.join(layouts, "block"), later_runs, schema)
 
 
-def _laid_out(stretches: DataFrame, total: int, size: int, period: int) -> DataFrame:
+def _laid_out(stretches: DataFrame, size: int, period: int) -> DataFrame:
     """Blocks of about `size` symbols, each with the `layout` of its stretches.
 
-    Stretches with one anchor are put side by side and in the same phase of the sampling, so that
-    most copies of a record meet before any shuffle. Those of a common anchor fill many blocks.
+    Stretches with one landmark are put side by side and in the same phase of the sampling, so that
+    most copies of a record meet before any shuffle. Those of a common one fill many blocks.
     """
-    order = ["anchor", "id", "twin", "start"]
+    order = ["landmark", "id", "twin", "start"]
 
     def fill(batches: Batches) -> Batches:
         first_block = TaskContext.get().partitionId() << 32
@@ -158,6 +158,7 @@ def _laid_out(stretches: DataFrame, total: int, size: int, period: int) -> DataF
             symbols, layout = _block(members, period)
             yield pa.record_batch({"block": [block], "values": [symbols], "layout": [layout]})
 
+    total = stretches.selectExpr("zeroifnull(sum(length(text)))").first()[0]
     dealt = stretches.repartitionByRange(total // (BLOCKS_PER_TASK * size) + 1, *order)
     schema = "block long, values binary, layout binary"
     return map_batches(dealt.sortWithinPartitions(*order), fill, schema)
@@ -166,7 +167,7 @@ def _laid_out(stretches: DataFrame, total: int, size: int, period: int) -> DataF
 def _blockfuls(batches: Batches, size: int) -> Iterator[list[dict]]:
     """Sorted stretches in lists of about `size` bytes. Those of a repeated row come only once."""
     members, filled = [], 0
-    for stretch, _ in itertools.groupby(row for batch in batches for row in batch.to_pylist()):
+    for stretch, _ in itertools.groupby(rows_of(batches)):
         members.append(stretch)
         filled += len(stretch["text"])
         if filled >= size:
@@ -180,7 +181,7 @@ def _block(stretches: Sequence[dict], period: int) -> tuple[bytes, bytes]:
     """The packed symbols of some stretches, and for each its position, length, id, twin and start."""
     layout, end = [], 0
     for stretch in stretches:
-        position = end + -(end + stretch["anchor_at"]) % period
+        position = end + -(end + stretch["landmark_at"]) % period
         length = len(stretch["text"])
         layout.append((position, length, stretch["id"], stretch["twin"], stretch["start"]))
         end = position + length + 1
@@ -195,42 +196,38 @@ def _layout(row: dict) -> np.ndarray:
     return np.frombuffer(row["layout"], np.int64).reshape(5, -1)
 
 
-def _origins(layout: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
-    """The id, twin and start in the document of some positions of a block."""
-    placed, _, ids, twins, starts = layout
-    stretch = np.searchsorted(placed, positions, "right") - 1
-    return [ids[stretch], twins[stretch], positions - placed[stretch] + starts[stretch]]
-
-
 def _contenders(row: dict) -> Records:
     """The rank and origin of the block's earliest suffix of each rank. No other can be the first."""
-    (ranks,), layout = unpack(row["values"]), _layout(row)
-    placed, lengths, *origin = layout
-    in_order = np.lexsort(origin[::-1])
+    (ranks,), (placed, lengths, ids, twins, starts) = unpack(row["values"]), _layout(row)
+    in_order = np.lexsort((starts, twins, ids))
     positions = ranges(placed[in_order], lengths[in_order])
-    positions = positions[ranks[positions] > 0]
-    positions = np.sort(positions[np.unique(ranks[positions], return_index=True)[1]])
-    ids, twins, starts = (field.view(np.uint64) for field in _origins(layout, positions))
-    return Records(np.stack([ranks[positions], ids ^ _SIGN, twins, starts]), positions, len(ranks))
+    is_earliest = np.zeros(len(ranks), bool)
+    is_earliest[positions[first_copies([ranks[positions]])]] = True
+
+    room = np.diff(placed[1:], prepend=0, append=len(ranks))
+    ids, twins, shifts = (np.repeat(n.view(np.uint64), room) for n in (ids, twins, starts - placed))
+    origin = [ids ^ _SIGN, twins, shifts + np.arange(len(ranks), dtype=np.uint64)]
+    return Records([ranks, *origin], is_earliest & (ranks > 0))
 
 
-def _is_first(fields: np.ndarray, names: np.ndarray) -> np.ndarray:
+def _is_first(fields: Fields, names: np.ndarray) -> np.ndarray:
     """Whether a suffix begins otherwise than the one before it in the suffix array."""
     place = np.unique(names, return_inverse=True)[1]
-    prefixes = np.zeros(len(names) + 1, fields.dtype)
+    prefixes = np.zeros(len(names) + 1, fields[0].dtype)
     prefixes[place + 1] = fields[0]
     return prefixes[place + 1] != prefixes[place]
 
 
 def _later_runs(row: dict, window: int) -> pa.RecordBatch:
-    (is_first,), layout = unpack(row["values"]), _layout(row)
+    (is_first,), (placed, lengths, ids, twins, starts) = unpack(row["values"]), _layout(row)
     is_later = np.zeros(len(is_first), bool)
-    is_later[ranges(layout[0], layout[1] - window + 1)] = True
+    is_later[ranges(placed, lengths - window + 1)] = True
     is_later &= is_first == 0
     begins, ends = np.flatnonzero(np.diff(is_later, prepend=False)).reshape(-1, 2).T
-    ids, twins, starts = _origins(layout, begins)
-    stops = starts + ends - begins + window - 1
-    return pa.record_batch({"id": ids, "twin": twins, "start": starts, "stop": stops})
+    stretch = np.searchsorted(placed, begins, "right") - 1
+    shifts = (starts - placed)[stretch]
+    spans = {"start": begins + shifts, "stop": ends + shifts + window - 1}
+    return pa.record_batch({"id": ids[stretch], "twin": twins[stretch], **spans})
 
 
 def _cut(batches: Batches) -> Batches:

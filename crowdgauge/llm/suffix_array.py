@@ -13,18 +13,21 @@ from collections.abc import Iterable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crowdgauge.llm.batches import offsets_of
+from crowdgauge.llm.batches import offsets_of, sliding
 from crowdgauge.llm.frames import distilled
-from crowdgauge.llm.record_sort import Records, rank_fields, sort_records, unpack
+from crowdgauge.llm.record_sort import Fields, Records, rank_fields, sort_records, unpack
 from crowdgauge.sources.folders import materialize
 
 # Any two positions both reach the sample, the positions 1 and 2 modulo 3, within so many steps.
 LONGEST_SHIFT = 2
 
+# The recursion ends at prefixes so short that they are hardly wider than the records of a merge.
+SORTED_DIRECTLY = 10
+
 
 def sampling_period(depth: int) -> int:
     """Copies that lie a multiple of this apart in a block are sampled alike on all levels."""
-    return 3 * sampling_period(inner) if (inner := _inner_depth(depth)) else 1
+    return 1 if depth <= SORTED_DIRECTLY else 3 * sampling_period(_inner_depth(depth))
 
 
 def rank_suffixes(text: DataFrame, depth: int, bucket_size: int) -> DataFrame:
@@ -32,73 +35,71 @@ def rank_suffixes(text: DataFrame, depth: int, bucket_size: int) -> DataFrame:
 
     The rank is 0 where the string ends before that.
     """
-    inner = _inner_depth(depth)
-    if not inner:
+    if depth <= SORTED_DIRECTLY:
         return sort_records(text, lambda row: _prefixes(row, depth), bucket_size)
 
-    def rank_sample() -> DataFrame:
+    def with_sample_ranks() -> DataFrame:
         names = materialize(sort_records(text, _sampled_triples, bucket_size))
-        return rank_suffixes(names, inner, bucket_size)
+        ranks = rank_suffixes(names, _inner_depth(depth), bucket_size)
+        return text.join(ranks.withColumnRenamed("values", "sample_ranks"), "block")
 
-    ranked = text.join(distilled(rank_sample).withColumnRenamed("values", "sample_ranks"), "block")
+    ranked = distilled(with_sample_ranks)
     return sort_records(ranked, lambda row: _merge_records(row, depth), bucket_size, _merge)
 
 
 def _inner_depth(depth: int) -> int:
     """How many whole triples lie within `depth` symbols after any shift."""
-    return max(depth - LONGEST_SHIFT, 0) // 3
+    return (depth - LONGEST_SHIFT) // 3
 
 
-def _sample(length: int) -> np.ndarray:
-    """The sampled positions in the order of the reduced text. Each half runs past the end."""
-    return np.concatenate([np.arange(1, length + 1, 3), np.arange(2, length + 1, 3)])
+def _sampled(values: np.ndarray) -> np.ndarray:
+    """The values at the sample, in the order of the reduced text. Each half runs past the end."""
+    padded = np.pad(values, (0, 1))
+    return np.concatenate([padded[1::3], padded[2::3]])
 
 
 def _reaches(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """For each position, and the one after the last, whether `depth` symbols follow in its string."""
-    ends = np.cumsum(np.pad(symbols, (1, depth)) == 0, dtype=np.int32)
-    return ends[depth:] == ends[:-depth]
+    """For each position, whether `depth` symbols follow in its string."""
+    return sliding(np.logical_and, np.pad(symbols > 0, (0, depth - 1)), depth)
 
 
-def _taken(values: np.ndarray, starts: np.ndarray, offsets: Iterable[int]) -> list[np.ndarray]:
-    return [values[offset:][starts] for offset in offsets]
+def _shifted(values: np.ndarray, shifts: Iterable[int]) -> list[np.ndarray]:
+    return [np.pad(values, (0, shift))[shift:] for shift in shifts]
 
 
 def _prefixes(row: dict, depth: int) -> Records:
     (symbols,) = unpack(row["values"])
-    starts = np.flatnonzero(_reaches(symbols, depth))
-    return Records(np.stack(_taken(symbols, starts, range(depth))), starts, len(symbols))
+    return Records(_shifted(symbols, range(depth)), _reaches(symbols, depth))
 
 
 def _sampled_triples(row: dict) -> Records:
-    (symbols,) = unpack(row["values"])
-    sample = _sample(len(symbols))
-    whole = np.flatnonzero(_reaches(symbols, 3)[sample])
-    return Records(np.stack(_taken(symbols, sample[whole], range(3))), whole, len(sample))
+    sources, present = _prefixes(row, 3)
+    return Records([_sampled(source) for source in sources], _sampled(present))
 
 
 def _merge_records(row: dict, depth: int) -> Records:
-    """Per suffix, the sample's rank after each shift (0 for one of the three), then the symbols that
-    a shift can leave uncovered: the first two, and those behind the triples of shift 0."""
+    """Per suffix, the sample's rank after each shift, then the symbols that a shift leaves out.
+
+    One of the three ranks is 0. The symbols are the first two and those behind the triples.
+    """
     (symbols,), (sample_ranks,) = unpack(row["values"]), unpack(row["sample_ranks"])
     ranks = np.zeros(len(symbols) + 1, sample_ranks.dtype)
-    ranks[_sample(len(symbols))] = sample_ranks
-    starts = np.flatnonzero(_reaches(symbols, depth))
-    uncovered = [*range(LONGEST_SHIFT), *range(3 * _inner_depth(depth), depth)]
-    fields = _taken(ranks, starts, range(3)) + _taken(symbols, starts, uncovered)
-    return Records(np.stack(fields), starts, len(symbols))
+    ranks[1::3], ranks[2::3] = np.split(sample_ranks, [len(ranks[1::3])])
+    left_out = [*range(LONGEST_SHIFT), *range(3 * _inner_depth(depth), depth)]
+    sources = _shifted(ranks[:-1], range(3)) + _shifted(symbols, left_out)
+    return Records(sources, _reaches(symbols, depth))
 
 
-def _merge(fields: np.ndarray) -> np.ndarray:
+def _merge(fields: Fields) -> np.ndarray:
     """For each of some `_merge_records`, how many of them are smaller.
 
     Each shift takes two of the three residues into the sample, and so compares those. One of the
     two counts the smaller suffixes of both; the other will count its own under its second shift.
     """
-    ranks, leading, trailing = np.split(fields, [3, 3 + LONGEST_SHIFT])
-    smaller = np.zeros(fields.shape[1], np.intp)
+    ranks, leading, trailing = fields[:3], fields[3:], fields[3 + LONGEST_SHIFT :]
+    smaller = np.zeros(len(fields[0]), np.intp)
     for shift in range(3):
-        members = np.flatnonzero(ranks[shift])
+        members = np.flatnonzero(ranks[shift] > 0)
         key = [*leading[:shift], ranks[shift], *trailing[shift:]]
         place = rank_fields([field[members] for field in key])
         counts_both = ranks[(shift + 1) % 3][members] > 0
