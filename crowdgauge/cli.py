@@ -21,6 +21,7 @@ from crowdgauge.operators.logs import normalize_readings, registered_readings
 from crowdgauge.plans.live import LOOKBACK
 from crowdgauge.queries.catalog import QUERIES
 from crowdgauge.session import get_session
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.log_files import scan_weekly_logs
 from crowdgauge.sources.releases import publish, publish_table
@@ -40,7 +41,6 @@ FOLDER_JOBS = {
     "import-logs": logs.import_logs,
     "reload-logs": logs.reload_logs,
     "prepare": history.prepare,
-    "refresh": history.refresh_weeks,
     "upsert": history.upsert_readings,
     "merge-feeds": history.merge_feeds,
     "rebuild-statistics": statistics.rebuild_statistics,
@@ -55,8 +55,8 @@ PLAIN_STREAMS = {
     "board": live.stream_live_board,
     "daily": live.stream_daily_peak_mean,
 }
-STREAMS_WITH_TABLES = ("collect", "deviation", "refresh")
-SNAPSHOT_STREAMS = ("collect", "sessions")
+STREAMS_WITH_TABLES = ("collect", "deviation", "refresh", "pages")
+SNAPSHOT_STREAMS = ("collect", "sessions", "pages")
 NEED_AS_OF = ("live", "trends", "deviation")
 
 
@@ -75,6 +75,7 @@ def _page_request(args: Arguments) -> pages.PageRequest:
         since=args.since,
         periods=args.period,
         picked_months=args.picked_months,
+        centre_id=args.centre,
     )
 
 
@@ -82,6 +83,10 @@ def _run_folder_job(spark: SparkSession, args: Arguments) -> None:
     FOLDER_JOBS[args.command](spark, args.input, args.output)
 
 
+def _run_refresh(spark: SparkSession, args: Arguments) -> None:
+    history.refresh_weeks(spark, args.input, args.output, args.file_rows)
+
+
 def _run_slot_statistics(spark: SparkSession, args: Arguments) -> None:
     logs.slot_statistics(spark, args.input, args.output, args.weeks, _weekdays(args), args.place)
 
@@ -91,7 +96,12 @@ def _run_heatmap(spark: SparkSession, args: Arguments) -> None:
 
 
 def _run_compact(spark: SparkSession, args: Arguments) -> None:
-    history.compact(history.raw_table(spark, args.table), args.weeks)
+    history.compact(history.raw_table(spark, args.store), args.weeks)
+
+
+def _run_obsolete_files(spark: SparkSession, args: Arguments) -> None:
+    for path in Store(spark, args.store).obsolete_files(args.keep_versions):
+        print(path)
 
 
 def _run_page(spark: SparkSession, args: Arguments) -> None:
@@ -125,6 +135,10 @@ def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
         case "refresh":
             refresh.store_history(table("readings"), args.output)
             return refresh.stream_refresh(stream, args.output, args.every)
+        case "pages":
+            refresh.store_history(table("readings"), args.output)
+            places, hours = table("places"), table("opening_hours")
+            return refresh.stream_pages(stream, places, hours, args.output, args.every)
         case name:
             return PLAIN_STREAMS[name](stream, args.output, args.every)
 
@@ -180,6 +194,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in FOLDER_JOBS.items():
         add(name, _run_folder_job, _summary(job))
 
+    refresh_job = add("refresh", _run_refresh, _summary(history.refresh_weeks))
+    refresh_job.add_argument("--file-rows", type=int, help="first run: the most rows in one file")
+
     slot_statistics = add("slot-statistics", _run_slot_statistics, _summary(logs.slot_statistics))
     _add_week_range(slot_statistics)
     _add_selectors(slot_statistics)
@@ -187,12 +204,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     compact = commands.add_parser("compact", help=_summary(history.compact))
     compact.set_defaults(run=_run_compact)
-    compact.add_argument("table", help="the folder of the weekly table")
+    compact.add_argument("store", help="the folder that holds the weekly table")
     _add_week_range(compact)
 
+    obsolete = commands.add_parser("obsolete-files", help="List a store's files that may be removed.")
+    obsolete.set_defaults(run=_run_obsolete_files)
+    obsolete.add_argument("store", help="a job's output folder")
+    obsolete.add_argument("--keep-versions", type=int, required=True, help="those still being read")
+
     page = add("page", _run_page, "Publish the tables of a dashboard page.", [*pages.PAGE_OPTIONS])
     _add_selectors(page)
     _add_baseline_options(page)
+    page.add_argument("--centre", type=int, help="the id of one centre; default: all centres")
     source = page.add_mutually_exclusive_group()
     source.add_argument("--store", help="a job's output folder, to read instead of the readings")
     source.add_argument("--logs", help="a log folder, to read instead of the readings")

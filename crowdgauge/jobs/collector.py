@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from crowdgauge.operators import collector
 from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, WALL_CLOCK, columns
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.log_writer import append_log_lines
 from crowdgauge.sources.releases import publish_table
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, weekly_table
 from crowdgauge.sources.tables import read_tables
 
 INPUTS = ("snapshots", "places", "opening_hours")
@@ -22,22 +23,25 @@ COLLECTED = columns(
 )
 
 
-def collected_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def collected_table(store: Store) -> PartitionedTable:
     """The weekly table of accepted readings, shared by the batch job and the stream."""
-    return weekly_table(spark, f"{output_dir}/readings", COLLECTED, key=("place_id", "seq"))
+    return weekly_table(store, HISTORY_TABLE, COLLECTED, key=("place_id", "seq"))
 
 
 def append_accepted(
     table: PartitionedTable, snapshots: DataFrame, places: DataFrame, opening_hours: DataFrame
 ) -> None:
-    """Append the readings of the accepted snapshots, except those that are stored already."""
+    """Append the readings of the accepted snapshots, except those that are stored already.
+
+    New polls open no stored file. One that is delivered again opens those around its own `seq`.
+    """
     accepted = collector.accepted_readings(snapshots, places, opening_hours)
-    table.append_new(accepted, table.partitions_of(snapshots) if table.partitions() else [])
+    table.append(table.unseen(accepted, snapshots))
 
 
 def collect_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Append the readings of landed responses to a weekly table, each only once."""
-    table = collected_table(spark, output_dir)
+    table = collected_table(Store(spark, output_dir))
     append_accepted(table, *read_tables(spark, input_dir, *INPUTS))
     return table.read()
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdgauge.jobs.levels import level_changes, levels_table
 from crowdgauge.operators import merging
 from crowdgauge.operators.readings import (
     clamp_negatives,
@@ -13,11 +17,13 @@ from crowdgauge.operators.readings import (
     prepare_readings,
 )
 from crowdgauge.schemas import READINGS, WEEK
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.commits import Store
+from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, open_table, weekly_table
 from crowdgauge.sources.tables import read_table, read_tables
 from crowdgauge.sources.week_range import ALL_WEEKS, WeekRange
 
 FEED_INPUTS = ("readings", "snapshots", "weekly_logs", "places")
+SMALLEST_FILE_ROWS = 1000
 
 
 def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -26,7 +32,7 @@ def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     The table keeps each slot's `seq`, so the last arrival wins in whichever run it comes.
     """
     prepared = prepare_readings(read_table(spark, input_dir, "readings"))
-    table = weekly_table(spark, f"{output_dir}/readings", prepared.drop(*WEEK).schema)
+    table = weekly_table(Store(spark, output_dir), HISTORY_TABLE, prepared.drop(*WEEK).schema)
     table.merge(prepared, lambda stored, new: dedup_keep_last(stored.unionByName(new)))
     return table.read().select(*prepared.columns).drop("seq")
 
@@ -37,27 +43,45 @@ def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     The table keeps each feed's last count too, so that feeds can be added in any number of runs.
     """
     merged = merging.merge_feeds(merging.feed_counts(*read_tables(spark, input_dir, *FEED_INPUTS)))
-    table = weekly_table(spark, f"{output_dir}/readings", merged.schema)
+    table = weekly_table(Store(spark, output_dir), HISTORY_TABLE, merged.schema)
     table.merge(merged, lambda stored, new: merging.merge_feeds(merging.last_per_feed(stored, new)))
     return table.read().drop(*WEEK, *merging.FEEDS)
 
 
-def refresh_weeks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def refresh_weeks(
+    spark: SparkSession, input_dir: str, output_dir: str, file_rows: int | None = None
+) -> DataFrame:
     """Replace, whole, each place's stored weeks that occur in the re-read `fresh_readings`.
 
-    The first run stores `readings` beforehand. The table has one clamped row per slot, with its
-    `origin`: 'stored' or 'fresh'.
+    The first run stores `readings` beforehand; see `store_weeks` and `replace_reread_weeks`.
+    """
+    store = Store(spark, output_dir)
+    store_weeks(store, read_table(spark, input_dir, "readings"), file_rows)
+    replace_reread_weeks(store, read_table(spark, input_dir, "fresh_readings"))
+    return open_table(store).read().drop(*WEEK)
+
+
+def store_weeks(store: Store, readings: DataFrame, file_rows: int | None = None) -> None:
+    """Store a history by week, unless the store has one.
+
+    The table has one clamped row per slot, with its `origin`: 'stored' or 'fresh'. A week's files
+    each hold a range of places, so the fewer `file_rows`, the less a page for one place reads.
     """
+    _load(store, _with_origin(readings, "stored"), file_rows)
+
 
-    def slots(name: str, origin: str) -> DataFrame:
-        latest = latest_per_slot(read_table(spark, input_dir, name)).drop("seq")
-        return clamp_negatives(latest).withColumn("origin", F.lit(origin))
+def file_rows_for_pages(readings: DataFrame) -> int:
+    """A size of files for a history that mostly serves single places: the root of its rows.
+
+    As the history grows, files become larger and yet a page reads an ever smaller share of them.
+    """
+    return max(math.isqrt(readings.count()), SMALLEST_FILE_ROWS)
 
-    history, fresh = slots("readings", "stored"), slots("fresh_readings", "fresh")
-    table = weekly_table(spark, f"{output_dir}/readings", history.schema)
-    table.initialize(history)
-    table.rewrite(table.partitions_of(fresh), lambda stored: merging.refresh_tail(stored, fresh))
-    return table.read().drop(*WEEK)
+
+def replace_reread_weeks(store: Store, fresh: DataFrame) -> None:
+    """Replace each place's weeks that occur in `fresh`, all at once. No other week is written."""
+    slots = _with_origin(fresh, "fresh")
+    _rewrite(store, fresh, lambda stored: merging.refresh_tail(stored, slots))
 
 
 def upsert_readings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -66,24 +90,44 @@ def upsert_readings(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     The first run stores `readings` beforehand. Counters are kept as they came.
     """
     readings, fresh = read_tables(spark, input_dir, "readings", "fresh_readings")
-    history = latest_per_slot(readings).drop("seq").withColumn("action", F.lit("kept"))
-    slots = latest_per_slot(fresh)
-    table = weekly_table(spark, f"{output_dir}/readings", history.schema)
-    table.initialize(history)
-    table.rewrite(table.partitions_of(fresh), lambda stored: merging.upsert(stored, slots))
-    return table.read().drop(*WEEK)
+    store = Store(spark, output_dir)
+    _load(store, latest_per_slot(readings).drop("seq").withColumn("action", F.lit("kept")))
+    _rewrite(store, fresh, lambda stored: merging.upsert(stored, latest_per_slot(fresh)))
+    return open_table(store).read().drop(*WEEK)
+
+
+def _with_origin(readings: DataFrame, origin: str) -> DataFrame:
+    slots = clamp_negatives(latest_per_slot(readings).drop("seq"))
+    return slots.withColumn("origin", F.lit(origin))
+
+
+def _load(store: Store, slots: DataFrame, file_rows: int | None = None) -> None:
+    """Give a store without a history these rows, and their levels."""
+    table = weekly_table(store, HISTORY_TABLE, slots.schema, file_rows=file_rows)
+    if not table.exists():
+        with store.change():
+            table.append(slots)
+            levels_table(store, file_rows).add(level_changes(table.read([]), table.read()))
+
+
+def _rewrite(store: Store, fresh: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Change the weeks that occur in `fresh`, and the levels with them."""
+    table = weekly_table(store, HISTORY_TABLE, open_table(store).schema)
+    if weeks := table.partitions_of(fresh):
+        with store.change():
+            before = table.read(weeks)
+            table.rewrite(weeks, change)
+            levels_table(store).add(level_changes(before, table.read(weeks)))
 
 
-def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
+def raw_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """A weekly table of readings as they arrived, which collectors append to."""
-    return weekly_table(spark, path, READINGS)
+    return weekly_table(Store(spark, folder), HISTORY_TABLE, READINGS)
 
 
 def compact(table: PartitionedTable, week_range: WeekRange = ALL_WEEKS) -> None:
-    """Rewrite weeks of a `raw_table` into few files, keeping the last row per place and time."""
-    table.finish_interrupted()
-    weeks = week_range.choose(table.partitions())
-    table.rewrite(weeks, lambda stored: dedup_keep_last(stored.drop(*WEEK)))
+    """Rewrite weeks of raw readings into few files, keeping the last row per place and time."""
+    table.rewrite(week_range.choose(table.partitions()), dedup_keep_last)
 
 
 def week_figures(stored: DataFrame) -> DataFrame:

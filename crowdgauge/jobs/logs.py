@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from crowdgauge.schemas import (
     WEEK,
     columns,
 )
-from crowdgauge.sources.folders import materialize
+from crowdgauge.session import side_by_side
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.log_files import (
     files_of_weeks,
     list_log_files,
@@ -32,7 +32,7 @@ from crowdgauge.sources.log_files import (
 )
 from crowdgauge.sources.log_format import line_fault
 from crowdgauge.sources.releases import current_release, publish_table, read_published
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, weekly_table
 from crowdgauge.sources.week_range import ALL_WEEKS, Week, WeekRange
 
 IMPORTED = columns(
@@ -45,7 +45,7 @@ IMPORTED = columns(
 
 def imported_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The weekly table that `import_logs` and `reload_logs` keep."""
-    return weekly_table(spark, f"{output_dir}/readings", IMPORTED, key=(*LOGGED_PLACE, "ts"))
+    return weekly_table(Store(spark, output_dir), HISTORY_TABLE, IMPORTED, (*LOGGED_PLACE, "ts"))
 
 
 def quarantine_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -58,15 +58,16 @@ def import_logs(spark: SparkSession, log_dir: str, output_dir: str) -> DataFrame
 
     Stored readings of other centres and times stay, so folders can be imported one after another.
     """
-    files = materialize(list_log_files(spark, log_dir, strays=True))
+    files = list_log_files(spark, log_dir, strays=True)
     lines = scan_weekly_logs(spark, log_dir, files)
     is_faulty = line_fault(F.col("file_name"), F.col("line_text")).isNotNull()
     table, readings = imported_table(spark, output_dir), logs.normalize_readings(lines)
     # The two outputs don't depend on each other, and the few rejects would leave most cores idle.
-    with ThreadPoolExecutor(1) as beside:
-        done = beside.submit(lambda: quarantine_rejects(number_lines(lines, is_faulty), output_dir))
-        table.merge(readings, logs.merge_imports)
-        done.result()
+    side_by_side(
+        spark,
+        lambda: quarantine_rejects(number_lines(lines, is_faulty), output_dir),
+        lambda: table.merge(readings, logs.merge_imports),
+    )
     return table.read().select(*readings.columns).drop("file_name")
 
 
@@ -76,10 +77,10 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
     Only the files of a centre's changed weeks are opened, and those weeks are returned. The list of
     loaded files is taken before reading and saved after writing, so a file that grows meanwhile, or
     a load that fails, is picked up by the next one. Files that have left the folder keep their
-    rows, and so does a week in which no readable line of any centre is left.
+    rows. A week in which no readable line of any centre is left disappears.
     """
     ledger = f"{output_dir}/loaded"
-    present = changed = materialize(list_log_files(spark, log_dir))
+    present = changed = list_log_files(spark, log_dir)
     if current_release(spark, ledger):
         changed = present.join(read_published(spark, ledger)["files"], present.columns, "left_anti")
     weeks = weeks_of(changed)
@@ -114,7 +115,6 @@ def summarize_weeks(imported: DataFrame) -> DataFrame:
 def _logged_series(spark: SparkSession, log_dir: str, week_range: WeekRange) -> DataFrame:
     files = list_log_files(spark, log_dir)
     if week_range != ALL_WEEKS:
-        files = materialize(files)
         files = files_of_weeks(files, week_range.choose(weeks_of(files)))
     readings = logs.normalize_readings(scan_weekly_logs(spark, log_dir, files))
     return usable_counts(readings).select(*LOGGED_PLACE, "ts", "occupancy")

@@ -8,14 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge.jobs.kept_reports import KeptReports
+from crowdgauge.jobs.levels import levels_table
+from crowdgauge.operators import charts
 from crowdgauge.operators.filters import places_named
 from crowdgauge.operators.logs import registered_readings
 from crowdgauge.plans import live, statistics
-from crowdgauge.sources.folders import SharedPath
-from crowdgauge.sources.store import weekly_table
-from crowdgauge.sources.tables import INPUT_TABLES, read_table
+from crowdgauge.sources.commits import Store
+from crowdgauge.sources.store import open_table
+from crowdgauge.sources.tables import read_table
 
-# The choices that each page offers, beside that of places.
+Tables = dict[str, DataFrame]
+
+# The choices that each page offers, beside those of centre and places.
 PAGE_OPTIONS = {
     "live": ("as_of", "lookback", "weekdays"),
     "comparison": ("years", "picked_months"),
@@ -25,13 +30,15 @@ PAGE_OPTIONS = {
     "trends": ("as_of",),
 }
 
+_PAGES_OF_MEANS = {"comparison": statistics.COMPARISON_REPORTS, "seasons": statistics.SEASON_REPORTS}
+
 
 @dataclass(frozen=True)
 class PageRequest:
     """A page and the user's choices on it. A choice that the page doesn't offer is refused.
 
-    `places` are exact names, in any centre. `as_of` is the time taken as now, `lookback` counts
-    weeks, and `picked_months` cross-filters by the table `month_picks`.
+    `places` are exact names, in any centre unless `centre_id` names one. `as_of` is the time taken
+    as now, `lookback` counts weeks, and `picked_months` cross-filters by the table `month_picks`.
     """
 
     page: str
@@ -43,49 +50,101 @@ class PageRequest:
     since: int | None = None
     periods: Collection[str] | None = None
     picked_months: bool | None = None
+    centre_id: int | None = None
 
     def __post_init__(self) -> None:
         if self.page not in PAGE_OPTIONS:
             raise ValueError(f"page must be one of {tuple(PAGE_OPTIONS)}, not {self.page!r}")
+        if isinstance(self.places, str):
+            raise ValueError(f"places must be a collection of names, not {self.places!r}")
         offered = PAGE_OPTIONS[self.page]
         for name, choice in asdict(self).items():
-            if choice is not None and name not in ("page", "places", *offered):
+            if choice is not None and name not in ("page", "places", "centre_id", *offered):
                 raise ValueError(f"the {self.page} page offers no choice of {name}")
         if "as_of" in offered and self.as_of is None:
             raise ValueError(f"the {self.page} page needs as_of")
 
+    @property
+    def shows_whole_history(self) -> bool:
+        return all(getattr(self, name) is None for name in PAGE_OPTIONS[self.page])
 
-def stored_readings(spark: SparkSession, store_dir: str, places: DataFrame) -> DataFrame:
-    """The weekly table that a job keeps in `store_dir`, as readings that every page accepts.
-
-    The partition columns stay, so that a range of time reads only its own weeks. A table of logs
-    names its places, which are looked up in `places`.
-    """
-    path = SharedPath(spark, f"{store_dir}/readings")
-    if path.exists() and not path.glob("iso_year=*"):
-        return weekly_table(spark, str(path), INPUT_TABLES["readings"]).read()
-    stored = spark.read.parquet(str(path))
-    return stored if "place_id" in stored.columns else registered_readings(stored, places)
+    def chosen(self, places: DataFrame) -> DataFrame | None:
+        """The places to show. None stands for all, registered or not."""
+        if self.places is None and self.centre_id is None:
+            return None
+        return places_named(places, self.places, self.centre_id)
 
 
-def serve_page(
-    spark: SparkSession, store_dir: str, tables_dir: str, request: PageRequest
-) -> dict[str, DataFrame]:
-    """A page's tables from the weekly table as it is now. `tables_dir` holds `places`."""
-    readings = stored_readings(spark, store_dir, read_table(spark, tables_dir, "places"))
-    return page_tables(readings, tables_dir, request)
+class PageReader:
+    """Serves pages from a job's output folder as it is now, whatever is committed there later.
 
+    `tables_dir` holds `places`. A request opens only the files that can hold its places.
+    """
 
-def page_tables(readings: DataFrame, tables_dir: str, request: PageRequest) -> dict[str, DataFrame]:
+    def __init__(self, spark: SparkSession, store_dir: str, tables_dir: str) -> None:
+        self._store, self._tables_dir = Store(spark, store_dir), tables_dir
+        self._history = open_table(self._store)
+        self._kept = KeptReports(self._store) if KeptReports.are_in(self._store) else None
+        self._places = read_table(spark, tables_dir, "places")
+
+    def readings(self, chosen: DataFrame | None = None) -> DataFrame:
+        """At least the readings of the `chosen` places, in a form that every page accepts.
+
+        The partition columns stay, so that a range of time reads only its own weeks. A table of logs
+        names its places, which are looked up.
+        """
+        stored = self._history.of_places(chosen)
+        if self._kept:
+            return self._kept.history.resolve(stored).drop("seq", "streamed")
+        return stored if "place_id" in stored.columns else registered_readings(stored, self._places)
+
+    def page(self, request: PageRequest) -> Tables:
+        """A page's tables by name: from those that the store keeps, or else from its history."""
+        chosen = request.chosen(self._places)
+        if request.page == "live":
+            return self._live_page(request, chosen)
+        # A choice of years or periods changes what is an outlier, so it needs the readings.
+        if self._kept and request.shows_whole_history:
+            if tables := _kept_page(self._kept, request.page, chosen):
+                return tables
+        return _statistics_page(self.readings(chosen), self._tables_dir, request, chosen)
+
+    def _live_page(self, request: PageRequest, chosen: DataFrame | None) -> Tables:
+        places, levels = self._places, levels_table(self._store)
+        ceilings = charts.ceiling_of_levels(levels.of_places(chosen)) if levels.table.exists() else None
+        centres = None if chosen is None else places.join(chosen, "centre_id", "left_semi")
+        return _live_page(self.readings(centres), places, request, chosen, ceilings)
+
+
+def serve_page(spark: SparkSession, store_dir: str, tables_dir: str, request: PageRequest) -> Tables:
+    """A page's tables from a job's output folder as it is now. `tables_dir` holds `places`."""
+    return PageReader(spark, store_dir, tables_dir).page(request)
+
+
+def page_tables(readings: DataFrame, tables_dir: str, request: PageRequest) -> Tables:
     """A page's tables by name. Places are chosen before anything is computed."""
-    spark, years, chosen = readings.sparkSession, request.years, None
-    if request.places is not None:
-        chosen = places_named(read_table(spark, tables_dir, "places"), request.places)
+    places = read_table(readings.sparkSession, tables_dir, "places")
+    if request.page == "live":
+        return _live_page(readings, places, request, request.chosen(places))
+    return _statistics_page(readings, tables_dir, request, request.chosen(places))
+
+
+def _live_page(
+    readings: DataFrame,
+    places: DataFrame,
+    request: PageRequest,
+    chosen: DataFrame | None,
+    ceilings: DataFrame | None = None,
+) -> Tables:
+    weeks = live.LOOKBACK if request.lookback is None else request.lookback
+    return live.live_page(readings, places, request.as_of, weeks, request.weekdays, chosen, ceilings)
+
+
+def _statistics_page(
+    readings: DataFrame, tables_dir: str, request: PageRequest, chosen: DataFrame | None
+) -> Tables:
+    spark, years = readings.sparkSession, request.years
     match request.page:
-        case "live":
-            places = read_table(spark, tables_dir, "places")
-            weeks = live.LOOKBACK if request.lookback is None else request.lookback
-            return live.live_page(readings, places, request.as_of, weeks, request.weekdays, chosen)
         case "comparison":
             picks = read_table(spark, tables_dir, "month_picks") if request.picked_months else None
             page = statistics.temporal_comparison(readings, years, picks, chosen=chosen)
@@ -100,3 +159,17 @@ def page_tables(readings: DataFrame, tables_dir: str, request: PageRequest) -> d
             trend = statistics.trends_overview(readings, request.as_of, chosen=chosen)
             return {"monthly_trend": trend}
     return page.tables()
+
+
+def _kept_page(kept: KeptReports, page: str, chosen: DataFrame | None) -> Tables | None:
+    """A page over the whole history without reading that, if all its reports are kept."""
+    if page == "annual":
+        axes = charts.padded_peak(kept.levels.of_places(chosen))
+        return statistics.annual_page(kept.daily(chosen), axes).tables()
+    names = {tuple(groups): name for name, groups in kept.reports.items()}
+    wanted = _PAGES_OF_MEANS.get(page)
+    if not wanted or not set(wanted.values()) <= set(names):
+        return None
+    means = kept.means(chosen)
+    tables = {name: means[names[groups]].drop("n_readings") for name, groups in wanted.items()}
+    return statistics.with_slot_matrix(tables) if page == "comparison" else tables

@@ -9,10 +9,11 @@ from crowdgauge.operators import gaps, sketches, stable_cleaning
 from crowdgauge.operators.merging import refresh_tail, union_weeks
 from crowdgauge.operators.readings import latest_per_slot, slot_series
 from crowdgauge.plans.statistics import statistics_tables
-from crowdgauge.schemas import PLACE, WEEK
+from crowdgauge.schemas import BIGINT, PLACE, WEEK, columns
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.releases import publish_table
-from crowdgauge.sources.store import PartitionedTable, content_id
+from crowdgauge.sources.store import PartitionedTable
 from crowdgauge.sources.tables import read_table, read_tables
 
 
@@ -54,21 +55,35 @@ def clean_until_stable(spark: SparkSession, input_dir: str, output_dir: str) ->
 def update_ceilings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Add new readings to a quantile sketch per place and week, and return all ceilings.
 
-    A run needs only the readings that arrived since the last one, however late they are. An input
-    that was added before changes nothing, but inputs that merely overlap count those rows twice.
+    Each `seq` is added once, however inputs overlap and in whatever order they come. Of a table that
+    has merely grown, only the rows beyond the highest `seq` so far are read.
     """
-    readings = read_table(spark, input_dir, "readings")
-    summaries = materialize(sketches.weekly_summaries(readings))
-    table = PartitionedTable(
-        spark,
-        f"{output_dir}/weekly_summaries",
-        summaries.drop(*WEEK).schema,
-        key=PLACE,
-        partitioning={name: F.col(name) for name in WEEK},
-    )
-    table.rewrite(
-        table.partitions_of(summaries),
-        lambda stored: sketches.merge_summaries(stored.unionByName(summaries)),
-        content_id(readings),
-    )
+    readings, store = read_table(spark, input_dir, "readings"), Store(spark, output_dir)
+    added = PartitionedTable(store, "added", columns(seq=BIGINT), ("seq",), {})
+    new = added.unseen(_beyond_mark(readings, store.notes.get("mark")))
+    summaries = materialize(sketches.weekly_summaries(new))
+    by_week = {name: F.col(name) for name in WEEK}
+    table = PartitionedTable(store, "weekly_summaries", summaries.drop(*WEEK).schema, PLACE, by_week)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return sketches.merge_summaries(stored.unionByName(summaries))
+
+    n_rows, highest = new.select(F.count("*"), F.max("seq")).first()
+    if n_rows:
+        with store.change():
+            table.rewrite(table.partitions_of(summaries), merged)
+            added.append(new)
+            mark = store.notes.get("mark", {"seq": highest, "n_rows": 0})
+            store.notes["mark"] = {"seq": max(mark["seq"], highest), "n_rows": mark["n_rows"] + n_rows}
     return sketches.ceiling_from_summaries(table.read())
+
+
+def _beyond_mark(readings: DataFrame, mark: dict | None) -> DataFrame:
+    """The rows above the high-water mark if the others are those added so far, else all.
+
+    They are taken to be if they include the mark and are as many, which Parquet's footers tell.
+    """
+    if mark is None or readings.where(F.col("seq") == mark["seq"]).isEmpty():
+        return readings
+    beyond = readings.where(F.col("seq") > mark["seq"])
+    return beyond if readings.count() - beyond.count() == mark["n_rows"] else readings

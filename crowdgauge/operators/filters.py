@@ -27,9 +27,12 @@ def select_places(rows: DataFrame, names: Collection[str] | None) -> DataFrame:
     return rows if names is None else rows.where(F.col("place").isin(list(names)))
 
 
-def places_named(places: DataFrame, names: Collection[str]) -> DataFrame:
-    """The places of some names, stored so that Spark sees how few they are when it joins them."""
-    return materialize(select_places(places, names))
+def places_named(
+    places: DataFrame, names: Collection[str] | None, centre_id: int | None = None
+) -> DataFrame:
+    """The places of some names in one centre or in all, stored so that Spark sees how few they are."""
+    within = places if centre_id is None else places.where(F.col("centre_id") == centre_id)
+    return materialize(select_places(within, names))
 
 
 def filter_places(rows: DataFrame, chosen: DataFrame | None) -> DataFrame:

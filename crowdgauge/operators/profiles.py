@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.rounding import rounded_mean
@@ -100,7 +100,12 @@ def slot_mean_median(series: DataFrame, keys: Sequence[str] = PLACE) -> DataFram
 
 
 def stacked_means(series: DataFrame, reports: Reports) -> DataFrame:
-    """Several groupings in one pass: `(place_id, report, <all group columns>, people)`.
+    """The rounded mean, as `people`, of several groupings in one pass; see `stacked`."""
+    return stacked(series, reports, rounded_mean("occupancy").alias("people"))
+
+
+def stacked(series: DataFrame, reports: Reports, *figures: Column) -> DataFrame:
+    """Several groupings in one pass: `(place_id, report, <all group columns>, <figures>)`.
 
     `reports` maps a name to its calendar columns; a column that a report doesn't use is null in
     its rows. Reports by slot leave out minutes 15 and 45, like `slot_profile`.
@@ -110,15 +115,17 @@ def stacked_means(series: DataFrame, reports: Reports) -> DataFrame:
     def set_id(columns: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(groups)) if name not in columns)
 
+    if len(set(map(set_id, reports.values()))) < len(reports):
+        raise ValueError(f"two reports have the same columns: {reports}")
     names = [F.when(F.grouping_id() == set_id(columns), name) for name, columns in reports.items()]
-    stacked = (
+    rows = (
         with_calendar(series, *groups)
         .groupingSets([["place_id", *columns] for columns in reports.values()], "place_id", *groups)
-        .agg(F.coalesce(*names).alias("report"), rounded_mean("occupancy").alias("people"))
+        .agg(F.coalesce(*names).alias("report"), *figures)
     )
     if "slot" in groups:
-        stacked = stacked.where(F.col("slot").isNull() | ~is_off_half_hour(F.col("slot")))
-    return stacked.select("place_id", "report", *groups, "people")
+        rows = rows.where(F.col("slot").isNull() | ~is_off_half_hour(F.col("slot")))
+    return rows.select("place_id", "report", *groups, *rows.columns[-len(figures) :])
 
 
 def split_reports(stacked: DataFrame, reports: Reports) -> dict[str, DataFrame]:

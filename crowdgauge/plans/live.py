@@ -35,11 +35,16 @@ def day_curve(
     as_of: datetime,
     weekdays: Collection[int] | None = None,
     chosen: DataFrame | None = None,
+    ceilings: DataFrame | None = None,
 ) -> DataFrame:
-    """This week's uncleaned readings, with a chart `ceiling` from the place's whole history."""
+    """This week's uncleaned readings, with a chart `ceiling` from the place's whole history.
+
+    Where `ceilings` are kept, passing them saves the pass over that history.
+    """
     readings = filter_places(readings, chosen)
     current = with_calendar(week_so_far(filter_weekday(readings, weekdays), as_of), "dow")
-    scaled = current.join(robust_ceiling(slot_series(readings)), "place_id")
+    ceilings = robust_ceiling(slot_series(readings)) if ceilings is None else ceilings
+    scaled = current.join(ceilings, "place_id")
     return scaled.select("place_id", "ts", "dow", "occupancy", "ceiling")
 
 
@@ -87,14 +92,15 @@ def live_page(
     weeks: int = LOOKBACK,
     weekdays: Collection[int] | None = None,
     chosen: DataFrame | None = None,
+    ceilings: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The page's tables by name. Only the ceiling of `day_curve` needs more than its own weeks."""
+    """The page's tables by name. With `ceilings` given, they read only their own weeks."""
     own = filter_weekday(filter_places(readings, chosen), weekdays)
     return {
         "current": week_so_far(own, as_of).select("place_id", "ts", "occupancy"),
         "baseline": baseline.baseline_profile(own, as_of, weeks),
         "comparison": current_vs_baseline(readings, places, as_of, weeks, weekdays, chosen=chosen),
-        "day_curve": day_curve(readings, as_of, weekdays, chosen),
+        "day_curve": day_curve(readings, as_of, weekdays, chosen, ceilings),
     }
 
 

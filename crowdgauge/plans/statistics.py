@@ -115,13 +115,17 @@ def temporal_comparison(
         stacked = union_weeks(profiles.stacked_means(cleaned, MONTH_REPORT), picked)
 
     def split(combined: DataFrame) -> dict[str, DataFrame]:
-        tables = profiles.split_reports(combined, COMPARISON_REPORTS)
-        return tables | {"slot_matrix": weekday_slot_matrix(tables["slot"])}
+        return with_slot_matrix(profiles.split_reports(combined, COMPARISON_REPORTS))
 
     columns = ("place_id", "report", "year", "month", "dow", "period", "slot", "people")
     return Page(stacked.select(*columns), split)
 
 
+def with_slot_matrix(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The comparison page's tables, from its reports by name."""
+    return tables | {"slot_matrix": weekday_slot_matrix(tables["slot"])}
+
+
 def season_overview(
     readings: DataFrame, years: Collection[int] | None = None, chosen: DataFrame | None = None
 ) -> Page:
@@ -179,6 +183,11 @@ def annual_overview(
 ) -> Page:
     """Daily peak and mean, weekly level and trend line, for some years or those from `since` on."""
     daily, axes = annual_days(filters.filter_places(readings, chosen), years, since, periods)
+    return annual_page(daily, axes, basis, x)
+
+
+def annual_page(daily: DataFrame, axes: DataFrame, basis: str = "blend", x: str = "ordinal") -> Page:
+    """`annual_overview` from the two tables of `annual_days`."""
     weekly = trend.weekly_trend(trend.weekly_level(daily, basis), x).join(axes, "place_id")
     week_columns = ("week_level", "week_date", "trend", "slope")
 

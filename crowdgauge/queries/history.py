@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.timeparts import lookback_start, slot_timestamp
 from crowdgauge.jobs import history, statistics
-from crowdgauge.jobs.pages import PageRequest, serve_page
+from crowdgauge.jobs.pages import PageReader, PageRequest, serve_page
 from crowdgauge.operators import merging
 from crowdgauge.queries.settings import BATCHES
 from crowdgauge.schemas import WEEK
 from crowdgauge.sources.arrivals import arrival_batches
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize, scratch_folder
 from crowdgauge.sources.store import write_weekly_partitions
 from crowdgauge.sources.tables import read_table, read_tables
@@ -66,6 +67,30 @@ def serve_pages_from_store(
     )
 
 
+def serve_place_during_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's days for readers who open the store before, during and after a refresh.
+
+    The first attempt at the refresh writes all its files and stops short of its commit.
+    """
+    readings, fresh, places = read_tables(spark, data_dir, "readings", "fresh_readings", "places")
+    store_dir = scratch_folder(spark, "history")
+    writer = Store(spark, store_dir)
+    history.store_weeks(writer, readings, history.file_rows_for_pages(readings))
+
+    def days(name: str, reader: PageReader) -> DataFrame:
+        return reader.page(PageRequest("annual"))["daily"].withColumn("reader", F.lit(name))
+
+    early_reader = PageReader(spark, store_dir, data_dir)
+    with writer.change():
+        history.replace_reread_weeks(writer, fresh)
+        during = days("during", PageReader(spark, store_dir, data_dir))
+        writer.abandon()
+    history.replace_reread_weeks(Store(spark, store_dir), fresh)
+    after = days("after", PageReader(spark, store_dir, data_dir))
+    seen = merging.union_weeks(days("before", early_reader), during, after).join(places, "place_id")
+    return seen.select("reader", "place_id", "date", "centre_id", "place", "peak", "mean")
+
+
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh would add, change and remove."""
     return merging.refresh_changes(*read_tables(spark, data_dir, "readings", "fresh_readings"))

@@ -3,6 +3,7 @@
 from crowdgauge.queries.shared_sql import (
     CALENDAR,
     CLAMPED,
+    CLEANED,
     EXACT,
     FLOORED,
     ISO_WEEK,
@@ -48,6 +49,13 @@ SELECT place_id, 'monthly', make_date(year, month, 1)::TIMESTAMP, {PEOPLE}
 FROM {cleaned("chosen")} GROUP BY place_id, year, month
 """
 
+SERVE_PLACE_DURING_REFRESH = f"""
+SELECT reader, place_id, date, centre_id, place, max(occupancy) AS peak, {PEOPLE} AS mean
+FROM (SELECT unnest(['before', 'during']) AS reader, place_id, date, occupancy FROM {CLEANED}
+      UNION ALL SELECT 'after', place_id, date, occupancy FROM {cleaned(counts(_REFRESHED))})
+JOIN places USING (place_id) GROUP BY reader, place_id, date, centre_id, place
+"""
+
 REFRESH_CHANGES = f"""
 WITH stored AS (
     SELECT place_id, ts, seq, {CLAMPED} AS old_occupancy FROM {latest()} r WHERE {_IS_REREAD}),

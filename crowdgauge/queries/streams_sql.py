@@ -1,7 +1,16 @@
 """The final results of `streams` in DuckDB SQL, over the whole feed at once."""
 
 from crowdgauge.queries.ingest_sql import COLLECT_SNAPSHOTS
-from crowdgauge.queries.shared_sql import FLOORED, PEOPLE, SERIES, cleaned, counts, latest, series
+from crowdgauge.queries.shared_sql import (
+    ACCEPTED,
+    FLOORED,
+    PEOPLE,
+    SERIES,
+    cleaned,
+    counts,
+    latest,
+    series,
+)
 
 STREAM_COLLECT_SNAPSHOTS = COLLECT_SNAPSHOTS
 
@@ -50,3 +59,22 @@ STREAM_REFRESH_REPORTS = f"""
 SELECT place_id, dow, slot, {PEOPLE} AS people, count(*) AS n_readings
 FROM {cleaned(counts(_MERGED))} WHERE slot % 30 = 0 GROUP BY place_id, dow, slot
 """
+
+STREAM_SNAPSHOTS_TO_PAGES = f"""
+WITH winners AS (
+    FROM (SELECT place_id, {FLOORED} AS ts, occupancy, seq, false AS streamed FROM readings
+          UNION ALL SELECT place_id, ts, occupancy, seq, true FROM {ACCEPTED})
+    QUALIFY row_number() OVER (PARTITION BY place_id, ts ORDER BY streamed DESC, seq DESC) = 1),
+uncleaned AS {counts("winners")},
+kept AS {cleaned("uncleaned")}
+SELECT place_id, 'ceiling' AS report, 'all' AS label, quantile_cont(occupancy, 0.992) AS people
+FROM uncleaned GROUP BY place_id
+UNION ALL
+SELECT place_id, 'peak', date::VARCHAR, max(occupancy) FROM kept GROUP BY place_id, date
+UNION ALL
+SELECT place_id, 'daily', date::VARCHAR, {PEOPLE} FROM kept GROUP BY place_id, date
+UNION ALL
+SELECT place_id, 'monthly', strftime(ts, '%Y-%m') AS label, {PEOPLE} FROM kept GROUP BY place_id, label
+UNION ALL
+SELECT place_id, 'season', year || '-' || season, {PEOPLE} FROM kept GROUP BY place_id, year, season
+"""

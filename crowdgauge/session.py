@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Recording the Python line behind every column expression doubles the time to build a plan.
@@ -16,6 +19,14 @@ def get_session(app_name: str = "crowdgauge") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, in the caller's job group, and wait for all of them."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        for done in [pool.submit(copy_context().run, step) for step in inheriting]:
+            done.result()
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialize a module's task functions by value, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

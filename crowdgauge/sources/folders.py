@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import quote
@@ -28,9 +28,17 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark reports the files below it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def task_uri(self) -> str:
         """The address under which `pyarrow.fs` finds this path from any machine."""
-        scheme, _, location = self._fs.makeQualified(self._path).toString().partition(":")
+        scheme, _, location = self.qualified().partition(":")
         return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
 
     def exists(self) -> bool:
@@ -46,10 +54,17 @@ class SharedPath:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file in this folder whose name matches `pattern`."""
-        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return {match.getPath().getName(): match.getLen() for match in matches}
+    def children(self) -> Iterator[str]:
+        """The names in this folder, fetched a page at a time."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+    def walk(self) -> Iterator[str]:
+        """The paths of all files below this folder, relative to it."""
+        prefix, files = f"{self.qualified()}/", self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getPath().toString().removeprefix(prefix)
 
     def write_marker(self, text: str = "") -> None:
         """Create a small new file that appears whole or not at all."""
@@ -111,12 +126,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor, cuts the lineage, and gives the optimizer a true size for its
     choice of joins. It is removed when the application ends, or the enclosing `finished_step`.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_root(spark), "intermediate")
-    folder.remove_when_application_ends()
-    _step_folders.get([]).append(folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return materialize_parts([rows])
+
+
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """`materialize` the union of one or more frames, of which only one is held at a time."""
+    folder = None
+    for rows in parts:
+        if folder is None:
+            folder = OwnFolder(rows.sparkSession, scratch_root(rows.sparkSession), "intermediate")
+            folder.remove_when_application_ends()
+            _step_folders.get([]).append(folder)
+        rows.write.parquet(f"{folder}/rows", mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -1,78 +1,65 @@
 """Tables that take a batch at the cost of that batch, however much they hold already.
 
 A batch is reduced and appended as a *layer* of new files. Reading resolves the layers into one row
-per key. A partition is compacted once it has many layers and they outweigh what the last compaction
-left, so compaction never writes more than about twice the bytes that were appended.
+per key. A partition's newest layers are merged once they are many and outweigh the oldest of them.
+So a partition keeps few layers, and a row is written again only when its layer can double.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from crowdgauge.schemas import STRING, columns
-from crowdgauge.sources.store import Partition, PartitionedTable
+from crowdgauge.sources.commits import DataFile, Partition
+from crowdgauge.sources.store import PartitionedTable
 
 MIN_LAYERS = 16
 
-# Spark names all files of one write `part-<task>-<id of the write>...`.
-_WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36})")
-
 
+@dataclass(frozen=True, eq=False)
 class LayeredTable:
     """A partitioned table whose rows `resolve` reduces to one per key, within each partition.
 
     Resolving some rows first, and then the result with the others, must change nothing.
     """
 
-    def __init__(self, table: PartitionedTable, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        self._table = replace(table, schema=columns(table.schema, change_id=STRING))
-        self._resolve = resolve
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        return self._table.partitions_of(rows)
-
-    def has_change(self, change_id: str) -> bool:
-        return self._table.receipt(change_id).exists()
+    table: PartitionedTable
+    resolve: Callable[[DataFrame], DataFrame]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The resolved rows of some partitions, or of all."""
-        return self._resolve(self._table.read(partitions).drop("change_id"))
+        return self.resolve(self.table.read(partitions))
 
-    def finish_interrupted(self) -> None:
-        """Complete a compaction that stopped midway. A writer does this before it reads."""
-        self._table.finish_interrupted()
+    def near(self, keys: DataFrame, cell: Column) -> DataFrame:
+        """The resolved rows of `PartitionedTable.near`."""
+        return self.resolve(self.table.near(keys, cell))
 
-    def add(self, rows: DataFrame, change_id: str) -> None:
-        """Append rows with distinct keys, exactly once per `change_id`, and compact what is due.
+    def of_places(self, chosen: DataFrame | None) -> DataFrame:
+        """The resolved rows of exactly the places in `chosen`, or of all."""
+        rows = self.table.of_places(chosen)
+        return self.resolve(rows if chosen is None else rows.join(chosen, "place_id", "left_semi"))
 
-        An attempt after a failure appends only the keys that the earlier ones did not get to.
-        """
-        table = self._table
-        table.finish_interrupted()
-        if self.has_change(change_id):
+    def add(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Append `rows`, at most once per `change_id`, and merge the layers that are due."""
+        table = self.table
+        if table.store.has_change(change_id):
             return
-        touched = table.partitions_of(rows)
-        begun = table.receipt(f"{change_id}.begun")
-        if begun.exists():
-            written = table.read(touched).where(F.col("change_id") == change_id)
-            rows = rows.join(written, list(table.key), "left_anti")
-        else:
-            begun.write_marker()
-        table.append(rows.withColumn("change_id", F.lit(change_id)))
-        table.receipt(change_id).write_marker()
-        table.rewrite(list(filter(self._is_due, touched)), self._compacted)
-
-    def _is_due(self, partition: Partition) -> bool:
-        layers = Counter()
-        for name, size in self._table.folder(partition).file_sizes("part-*").items():
-            layers[_WRITE_ID.match(name)[1]] += size
-        return len(layers) >= MIN_LAYERS and layers.total() >= 2 * max(layers.values())
-
-    def _compacted(self, stored: DataFrame) -> DataFrame:
-        return self._resolve(stored.drop("change_id")).withColumn("change_id", F.lit("compacted"))
+        with table.store.change(change_id):
+            touched = table.append(rows)
+            if due := [file for partition in touched for file in _due(table.files([partition]))]:
+                table.replace(due, self.resolve(table.scan(due)))
+
+
+def _due(files: Sequence[DataFile]) -> list[DataFile]:
+    """The files of the longest run of a partition's newest layers that should become one."""
+    sizes = Counter()
+    for file in files:
+        sizes[file.layer] += file.size
+    for oldest in list(sizes):
+        if sizes.total() >= 2 * sizes[oldest]:
+            break
+        del sizes[oldest]
+    return [file for file in files if file.layer in sizes] if len(sizes) >= MIN_LAYERS else []

@@ -6,73 +6,75 @@ other subfolder are strays, and names that begin with a dot or an underscore are
 
 There is a file for every centre and week, too many for the index that Spark's file sources keep in
 one process. So tasks list the folders, and the list is a table that can be filtered and joined
-before any file is opened.
+before any file is opened. Spark's text source then gets the chosen files, a batch at a time.
 """
 
 from __future__ import annotations
 
-import io
+import itertools
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
 from crowdgauge.session import send_with_tasks
-from crowdgauge.sources.folders import SharedPath, materialize
+from crowdgauge.sources.folders import SharedPath, materialize, materialize_parts
 from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
 
 send_with_tasks(__name__)
 
 SINGLE_CENTRE = 0
-BLOCK_BYTES = 16 << 20
+FILES_PER_SCAN = 50_000
+FOLDERS_PER_LISTING = 500
 FILE_KEY = ["centre_id", "file_name"]
 
 _ENTRIES = "path string, is_folder boolean, length long, changed long"
+_NAMES = pa.schema(
+    dict(centre_id=pa.int64(), file_name=pa.string(), location=pa.string(), is_stray=pa.bool_())
+)
 _CENTRE_AND_NAME = r"(?s)\A(?:centre_(-?[0-9]+)/)?(.*)"
 _ESCAPED = "%25"
+# The endings by which Spark takes a text file to be compressed.
+_COMPRESSED = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def stored_name(file_name: Column) -> Column:
-    """The name on disk. One that could leave its folder or hide from readers is escaped."""
-    is_safe = file_name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z")
-    return F.when(is_safe, file_name).otherwise(F.concat(F.lit(_ESCAPED), F.url_encode(file_name)))
+    """The name on disk. One that could leave its folder, hide, or pass for compressed is escaped."""
+    is_plain = file_name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z")
+    is_safe = is_plain & ~F.lower(F.substring_index(file_name, ".", -1)).isin(*_COMPRESSED)
+    escaped = F.replace(F.url_encode(file_name), F.lit("."), F.lit("%2E"))
+    return F.when(is_safe, file_name).otherwise(F.concat(F.lit(_ESCAPED), escaped))
 
 
 def list_log_files(spark: SparkSession, folder: str, strays: bool = False) -> DataFrame:
     """The well-named files with `path`, `length`, time `changed` and week. None is opened.
 
-    `strays` adds the other files, whose week is null.
+    The list is taken now. `strays` adds the other files, whose week is null.
     """
     root = SharedPath(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"there is no log folder {folder}")
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
-    top_level = start.mapInArrow(_folder_opener(root.task_uri(), recursive=False), _ENTRIES)
-    entries = spread(top_level, "path").mapInArrow(_folder_opener(root.task_uri(), True), _ENTRIES)
+    is_mounted = root.qualified().startswith("file:")
+    entries = _listed_in_tasks(spark, root) if is_mounted else _listed_by_hadoop(spark, root)
 
     centre, name = (F.regexp_extract("path", _CENTRE_AND_NAME, group) for group in (1, 2))
     unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
     file_name = F.col("file_name")
     week = file_partition_columns(file_name)
-    files = (
-        entries.where("NOT is_folder")
-        .select(
-            F.coalesce(centre.try_cast("long"), F.lit(SINGLE_CENTRE)).alias("centre_id"),
-            F.when(stored_name(unescaped) == name, unescaped).otherwise(name).alias("file_name"),
-            "path",
-            "length",
-            "changed",
-        )
-        .withColumns({part: F.when(is_well_named(file_name), week[part]) for part in WEEK})
-    )
+    files = entries.select(
+        F.coalesce(centre.try_cast("long"), F.lit(SINGLE_CENTRE)).alias("centre_id"),
+        F.when(stored_name(unescaped) == name, unescaped).otherwise(name).alias("file_name"),
+        "path",
+        "length",
+        "changed",
+    ).withColumns({part: F.when(is_well_named(file_name), week[part]) for part in WEEK})
     return files if strays else files.dropna(subset=list(WEEK))
 
 
@@ -93,44 +95,38 @@ def scan_weekly_logs(spark: SparkSession, folder: str, files: DataFrame | None =
     Rows are `(centre_id, file_name, line_no, line_text)`. Here `line_no` is a position that merely
     sorts in file order, which costs no shuffle; `number_lines` turns it into a count.
 
-    A file is read in blocks, up to its listed length, so a growing file looks the same to every
-    pass. A stray that cannot be read gives one row with a null text; a log that cannot is an error.
+    Up to `FILES_PER_SCAN` files are one lazy scan. More are copied to a table, scan by scan. A stray
+    that cannot be read gives one row with a null text; a log that cannot is an error.
     """
     files = list_log_files(spark, folder) if files is None else files
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(BLOCK_BYTES))
-    blocks = files.where("length > 0").select(
-        *FILE_KEY,
-        "path",
-        "length",
-        F.col("iso_year").isNull().alias("is_stray"),
-        F.explode(starts).alias("block"),
-    )
-    lines = spread(blocks, "path", "block").mapInArrow(
-        _block_reader(SharedPath(spark, folder).task_uri(), BLOCK_BYTES),
-        "centre_id long, file_name string, block long, position long, in_block long, text binary",
+    location = F.concat(F.lit(f"{SharedPath(spark, folder).qualified()}/"), "path")
+    chosen = files.where("length > 0").select(
+        *FILE_KEY, location.alias("location"), F.col("iso_year").isNull().alias("is_stray")
     )
-    position = F.struct("block", "position", "in_block").alias("line_no")
-    return lines.select(*FILE_KEY, position, F.col("text").cast("string").alias("line_text"))
+    if len(few := chosen.limit(FILES_PER_SCAN + 1).collect()) <= FILES_PER_SCAN:
+        return _scan(spark, few)
+    batches = itertools.batched(chosen.toLocalIterator(), FILES_PER_SCAN)
+    return materialize_parts(_scan(spark, batch) for batch in batches)
 
 
 def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The `wanted` lines of an unfiltered `scan_weekly_logs`, or all, numbered from 1 in each file.
 
-    Beside those, only the first line of each block is stored, for it knows how many its block has.
+    Of the other lines only the position is stored, which tells how many lines each block has.
     """
     kept = materialize(
-        lines.withColumn("wanted", F.lit(True) if wanted is None else wanted)
-        .select(*FILE_KEY, "line_no.*", "line_text", "wanted")
-        .where("wanted OR position = 1")
+        lines.withColumn("wanted", F.lit(True) if wanted is None else wanted).selectExpr(
+            *FILE_KEY, "line_no.*", "wanted", "IF(wanted, line_text, NULL) AS line_text"
+        )
     )
-    so_far = F.sum("in_block").over(Window.partitionBy(FILE_KEY).orderBy("block"))
-    later_blocks = (
-        kept.where("position = 1")
-        .select(*FILE_KEY, "block", (so_far - F.col("in_block")).alias("before"))
-        .where("before > 0")
+    so_far = F.sum("size").over(Window.partitionBy(FILE_KEY).orderBy("block"))
+    blocks = (
+        kept.groupBy(*FILE_KEY, "block")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .select(*FILE_KEY, "block", (so_far - F.col("last")).alias("shift"))
     )
-    numbered = kept.where("wanted").join(later_blocks, [*FILE_KEY, "block"], "left")
-    return numbered.selectExpr(*FILE_KEY, "zeroifnull(before) + position AS line_no", "line_text")
+    numbered = kept.where("wanted").join(blocks, [*FILE_KEY, "block"])
+    return numbered.selectExpr(*FILE_KEY, "position + shift AS line_no", "line_text")
 
 
 def spread(work: DataFrame, *keys: str) -> DataFrame:
@@ -138,6 +134,60 @@ def spread(work: DataFrame, *keys: str) -> DataFrame:
     return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _location() -> Column:
+    """The path of the file that a row of a file source comes from, which Spark gives as a URI."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("location")
+
+
+def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """The lines of at most `FILES_PER_SCAN` files, whose names are thus few enough to broadcast."""
+
+    def lines(is_stray: bool) -> DataFrame:
+        reader = spark.read.options(ignoreCorruptFiles=is_stray, ignoreMissingFiles=is_stray)
+        paths = [_without_wildcards(file.location) for file in files if file.is_stray == is_stray]
+        position = F.struct(
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        text = reader.text(paths, lineSep="\n").withColumnRenamed("value", "line_text")
+        return text.select(_location(), position.alias("line_no"), "line_text")
+
+    names = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files], _NAMES))
+    logs = lines(False).join(F.broadcast(names), "location")
+    if any(file.is_stray for file in files):
+        first = F.expr("named_struct('block', 0L, 'position', 0L)")
+        strays = names.where("is_stray").join(lines(True).hint("merge"), "location", "left")
+        logs = logs.unionByName(strays.withColumn("line_no", F.coalesce("line_no", first)))
+    return logs.select(*FILE_KEY, "line_no", "line_text")
+
+
+def _listed_by_hadoop(spark: SparkSession, root: SharedPath) -> DataFrame:
+    """The files on any storage, but for empty ones. Spark lists some centres' folders at a time."""
+    base, reader = root.qualified(), spark.read.format("binaryFile")
+    visible = (f"{base}/{name}" for name in root.children() if not name.startswith((".", "_")))
+    batches = itertools.batched(map(_without_wildcards, visible), FOLDERS_PER_LISTING)
+    return materialize_parts(
+        reader.load(list(batch), recursiveFileLookup=True).select(
+            F.substr(_location(), F.lit(len(base) + 2)).alias("path"),
+            "length",
+            (F.unix_micros("modificationTime") * 1000).alias("changed"),
+        )
+        for batch in itertools.chain([next(batches, ())], batches)
+    )
+
+
+def _listed_in_tasks(spark: SparkSession, root: SharedPath) -> DataFrame:
+    """The files on a disk that all executors have mounted. Tasks list all folders at once."""
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
+    top_level = start.mapInArrow(_folder_opener(root.task_uri(), recursive=False), _ENTRIES)
+    entries = spread(top_level, "path").mapInArrow(_folder_opener(root.task_uri(), True), _ENTRIES)
+    return materialize(entries.where("NOT is_folder"))
+
+
 def _folder_opener(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
     """The task that replaces each folder among its entries with the visible entries in it."""
 
@@ -161,38 +211,3 @@ def _folder_opener(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
                 yield pa.RecordBatch.from_pylist(found)
 
     return open_folders
-
-
-def _block_reader(uri: str, block_bytes: int) -> Callable[[Batches], Batches]:
-    """The task that gives, for each block of a file, the lines that begin in it."""
-
-    def lines_of(file: io.BufferedReader, start: int, length: int) -> list[bytes]:
-        stop = min(start + block_bytes, length)
-        if start:
-            file.seek(start - 1)
-            file.readline(stop - start + 1)
-        data = file.read(stop - file.tell())
-        if data and not data.endswith(b"\n"):
-            data += file.readline(length - stop)
-        return data.removesuffix(b"\n").split(b"\n") if data else []
-
-    def read(batches: Batches) -> Batches:
-        file_system, base = FileSystem.from_uri(uri)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            try:
-                with file_system.open_input_file(f"{base}/{row['path']}") as file:
-                    lines = lines_of(io.BufferedReader(file), row["block"], row["length"])
-            except OSError:
-                if not row["is_stray"]:
-                    raise
-                lines = [None]
-            yield pa.record_batch(
-                {
-                    **{name: pa.repeat(row[name], len(lines)) for name in (*FILE_KEY, "block")},
-                    "position": np.arange(1, len(lines) + 1),
-                    "in_block": pa.repeat(len(lines), len(lines)),
-                    "text": pa.array(lines, pa.binary()),
-                }
-            )
-
-    return read

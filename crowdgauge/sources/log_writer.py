@@ -1,8 +1,8 @@
 """Writing weekly log files, and appending to them.
 
-Spark's own writers cannot name their files, so a task streams a file into a hidden draft and moves
-it into place: a file appears whole, and a retry writes the same file again. Lines are sorted and
-joined in parts beforehand, by many tasks, so the task of a large file only copies bytes.
+Spark's own writers can neither name their files nor append to one, so tasks do that. Lines are
+sorted and joined in parts beforehand, by many tasks, and the task of a file only passes bytes on. A
+task that is run again leaves the same file.
 """
 
 from __future__ import annotations
@@ -10,63 +10,69 @@ from __future__ import annotations
 import itertools
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, columns
 from crowdgauge.session import send_with_tasks
-from crowdgauge.sources.folders import OwnFolder, SharedPath
-from crowdgauge.sources.log_files import BLOCK_BYTES, FILE_KEY, Batches, spread, stored_name
+from crowdgauge.sources.commits import Store
+from crowdgauge.sources.folders import OwnFolder, SharedPath, finished_step, materialize
+from crowdgauge.sources.log_files import FILE_KEY, Batches, spread, stored_name
 from crowdgauge.sources.store import weekly_table
 
 send_with_tasks(__name__)
 
 PART_LINES = 4096
+COPIED_BYTES = 16 << 20
 
 _LEDGER = "_appended"
-_READY, _DONE = "_READY", "_DONE"
+_PENDING = "pending_run"
 _APPENDED = columns(seq=BIGINT, ts=WALL_CLOCK)
+_BYTE_ORDER_MARK = "﻿".encode()
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
-    """Write `(centre_id, file_name, line_no, line_text)` rows as whole UTF-8 files."""
+    """Write `(centre_id, file_name, line_no, line_text)` rows as UTF-8 files that appear whole."""
     _write_parts(_parts(lines, "line_no").withColumn("kept", F.lit(None).cast("long")), folder)
 
 
 def append_log_lines(lines: DataFrame, folder: str) -> None:
     """Append `(centre_id, file_name, seq, ts, line_text)` rows in the order of `seq`, each once.
 
-    What the files hold stays as it is, and files without new lines are not touched. A hidden ledger
-    in the folder knows which `seq` have been appended. The new lines are staged there first, with
-    the lengths of their files, so that the next run can finish one that stopped midway. A folder
-    takes one writer at a time.
+    Only the new bytes are written, unless the storage cannot append; then a file is copied. A hidden
+    ledger in the folder knows which `seq` have been taken, and new ones open none of its files.
+
+    The new lines are staged with the lengths of their files, and committed to the ledger, before any
+    file is touched. The next run finishes one that stopped midway, even within a line, by writing
+    what is missing beyond those lengths. A folder takes one writer at a time.
     """
-    spark, ledger = lines.sparkSession, SharedPath(lines.sparkSession, f"{folder}/{_LEDGER}")
-    appended = weekly_table(spark, f"{ledger}/polls", _APPENDED, key=("seq",))
-
-    def apply(run: SharedPath) -> None:
-        if not (run / _DONE).exists():
-            _write_parts(spark.read.parquet(f"{run}/parts"), folder)
-            new = spark.read.parquet(f"{run}/lines")
-            appended.append_new(new, appended.partitions_of(new))
-            (run / _DONE).write_marker()
-
-    for marker in ledger.glob(f"run-*/{_READY}"):
-        apply(ledger / marker.removesuffix(f"/{_READY}"))
-
-    run = OwnFolder(spark, str(ledger), "run")
-    earlier = appended.read(appended.partitions_of(lines) if appended.partitions() else [])
-    lines.join(earlier, "seq", "left_anti").write.parquet(f"{run}/lines")
-    parts = _parts(spark.read.parquet(f"{run}/lines"), "seq")
+    spark = lines.sparkSession
+    ledger = Store(spark, f"{folder}/{_LEDGER}")
+    taken = weekly_table(ledger, "polls", _APPENDED, key=("seq",))
+
+    def finish_pending_run() -> None:
+        if _PENDING in ledger.notes:
+            _write_parts(spark.read.parquet(f"{ledger.root}/{ledger.notes[_PENDING]}/parts"), folder)
+            with ledger.change():
+                del ledger.notes[_PENDING]
+
+    finish_pending_run()
+    run = OwnFolder(spark, str(ledger.root), "run")
     present_length = _length_reader(SharedPath(spark, folder).task_uri())
-    parts.withColumn("kept", present_length("path")).write.parquet(f"{run}/parts")
-    (run / _READY).write_marker()
-    apply(run)
+    with finished_step(), ledger.change():
+        new = materialize(lines)
+        if taken.partitions():
+            new = materialize(taken.unseen(new))
+        _parts(new, "seq").withColumn("kept", present_length("path")).write.parquet(f"{run}/parts")
+        taken.append(new)
+        ledger.notes[_PENDING] = run.name
+    finish_pending_run()
     run.remove()
 
 
@@ -86,7 +92,7 @@ def _parts(lines: DataFrame, order: str) -> DataFrame:
 
 
 def _write_parts(parts: DataFrame, folder: str) -> None:
-    """Write each file as its first `kept` bytes, unless that is null, followed by its parts."""
+    """Put each file's parts behind its first `kept` bytes, or where that is null in its place."""
     root = SharedPath(parts.sparkSession, folder)
     root.make_folder()
     ordered = spread(parts, "path").sortWithinPartitions("path", "part")
@@ -109,29 +115,83 @@ def _file_writer(uri: str) -> Callable[[Batches], Batches]:
         file_system, base = FileSystem.from_uri(uri)
         rows, written = (row for batch in batches for row in batch.to_pylist()), []
         for (path, kept), parts in itertools.groupby(rows, itemgetter("path", "kept")):
-            target = f"{base}/{path}"
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+            target, chunks = f"{base}/{path}", map(itemgetter("text"), parts)
             file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(draft) as stream:
-                if kept:
-                    _copy_lines(file_system, target, kept, stream)
-                for part in parts:
-                    stream.write(part["text"])
-                length = stream.tell()
-            present = file_system.get_file_info(target).size or 0
-            if kept is not None and present not in (kept, length):
-                raise OSError(f"another writer has changed {target}")
-            file_system.move(draft, target)
+            if kept is None:
+                _replace_file(file_system, target, _with_mark_protected(chunks))
+            else:
+                extend_file(file_system, target, kept, chunks)
             written.append(path)
         yield pa.record_batch({"path": pa.array(written, pa.string())})
 
     return write
 
 
-def _copy_lines(file_system: FileSystem, path: str, length: int, stream: pa.NativeFile) -> None:
-    """Copy the first `length` bytes of a file, and end a last line that was left open."""
+def extend_file(file_system: FileSystem, path: str, kept: int, chunks: Iterable[bytes]) -> None:
+    """Make a file its first `kept` bytes, with their last line ended, followed by `chunks`.
+
+    What an earlier attempt has written is checked and skipped. Nothing in a file is ever changed.
+    """
+    present = file_system.get_file_info(path).size or 0
+    if not present and not kept:
+        _replace_file(file_system, path, chunks)
+        return
+    if present < kept:
+        raise OSError(f"another writer has changed {path}")
     with file_system.open_input_file(path) as file:
-        for start in range(0, length, BLOCK_BYTES):
-            stream.write(block := file.read(min(BLOCK_BYTES, length - start)))
-    if not block.endswith(b"\n"):
-        stream.write(b"\n")
+        if kept and file.read_at(1, kept - 1) != b"\n":
+            chunks = itertools.chain([b"\n"], chunks)
+        missing = _not_yet_written(chunks, file, kept, present, path)
+        try:
+            stream = _open_at(file_system, path, present)
+        except NotImplementedError:
+            starts = range(0, present, COPIED_BYTES)
+            held = (file.read_at(min(COPIED_BYTES, present - start), start) for start in starts)
+            _replace_file(file_system, path, itertools.chain(held, missing))
+            return
+        with stream:
+            stream.writelines(missing)
+
+
+def _not_yet_written(
+    chunks: Iterable[bytes], file: pa.NativeFile, position: int, present: int, path: str
+) -> Iterator[bytes]:
+    """Of chunks that belong at `position`, the bytes beyond the file's `present` length."""
+    for chunk in chunks:
+        done = min(max(present - position, 0), len(chunk))
+        if done and file.read_at(done, position) != chunk[:done]:
+            break
+        position += len(chunk)
+        yield chunk[done:]
+    if position < present:
+        raise OSError(f"another writer has changed {path}")
+
+
+def _open_at(file_system: FileSystem, path: str, length: int) -> BinaryIO:
+    """A stream that writes from `length` on, even if another attempt of the task is still running.
+
+    On a mounted disk both put the same bytes in the same place. Elsewhere a file has one appender.
+    """
+    if isinstance(file_system, LocalFileSystem):
+        stream = open(path, "r+b")
+        stream.seek(length)
+        return stream
+    stream = file_system.open_append_stream(path, compression=None)
+    if file_system.get_file_info(path).size != length:
+        stream.close()
+        raise OSError(f"another writer has changed {path}")
+    return stream
+
+
+def _replace_file(file_system: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft) as stream:
+        stream.writelines(chunks)
+    file_system.move(draft, path)
+
+
+def _with_mark_protected(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Readers skip one byte order mark, so a first line that begins with one needs another."""
+    first = next(chunks)
+    yield _BYTE_ORDER_MARK + first if first.startswith(_BYTE_ORDER_MARK) else first
+    yield from chunks

@@ -1,198 +1,264 @@
-"""Partitioned Parquet tables that jobs append to and merge into.
+"""The partitioned Parquet tables of a `Store`, which jobs append to and merge into.
 
-The layout is plain Hive partitioning, so `spark.read.parquet(path)` reads these tables too.
-Spark's dynamic partition overwrite is not atomic, and a merge reads the very partitions that it
-replaces. `rewrite` therefore stages the new content first; if it stops midway, the next write
-finishes the change from the staged copy. A table must have one writer at a time.
+Every write is atomic, and several become one within `Store.change`. Rows are dealt to files by
+ranges of their key, and each file's ranges are recorded, so a lookup opens only the files that can
+hold what it asks for. A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
+import itertools
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from crowdgauge.functions.timeparts import iso_week_key
-from crowdgauge.schemas import INT, READING_KEY, WEEK, columns, conform
-from crowdgauge.sources.folders import OwnFolder, SharedPath, materialize
+from crowdgauge.schemas import INT, READING_KEY, WEEK, SchemaError, columns, conform
+from crowdgauge.sources.commits import DataFile, Partition, Store
+from crowdgauge.sources.folders import materialize
 
-Partition = tuple[int, ...]
+HISTORY_TABLE = "readings"
+FILE_ROWS = 8_000_000
 
-HASH_BUCKETS = 16
-FIRST_LOAD = "first-load"
+# Bounds on how finely a lookup is described: in cells of keys, and in ranges for Parquet to test.
+PLACE_CELLS = 4096
+CELLS_PER_DOUBLING = 8
+PUSHED_RANGES = 16
 
-_STAGED = "_staged"
-_APPLIED = "_applied"
-_READY = "_READY"
+Ranges = Mapping[str, Sequence[int]]
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """A Parquet folder, split by integer columns that are derived from each row.
+    """A table that is split by integer columns, which are derived from each row.
 
-    `schema` lists the columns other than those. `key` identifies a row and orders the files.
-    Partitions must stay few, like weeks, since their list is handled in Python.
+    `schema` lists the columns other than those. `key` identifies a row and orders the files, which
+    hold at most `file_rows`. Partitions must stay few, like weeks, since Python handles their list.
     """
 
-    spark: SparkSession
-    path: str
+    store: Store
+    name: str
     schema: StructType
     key: Sequence[str]
     partitioning: Mapping[str, Column]
+    file_rows: int | None = None
+
+    def exists(self) -> bool:
+        return self.name in self.store.layouts
 
     def partitions(self) -> list[Partition]:
-        """The stored partitions in ascending order, from the folder names alone."""
-        folders = self._root.glob("/".join(f"{name}=*" for name in self.partitioning))
-        return sorted(
-            tuple(int(part.partition("=")[2]) for part in folder.split("/")) for folder in folders
-        )
+        """The stored partitions in ascending order. No file is listed or opened."""
+        return self.store.partitions(self.name)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong in."""
         found = rows.select(*self.partitioning.values()).distinct().collect()
         return sorted(tuple(row) for row in found)
 
+    def files(self, partitions: Iterable[Partition] | None = None) -> list[DataFile]:
+        return self.store.files(self.name, partitions)
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the other folders are not even listed."""
-        schema = self._full_schema
-        if partitions is None:
-            paths = [self.path] if self._root.exists() else []
-        else:
-            present = sorted(set(partitions) & set(self.partitions()))
-            paths = [str(self.folder(partition)) for partition in present]
-        if not paths:
-            return self.spark.range(0).to(schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def folder(self, partition: Partition) -> SharedPath:
-        levels = (f"{name}={value}" for name, value in zip(self.partitioning, partition))
-        return SharedPath(self.spark, "/".join([self.path, *levels]))
-
-    def receipt(self, change_id: str) -> SharedPath:
-        """The marker that exists once the change with this id has been applied."""
-        return SharedPath(self.spark, f"{self.path}/{_APPLIED}/{change_id}")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to their partitions."""
-        self.finish_interrupted()
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def append_new(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Add the rows whose key is not stored yet. `partitions` must cover all of `rows`."""
-        self.finish_interrupted()
-        self.append(rows.join(self.read(partitions), list(self.key), "left_anti"))
+        """All rows, or those of some partitions. Later changes don't affect the result."""
+        return self.scan(self.files(partitions))
+
+    def scan(self, files: Sequence[DataFile]) -> DataFrame:
+        """The rows of some of the table's files."""
+        spark, schema, base = self.store.spark, self._full_schema, self.store.layers_of(self.name)
+        if not files:
+            return spark.range(0).to(schema).limit(0)
+        paths = [f"{base}/{file.path}" for file in files]
+        return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("layer")
+
+    def near(self, keys: DataFrame, cell: Column) -> DataFrame:
+        """The rows that match a row of `keys`, and as few others as the files' ranges allow.
+
+        `keys` has some of the key columns, and all or none of the partition columns. It is summed
+        up as the ranges within each partition and value of `cell`, of which there must be few.
+        """
+        if not self.partitions():
+            return self.scan([])
+        shared = [name for name in self._ranged if name in keys.columns]
+        within = [name for name in self.partitioning if name in keys.columns]
+        cells = keys.withColumn("cell", cell).groupBy(*within, "cell").agg(self._ranges(shared))
+        wanted = defaultdict(list)
+        for *partition, _, ranges in cells.dropna(subset=within).collect():
+            wanted[tuple(partition)].append(ranges)
+        rows = self.scan(
+            [
+                file
+                for file in self.files(list(wanted) if within else None)
+                if any(_meet(file.ranges, box) for box in wanted[file.partition if within else ()])
+            ]
+        )
+        for name in shared:
+            spans = [box[name] for box in itertools.chain(*wanted.values()) if name in box]
+            rows = rows.where(self._covering(name, spans))
+        return rows
+
+    def of_places(self, chosen: DataFrame | None) -> DataFrame:
+        """At least the rows of the places in `chosen`, from few files if they are few; or all."""
+        if chosen is None:
+            return self.read()
+        return self.near(chosen, F.pmod(F.hash("place_id"), F.lit(PLACE_CELLS)))
+
+    def unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+        """The rows whose key, which includes `seq`, is not stored yet.
+
+        Only files whose range of `seq` holds an arrival are opened, so none is for new ones. The
+        further back an arrival lies, the wider its cell. `arrivals` may stand in for `rows` there,
+        if it has the same `seq` and times and is cheaper to compute.
+        """
+        if not self.partitions():
+            return rows
+        keys = (rows if arrivals is None else arrivals).withColumns(dict(self.partitioning))
+        newest = keys.select(F.max("seq")).first()[0] or 0
+        cell = F.floor(F.log2(float(newest) - F.col("seq") + 1) * CELLS_PER_DOUBLING)
+        return rows.join(self.near(keys, cell), list(self.key), "left_anti")
+
+    def append(self, rows: DataFrame) -> list[Partition]:
+        """Add `rows` as a layer of new files, and return the partitions that got some."""
+        return self.replace([], rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store what `combine(stored, rows)` makes of the partitions that `rows` fall in.
 
-        Merging the same rows again must change nothing. An empty table takes them as they are.
+        An empty table takes the rows as they are.
         """
-        self.finish_interrupted()
         if not self.partitions():
             self.append(rows)
             return
         new = materialize(rows)
         self.rewrite(self.partitions_of(new), lambda old: combine(old.select(*new.columns), new))
 
-    def initialize(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows. Once that has succeeded, this does nothing."""
-        if not self.receipt(FIRST_LOAD).exists():
-            self._overwrite(rows)
-            self.receipt(FIRST_LOAD).write_marker()
-
     def rewrite(
         self,
         partitions: Sequence[Partition],
         change: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
     ) -> None:
-        """Replace `partitions` with what `change` makes of their stored rows.
+        """Replace `partitions` with what `change` makes of their rows. No others are read.
 
-        The result must stay within those partitions; no others are read or written. None is ever
-        cleared: one that gets no rows stays as it was. A change that cannot be repeated safely,
+        A partition that is left without rows disappears. A change that cannot be repeated safely,
         such as adding to a count, passes a `change_id` and is then applied only once under that id.
         """
-        self.finish_interrupted()
-        change_id = change_id or uuid.uuid4().hex
-        if not partitions or self.receipt(change_id).exists():
-            return
-        changed = change(self.read(partitions))
-        staged = OwnFolder(self.spark, f"{self.path}/{_STAGED}", "change")
-        self._with_partitions(changed).write.parquet(f"{staged}/rows")
-        (staged / _READY).write_marker(change_id)
-        self._apply(staged)
-        staged.remove()
-
-    def finish_interrupted(self) -> None:
-        """Complete a rewrite that stopped after staging. Every write does this first."""
-        root = self._root
-        for marker in root.glob(f"{_STAGED}/*/{_READY}"):
-            self._apply(root / marker.removesuffix(f"/{_READY}"))
+        if partitions and not self.store.has_change(change_id):
+            with self.store.change(change_id):
+                self.replace(self.files(partitions), change(self.read(partitions)))
+
+    def replace(self, files: Sequence[DataFile], rows: DataFrame) -> list[Partition]:
+        """Put `rows` in the place of some files, and return the partitions that have changed."""
+        recorded = self.store.layouts.get(self.name, {})
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "key": list(self.key),
+            "partitioning": list(self.partitioning),
+            "file_rows": self.file_rows or recorded.get("file_rows", FILE_ROWS),
+        }
+        if recorded and open_table(self.store, self.name).schema.names != self.schema.names:
+            raise SchemaError(f"{self.store.root}/{self.name} was written with other columns")
+        written, dropped = self._write(rows, layout["file_rows"]), {file.path for file in files}
+        content = {file.partition: [] for file in (*files, *written)}
+        for file in (*self.files(content), *written):
+            if file.path not in dropped:
+                content[file.partition].append(file)
+        self.store.record(self.name, layout, content)
+        return sorted(content)
 
     @property
     def _full_schema(self) -> StructType:
         return columns(self.schema, **dict.fromkeys(self.partitioning, INT)).toNullable()
 
     @property
-    def _root(self) -> SharedPath:
-        return SharedPath(self.spark, self.path)
-
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return conform(rows.withColumns(dict(self.partitioning)), self._full_schema, self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
-            self._with_partitions(rows)
-            .hint("rebalance", *self.partitioning)
-            .sortWithinPartitions(*self.partitioning, *self.key)
-            .write.partitionBy(*self.partitioning)
+    def _ranged(self) -> list[str]:
+        """The key columns whose ranges are recorded: integers, and dates as their day numbers."""
+        return [n for n in self.key if isinstance(self.schema[n].dataType, IntegralType | DateType)]
+
+    def _ranges(self, names: Sequence[str]) -> Column:
+        """Aggregate: a map from each of `names` that has a value to its least and greatest."""
+        numbers = [f"unix_date({n})" if self._is_date(n) else n for n in names]
+        entries = [f"'{n}', array(bigint(min({x})), max({x}))" for n, x in zip(names, numbers)]
+        ranges = f"CAST(map({', '.join(entries)}) AS map<string, array<bigint>>)"
+        return F.expr(f"map_filter({ranges}, (name, ends) -> ends[0] IS NOT NULL)")
+
+    def _is_date(self, name: str) -> bool:
+        return self.schema[name].dataType == DateType()
+
+    def _covering(self, name: str, spans: Iterable[Sequence[int]]) -> str:
+        """SQL for at most `PUSHED_RANGES` ranges of a column that cover all of `spans`."""
+        value = "date_from_unix_date({})" if self._is_date(name) else "{}"
+        ordered = sorted(set(map(tuple, spans)))
+        tests = [
+            f"{name} >= {value.format(run[0][0])} AND {name} <= {value.format(max(map(max, run)))}"
+            for run in itertools.batched(ordered, math.ceil(len(ordered) / PUSHED_RANGES) or 1)
+        ]
+        return " OR ".join(tests) or "false"
+
+    def _write(self, rows: DataFrame, file_rows: int) -> list[DataFile]:
+        if not self.exists() and self.store.root.glob(f"{self.name}/*=*"):
+            raise FileExistsError(f"{self.store.root}/{self.name} holds a table without commits")
+        layer, order = self.store.new_layer(self.name), [*self.partitioning, *self.key]
+        (
+            conform(rows.withColumns(dict(self.partitioning)), self._full_schema, self.name)
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .write.option("maxRecordsPerFile", file_rows)
+            .parquet(str(layer), mode="append", partitionBy=list(self.partitioning))
         )
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def _apply(self, staged: SharedPath) -> None:
-        receipt = self.receipt((staged / _READY).read_marker())
-        if not receipt.exists():
-            self._overwrite(self.spark.read.schema(self._full_schema).parquet(f"{staged}/rows"))
-            receipt.write_marker()
-
-
-def content_id(rows: DataFrame) -> str:
-    """A `change_id` that is the same for the same rows, in whatever order or files they come."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    return "content-{}-{}".format(*rows.select(F.count("*"), checksum).first())
+        written = self.store.spark.read.schema(self._full_schema).parquet(str(layer))
+        files = written.groupBy(*self.partitioning, "_metadata.file_name", "_metadata.file_size")
+        found = []
+        for *partition, name, size, ranges in files.agg(self._ranges(self._ranged)).collect():
+            if None in partition:
+                raise ValueError(f"{self.name}: a row has no {', '.join(self.partitioning)}")
+            folders = (f"{column}={value}" for column, value in zip(self.partitioning, partition))
+            path = "/".join([layer.name, *folders, name])
+            found.append(DataFile(tuple(partition), path, size, ranges))
+        return sorted(found)
 
 
 def weekly_table(
-    spark: SparkSession,
-    path: str,
+    store: Store,
+    name: str,
     schema: StructType,
     key: Sequence[str] = READING_KEY,
     time_column: str = "ts",
+    file_rows: int | None = None,
 ) -> PartitionedTable:
     """A table partitioned by the ISO year and week of `time_column`."""
-    return PartitionedTable(spark, path, schema, key, iso_week_key(time_column))
+    return PartitionedTable(store, name, schema, key, iso_week_key(time_column), file_rows)
 
 
-def hashed_table(
-    spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
-) -> PartitionedTable:
-    """A table partitioned by a hash of its first key column, for rows that move through time."""
-    bucket = F.pmod(F.hash(key[0]), F.lit(HASH_BUCKETS))
-    return PartitionedTable(spark, path, schema, key, {"bucket": bucket})
+def open_table(store: Store, name: str = HISTORY_TABLE) -> PartitionedTable:
+    """A table as its writer has described it, for reading."""
+    if name not in store.layouts:
+        raise FileNotFoundError(f"{store.root} holds no table {name}")
+    layout = store.layouts[name]
+    stored = {column: F.col(column) for column in layout["partitioning"]}
+    return PartitionedTable(store, name, StructType.fromJson(layout["schema"]), layout["key"], stored)
+
+
+def read_stored(spark: SparkSession, folder: str, name: str = HISTORY_TABLE) -> DataFrame:
+    """A table in a job's output folder, as it is now."""
+    return open_table(Store(spark, folder), name).read()
 
 
 def write_weekly_partitions(
-    rows: DataFrame, path: str, key: Sequence[str] = READING_KEY
+    rows: DataFrame, folder: str, key: Sequence[str] = READING_KEY
 ) -> PartitionedTable:
     """Append `rows` to their ISO weeks."""
-    table = weekly_table(rows.sparkSession, path, rows.drop(*WEEK).schema, key)
+    store = Store(rows.sparkSession, folder)
+    table = weekly_table(store, HISTORY_TABLE, rows.drop(*WEEK).schema, key)
     table.append(rows)
     return table
+
+
+def _meet(held: Ranges, wanted: Ranges) -> bool:
+    """Whether two boxes overlap in every column for which both have a range."""
+    both = held.keys() & wanted.keys()
+    return all(held[n][0] <= wanted[n][1] and wanted[n][0] <= held[n][1] for n in both)

@@ -4,7 +4,8 @@ Each `stream_*` function takes a stream and a folder, which holds its tables and
 and returns the started query. With `every` unset the query works off what has landed and stops;
 starting it again on the same folder resumes it.
 
-Rows can come weeks late and must still count. A state store would have to keep every key forever,
-so these jobs keep their state in stored tables. Tables that grow with time are layered: a batch
-only adds files to them. Those with a few rows per place are rewritten.
+Rows can come weeks late and must still count. Spark's state store would have to keep every slot
+forever, so it holds only state of a fixed size per place, and the rest is in stored tables. Tables
+that grow with time are layered: a batch only adds files to them. All that a batch writes is one
+commit, so readers see whole batches, and a batch that is delivered again is skipped.
 """

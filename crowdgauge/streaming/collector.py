@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.functions.timeparts import duration
 from crowdgauge.jobs.collector import append_accepted, collected_table
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, WEEK, columns
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.layers import LayeredTable
 from crowdgauge.sources.store import weekly_table
@@ -30,8 +31,8 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Append the readings of accepted snapshots to `collected_table`, each once, however late."""
 
-    def fold(batch: DataFrame, _change_id: str) -> None:
-        append_accepted(collected_table(batch.sparkSession, folder), batch, places, opening_hours)
+    def fold(batch: DataFrame, store: Store) -> None:
+        append_accepted(collected_table(store), batch, places, opening_hours)
 
     return fold_batches(snapshots, fold, folder, every)
 
@@ -54,37 +55,34 @@ def join_stretches(stretches: DataFrame, gap: timedelta, *within: str) -> DataFr
     )
 
 
-def _stretches_table(spark: SparkSession, folder: str, gap: timedelta) -> LayeredTable:
+def _stretches_table(store: Store, gap: timedelta) -> LayeredTable:
     """Stretches by the week in which they begin: about one row per centre and day."""
     key = ("centre_id", "first_ts")
-    table = weekly_table(spark, f"{folder}/sessions", SESSIONS, key, "first_ts")
+    table = weekly_table(store, "sessions", SESSIONS, key, "first_ts")
     return LayeredTable(table, lambda stretches: join_stretches(stretches, gap, *WEEK))
 
 
 def read_sessions(spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each centre's unbroken stretches of polling, with the number of their `polls`."""
-    return join_stretches(_stretches_table(spark, folder, gap).read(), gap)
+    return join_stretches(_stretches_table(Store(spark, folder), gap).read(), gap)
 
 
-def fold_polls(batch: DataFrame, change_id: str, folder: str, gap: timedelta = SESSION_GAP) -> None:
+def fold_polls(batch: DataFrame, store: Store, gap: timedelta = SESSION_GAP) -> None:
     """Store the stretches of those polls of a batch that no earlier batch had.
 
     No stored session is read. Polls are first reduced to one stretch per centre and `gap` of time,
-    so however often a centre is polled, only few rows are put in order. They are noted as seen
-    last, so a batch that is delivered again can still tell which are new.
+    so however often a centre is polled, only few rows are put in order.
     """
-    seen = weekly_table(batch.sparkSession, f"{folder}/polls", POLLS, key=("seq",))
-    first_seq = batch.select(F.min("seq")).first()[0]
-    rivals = seen.read(seen.partitions_of(batch)).where(F.col("seq") >= first_seq)
-    polls = batch.select(*POLLS.fieldNames()).distinct()
-    new_polls = materialize(polls.join(rivals, "seq", "left_anti"))
+    seen = weekly_table(store, "polls", POLLS, key=("seq",))
+    new_polls = materialize(seen.unseen(batch.select(*POLLS.fieldNames()).distinct(), batch))
     stretches = (
         new_polls.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS polls")
         .groupBy("centre_id", F.window("ts", f"{int(gap.total_seconds())} seconds"))
         .agg(*_span())
     )
-    _stretches_table(batch.sparkSession, folder, gap).add(join_stretches(stretches, gap), change_id)
-    seen.append(new_polls)
+    with store.change():
+        _stretches_table(store, gap).add(join_stretches(stretches, gap))
+        seen.append(new_polls)
 
 
 def stream_collector_sessions(
@@ -92,5 +90,5 @@ def stream_collector_sessions(
 ) -> StreamingQuery:
     """Keep what `read_sessions` returns current. A silence of more than `gap` ends a session."""
     return fold_batches(
-        snapshots, lambda batch, change_id: fold_polls(batch, change_id, folder, gap), folder, every
+        snapshots, lambda batch, store: fold_polls(batch, store, gap), folder, every
     )

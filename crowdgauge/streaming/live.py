@@ -1,10 +1,9 @@
-"""The tables behind the live page, kept current from a stream of readings.
-
-Every merge here keeps the greatest of the rows it has seen, so a batch may be delivered again.
-"""
+"""The tables behind the live page, kept current from a stream of readings."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,43 +19,56 @@ from crowdgauge.operators.readings import (
     with_calendar,
 )
 from crowdgauge.schemas import BIGINT, INT, PLACE, WALL_CLOCK, WEEK, columns
+from crowdgauge.sources.commits import Store
+from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.layers import LayeredTable
-from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
+from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
 _COUNT = columns(ts=WALL_CLOCK, seq=BIGINT, occupancy=INT)
 _ARRIVAL = columns(columns(place_id=BIGINT), _COUNT)
 BOARD = columns(_ARRIVAL, capacity=INT)
 DEVIATIONS = columns(_ARRIVAL, baseline=INT, deviation=INT)
-DAYS = columns(place_id=BIGINT, date=DateType(), slots=ArrayType(_COUNT))
+DAYS = columns(
+    place_id=BIGINT,
+    date=DateType(),
+    n_readings=BIGINT,
+    peak=INT,
+    peak_ts=WALL_CLOCK,
+    mean=INT,
+    slots=ArrayType(_COUNT),
+)
 
 
-def _board_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return hashed_table(spark, f"{folder}/board", BOARD, PLACE)
+def _newest_per_place(rows: DataFrame) -> DataFrame:
+    """Each place's greatest row, by its other columns in their order: time first, then `seq`."""
+    newest = F.max(F.struct(*rows.drop("place_id").columns))
+    return rows.groupBy("place_id").agg(newest.alias("newest")).select("place_id", "newest.*")
 
 
-def stream_live_board(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each place's newest count, for `read_live_board`. A late, older row changes nothing."""
-    # Spark keeps the top row of each input partition before it shuffles for this window.
-    newest_first = Window.partitionBy("place_id").orderBy(F.desc("ts"), F.desc("seq"))
+def board_table(store: Store) -> LayeredTable:
+    """Each place's newest count. A layer holds the places that its batch has changed."""
+    return LayeredTable(PartitionedTable(store, "board", BOARD, PLACE, {}), _newest_per_place)
 
-    def fold(batch: DataFrame, _change_id: str) -> None:
-        table = _board_table(batch.sparkSession, folder)
-        arrived = usable_counts(batch).select(*BOARD.fieldNames())
 
-        def merge(stored: DataFrame) -> DataFrame:
-            rows = arrived.unionByName(stored.drop("bucket"))
-            return rows.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
-
-        table.rewrite(table.partitions_of(arrived), merge)
+def stream_live_board(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep each place's newest count, for `read_live_board`. A late, older row changes nothing.
 
-    return fold_batches(readings, fold, folder, every)
+    Spark's state store holds the one row per place, with the time of the batch that brought it. That
+    time is negated, so that of two copies the one stays that came first.
+    """
+    this_batch = -F.unix_micros(F.current_timestamp())
+    stamped = usable_counts(readings).select(*BOARD.fieldNames(), this_batch.alias("batch"))
+    changed = _newest_per_place(stamped).where(F.col("batch") == this_batch)
+    return fold_batches(
+        changed, lambda batch, store: board_table(store).add(materialize(batch)), folder, every
+    )
 
 
 def read_live_board(spark: SparkSession, folder: str, places: DataFrame) -> DataFrame:
     """How full every place is now. Names are looked up on reading, so they are never stale."""
     utilisation = F.when(F.col("capacity") > 0, F.col("occupancy") / F.col("capacity"))
-    named = _board_table(spark, folder).read().join(places, "place_id", "left")
+    named = board_table(Store(spark, folder)).read().join(places, "place_id", "left")
     return named.withColumn("utilisation", utilisation).select(
         "place_id", "centre_id", "place", "ts", "occupancy", "capacity", "utilisation"
     )
@@ -69,9 +81,15 @@ def _as_days(readings: DataFrame) -> DataFrame:
     return slots.groupBy("place_id", "date").agg(*day_figures(), packed)
 
 
-def _days_table(spark: SparkSession, folder: str) -> LayeredTable:
-    table = weekly_table(spark, f"{folder}/days", DAYS, ("place_id", "date"), "date")
-    return LayeredTable(table, lambda days: _as_days(days.select("place_id", F.inline("slots"))))
+def _merge_days(days: DataFrame) -> DataFrame:
+    """One row per place and date. Only a day with several rows is worked out again."""
+    counted = days.withColumn("n_rows", F.count("*").over(Window.partitionBy("place_id", "date")))
+    merged = _as_days(counted.where("n_rows > 1").select("place_id", F.inline("slots")))
+    return counted.where("n_rows = 1").select(*DAYS.fieldNames()).unionByName(merged)
+
+
+def _days_table(store: Store) -> LayeredTable:
+    return LayeredTable(weekly_table(store, "days", DAYS, ("place_id", "date"), "date"), _merge_days)
 
 
 def stream_daily_peak_mean(
@@ -79,22 +97,34 @@ def stream_daily_peak_mean(
 ) -> StreamingQuery:
     """Keep each place's days current, for `read_daily_peak_mean`.
 
-    A correction can lower a peak, so a day is stored as its slots, and a batch adds those it has.
+    A correction can lower a peak, so a day is stored with its slots, and a batch adds its own.
     """
 
-    def fold(batch: DataFrame, change_id: str) -> None:
-        _days_table(batch.sparkSession, folder).add(_as_days(clamp_negatives(batch)), change_id)
+    def fold(batch: DataFrame, store: Store) -> None:
+        _days_table(store).add(_as_days(clamp_negatives(batch)))
 
     return fold_batches(readings, fold, folder, every)
 
 
-def read_daily_peak_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """`n_readings`, `peak`, `peak_ts` and `mean` of each place and day that has a count."""
-    return _days_table(spark, folder).read().where(F.col("n_readings") > 0).drop("slots")
+def read_daily_peak_mean(
+    spark: SparkSession, folder: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """`n_readings`, `peak`, `peak_ts` and `mean` per place and day with a count, `first` to `last`.
+
+    Only the weeks of those dates are opened, and a week with a single layer needs no shuffle.
+    """
+    table = _days_table(Store(spark, folder)).table
+    weeks = [w for w in table.partitions() if first.isocalendar()[:2] <= w <= last.isocalendar()[:2]]
+    layered = {week for week in weeks if len({file.layer for file in table.files([week])}) > 1}
+    settled, unsettled = (
+        table.read(chosen).where(f"date BETWEEN DATE '{first}' AND DATE '{last}'").select(*DAYS.fieldNames())
+        for chosen in (set(weeks) - layered, layered)
+    )
+    return settled.union(_merge_days(unsettled)).where(F.col("n_readings") > 0).drop("slots")
 
 
-def _deviations_table(spark: SparkSession, folder: str) -> LayeredTable:
-    return LayeredTable(weekly_table(spark, f"{folder}/deviations", DEVIATIONS), dedup_keep_last)
+def _deviations_table(store: Store) -> LayeredTable:
+    return LayeredTable(weekly_table(store, "deviations", DEVIATIONS), dedup_keep_last)
 
 
 def stream_baseline_deviation(
@@ -105,15 +135,16 @@ def stream_baseline_deviation(
     The baseline is read for every batch, so it should be a stored table rather than a plan.
     """
 
-    def fold(batch: DataFrame, change_id: str) -> None:
+    def fold(batch: DataFrame, store: Store) -> None:
         slots = latest_per_slot(clamp_negatives(batch).select(*_ARRIVAL.fieldNames()))
         compared = with_calendar(slots, "dow", "slot").join(baseline, SLOT_KEY, "left")
         deviations = compared.withColumn("deviation", F.col("occupancy") - F.col("baseline"))
-        _deviations_table(batch.sparkSession, folder).add(deviations, change_id)
+        _deviations_table(store).add(deviations)
 
     return fold_batches(readings, fold, folder, every)
 
 
 def read_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot's count with its `baseline` and its `deviation` from that; null without one."""
-    return _deviations_table(spark, folder).read().dropna(subset="occupancy").drop("seq", *WEEK)
+    compared = _deviations_table(Store(spark, folder)).read()
+    return compared.dropna(subset="occupancy").drop("seq", *WEEK)

@@ -13,12 +13,14 @@ from crowdgauge.operators.merging import union_weeks
 from crowdgauge.operators.quality import with_delay
 from crowdgauge.operators.readings import floor_time
 from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, COUNTERS, READINGS, WALL_CLOCK, columns
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.layers import LayeredTable
-from crowdgauge.sources.store import PartitionedTable, hashed_table, weekly_table
+from crowdgauge.sources.store import PartitionedTable, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
 LATENESS = timedelta(hours=1)
+OPEN_SLOT_BUCKETS = 16
 SLOT_KEY = ["place_id", "slot_start"]
 SLOTS = columns(
     columns(place_id=BIGINT, slot_start=WALL_CLOCK, seq=BIGINT), COUNTER_COLUMNS, arrivals=BIGINT
@@ -34,11 +36,9 @@ def _per_slot(rows: DataFrame, *further: Column) -> DataFrame:
     return rows.groupBy(*SLOT_KEY).agg(F.max("seq").alias("seq"), *counters, arrivals, *further)
 
 
-def slots_table(spark: SparkSession, folder: str) -> LayeredTable:
+def slots_table(store: Store) -> LayeredTable:
     """The last arrival of each place and quarter hour, and the number of `arrivals` there."""
-    return LayeredTable(
-        weekly_table(spark, f"{folder}/slots", SLOTS, SLOT_KEY, "slot_start"), _per_slot
-    )
+    return LayeredTable(weekly_table(store, "slots", SLOTS, SLOT_KEY, "slot_start"), _per_slot)
 
 
 def stream_slot_latest(
@@ -46,30 +46,29 @@ def stream_slot_latest(
 ) -> StreamingQuery:
     """Keep `slots_table` current, without a limit on lateness."""
 
-    def fold(batch: DataFrame, change_id: str) -> None:
+    def fold(batch: DataFrame, store: Store) -> None:
         arrived = floor_time(batch, into="slot_start").withColumn("arrivals", F.lit(1))
-        slots_table(batch.sparkSession, folder).add(_per_slot(arrived), change_id)
+        slots_table(store).add(_per_slot(arrived))
 
     return fold_batches(readings, fold, folder, every)
 
 
-def _open_slots(spark: SparkSession, folder: str) -> PartitionedTable:
+def _open_slots(store: Store) -> PartitionedTable:
     """The few slots per place that still wait. The latest `last_ts` there is the place's clock."""
-    return hashed_table(spark, f"{folder}/open_slots", columns(SLOTS, last_ts=WALL_CLOCK), SLOT_KEY)
+    schema, bucket = columns(SLOTS, last_ts=WALL_CLOCK), F.pmod(F.hash("place_id"), OPEN_SLOT_BUCKETS)
+    return PartitionedTable(store, "open_slots", schema, SLOT_KEY, {"bucket": bucket})
 
 
-def _closed_slots(spark: SparkSession, folder: str) -> LayeredTable:
+def _closed_slots(store: Store) -> LayeredTable:
     """The slots as they were emitted. Later layers only add to their `late_rows`."""
     schema = columns(SLOTS, late_rows=BIGINT)
-    table = weekly_table(spark, f"{folder}/final_slots", schema, SLOT_KEY, "slot_start")
+    table = weekly_table(store, "final_slots", schema, SLOT_KEY, "slot_start")
     return LayeredTable(table, lambda rows: _per_slot(rows, F.sum("late_rows").alias("late_rows")))
 
 
-def fold_final_slots(batch: DataFrame, change_id: str, folder: str, lateness: timedelta) -> None:
+def fold_final_slots(batch: DataFrame, store: Store, lateness: timedelta) -> None:
     """Judge a batch row by row, emit the slots that it closes, and keep the others waiting."""
-    spark = batch.sparkSession
-    waiting = _open_slots(spark, folder)
-    waiting.finish_interrupted()
+    waiting = _open_slots(store)
     buckets = waiting.partitions_of(batch)
     earlier = waiting.read(buckets)
     deadline = F.col("slot_start") + duration(timedelta(minutes=SLOT_MINUTES) + lateness)
@@ -93,15 +92,15 @@ def fold_final_slots(batch: DataFrame, change_id: str, folder: str, lateness: ti
     slots = materialize(
         _per_slot(union_weeks(judged, earlier), *further).withColumn("is_closed", is_closed)
     )
-    # Emitting comes first, so that a batch delivered again still finds the clocks it started with.
-    _closed_slots(spark, folder).add(slots.where("is_closed"), change_id)
-    waiting.rewrite(buckets, lambda _: slots.where("NOT is_closed"), change_id)
+    with store.change():
+        _closed_slots(store).add(slots.where("is_closed"))
+        waiting.rewrite(buckets, lambda _: slots.where("NOT is_closed"))
 
 
 def stream_final_slots(
     readings: DataFrame, folder: str, every: str | None = None, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
-    """Append each place's quarter hour to `<folder>/final_slots` once, when it can change no more.
+    """Append each place's quarter hour to the table `final_slots` once, when it can change no more.
 
     That is when a reading of the same place is stamped `lateness` or more after the slot's end.
     Rows that arrive for it after that reading are only counted. Each place has its own clock, and
@@ -109,8 +108,8 @@ def stream_final_slots(
     wrong stamp at one place costs the others nothing.
     """
 
-    def fold(batch: DataFrame, change_id: str) -> None:
-        fold_final_slots(batch, change_id, folder, lateness)
+    def fold(batch: DataFrame, store: Store) -> None:
+        fold_final_slots(batch, store, lateness)
 
     return fold_batches(readings, fold, folder, every)
 
@@ -122,8 +121,8 @@ def lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     if it still waits, and 'missed' if all its rows came too late. Its rows are counted in
     `arrivals` (in time), `late_rows` (ignored) or `waiting_rows`. Only a final slot has counters.
     """
-    closed = _closed_slots(spark, folder).read()
-    waiting = _open_slots(spark, folder).read()
+    store = Store(spark, folder)
+    closed, waiting = _closed_slots(store).read(), _open_slots(store).read()
     slots = union_weeks(
         closed.withColumn("status", F.expr("IF(arrivals > 0, 'final', 'missed')")),
         waiting.selectExpr(*SLOT_KEY, "'open' AS status", "arrivals AS waiting_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,15 @@ def empty_data(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> str:
+    """An address of `tmp_path` that only the session's Hadoop settings can resolve."""
+    name = f"t{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./mounted"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/mounted"
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

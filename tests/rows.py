@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crowdgauge import schemas
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.tables import INPUT_TABLES
 
 MONDAY = datetime(2021, 1, 4)
@@ -71,11 +72,19 @@ def in_time_order(table: DataFrame, name: str) -> list:
     return [row[-1] for row in values(table, *schemas.READING_KEY, name)]
 
 
-def data_files(folder: str) -> dict[str, int]:
-    """The visible Parquet files below a folder, with their times of change."""
-    files = {path.relative_to(folder): path for path in Path(folder).rglob("part-*.parquet")}
-    return {
-        str(name): path.stat().st_mtime_ns
-        for name, path in files.items()
-        if not any(part.startswith(("_", ".")) for part in name.parts)
-    }
+def data_files(spark: SparkSession, folder: str, table: str = "readings", *partitions) -> dict:
+    """The present files of a stored table, or of some of its partitions, with their times of change."""
+    store = Store(spark, folder)
+    paths = [Path(store.layers_of(table), file.path) for file in store.files(table, partitions or None)]
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+def make_unreadable(files: Iterable[Path]) -> int:
+    """Corrupt stored files on purpose, so that a job fails if it opens one. Returns how many."""
+    return len([path.write_text("not Parquet") for path in files])
+
+
+def spans(file: Path, column: str, value: object) -> bool:
+    """Whether `value` lies between the least and the greatest value of a Parquet file's column."""
+    held = pq.ParquetFile(file).read([column])[column].to_pylist()
+    return min(held) <= value <= max(held)

@@ -1,16 +1,16 @@
 """Log folders and the jobs that read them. All files are made up, some broken on purpose."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from crowdgauge.jobs import logs
 from crowdgauge.operators.logs import normalize_readings
 from crowdgauge.sources import log_files
-from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.log_files import list_log_files, number_lines, scan_weekly_logs
 from crowdgauge.sources.log_writer import write_log_files
 from crowdgauge.sources.releases import read_published
@@ -28,6 +28,15 @@ def append(path: Path, *lines: str, end="\r\n"):
         file.write("".join(text + end for text in lines).encode())
 
 
+@contextmanager
+def blocks_of(spark, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def log_dir(tmp_path):
     return tmp_path / "logs"
@@ -57,21 +66,21 @@ def test_a_flat_folder_of_one_collector_is_imported(spark, log_dir, out):
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, log_dir, monkeypatch):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, log_dir):
     rows = [(c, "a_2021_b_01.csv", n, f"text {c} {n}\r") for c in (1, 2) for n in range(1, 25_000)]
     write_log_files(frame(spark, "weekly_logs", reversed(rows)), str(log_dir))
-    monkeypatch.setattr(log_files, "BLOCK_BYTES", 1000)
-    lines = scan_weekly_logs(spark, str(log_dir))
-    assert values(number_lines(lines)) == rows
-    few = number_lines(lines, F.col("line_text").endswith("777\r"))
+    with blocks_of(spark, 1000):
+        lines = scan_weekly_logs(spark, str(log_dir))
+        assert values(number_lines(lines)) == rows
+        few = number_lines(lines, F.col("line_text").endswith("777\r"))
     assert values(few) == [row for row in rows if row[2] % 1000 == 777]
 
 
-def test_lines_longer_than_a_block_and_blank_ones_are_read_once(spark, log_dir, monkeypatch):
+def test_lines_longer_than_a_block_and_blank_ones_are_read_once(spark, log_dir):
     texts = ["", "a" * 30, "", "", "bcd", "efghijk", "é" * 9]
     append(log_dir / "a_2021_b_01.csv", "\n".join(texts), end="")
-    monkeypatch.setattr(log_files, "BLOCK_BYTES", 4)
-    numbered = number_lines(scan_weekly_logs(spark, str(log_dir)))
+    with blocks_of(spark, 4):
+        numbered = number_lines(scan_weekly_logs(spark, str(log_dir)))
     assert values(numbered, "line_no", "line_text") == list(enumerate(texts, start=1))
 
 
@@ -112,17 +121,17 @@ def test_reloading_reads_only_the_weeks_that_changed(spark, log_dir, out):
     append(growing, line(3, name="Pool"))
     append(growing, line(4)[:20], end="")
     assert logs.reload_logs(spark, str(log_dir), out) == [(2020, 50), (2020, 53)]
-    early_week = data_files(f"{out}/readings/iso_year=2020/iso_week=50")
+    early_week = data_files(spark, out, "readings", (2020, 50))
 
     append(growing, line(4)[20:])
     append(log_dir / "centre_1/counts_2021_week_02.csv", line(5))
     assert logs.reload_logs(spark, str(log_dir), out) == [(2020, 53), (2021, 2)]
     assert values(logs.imported_table(spark, out).read(), "occupancy") == [1, 2, 4, 5]
-    assert data_files(f"{out}/readings/iso_year=2020/iso_week=50") == early_week
+    assert data_files(spark, out, "readings", (2020, 50)) == early_week
 
-    everything = data_files(out)
+    everything = set(Path(out).rglob("*"))
     assert logs.reload_logs(spark, str(log_dir), out) == []
-    assert data_files(out) == everything
+    assert set(Path(out).rglob("*")) == everything
 
 
 def test_statistics_of_chosen_weeks_share_a_scale_across_weekdays(spark, log_dir, out):
@@ -153,15 +162,49 @@ def test_an_unreadable_stray_leaves_a_trace_and_an_unreadable_log_fails(spark, l
     stray, log = log_dir / "notes.txt", log_dir / "counts_2021_week_01.csv"
     for path in (stray, log):
         append(path, "text", end="\n")
-    files = materialize(list_log_files(spark, str(log_dir), strays=True))
+    files = list_log_files(spark, str(log_dir), strays=True)
     lines = scan_weekly_logs(spark, str(log_dir), files)
     stray.unlink()
     assert values(lines, "file_name", "line_text") == [(log.name, "text"), (stray.name, None)]
     log.unlink()
-    with pytest.raises(PySparkException, match=log.name):
+    with pytest.raises(Py4JJavaError, match=log.name):
         lines.collect()
 
 
+@pytest.mark.parametrize("content", ["", "no line of a log\n"])
+def test_a_week_that_loses_its_last_readable_line_disappears(spark, log_dir, out, content):
+    for week in (1, 2):
+        append(log_dir / f"counts_2021_week_0{week}.csv", line(week))
+    logs.reload_logs(spark, str(log_dir), out)
+    (log_dir / "counts_2021_week_01.csv").write_text(content)
+    logs.reload_logs(spark, str(log_dir), out)
+    assert logs.imported_table(spark, out).partitions() == [(2021, 2)]
+
+
+def test_logs_are_imported_in_batches_from_a_path_that_only_hadoop_can_open(
+    spark, log_dir, hadoop_only, monkeypatch
+):
+    for centre in (1, 2, 3):
+        append(log_dir / f"centre_{centre}/counts_2021_week_01.csv", "header", line(centre))
+    append(log_dir / "notes [a+b] 100%.txt", "text")
+    monkeypatch.setattr(log_files, "FILES_PER_SCAN", 3)
+    monkeypatch.setattr(log_files, "FOLDERS_PER_LISTING", 3)
+    imported = logs.import_logs(spark, f"{hadoop_only}/logs", f"{hadoop_only}/out")
+    assert values(imported, "centre_id", "occupancy") == [(1, 1), (2, 2), (3, 3)]
+    rejects = read_published(spark, f"{hadoop_only}/out/quarantine")["lines"]
+    assert values(rejects, "file_name", "line_no", "line_text") == [
+        *[("counts_2021_week_01.csv", 1, "header\r")] * 3,
+        ("notes [a+b] 100%.txt", 1, "text\r"),
+    ]
+
+
+def test_no_log_line_passes_through_python(spark, log_dir, capsys):
+    append(log_dir / "counts_2021_week_01.csv", line(1))
+    normalize_readings(scan_weekly_logs(spark, str(log_dir))).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_importing_folders_in_turn_equals_importing_them_together(spark, tmp_path, out):
     files = {
         "a": {"centre_1/b_2021_b_01.csv": [line(1), line(2, "11:00")]},

@@ -99,7 +99,7 @@ def test_the_live_page_reads_only_its_own_weeks_of_the_store(large, small_data,
     refresh_weeks(large, small_data, out)
     page = serve_page(large, out, small_data, PageRequest("live", ["Gym"], as_of=at(weeks=10)))
     own_weeks = re.compile(r"PartitionFilters: [^\]]*>= 2021(07|11)[^\]]*<= 2021")
-    for name in ("current", "baseline", "comparison"):
+    for name in ("current", "baseline", "comparison", "day_curve"):
         scans = [line for line in plan(page[name]).splitlines() if f"{out}/readings" in line]
         assert scans and all(map(own_weeks.search, scans))
 

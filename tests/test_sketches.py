@@ -10,7 +10,7 @@ from crowdgauge.operators import sketches
 from crowdgauge.queries import usage
 from crowdgauge.queries.shared_sql import FLOORED, SERIES, counts
 from tests.comparing import run_sql
-from tests.rows import at, numbered, values, write_tables
+from tests.rows import at, data_files, make_unreadable, numbered, values, write_tables
 
 DATA = ["medium_data", "awkward_data"]
 
@@ -94,3 +94,19 @@ def test_one_late_reading_adds_one_row_to_the_ceilings(spark, tmp_path, out):
     update_ceilings(spark, write_tables(tmp_path / "earlier", readings=rows[:-1]), out)
     ceilings = update_ceilings(spark, write_tables(tmp_path / "late", readings=rows[-1:]), out)
     assert values(ceilings) == [(1, 3, 2, 2, 90), (2, 1, 1, 5, 5)]
+
+
+def test_a_grown_table_adds_only_its_new_rows_and_looks_none_up(spark, tmp_path, out):
+    rows = numbered([(1, at(), 90), (1, at(weeks=1), 1), (2, at(), None), (1, at(), 2)])
+    update_ceilings(spark, write_tables(tmp_path / "table", readings=rows[:-1]), out)
+    assert make_unreadable(data_files(spark, out, "added"))
+    for _ in range(2):
+        ceilings = update_ceilings(spark, write_tables(tmp_path / "table", readings=rows), out)
+        assert values(ceilings) == [(1, 3, 2, 2, 90)]
+
+
+def test_rows_of_overlapping_inputs_count_once(spark, tmp_path, out):
+    for number, seqs in enumerate([(2, 4, 6), (1, 3, 5), (5, 6, 7), (0, 2, 7)]):
+        rows = [(seq, 1, at(), 9) for seq in seqs]
+        ceilings = update_ceilings(spark, write_tables(tmp_path / str(number), readings=rows), out)
+    assert values(ceilings, "n_rows") == [8]

@@ -1,6 +1,5 @@
 """Stored and published tables: reruns, untouched weeks, and failures at the worst moment."""
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +11,9 @@ from crowdgauge.jobs import history, statistics
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, SchemaError, columns
 from crowdgauge.sources import folders, layers
 from crowdgauge.sources.arrivals import arrival_batches
+from crowdgauge.sources.commits import Store
 from crowdgauge.sources.releases import publish, read_published
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import PartitionedTable, read_stored, weekly_table
 from crowdgauge.sources.week_range import WeekRange
 from tests.rows import at, data_files, mondays, numbered, readings, values, write_tables
 
@@ -22,14 +22,13 @@ class Interrupted(Exception):
     pass
 
 
-def lose_week_on_overwrite(patch, week_folder):
-    """Make the next overwrite stop after it has removed a week and before it has replaced it."""
+def stop_before_commit(patch):
+    """Make the next change stop when it has written all its files."""
 
-    def overwrite(table, rows):
-        shutil.rmtree(week_folder)
+    def commit(store):
         raise Interrupted
 
-    patch.setattr(PartitionedTable, "_overwrite", overwrite)
+    patch.setattr(Store, "_commit", commit)
 
 
 def weeks_with_reread(folder, *fresh):
@@ -52,13 +51,12 @@ MERGES = [
 @pytest.mark.parametrize("job, label, expected", MERGES)
 def test_merges_are_repeatable_and_spare_other_weeks(spark, tmp_path, out, job, label, expected):
     job(spark, weeks_with_reread(tmp_path / "before"), out)
-    first_week = f"{out}/readings/iso_year=2021/iso_week=1"
-    untouched = data_files(first_week)
+    untouched = data_files(spark, out, "readings", (2021, 1))
     for _ in range(2):
         merged = job(spark, weeks_with_reread(tmp_path / "after", *REREAD), out)
         assert values(merged, "occupancy", label) == expected
-    assert untouched and data_files(first_week) == untouched
-    assert values(spark.read.parquet(f"{out}/readings"), "occupancy", label) == expected
+    assert untouched and data_files(spark, out, "readings", (2021, 1)) == untouched
+    assert values(read_stored(spark, out), "occupancy", label) == expected
 
 
 @pytest.mark.parametrize("job, label, expected", MERGES)
@@ -66,7 +64,7 @@ def test_interrupted_merges_lose_nothing(spark, tmp_path, out, monkeypatch, job,
     job(spark, weeks_with_reread(tmp_path / "before"), out)
     data_dir = weeks_with_reread(tmp_path / "after", *REREAD)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        lose_week_on_overwrite(patch, f"{out}/readings/iso_year=2021/iso_week=3")
+        stop_before_commit(patch)
         job(spark, data_dir, out)
     assert values(job(spark, data_dir, out), "occupancy", label) == expected
 
@@ -78,13 +76,13 @@ def test_an_interrupted_compaction_loses_nothing(spark, out, monkeypatch):
     for seq in range(1, 5):
         table.append(rows.where(F.col("seq") == seq))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        lose_week_on_overwrite(patch, f"{out}/iso_year=2021/iso_week=1")
+        stop_before_commit(patch)
         history.compact(table)
 
     table.append(rows.where("seq = 2").withColumn("seq", F.lit(9).cast("long")))
     history.compact(table)
     assert values(table.read(), "seq", "occupancy") == [(3, None), (4, 4), (9, 2)]
-    assert len(data_files(out)) == 2
+    assert len(data_files(spark, out)) == 2
 
 
 def test_a_change_with_an_id_is_applied_once(spark, out):
@@ -93,15 +91,16 @@ def test_a_change_with_an_id_is_applied_once(spark, out):
     for change_id in ("first", "first", "second"):
         table.rewrite([(2021, 1)], lambda t: t.withColumn("occupancy", t.occupancy + 1), change_id)
     assert values(table.read(), "occupancy") == [3]
-    assert not list(Path(out, "_staged").iterdir())
+    assert Store(spark, out).version == 3
 
 
-def test_a_rewrite_never_clears_a_week(spark, out):
+def test_a_week_left_without_rows_disappears(spark, out):
     table = history.raw_table(spark, out)
     table.append(mondays(spark, [1, 2]))
-    files = data_files(out)
+    table.rewrite(table.partitions(), lambda stored: stored.where("occupancy = 2"))
+    assert history.raw_table(spark, out).partitions() == [(2021, 2)]
     table.rewrite(table.partitions(), lambda stored: stored.where("false"))
-    assert len(files) == 2 and data_files(out) == files
+    assert read_stored(spark, out).isEmpty()
 
 
 def test_a_week_range_reads_only_its_folders(spark, out):
@@ -169,11 +168,11 @@ def test_loading_in_turn_equals_loading_together_and_repeats_change_nothing(spar
 def tallies(spark, folder):
     schema = columns(place_id=BIGINT, ts=WALL_CLOCK, occupancy=BIGINT)
     total = F.sum("occupancy").alias("occupancy")
-    table = weekly_table(spark, folder, schema)
+    table = weekly_table(Store(spark, folder), "readings", schema)
     return layers.LayeredTable(table, lambda rows: rows.groupBy(*table.key).agg(total))
 
 
-def test_a_layer_that_was_written_in_part_is_completed(spark, out, monkeypatch):
+def test_a_layer_that_was_written_in_part_counts_once(spark, out, monkeypatch):
     table, rows, append = tallies(spark, out), mondays(spark, [1, 2]), PartitionedTable.append
 
     def append_one_week(self, new):
@@ -188,13 +187,15 @@ def test_a_layer_that_was_written_in_part_is_completed(spark, out, monkeypatch):
     assert values(table.read(), "occupancy") == [2, 4]
 
 
-def test_layers_are_compacted_only_once_they_outweigh_what_is_stored(spark, out, monkeypatch):
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, out, monkeypatch):
     monkeypatch.setattr(layers, "MIN_LAYERS", 3)
     table = tallies(spark, out)
     table.add(readings(spark, [(place, at(), place) for place in range(2, 5000)]), "large")
+    large = data_files(spark, out)
     for number in range(3):
         table.add(mondays(spark, [1, 2]), f"small-{number}")
-    assert [len(data_files(f"{out}/iso_year=2021/iso_week={week}")) for week in (1, 2)] == [4, 1]
+    first, second = (data_files(spark, out, "readings", (2021, week)) for week in (1, 2))
+    assert large.items() < first.items() and (len(first), len(second)) == (len(large) + 1, 1)
     assert values(table.read().where("place_id = 1"), "occupancy") == [3, 6]
 
 
