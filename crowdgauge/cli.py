@@ -25,6 +25,7 @@ from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.log_files import scan_weekly_logs
 from crowdgauge.sources.releases import publish, publish_table
+from crowdgauge.sources.store import HISTORY_TABLE, open_table, read_stored
 from crowdgauge.sources.tables import read_table
 from crowdgauge.sources.week_range import WeekRange
 from crowdgauge.streaming import collector as collector_streams
@@ -56,6 +57,7 @@ PLAIN_STREAMS = {
     "daily": live.stream_daily_peak_mean,
 }
 STREAMS_WITH_TABLES = ("collect", "deviation", "refresh", "pages")
+HISTORY_STREAMS = ("refresh", "pages")
 SNAPSHOT_STREAMS = ("collect", "sessions", "pages")
 NEED_AS_OF = ("live", "trends", "deviation")
 
@@ -96,7 +98,11 @@ def _run_heatmap(spark: SparkSession, args: Arguments) -> None:
 
 
 def _run_compact(spark: SparkSession, args: Arguments) -> None:
-    history.compact(history.raw_table(spark, args.store), args.weeks)
+    history.compact(open_table(Store(spark, args.store)), args.weeks)
+
+
+def _run_export(spark: SparkSession, args: Arguments) -> None:
+    read_stored(spark, args.input, args.table).write.parquet(args.output)
 
 
 def _run_obsolete_files(spark: SparkSession, args: Arguments) -> None:
@@ -133,10 +139,10 @@ def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
             current = filter_time_range(stream, lookback_start(args.as_of))
             return live.stream_baseline_deviation(current, baseline, args.output, args.every)
         case "refresh":
-            refresh.store_history(table("readings"), args.output)
+            refresh.store_history(table("readings"), args.output, file_rows=args.file_rows)
             return refresh.stream_refresh(stream, args.output, args.every)
         case "pages":
-            refresh.store_history(table("readings"), args.output)
+            refresh.store_history(table("readings"), args.output, file_rows=args.file_rows)
             places, hours = table("places"), table("opening_hours")
             return refresh.stream_pages(stream, places, hours, args.output, args.every)
         case name:
@@ -166,6 +172,10 @@ def _add_week_range(command: argparse.ArgumentParser) -> None:
     command.add_argument("--latest", type=int, help="keep only so many newest weeks of the range")
 
 
+def _add_file_rows(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--file-rows", type=int, help="of a new history: the most rows in a file")
+
+
 def _add_selectors(command: argparse.ArgumentParser) -> None:
     command.add_argument("--day", action="append", choices=WEEKDAYS, help="default: all weekdays")
     command.add_argument("--place", action="append", help="exact name; default: all places")
@@ -194,8 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in FOLDER_JOBS.items():
         add(name, _run_folder_job, _summary(job))
 
-    refresh_job = add("refresh", _run_refresh, _summary(history.refresh_weeks))
-    refresh_job.add_argument("--file-rows", type=int, help="first run: the most rows in one file")
+    _add_file_rows(add("refresh", _run_refresh, _summary(history.refresh_weeks)))
 
     slot_statistics = add("slot-statistics", _run_slot_statistics, _summary(logs.slot_statistics))
     _add_week_range(slot_statistics)
@@ -207,7 +216,10 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("store", help="the folder that holds the weekly table")
     _add_week_range(compact)
 
-    obsolete = commands.add_parser("obsolete-files", help="List a store's files that may be removed.")
+    export = add("export", _run_export, "Write a stored table, as it is now, as plain Parquet.")
+    export.add_argument("--table", default=HISTORY_TABLE, help=f"default: {HISTORY_TABLE}")
+
+    obsolete = commands.add_parser("obsolete-files", help="List the files that may be removed.")
     obsolete.set_defaults(run=_run_obsolete_files)
     obsolete.add_argument("store", help="a job's output folder")
     obsolete.add_argument("--keep-versions", type=int, required=True, help="those still being read")
@@ -234,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--format", default="parquet", choices=("parquet", "json"))
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
+    _add_file_rows(stream)
 
     query = commands.add_parser(
         "query",
@@ -259,6 +272,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
             parser.error(f"stream {args.name} {'takes no' if args.tables else 'needs'} --tables")
         if args.name not in NEED_AS_OF and (args.as_of or args.lookback):
             parser.error(f"stream {args.name} takes neither --as-of nor --lookback")
+        if args.name not in HISTORY_STREAMS and args.file_rows:
+            parser.error(f"stream {args.name} takes no --file-rows")
     try:
         if "start" in args:
             args.weeks = WeekRange(args.start, args.end, args.reverse, args.latest)

@@ -16,7 +16,7 @@ from crowdgauge.operators.readings import (
     latest_per_slot,
     prepare_readings,
 )
-from crowdgauge.schemas import READINGS, WEEK
+from crowdgauge.schemas import READINGS, WEEK, SchemaError
 from crowdgauge.sources.commits import Store
 from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, open_table, weekly_table
 from crowdgauge.sources.tables import read_table, read_tables
@@ -127,6 +127,8 @@ def raw_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def compact(table: PartitionedTable, week_range: WeekRange = ALL_WEEKS) -> None:
     """Rewrite weeks of raw readings into few files, keeping the last row per place and time."""
+    if "seq" not in table.schema.names or "streamed" in table.schema.names:
+        raise SchemaError(f"{table.store.root} holds no raw readings")
     table.rewrite(week_range.choose(table.partitions()), dedup_keep_last)
 
 

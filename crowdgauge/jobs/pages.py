@@ -30,7 +30,10 @@ PAGE_OPTIONS = {
     "trends": ("as_of",),
 }
 
-_PAGES_OF_MEANS = {"comparison": statistics.COMPARISON_REPORTS, "seasons": statistics.SEASON_REPORTS}
+_PAGES_OF_MEANS = {
+    "comparison": statistics.COMPARISON_REPORTS,
+    "seasons": statistics.SEASON_REPORTS,
+}
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,8 @@ class PageReader:
     def readings(self, chosen: DataFrame | None = None) -> DataFrame:
         """At least the readings of the `chosen` places, in a form that every page accepts.
 
-        The partition columns stay, so that a range of time reads only its own weeks. A table of logs
-        names its places, which are looked up.
+        The partition columns stay, so that a range of time reads only its own weeks. A table of
+        logs names its places, which are looked up.
         """
         stored = self._history.of_places(chosen)
         if self._kept:
@@ -110,13 +113,16 @@ class PageReader:
         return _statistics_page(self.readings(chosen), self._tables_dir, request, chosen)
 
     def _live_page(self, request: PageRequest, chosen: DataFrame | None) -> Tables:
-        places, levels = self._places, levels_table(self._store)
-        ceilings = charts.ceiling_of_levels(levels.of_places(chosen)) if levels.table.exists() else None
+        places, levels, ceilings = self._places, levels_table(self._store), None
+        if levels.table.exists():
+            ceilings = charts.ceiling_of_levels(levels.of_places(chosen))
         centres = None if chosen is None else places.join(chosen, "centre_id", "left_semi")
         return _live_page(self.readings(centres), places, request, chosen, ceilings)
 
 
-def serve_page(spark: SparkSession, store_dir: str, tables_dir: str, request: PageRequest) -> Tables:
+def serve_page(
+    spark: SparkSession, store_dir: str, tables_dir: str, request: PageRequest
+) -> Tables:
     """A page's tables from a job's output folder as it is now. `tables_dir` holds `places`."""
     return PageReader(spark, store_dir, tables_dir).page(request)
 
@@ -137,7 +143,8 @@ def _live_page(
     ceilings: DataFrame | None = None,
 ) -> Tables:
     weeks = live.LOOKBACK if request.lookback is None else request.lookback
-    return live.live_page(readings, places, request.as_of, weeks, request.weekdays, chosen, ceilings)
+    as_of, weekdays = request.as_of, request.weekdays
+    return live.live_page(readings, places, as_of, weeks, weekdays, chosen, ceilings)
 
 
 def _statistics_page(

@@ -55,15 +55,15 @@ def clean_until_stable(spark: SparkSession, input_dir: str, output_dir: str) ->
 def update_ceilings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Add new readings to a quantile sketch per place and week, and return all ceilings.
 
-    Each `seq` is added once, however inputs overlap and in whatever order they come. Of a table that
-    has merely grown, only the rows beyond the highest `seq` so far are read.
+    Each `seq` is added once, however inputs overlap and in whatever order they come. Of a table
+    that has merely grown, only the rows beyond the highest `seq` so far are read.
     """
     readings, store = read_table(spark, input_dir, "readings"), Store(spark, output_dir)
     added = PartitionedTable(store, "added", columns(seq=BIGINT), ("seq",), {})
     new = added.unseen(_beyond_mark(readings, store.notes.get("mark")))
     summaries = materialize(sketches.weekly_summaries(new))
-    by_week = {name: F.col(name) for name in WEEK}
-    table = PartitionedTable(store, "weekly_summaries", summaries.drop(*WEEK).schema, PLACE, by_week)
+    schema, by_week = summaries.drop(*WEEK).schema, {name: F.col(name) for name in WEEK}
+    table = PartitionedTable(store, "weekly_summaries", schema, PLACE, by_week)
 
     def merged(stored: DataFrame) -> DataFrame:
         return sketches.merge_summaries(stored.unionByName(summaries))
@@ -73,8 +73,8 @@ def update_ceilings(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         with store.change():
             table.rewrite(table.partitions_of(summaries), merged)
             added.append(new)
-            mark = store.notes.get("mark", {"seq": highest, "n_rows": 0})
-            store.notes["mark"] = {"seq": max(mark["seq"], highest), "n_rows": mark["n_rows"] + n_rows}
+            mark = store.notes.setdefault("mark", {"seq": highest, "n_rows": 0})
+            mark.update(seq=max(mark["seq"], highest), n_rows=mark["n_rows"] + n_rows)
     return sketches.ceiling_from_summaries(table.read())
 
 

@@ -30,7 +30,7 @@ def select_places(rows: DataFrame, names: Collection[str] | None) -> DataFrame:
 def places_named(
     places: DataFrame, names: Collection[str] | None, centre_id: int | None = None
 ) -> DataFrame:
-    """The places of some names in one centre or in all, stored so that Spark sees how few they are."""
+    """The places of some names in one centre or all, stored so that Spark sees how few they are."""
     within = places if centre_id is None else places.where(F.col("centre_id") == centre_id)
     return materialize(select_places(within, names))
 

@@ -186,7 +186,9 @@ def annual_overview(
     return annual_page(daily, axes, basis, x)
 
 
-def annual_page(daily: DataFrame, axes: DataFrame, basis: str = "blend", x: str = "ordinal") -> Page:
+def annual_page(
+    daily: DataFrame, axes: DataFrame, basis: str = "blend", x: str = "ordinal"
+) -> Page:
     """`annual_overview` from the two tables of `annual_days`."""
     weekly = trend.weekly_trend(trend.weekly_level(daily, basis), x).join(axes, "place_id")
     week_columns = ("week_level", "week_date", "trend", "slope")

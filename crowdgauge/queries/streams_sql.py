@@ -74,7 +74,8 @@ SELECT place_id, 'peak', date::VARCHAR, max(occupancy) FROM kept GROUP BY place_
 UNION ALL
 SELECT place_id, 'daily', date::VARCHAR, {PEOPLE} FROM kept GROUP BY place_id, date
 UNION ALL
-SELECT place_id, 'monthly', strftime(ts, '%Y-%m') AS label, {PEOPLE} FROM kept GROUP BY place_id, label
+SELECT place_id, 'monthly', strftime(ts, '%Y-%m') AS label, {PEOPLE}
+FROM kept GROUP BY place_id, label
 UNION ALL
 SELECT place_id, 'season', year || '-' || season, {PEOPLE} FROM kept GROUP BY place_id, year, season
 """

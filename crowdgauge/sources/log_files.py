@@ -46,7 +46,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def stored_name(file_name: Column) -> Column:
-    """The name on disk. One that could leave its folder, hide, or pass for compressed is escaped."""
+    """The name on disk. One that could leave its folder, hide or seem compressed is escaped."""
     is_plain = file_name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z")
     is_safe = is_plain & ~F.lower(F.substring_index(file_name, ".", -1)).isin(*_COMPRESSED)
     escaped = F.replace(F.url_encode(file_name), F.lit("."), F.lit("%2E"))
@@ -95,8 +95,8 @@ def scan_weekly_logs(spark: SparkSession, folder: str, files: DataFrame | None =
     Rows are `(centre_id, file_name, line_no, line_text)`. Here `line_no` is a position that merely
     sorts in file order, which costs no shuffle; `number_lines` turns it into a count.
 
-    Up to `FILES_PER_SCAN` files are one lazy scan. More are copied to a table, scan by scan. A stray
-    that cannot be read gives one row with a null text; a log that cannot is an error.
+    Up to `FILES_PER_SCAN` files are one lazy scan. More are copied to a table, scan by scan. A
+    stray that cannot be read gives one row with a null text; a log that cannot is an error.
     """
     files = list_log_files(spark, folder) if files is None else files
     location = F.concat(F.lit(f"{SharedPath(spark, folder).qualified()}/"), "path")
@@ -140,7 +140,8 @@ def _without_wildcards(path: str) -> str:
 
 def _location() -> Column:
     """The path of the file that a row of a file source comes from, which Spark gives as a URI."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("location")
+    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("location")
 
 
 def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:

@@ -7,6 +7,7 @@ task that is run again leaves the same file.
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import posixpath
 import uuid
@@ -34,7 +35,6 @@ COPIED_BYTES = 16 << 20
 _LEDGER = "_appended"
 _PENDING = "pending_run"
 _APPENDED = columns(seq=BIGINT, ts=WALL_CLOCK)
-_BYTE_ORDER_MARK = "﻿".encode()
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
@@ -45,20 +45,21 @@ def write_log_files(lines: DataFrame, folder: str) -> None:
 def append_log_lines(lines: DataFrame, folder: str) -> None:
     """Append `(centre_id, file_name, seq, ts, line_text)` rows in the order of `seq`, each once.
 
-    Only the new bytes are written, unless the storage cannot append; then a file is copied. A hidden
-    ledger in the folder knows which `seq` have been taken, and new ones open none of its files.
+    Only the new bytes are written, unless the storage cannot append; then a file is copied. A
+    hidden ledger in the folder knows which `seq` have been taken, and new ones open none of its
+    files.
 
-    The new lines are staged with the lengths of their files, and committed to the ledger, before any
-    file is touched. The next run finishes one that stopped midway, even within a line, by writing
-    what is missing beyond those lengths. A folder takes one writer at a time.
+    The new lines are staged with the lengths of their files, and committed to the ledger, before
+    any file is touched. The next run finishes one that stopped midway, even within a line, by
+    writing what is missing beyond those lengths. A folder takes one writer at a time.
     """
     spark = lines.sparkSession
     ledger = Store(spark, f"{folder}/{_LEDGER}")
     taken = weekly_table(ledger, "polls", _APPENDED, key=("seq",))
 
     def finish_pending_run() -> None:
-        if _PENDING in ledger.notes:
-            _write_parts(spark.read.parquet(f"{ledger.root}/{ledger.notes[_PENDING]}/parts"), folder)
+        if pending := ledger.notes.get(_PENDING):
+            _write_parts(spark.read.parquet(f"{ledger.root}/{pending}/parts"), folder)
             with ledger.change():
                 del ledger.notes[_PENDING]
 
@@ -193,5 +194,5 @@ def _replace_file(file_system: FileSystem, path: str, chunks: Iterable[bytes]) -
 def _with_mark_protected(chunks: Iterator[bytes]) -> Iterator[bytes]:
     """Readers skip one byte order mark, so a first line that begins with one needs another."""
     first = next(chunks)
-    yield _BYTE_ORDER_MARK + first if first.startswith(_BYTE_ORDER_MARK) else first
+    yield codecs.BOM_UTF8 + first if first.startswith(codecs.BOM_UTF8) else first
     yield from chunks

@@ -23,7 +23,7 @@ from crowdgauge.sources.commits import DataFile, Partition, Store
 from crowdgauge.sources.folders import materialize
 
 HISTORY_TABLE = "readings"
-FILE_ROWS = 8_000_000
+FILE_ROWS = 32_000_000
 
 # Bounds on how finely a lookup is described: in cells of keys, and in ranges for Parquet to test.
 PLACE_CELLS = 4096
@@ -240,7 +240,8 @@ def open_table(store: Store, name: str = HISTORY_TABLE) -> PartitionedTable:
         raise FileNotFoundError(f"{store.root} holds no table {name}")
     layout = store.layouts[name]
     stored = {column: F.col(column) for column in layout["partitioning"]}
-    return PartitionedTable(store, name, StructType.fromJson(layout["schema"]), layout["key"], stored)
+    schema = StructType.fromJson(layout["schema"])
+    return PartitionedTable(store, name, schema, layout["key"], stored)
 
 
 def read_stored(spark: SparkSession, folder: str, name: str = HISTORY_TABLE) -> DataFrame:

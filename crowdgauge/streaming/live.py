@@ -54,8 +54,8 @@ def board_table(store: Store) -> LayeredTable:
 def stream_live_board(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each place's newest count, for `read_live_board`. A late, older row changes nothing.
 
-    Spark's state store holds the one row per place, with the time of the batch that brought it. That
-    time is negated, so that of two copies the one stays that came first.
+    Spark's state store holds the one row per place, with the time of the batch that brought it.
+    That time is negated, so that of two copies the one stays that came first.
     """
     this_batch = -F.unix_micros(F.current_timestamp())
     stamped = usable_counts(readings).select(*BOARD.fieldNames(), this_batch.alias("batch"))
@@ -89,7 +89,8 @@ def _merge_days(days: DataFrame) -> DataFrame:
 
 
 def _days_table(store: Store) -> LayeredTable:
-    return LayeredTable(weekly_table(store, "days", DAYS, ("place_id", "date"), "date"), _merge_days)
+    table = weekly_table(store, "days", DAYS, ("place_id", "date"), "date")
+    return LayeredTable(table, _merge_days)
 
 
 def stream_daily_peak_mean(
@@ -114,10 +115,11 @@ def read_daily_peak_mean(
     Only the weeks of those dates are opened, and a week with a single layer needs no shuffle.
     """
     table = _days_table(Store(spark, folder)).table
-    weeks = [w for w in table.partitions() if first.isocalendar()[:2] <= w <= last.isocalendar()[:2]]
+    first_week, last_week = first.isocalendar()[:2], last.isocalendar()[:2]
+    weeks = [week for week in table.partitions() if first_week <= week <= last_week]
     layered = {week for week in weeks if len({file.layer for file in table.files([week])}) > 1}
     settled, unsettled = (
-        table.read(chosen).where(f"date BETWEEN DATE '{first}' AND DATE '{last}'").select(*DAYS.fieldNames())
+        table.read(chosen).where(f"date BETWEEN DATE '{first}' AND DATE '{last}'").drop(*WEEK)
         for chosen in (set(weeks) - layered, layered)
     )
     return settled.union(_merge_days(unsettled)).where(F.col("n_readings") > 0).drop("slots")

@@ -55,7 +55,8 @@ def stream_slot_latest(
 
 def _open_slots(store: Store) -> PartitionedTable:
     """The few slots per place that still wait. The latest `last_ts` there is the place's clock."""
-    schema, bucket = columns(SLOTS, last_ts=WALL_CLOCK), F.pmod(F.hash("place_id"), OPEN_SLOT_BUCKETS)
+    schema = columns(SLOTS, last_ts=WALL_CLOCK)
+    bucket = F.pmod(F.hash("place_id"), OPEN_SLOT_BUCKETS)
     return PartitionedTable(store, "open_slots", schema, SLOT_KEY, {"bucket": bucket})
 
 

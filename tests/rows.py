@@ -73,9 +73,10 @@ def in_time_order(table: DataFrame, name: str) -> list:
 
 
 def data_files(spark: SparkSession, folder: str, table: str = "readings", *partitions) -> dict:
-    """The present files of a stored table, or of some of its partitions, with their times of change."""
+    """The present files of a stored table or of some partitions, with their times of change."""
     store = Store(spark, folder)
-    paths = [Path(store.layers_of(table), file.path) for file in store.files(table, partitions or None)]
+    files = store.files(table, partitions or None)
+    paths = [Path(store.layers_of(table), file.path) for file in files]
     return {path: path.stat().st_mtime_ns for path in paths}
 
 

@@ -98,7 +98,8 @@ def test_kept_versions_need_none_of_the_obsolete_files(spark, out):
 def test_a_week_is_found_without_the_manifests_of_large_other_weeks(spark, out, monkeypatch):
     monkeypatch.setattr(commits, "MANIFEST_FILES", 1)
     history.raw_table(spark, out).append(mondays(spark, [1, 2, 3]))
-    others = [path for path in Path(out).glob("*/_manifests/*.json") if "=2/" not in path.read_text()]
+    manifests = Path(out).glob("*/_manifests/*.json")
+    others = [path for path in manifests if "iso_week=2/" not in path.read_text()]
     for path in others:
         path.unlink()
     assert len(others) == 2
@@ -115,6 +116,7 @@ def test_a_folder_with_another_kind_of_table_is_refused(spark, tmp_path, out):
 
 
 def test_a_store_on_a_path_that_only_hadoop_can_open(spark, tmp_path, hadoop_only):
-    stored, fresh = [(1, at(), 1), (1, at(weeks=1), 2)], [(1, at(weeks=1), 3)]
-    data_dir = write_tables(tmp_path / "in", readings=numbered(stored), fresh_readings=numbered(fresh))
-    assert values(history.refresh_weeks(spark, data_dir, f"{hadoop_only}/out"), "occupancy") == [1, 3]
+    stored, fresh = numbered([(1, at(), 1), (1, at(weeks=1), 2)]), [(1, 1, at(weeks=1), 3)]
+    data_dir = write_tables(tmp_path / "in", readings=stored, fresh_readings=fresh)
+    refreshed = history.refresh_weeks(spark, data_dir, f"{hadoop_only}/out")
+    assert values(refreshed, "occupancy") == [1, 3]

@@ -23,7 +23,8 @@ def data_dir(tmp_path_factory):
 
     def rows(weeks):
         times = [at(f"{hour}:00", weeks=week) for week in weeks for hour in range(10, 16)]
-        return numbered((p[0], ts, rng.randrange(40)) for p in PLACES for ts in times if rng.random() < 0.8)
+        counted = [(place[0], ts, rng.randrange(40)) for place in PLACES for ts in times]
+        return numbered(row for row in counted if rng.random() < 0.8)
 
     folder = tmp_path_factory.mktemp("centres")
     return write_tables(folder, readings=rows([0, 1, 2]), fresh_readings=rows([2]), places=PLACES)
@@ -59,7 +60,7 @@ def test_a_page_opens_under_a_tenth_of_the_files(spark, data_dir, damaged_store,
         assert expected and values(served[name]) == expected
 
 
-def test_a_centre_alone_chooses_all_its_places_and_a_wrong_name_none(spark, data_dir, damaged_store):
+def test_a_centre_alone_chooses_its_places_and_a_wrong_name_none(spark, data_dir, damaged_store):
     def shown(names):
         request = PageRequest("seasons", names, centre_id=CENTRE)
         return values(serve_page(spark, damaged_store, data_dir, request)["year"], "place_id")
