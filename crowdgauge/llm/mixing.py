@@ -9,6 +9,7 @@ between white space. All of it runs as DataFrame operations, with no Python in t
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,11 @@ from crowdgauge.sources.folders import materialize
 MAX_DOMAINS = 64
 WORD_BUCKETS = 1 << 16
 STEPS_PER_TABLE = 8
+ACCEPTED_MISS = 0.01
+
+
+class MissedTargets(UserWarning):
+    """The fitted rates leave some domain more than `ACCEPTED_MISS` off its target."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +51,16 @@ class Mixture:
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
 
+    @property
+    def missed(self) -> list[str]:
+        """The domains that miss their target by over `ACCEPTED_MISS` of it; of all, if it is 0."""
+        total = sum(self.target_tokens.values())
+        return [
+            domain
+            for domain, target in self.target_tokens.items()
+            if abs(self.expected_tokens[domain] - target) > ACCEPTED_MISS * (target or total)
+        ]
+
 
 def fit_domain_classifier(
     labelled: DataFrame,
@@ -88,19 +104,20 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Mixture:
-    """Fit a rate between 0 and `max_rate` to every document, so that domains get their `weights`.
+    """Fit a nonnegative rate to every document, so that domains get their `weights`.
 
     The mixture has `total_tokens`, by default as many as the corpus. Domains that `weights` leaves
     out keep their present share, and the named ones divide the rest; names that the classifier
-    doesn't know are ignored. If the targets cannot be met, the rates come as near as they can in
-    least squares, and `expected_tokens` shows by how much they miss.
+    doesn't know are ignored. Rates have no upper bound unless `max_rate` sets one. If the targets
+    cannot be met, or not within `max_steps`, the rates come as near as they can in least squares,
+    and a `MissedTargets` warning tells by how much they miss.
 
     A null or empty text has no tokens and the prior as its posterior. Long texts count in full.
     Repeated rows count each time and share their rate, and a null id is an id like any other.
@@ -119,7 +136,11 @@ def fit_mixture(
     draw = uniform_draw("key", F.lit(seed))
     posteriors = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posteriors")
     rates = fitted.withColumns({"posteriors": posteriors, "copies": F.floor(F.col("rate") + draw)})
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)))
+    mixture = Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)))
+    for domain in mixture.missed:
+        got, wanted = mixture.expected_tokens[domain], mixture.target_tokens[domain]
+        warnings.warn(f"{domain} gets {got:.0f} tokens, not {wanted:.0f}", MissedTargets, 2)
+    return mixture
 
 
 def apply_mixture(
@@ -226,6 +247,7 @@ def _descend(
         if len(gradients) == STEPS_PER_TABLE:
             table, rate, gradients = materialize(table.withColumn("rate", rate)), F.col("rate"), []
         before, expected = expected, _domain_tokens(table, rate, len(targets))
-        if math.dist(before, expected) <= tolerance * sum(targets):
+        moves = zip(before, expected, targets)
+        if all(abs(new - old) <= tolerance * (aim or sum(targets)) for old, new, aim in moves):
             break
     return table.withColumn("rate", rate), expected

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from crowdgauge.llm.mixing import apply_mixture, fit_domain_classifier, fit_mixture
+from crowdgauge.llm.mixing import MissedTargets, apply_mixture, fit_domain_classifier, fit_mixture
 from tests.llm.corpus import documents, prose, table
 from tests.rows import values
 
@@ -50,8 +50,20 @@ def test_expected_and_drawn_tokens_meet_the_weights(docs, classifier):
     assert values(mixed, "doc_id") == list(np.repeat(np.arange(len(rows)), copies.astype(int)))
 
 
+def test_a_rare_domain_gets_its_share_of_the_true_tokens(spark, classifier):
+    rng = random.Random(2)
+    kinds = ["web"] * 500 + ["code"] * 500 + ["law"] * 10
+    docs = documents(spark, enumerate(prose(rng, 100, SYLLABLES[kind]) for kind in kinds))
+    mixture = fit_mixture(docs, classifier, dict.fromkeys(SYLLABLES, 1))
+    rates = np.array([rate for _, rate in values(mixture.rates, "key.id", "rate")])
+    drawn = [rates[np.array(kinds) == kind].sum() for kind in SYLLABLES]
+    assert not mixture.missed and drawn == pytest.approx([len(kinds) / 3] * 3, rel=0.01)
+
+
 def test_targets_out_of_reach_are_missed_by_the_least_squares(docs, classifier):
-    mixture = fit_mixture(docs, classifier, {"code": 1, "law": 1, "web": 0}, max_rate=1.5)
+    with pytest.warns(MissedTargets, match="gets"):
+        mixture = fit_mixture(docs, classifier, {"code": 1, "law": 1, "web": 0}, max_rate=1.5)
+    assert {"code", "law"} <= set(mixture.missed)
     rows = sorted(mixture.rates.collect())
     posteriors = np.array([[row.posteriors[name] for name in SYLLABLES] for row in rows])
     tokens, rates = np.array([(row.n_tokens, row.rate) for row in rows]).T
