@@ -27,9 +27,8 @@ from crowdgauge.llm.batches import (
     offsets_of,
     raw_bytes,
 )
-from crowdgauge.llm.frames import describe_texts, map_batches, most_frequent, text_of, thinned
+from crowdgauge.llm.frames import describe_texts, map_batches, text_of, thinned, uniform_draw
 from crowdgauge.llm.kneser_ney import CharacterModel, fit_model, surprisal
-from crowdgauge.sources.folders import materialize
 
 UNDETERMINED = "und"
 
@@ -61,15 +60,15 @@ def fit_language_identifier(
     *,
     order: int = 4,
     false_rejections: float = 0.001,
-    max_ngrams: int = 2_000_000,
+    max_examples: int = 200_000,
     max_calibration_rows: int = 20_000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageIdentifier:
-    """Learn a Kneser-Ney model of `order` characters per language, counting over all rows.
+    """Learn a Kneser-Ney model of `order` characters per language.
 
-    The models hold at most `max_ngrams` n-grams of that order together, which bounds what is
-    collected and sent to the tasks; a language with more than its share loses its rarest ones.
+    A language is learned from about `max_examples` of its texts at most, chosen by their hashes.
+    They count whole, and the model keeps every one of their n-grams.
 
     For calibration, a tenth of the texts, and at most `max_calibration_rows`, are scored by models
     that have not seen them, forwards and backwards. A language's ceiling lies a third of the way
@@ -80,13 +79,16 @@ def fit_language_identifier(
     """
     if order < 2:
         raise ValueError("order must be at least 2")
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col))
+    plentiful = rows.groupBy("lang").count().where(F.col("count") > max_examples).collect()
+    shares = [F.when(F.col("lang") == lang, max_examples / count) for lang, count in plentiful]
     examples = (
-        labelled.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col))
-        .where(F.col("lang").isNotNull())
+        rows.where(F.col("lang").isNotNull())
+        .where(uniform_draw("lang", "text") < F.coalesce(*shares, F.lit(1.0)))
         .withColumn("draw", F.xxhash64("text"))
         .withColumn("held", F.pmod("draw", F.lit(CALIBRATION_ONE_IN)) == 0)
     )
-    counts = most_frequent(_count_ngrams(examples, order), max_ngrams, "gram", "lang").toArrow()
+    counts = _count_ngrams(examples, order).toArrow()
 
     languages = sorted(counts["lang"].unique().to_pylist())
     models, blind_models = [], []
@@ -165,7 +167,7 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
                 )
 
     not_held = F.when(F.col("held"), 0).otherwise(F.col("n"))
-    return materialize(
+    return (
         map_batches(examples, count, "lang string, held boolean, gram binary, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(not_held).alias("n_not_held"))

@@ -95,9 +95,32 @@ def test_a_long_text_is_judged_by_all_of_it(spark, identifier):
     assert long.cross_entropy == pytest.approx(short.cross_entropy, rel=0.002)
 
 
-def test_models_stay_within_their_size(labelled):
-    small = fit_language_identifier(labelled, max_ngrams=300)
-    assert all(50 < len(model[-1].shares.keys) <= 100 for model in small.models)
+def test_cross_entropies_are_those_of_textbook_models_with_every_ngram(spark):
+    def grams(text):
+        padded = f"  {text} "
+        return [padded[start : start + 3] for start in range(len(text) + 1)]
+
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 15, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 3)]
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang in rows:
+        counts[lang].update(grams(text))
+    docs = table(spark, rows, LABELLED)
+    found = identify_languages(docs, fit_language_identifier(docs, order=3))
+    for (_, text, _), row in zip(rows, found.orderBy("doc_id").collect(), strict=True):
+        bits = {
+            lang: -np.mean(np.log2([textbook_chance(own, gram) for gram in grams(text)]))
+            for lang, own in counts.items()
+        }
+        assert row.language == min(bits, key=bits.get)
+        assert row.cross_entropy == pytest.approx(bits[row.language], rel=1e-5)
+
+
+def test_only_a_plentiful_language_is_learned_from_a_sample(spark):
+    rows = [(n, chr(0x4E00 + n), "many" if n < 1000 else "few") for n in range(1040)]
+    identifier = fit_language_identifier(table(spark, rows, LABELLED), max_examples=100)
+    few, many = (len(model[-1].shares.keys) / 2 for model in identifier.models)
+    assert few == 40 and 70 < many < 130
 
 
 def test_a_tie_goes_to_the_first_language(spark):
