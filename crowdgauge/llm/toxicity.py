@@ -20,13 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, by_bytes, code_points
-from crowdgauge.llm.frames import (
-    bounded_sample,
-    describe_texts,
-    map_batches,
-    most_frequent,
-    text_of,
-)
+from crowdgauge.llm.frames import bounded_sample, describe_texts, map_batches, text_of
 from crowdgauge.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from crowdgauge.sources.folders import materialize
 
@@ -45,9 +39,6 @@ REPORTING = frozenset(
 ADDRESSED, REPORTED, QUOTED = 2.0, 0.3, 0.1
 WINDOW_CHARACTERS, WINDOW_WORDS = 160, 4
 
-MAX_CANDIDATES = 50_000
-MAX_ORDINARY_WORDS = 100_000
-MAX_TERM_LENGTH = 40
 MIN_SURPRISE = 6.0
 MIN_STEM_SURPRISE = 10.0
 STEM_LENGTHS = range(3, 11)
@@ -62,7 +53,7 @@ _HIT = "start: long, end: long, word: string, term: string, edits: int, weight:
 
 
 class Term(NamedTuple):
-    """A lower-case word or stem, the edits allowed, and what it weighs as it is and when misspelled."""
+    """A lower-case word or stem, the edits allowed, and its weights as it is and misspelled."""
 
     word: str
     max_edits: int
@@ -93,18 +84,16 @@ def fit_toxicity_model(
     *,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_examples: int = 200_000,
-    max_terms: int = 2_000,
-    max_stems: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Extend the seed lexicon and fit the score to at most `max_examples` labelled documents.
 
-    Up to `max_terms` words are added that occur mostly in toxic texts, more often than chance
-    allows, and up to `max_stems` beginnings that many such words share, which catch their unseen
-    inflections and compounds. The examples also show which near misses of a term are ordinary
-    words, and how far its other misspellings can be trusted.
+    All words are added that occur mostly in toxic texts, more often than chance allows, and all
+    beginnings that many such words share, which catch their unseen inflections and compounds. The
+    examples also show which near misses of a term are ordinary words, and how far its other
+    misspellings can be trusted.
 
     Null labels, null ids and labels without a document are ignored. An id with both labels counts
     as toxic. Without examples of both kinds, the result is `seed_model`.
@@ -126,8 +115,8 @@ def fit_toxicity_model(
     base_rate = sizes[True] / (sizes[True] + sizes[False])
     seeded = {term.word for term in model.terms}
     word_counts = _count_words(examples)
-    words = _learn_terms(examples, word_counts, base_rate, max_terms)
-    stems = _learn_stems(word_counts, base_rate, max_stems)
+    words = _learn_terms(examples, word_counts, base_rate)
+    stems = _learn_stems(word_counts, base_rate)
     learned = [term for term in (*words, *stems) if term.word not in seeded]
     model = _review_misspellings(examples, ToxicityModel((*model.terms, *learned)), base_rate)
 
@@ -220,15 +209,13 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _learn_terms(
-    examples: DataFrame, word_counts: DataFrame, base_rate: float, limit: int
-) -> Iterator[Term]:
+def _learn_terms(examples: DataFrame, word_counts: DataFrame, base_rate: float) -> Iterator[Term]:
     """The words that mark toxic texts, the most telling first.
 
     Every rare word of a much-copied toxic text looks telling. So each toxic text votes only for its
     few most telling words, and words without a vote are passed over.
     """
-    candidates = _most_telling(word_counts, base_rate, MIN_SURPRISE, MAX_CANDIDATES)
+    candidates = _most_telling(word_counts, base_rate, MIN_SURPRISE)
     ranked = candidates["word"].combine_chunks()
 
     def vote(batches: Batches) -> Batches:
@@ -240,13 +227,13 @@ def _learn_terms(
             yield pa.record_batch({"rank": ballots[place < VOTES_PER_TEXT] & 0xFFFFFFFF})
 
     votes = map_batches(examples.where("toxic"), vote, "rank long").distinct()
-    elected = candidates.take(votes.orderBy("rank").limit(limit).toArrow()["rank"])
+    elected = candidates.take(votes.toArrow().sort_by("rank")["rank"])
     for row in elected.to_pylist():
         weight = _weight(row["toxic"], row["clean"], base_rate)
         yield Term(row["word"], int(len(row["word"]) >= 5), weight, weight * 0.8)
 
 
-def _learn_stems(word_counts: DataFrame, base_rate: float, limit: int) -> Iterator[Term]:
+def _learn_stems(word_counts: DataFrame, base_rate: float) -> Iterator[Term]:
     """The beginnings that mark the words of toxic texts, the longest first.
 
     A word counts once however many texts have it, so the copies of one text make no stem.
@@ -258,7 +245,7 @@ def _learn_stems(word_counts: DataFrame, base_rate: float, limit: int) -> Iterat
         .groupBy(F.left("word", "letters").alias("word"))
         .agg(F.count_if(mostly_toxic).alias("toxic"), F.count_if(~mostly_toxic).alias("clean"))
     )
-    telling = _most_telling(stems, base_rate, MIN_STEM_SURPRISE, limit).to_pylist()
+    telling = _most_telling(stems, base_rate, MIN_STEM_SURPRISE).to_pylist()
     for row in sorted(telling, key=lambda row: -len(row["word"])):
         yield Term(row["word"] + ANY_ENDING, 0, _weight(row["toxic"], row["clean"], base_rate))
 
@@ -275,13 +262,13 @@ def _count_words(examples: DataFrame) -> DataFrame:
 
     return materialize(
         map_batches(examples, count, "word string, toxic long, clean long")
-        .where(F.length("word").between(1, MAX_TERM_LENGTH))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
-def _most_telling(counts: DataFrame, base_rate: float, least: float, limit: int) -> pa.Table:
+def _most_telling(counts: DataFrame, base_rate: float, least: float) -> pa.Table:
     """The mostly toxic rows, by falling log likelihood ratio against chance down to `least`."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -289,12 +276,9 @@ def _most_telling(counts: DataFrame, base_rate: float, least: float, limit: int)
         return texts * F.log(F.greatest(texts, F.lit(1)) / (toxic + clean) / rate)
 
     surprise = gain(toxic, base_rate) + gain(clean, 1 - base_rate)
-    return (
-        counts.where((toxic / (toxic + clean) >= (1 + base_rate) / 2) & (surprise >= least))
-        .orderBy(surprise.desc(), "word")
-        .limit(limit)
-        .toArrow()
-    )
+    telling = counts.where((toxic / (toxic + clean) >= (1 + base_rate) / 2) & (surprise >= least))
+    ranked = telling.withColumn("surprise", surprise).toArrow()
+    return ranked.sort_by([("surprise", "descending"), ("word", "ascending")])
 
 
 def _review_misspellings(
@@ -308,7 +292,7 @@ def _review_misspellings(
         .groupBy("term", "word")
         .agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("abusive"), F.count("*").alias("n"))
     )
-    ordinary = most_frequent(variants.where("not abusive"), MAX_ORDINARY_WORDS, "word")
+    ordinary = variants.where("not abusive")
     trust = (F.count_if("abusive") + 2) / (F.count("*") + 2)
     trusted = dict(variants.groupBy("term").agg(trust).collect())
 

@@ -97,6 +97,14 @@ def test_terms_are_learned_and_their_harmless_neighbours_are_not(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False, False]
 
 
+def test_a_term_of_any_length_is_learned(spark):
+    rng, slur = random.Random(0), "grumble" * 12
+    texts = [f"{prose(rng, 30)} {slur * (number >= 100)}" for number in range(120)]
+    labels = table(spark, [(number, int(number >= 100)) for number in range(120)], LABELS)
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels, seed_terms=())
+    assert model.terms[0].word == slur
+
+
 def test_a_learned_stem_catches_unseen_forms_but_no_ordinary_word(spark):
     rng = random.Random(0)
     texts = [f"{prose(rng, 60)} zorbital" for _ in range(300)]
