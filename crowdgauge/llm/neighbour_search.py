@@ -2,7 +2,8 @@
 
 `build_index` stores every vector under the partition that a learned router (see `routing`) finds
 most probable. `search` sends each query to its most probable partitions and ranks their vectors
-exactly. `recall_by_probes` measures against brute force how many partitions that takes.
+exactly. `recall_by_probes` measures against brute force how many partitions that takes. Vectors of
+different lengths have no cosine, so each length has a router and partitions of its own.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.llm.batches import Batches, runs
+from crowdgauge.llm.batches import Batches, offsets_of, runs
 from crowdgauge.llm.frames import bounded_sample
 from crowdgauge.llm.routing import Router, learn_router
 from crowdgauge.llm.vectors import as_matrix, has_direction, paired_cosines, unit_rows
@@ -30,18 +32,34 @@ _HITS = "query_id long, id long, score double, partition int"
 _STORED = -1
 
 
+class Routers:
+    """A router for each length of vector. The partitions of all are numbered in one sequence."""
+
+    def __init__(self, by_length: dict[int, Router]) -> None:
+        counts = [len(router.biases) for router in by_length.values()]
+        self._by_length, self._first = by_length, dict(zip(by_length, offsets_of(counts)))
+        self.partitions = sum(counts)
+
+    def rankings(self, vectors: pa.Array, only_home: bool = False) -> list[np.ndarray]:
+        """Each vector's partitions, the most probable first or alone. A new length has none."""
+        found = [np.zeros(0, np.int32)] * len(vectors)
+        for length, rows in _by_length(vectors).items():
+            if length in self._by_length:
+                router, units = self._by_length[length], unit_rows(as_matrix(vectors.take(rows)))
+                ranked = router.home(units)[:, None] if only_home else router.ranking(units)
+                for row, ranking in zip(rows, (ranked + self._first[length]).astype(np.int32)):
+                    found[row] = ranking
+        return found
+
+
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """The stored `rows` as `(id, vector, partition)`, their router, and each partition's size."""
+    """The stored `rows` as `(id, vector, partition)`, their routers, and each partition's size."""
 
     rows: DataFrame
-    router: Router
+    routers: Routers
     sizes: list[int]
 
-    @property
-    def dimensions(self) -> int:
-        return len(self.router.weights)
-
 
 def build_index(
     embeddings: DataFrame,
@@ -51,33 +69,36 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> VectorIndex:
-    """Learn partitions from at most `sample_size` vectors, and index all of them.
+    """Learn partitions from at most `sample_size` vectors of each length, and index all of them.
 
     By default there are a quarter as many `partitions` as the root of the number of vectors, as far
     as the sample has `SAMPLE_PER_PARTITION` vectors for each. Ids are integers.
 
-    Rows take no part if their id is null, or if their vector is null, empty or zero, has a null or
-    non-finite component, or is not of the most common length. Of rows that share an id, the one
-    with the least vector counts. An empty table gives an index in which nothing is found.
+    Rows take no part if their id is null, or if their vector is null, empty or zero, or has a null
+    or non-finite component. Of rows that share an id, the one with the least vector counts. An
+    empty table gives an index in which nothing is found.
     """
-    usable = _usable(embeddings, id_col, vector_col)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = _one_per_id(usable, dimensions)
+    vectors = materialize(_one_per_id(embeddings, id_col, vector_col))
+
+    def router(length: int, count: int) -> Router:
+        sampled = min(count, sample_size)
+        wanted = partitions or min(round(math.sqrt(count) / 4), sampled // SAMPLE_PER_PARTITION)
+        if wanted <= 1:
+            return Router(np.zeros((length, 1)), np.zeros(1))
+        sample = bounded_sample(vectors.where(F.size("vector") == length), sample_size, "id")
+        units = unit_rows(as_matrix(sample.toArrow()["vector"].combine_chunks()))
+        return learn_router(units, min(wanted, len(units)))
 
-    router = Router(np.zeros((dimensions, 1)), np.zeros(1))
-    if count:
-        sample = bounded_sample(vectors, sample_size, "id").toArrow()["vector"].combine_chunks()
-        wanted = partitions or min(round(math.sqrt(count) / 4), len(sample) // SAMPLE_PER_PARTITION)
-        router = learn_router(unit_rows(as_matrix(sample)), max(1, min(wanted, len(sample))))
+    lengths = sorted(vectors.groupBy(F.size("vector")).count().collect())
+    routers = Routers({length: router(length, count) for length, count in lengths})
 
     @F.arrow_udf("int")
     def home(batch: pa.Array) -> pa.Array:
-        return pa.array(router.home(unit_rows(as_matrix(batch))), pa.int32())
+        return pa.array(np.concatenate(routers.rankings(batch, only_home=True)))
 
     rows = materialize(vectors.withColumn("partition", home("vector")))
     sizes = dict(rows.groupBy("partition").count().collect())
-    return VectorIndex(rows, router, [sizes.get(part, 0) for part in range(len(router.biases))])
+    return VectorIndex(rows, routers, [sizes.get(n, 0) for n in range(routers.partitions or 1)])
 
 
 def search(
@@ -103,14 +124,16 @@ def search(
     if probes is None:
         recalls = recall_by_probes(index, queries, k, id_col=id_col, vector_col=vector_col)
         probes = int(np.searchsorted(recalls, target_recall)) + 1
-    asked = _one_per_id(_usable(queries, id_col, vector_col), index.dimensions)
-    router, sizes = index.router, np.array(index.sizes)
+    asked = _one_per_id(queries, id_col, vector_col)
+    routers, sizes = index.routers, np.array(index.sizes)
 
     @F.arrow_udf("array<int>")
     def route(batch: pa.Array) -> pa.Array:
-        ranking = router.ranking(unit_rows(as_matrix(batch))).astype(np.int32)
-        enough = np.maximum(probes, (sizes[ranking].cumsum(axis=1) <= k).sum(axis=1) + 1)
-        return pa.array([row[:count] for row, count in zip(ranking, enough)], pa.list_(pa.int32()))
+        visited = [
+            ranking[: max(probes, (sizes[ranking].cumsum() <= k).sum() + 1)]
+            for ranking in routers.rankings(batch)
+        ]
+        return pa.array(visited, pa.list_(pa.int32()))
 
     def rerank(batches: Batches) -> Batches:
         stored, stored_cell = None, None
@@ -151,33 +174,36 @@ def recall_by_probes(
 
     The truth comes from comparing at most `sample_size` of the queries with every indexed vector.
     """
-    asked = _one_per_id(_usable(queries, id_col, vector_col), index.dimensions)
+    asked = _one_per_id(queries, id_col, vector_col)
     sample = bounded_sample(asked, sample_size, "id").toArrow().sort_by("id")
     if not len(sample):
         return np.ones(len(index.sizes))
     sample = pa.concat_batches(sample.to_batches())
 
     def compare(batches: Batches) -> Batches:
-        for stored in filter(len, batches):
-            yield from _nearest(sample, stored, k)
+        asked_by_length = _by_length(sample["vector"])
+        for stored in batches:
+            for length, rows in _by_length(stored["vector"]).items():
+                if length in asked_by_length:
+                    yield from _nearest(sample.take(asked_by_length[length]), stored.take(rows), k)
 
     truth = _best(index.rows.mapInArrow(compare, _HITS), k).toArrow()
     if not len(truth):
         return np.ones(len(index.sizes))
-    turn_of = np.argsort(index.router.ranking(unit_rows(as_matrix(sample["vector"]))), axis=1)
-    query = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
-    found = np.bincount(turn_of[query, truth["partition"].to_numpy()], minlength=len(index.sizes))
-    return found.cumsum() / len(truth)
+    rankings = dict(zip(sample["id"].to_pylist(), index.routers.rankings(sample["vector"])))
+    turns = [np.argmax(rankings[hit["query_id"]] == hit["partition"]) for hit in truth.to_pylist()]
+    return np.bincount(turns, minlength=len(index.sizes)).cumsum() / len(truth)
 
 
-def _usable(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _one_per_id(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
-    return rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
+    usable = rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _one_per_id(rows: DataFrame, dimensions: int) -> DataFrame:
-    fitting = rows.where(F.size("vector") == dimensions)
-    return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
+def _by_length(vectors: pa.Array) -> dict[int, np.ndarray]:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    return {int(length): np.flatnonzero(lengths == length) for length in np.unique(lengths)}
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

@@ -92,6 +92,18 @@ def test_a_query_gets_all_candidates_if_there_are_few(spark):
     assert values(found) == [(10, 1, 11, 0), (10, 2, 12, -1)]
 
 
+def test_queries_of_every_length_find_the_nearest_of_their_own(spark):
+    rng = np.random.default_rng(0)
+    vectors = [rng.standard_normal(length) for length in [8] * 300 + [5] * 150 + [3] * 3 + [2]]
+    rows, expected = embeddings(spark, enumerate(vector.tolist() for vector in vectors)), []
+    for query in (0, 300, 450):
+        others = [n for n, v in enumerate(vectors) if len(v) == len(vectors[query]) and n != query]
+        cosines = unit_rows(np.array([vectors[n] for n in others])) @ vectors[query]
+        expected += [(query, rank, others[n]) for rank, n in enumerate(np.argsort(-cosines)[:4], 1)]
+    asked = rows.where("vec_id IN (0, 300, 450, 453)").union(embeddings(spark, [(999, [1.0])]))
+    assert values(search(build_index(rows), asked, 4), "query_id", "rank", "vec_id") == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
 def test_without_others_nothing_is_found(spark, rows):
     table = embeddings(spark, rows)
