@@ -7,6 +7,8 @@
 2. *Parts* tell the rest apart, even in a corpus so large that most single shingles recur. Shingles
    are hashed into more parts than two partners can differ in, so partners agree on whole parts,
    and among these on one that is rare. Sets that are connected by such parts form a group.
+3. *Own shingles*, which no other set has, bound what a set can share. Pages of one template form
+   one large group, but if each has enough of its own, no two of them need to be compared.
 """
 
 from __future__ import annotations
@@ -46,19 +48,25 @@ def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
         length = slack + witnesses(size)
         rare = shingles[~is_common[shingles % COMMONNESS_SLOTS]][:length].view(np.int64)
         needed = witnesses(size - slack) - (length - len(rare))
-        return size, xxhash.xxh3_128_digest(shingles), rare, needed
+        return size, xxhash.xxh3_128_digest(shingles), rare, needed, len(rare) < length
 
     def describe(batch: pa.Array) -> list:
         return list(zip(*map(summarize, shingle_sets(batch, width))))
 
-    columns = "n_shingles long, fingerprint binary, prefix array<long>, needed int"
+    columns = (
+        "n_shingles long, fingerprint binary, prefix array<long>, needed int, has_all_rare boolean"
+    )
     return materialize(describe_texts(texts, "node", "text", columns, describe))
 
 
 def candidate_groups(
     texts: DataFrame, sets: DataFrame, classes: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """`(bucket, node, copies, n_shingles, shingles)` for the classes that may have a partner."""
+    """`(bucket, node, copies, n_shingles, shingles, aloof)` of the classes that may have a partner.
+
+    Partners differ in at most `(1 - threshold) / threshold` times what they share. A set is `aloof`
+    if its own shingles take up more than half of that, so that two such sets are never partners.
+    """
 
     def describe(batch: pa.Array) -> list:
         found = shingle_sets(batch, width)
@@ -78,7 +86,9 @@ def candidate_groups(
     pointers = connected_components(_rare_part_edges(whole))
     groups = pointers.union(pointers.select("root", "root").distinct()).toDF("set_key", "bucket")
     members = whole.join(broadcast_if_few(materialize(groups)), "set_key")
-    return members.select("bucket", "node", "copies", "n_shingles", "shingles")
+    allowed = (F.col("n_shingles") - F.col("own")) * (threshold.denominator - threshold.numerator)
+    aloof = (2 * threshold.numerator * F.col("own") > allowed).alias("aloof")
+    return members.select("bucket", "node", "copies", "n_shingles", "shingles", aloof)
 
 
 def split_into_parts(shingles: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
@@ -134,21 +144,25 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _with_shared_prefix(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """`(node, copies, set_key)` of the classes that share enough of their prefix with others."""
-    # Common shingles are taken as shared without asking, so no window here is a large one.
-    holders = Window.partitionBy("shingle")
-    shared = (
+    """`(node, copies, set_key, own)` of the classes that share enough of their prefix with others.
+
+    Where a prefix has all the rare shingles of its set, `own` counts those that are in no other
+    prefix, and thus in no other such set. Elsewhere it is 0.
+    """
+    own = (
         sets.select(_set_key(), F.explode("prefix").alias("shingle"))
-        .withColumn("shared", F.min("set_key").over(holders) != F.max("set_key").over(holders))
-        .where("shared")
+        .groupBy("shingle")
+        .agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last_holder"))
+        .where("set_key = last_holder")
         .groupBy("set_key")
-        .count()
+        .agg(F.count("*").alias("own"))
     )
     return materialize(
         classes.select("*", _set_key())
-        .join(shared, "set_key", "left")
-        .where(F.zeroifnull("count") >= F.col("needed") * F.col("copies"))
-        .select("node", "copies", "set_key")
+        .join(own, "set_key", "left")
+        .fillna(0, "own")
+        .where("n_rare - own >= needed")
+        .selectExpr("node", "copies", "set_key", "IF(has_all_rare, own, 0) AS own")
     )
 
 

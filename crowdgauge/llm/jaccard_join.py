@@ -92,14 +92,14 @@ def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _link(
     texts: DataFrame, width: int, threshold: float, block_shingles: int, *, count_links: bool
 ) -> DataFrame:
-    """Each row's `node`, `n_shingles` and `root`, and if asked for, `n_links` where it has words."""
+    """Each row's `node`, `n_shingles` and `root`, and on request `n_links` where it has words."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     sets = summarize_sets(texts, width, ratio)
     classes = materialize(
         sets.where("n_shingles > 0")
-        .groupBy("fingerprint", "needed")
+        .groupBy("fingerprint", "needed", "has_all_rare", F.size("prefix").alias("n_rare"))
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
 

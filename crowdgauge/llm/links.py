@@ -4,6 +4,9 @@ Rows with equal content form a *class*, and only its first `node` (see `row_key`
 Candidates meet in *buckets*. A large bucket is dealt into blocks, and each pair of its blocks is a
 *tile* that any task can take. A tile reports one row per linked node: how many links it found for
 it, and an *anchor* in the same component.
+
+Members may be marked `aloof` if no two of those can link. They fill blocks of their own, which
+never meet each other, so a large bucket of them costs no more than its size.
 """
 
 from __future__ import annotations
@@ -49,8 +52,7 @@ def link_in_tiles(
     `members` has `bucket`, `node`, `copies` (the rows of its class) and whatever `find_links`
     reads. The `weight` of a block's members adds up to about `block_weight` at most.
     """
-    dealt = _deal(members, _large_buckets(members, weight, block_weight))
-    return _report_tiles(dealt.withColumn("leading", F.col("blocks")), find_links)
+    return _report_tiles(_deal(members, _large_buckets(members, weight, block_weight)), find_links)
 
 
 def connect_in_tiles(
@@ -63,11 +65,13 @@ def connect_in_tiles(
     other members go on to meet all blocks, and the cost of a group of near copies follows its size.
     """
     large = _large_buckets(members, weight, block_weight)
-    reports = _report_tiles(_deal(members, large).withColumn("leading", F.lit(1)), find_links)
+    first_only = F.least("leading", F.lit(1))
+    reports = _report_tiles(_deal(members, large).withColumn("leading", first_only), find_links)
     roots = connected_components(reports.select("node", "anchor"))
 
-    weighed = members.select("bucket", "node", weight.alias("weight")).join(large, "bucket", "semi")
-    seats = _deal_around_cores(weighed, roots, block_weight)
+    aloof = _aloof(members).alias("aloof")
+    weighed = members.select("bucket", "node", weight.alias("weight"), aloof)
+    seats = _deal_around_cores(weighed.join(large, "bucket", "semi"), roots, block_weight)
     if seats.isEmpty():
         return roots
     reports = _report_tiles(members.join(broadcast_if_few(seats), ["bucket", "node"]), find_links)
@@ -124,25 +128,49 @@ def _blocks_needed(weight: Column, size: Column, block_weight: int) -> Column:
     return F.least(F.ceil(weight / block_weight), size)
 
 
+def _aloof(members: DataFrame) -> Column:
+    return F.col("aloof") if "aloof" in members.columns else F.lit(False)
+
+
+def _block(follows: Column) -> Column:
+    """One of the `leading` blocks, or for a member that `follows`, of the `following` ones."""
+    leading, following, draw = F.col("leading"), F.col("following"), F.xxhash64("node")
+    return F.when(follows, leading + F.pmod(draw, following)).otherwise(F.pmod(draw, leading))
+
+
 def _large_buckets(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
-    blocks = _blocks_needed(F.sum(weight), F.count("*"), block_weight).alias("blocks")
-    return materialize(members.groupBy("bucket").agg(blocks).where("blocks > 1"))
+    def blocks(chosen: Column) -> Column:
+        total = F.sum(F.when(chosen, weight).otherwise(0))
+        return _blocks_needed(total, F.count_if(chosen), block_weight)
+
+    aloof = _aloof(members)
+    counted = members.groupBy("bucket").agg(
+        blocks(~aloof).alias("leading"),
+        blocks(aloof).alias("following"),
+        blocks(F.lit(True)).alias("needed"),
+    )
+    return materialize(counted.where("needed > 1").drop("needed"))
 
 
 def _deal(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Each member with the number of `blocks` of its bucket, and its own `block`."""
+    """Each member with its `block`, and the number of `blocks` and `leading` ones of its bucket."""
     return (
         members.join(large, "bucket", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .fillna({"leading": 1, "following": 0})
+        .where("leading > 0")
+        .withColumn("blocks", F.col("leading") + F.col("following"))
+        .withColumn("block", _block(_aloof(members) & (F.col("following") > 0)))
+        .drop("following")
     )
 
 
 def _deal_around_cores(weighed: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
-    """New blocks for the buckets that have members outside their core: those lead, it follows."""
-    placed = materialize(
-        weighed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    )
+    """New blocks for the buckets that have members outside their core: those lead, it follows.
+
+    The aloof members need not meet either, so they count as one component.
+    """
+    root = F.when(~F.col("aloof"), F.coalesce("root", "node"))
+    placed = materialize(weighed.join(roots, "node", "left").withColumn("root", root))
     core = F.max(F.struct("weight", "size", "root"))
     rest = F.sum("weight") - core["weight"], F.sum("size") - core["size"]
     cores = materialize(
@@ -156,18 +184,14 @@ def _deal_around_cores(weighed: DataFrame, roots: DataFrame, block_weight: int)
         )
         .where("leading > 0")
     )
-    leading, following, draw = F.col("leading"), F.col("following"), F.xxhash64("node")
-    in_core = F.col("root") == F.col("core")
-    block = F.when(in_core, leading + F.pmod(draw, following)).otherwise(F.pmod(draw, leading))
-    return materialize(
-        placed.join(cores, "bucket").select(
-            "bucket", "node", "leading", (leading + following).alias("blocks"), block.alias("block")
-        )
-    )
+    blocks = (F.col("leading") + F.col("following")).alias("blocks")
+    block = _block(F.col("root").eqNullSafe(F.col("core"))).alias("block")
+    seats = placed.join(cores, "bucket").select("bucket", "node", "leading", blocks, block)
+    return materialize(seats)
 
 
 def _report_tiles(dealt: DataFrame, find_links: Callable[[Tile], Pairs]) -> DataFrame:
-    """Let each of a bucket's first `leading` blocks meet all its `blocks`, and store the reports."""
+    """Let a bucket's first `leading` blocks meet all its `blocks`, and store the reports."""
     tile_key = ["bucket", "low", "high"]
 
     def report(batches: Batches) -> Batches:

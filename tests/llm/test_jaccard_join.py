@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.llm import signature_tree
+from crowdgauge.llm import frames, links, signature_tree
 from crowdgauge.llm.batches import offsets_of, owners, shared_bitsets
 from crowdgauge.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from crowdgauge.llm.links import connect_in_tiles, connected_components
@@ -31,8 +31,8 @@ def is_link(first, second, threshold):
 def brute_force(texts, width, threshold):
     sets = [shingles(text, width) for text in texts]
     pairs = itertools.combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if is_link(sets[a], sets[b], Fraction(str(threshold)))]
-    roots, degrees = components(range(len(sets)), links), Counter(itertools.chain(*links))
+    linked = [(a, b) for a, b in pairs if is_link(sets[a], sets[b], Fraction(str(threshold)))]
+    roots, degrees = components(range(len(sets)), linked), Counter(itertools.chain(*linked))
     return [(n, len(own), roots[n], degrees[n]) for n, own in enumerate(sets)]
 
 
@@ -94,7 +94,35 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     ]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize(
+    "operator, width, threshold, own",
+    [(jaccard_join, 3, 0.9, 20), (drop_near_duplicates, 5, 0.8, 33)],
+)
+def test_pages_of_one_template_are_not_compared_with_each_other(
+    spark, monkeypatch, operator, width, threshold, own
+):
+    template = " ".join(f"t{n}" for n in range(180))
+    texts = [" ".join([template, *(f"p{page}w{n}" for n in range(own))]) for page in range(300)]
+    texts += [f"{texts[0]} more", " ".join(texts[1].split()[:-3])]
+    report_tiles, shipped = links._report_tiles, []
+
+    def counting(dealt, find_links):
+        shipped.append(dealt.selectExpr("sum(IF(block < leading, blocks, leading))").first()[0])
+        return report_tiles(dealt, find_links)
+
+    monkeypatch.setattr(links, "_report_tiles", counting)
+    docs, expected = documents(spark, enumerate(texts)), brute_force(texts, width, threshold)
+    found = operator(docs, shingle_words=width, threshold=threshold, block_shingles=2000)
+    if operator is jaccard_join:
+        assert values(found) == expected
+    else:
+        assert values(found, "doc_id") == sorted({row[2] for row in expected}) == list(range(300))
+    assert sum(shipped) < 3 * len(texts)
+
+
+@pytest.mark.parametrize("broadcast_keys", [frames.BROADCAST_KEYS, -1])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "BROADCAST_KEYS", broadcast_keys)
     text = prose(random.Random(0), 200)
     staying = [(2, text + " more"), (4, None), (5, ""), (6, "twice"), (8, "alone"), (None, text)]
     docs = documents(spark, [(3, text), (6, "twice"), (7, text.upper()), *staying])
