@@ -26,7 +26,8 @@ from crowdgauge.llm.url_filter import (
     fit_segmenter,
     fit_url_classifier,
     judge_urls,
-    label_by_host_words,
+    label_by_rules,
+    url_tokens,
 )
 from crowdgauge.sources.folders import scratch_folder
 
@@ -115,11 +116,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. Words are learned from the text between the tags."""
+    """Whether each page's URL is allowed.
+
+    Words are learned from the text between the tags, and their weights from the rules' verdicts.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
     segmenter = fit_segmenter(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
-    classifier = fit_url_classifier(label_by_host_words(pages, segmenter), segmenter)
-    judged = judge_urls(pages, settings.URL_RULES, classifier)
+    rules, tokens = settings.URL_RULES, url_tokens(pages, segmenter)
+    classifier = fit_url_classifier(label_by_rules(pages, rules), tokens)
+    judged = judge_urls(pages, rules, classifier, tokens, block_above=settings.URL_BLOCK_ABOVE)
     return judged.withColumn("host_words", F.array_join("host_words", " "))
 
 

@@ -11,6 +11,8 @@ NOISE = "noise"
 DOMAIN_WEIGHTS = {"en": 0.47, "de": 0.17, "fr": 0.17, "es": 0.15, NOISE: 0.04}
 DOMAIN_EXAMPLES = 50_000
 
+# Most pages under a rule are blocked, so at one half a URL without any known word would be too.
+URL_BLOCK_ABOVE = 0.9
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),

@@ -1,46 +1,29 @@
 """Allowing and blocking URLs: by rules where one fits, and otherwise by the words in them.
 
 Host names run their words together, as in `bestonlinecasino`. A unigram model splits them by the
-Viterbi algorithm, and multinomial naive Bayes weighs the words of the host and of the path.
+Viterbi algorithm, and multinomial naive Bayes weighs the words of the host and of the path. Both
+models are tables that are joined, so they hold every word that they were shown.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.llm.frames import most_frequent
 from crowdgauge.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark the hosts of gambling, pill, adult, piracy and advertising sites.
-SPAM_WORDS = (
-    "ads", "adserver", "bets", "betting", "casino", "casinos", "escorts", "gambling", "jackpot",
-    "keygen", "payday", "pills", "poker", "porn", "roulette", "spam", "viagra", "warez", "xxx",
-)
-
-# Everyday words of host names and paths, which the text of a small corpus may lack.
-WEB_WORDS = (
-    "about", "article", "best", "blog", "book", "buy", "cheap", "city", "club", "com", "daily",
-    "docs", "downloads", "example", "forum", "free", "games", "health", "help", "home", "html",
-    "library", "live", "mail", "market", "music", "net", "news", "online", "org", "page", "roads",
-    "school", "science", "shop", "site", "sport", "store", "tech", "threads", "top", "track",
-    "travel", "uploads", "video", "web", "wiki", "win", "world", "www",
-)
-
-LONGEST_WORD = 24
-REMEMBERED_NAMES = 200_000
-
-_LETTERS = re.compile(r"[^\W\d_]+")
+# What each letter adds to the cost of a word that the segmenter doesn't know.
+LETTER_COST = 2.5
+
+_TOKEN = ["side", "word"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,53 +35,24 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
+@dataclass(frozen=True, eq=False)
 class Segmenter:
-    """Splits text into the most probable words. A word's cost is minus its log probability."""
-
-    def __init__(self, costs: dict[str, float]) -> None:
-        self._costs = costs
-        self._unknown = max(costs.values(), default=0.0)
-        self._known_names: dict[str, list[str]] = {}
-
-    def words(self, text: str) -> list[str]:
-        """The words of each run of letters, lower-cased."""
-        if len(self._known_names) > REMEMBERED_NAMES:
-            self._known_names.clear()
-        words = []
-        for name in _LETTERS.findall(text.lower()):
-            if name not in self._known_names:
-                self._known_names[name] = self._viterbi(name)
-            words += self._known_names[name]
-        return words
-
-    def cost(self, word: str) -> float:
-        """An unknown word costs as much as the rarest known one, and more for each letter."""
-        return self._costs.get(word, self._unknown + 2.5 * len(word))
-
-    def _viterbi(self, name: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[at][0] + self.cost(name[at:end]), at) for at in starts))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
+    """Each known `word` with its `cost`, minus its log probability, and the lengths that occur.
+
+    An unknown word costs `unknown_cost`, as much as the rarest known one, and more for each letter.
+    """
+
+    costs: DataFrame
+    lengths: list[int]
+    unknown_cost: float
 
 
 @dataclass(frozen=True, eq=False)
 class UrlClassifier:
-    """Naive Bayes as log odds of blocking: `prior`, plus a weight for each token of a URL."""
+    """Naive Bayes as log odds of blocking: `prior`, plus a `weight` for each `side` and `word`."""
 
-    segmenter: Segmenter
     prior: float
-    weights: dict[str, float]
-
-    def block_chance(self, host: str, path: str) -> float:
-        tokens = _tokens(self.segmenter, host, path)
-        log_odds = self.prior + sum(self.weights.get(token, 0.0) for token in tokens)
-        return (1 + math.tanh(log_odds / 2)) / 2
+    weights: DataFrame
 
 
 def url_host(url: Column) -> Column:
@@ -112,88 +66,100 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def fit_segmenter(
-    texts: DataFrame,
-    *,
-    vocabulary_size: int = 100_000,
-    extra_words: Sequence[str] = SPAM_WORDS + WEB_WORDS,
-    text_col: str = "text",
-) -> Segmenter:
-    """A unigram model of up to `vocabulary_size` frequent words, counted over all `texts`.
-
-    Each of `extra_words` has at least the probability of one word in ten thousand.
-    """
+def fit_segmenter(texts: DataFrame, *, text_col: str = "text") -> Segmenter:
+    """A unigram model of all words of all `texts`. Null and empty texts teach nothing."""
     counts = materialize(
-        texts.select(F.explode(F.split(F.lower(text_col), r"\P{L}+")).alias("word"))
-        .where(F.length("word").between(1, LONGEST_WORD))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
+        texts.select(F.explode(_names(F.col(text_col))).alias("word")).groupBy("word").count()
     )
-    common = most_frequent(counts, vocabulary_size, "word").toArrow().to_pydict()
-    total = sum(common["n"])
-    costs = {word: math.log(total / n) for word, n in zip(common["word"], common["n"])}
-    for word in extra_words:
-        costs[word] = min(costs.get(word, math.inf), math.log(10_000))
-    return Segmenter(costs)
-
-
-def label_by_host_words(
-    urls: DataFrame,
-    segmenter: Segmenter,
-    blocked_words: Sequence[str] = SPAM_WORDS,
-    *,
-    url_col: str = "url",
-) -> DataFrame:
-    """Training rows `(url, blocked)` where nobody has labelled any: by the words of the host."""
-    tokens = _token_column(segmenter, F.col("url"))
-    marks = F.lit([f"host:{word}" for word in blocked_words]).cast("array<string>")
-    return urls.select(F.col(url_col).alias("url")).withColumn(
-        "blocked", F.arrays_overlap(tokens, marks)
+    total, rarest, lengths = counts.select(
+        F.sum("count"), F.min("count"), F.collect_set(F.length("word"))
+    ).first()
+    costs = counts.select("word", F.log((total or 1) / F.col("count")).alias("cost"))
+    return Segmenter(costs, sorted(lengths), math.log(total / rarest) if total else 1.0)
+
+
+def viterbi(name: str, costs: Mapping[str, float], unknown_cost: float) -> list[str]:
+    """The split of `name` with the least cost, given the `costs` of the known words in it."""
+    lengths = sorted(set(map(len, costs)))
+    best, unknown_from = [(0.0, 0)], (0.0, 0)
+    for end in range(1, len(name) + 1):
+        starts = [end - n for n in lengths if n <= end and name[end - n : end] in costs]
+        known = [(best[start][0] + costs[name[start:end]], start) for start in starts]
+        unknown = unknown_from[0] + unknown_cost + LETTER_COST * end, unknown_from[1]
+        best.append(min([unknown, *known]))
+        unknown_from = min(unknown_from, (best[end][0] - LETTER_COST * end, end))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def url_tokens(urls: DataFrame, segmenter: Segmenter, *, url_col: str = "url") -> DataFrame:
+    """Store the words of each distinct URL as `(url_key, side, position, word)`.
+
+    `side` is 'host' or 'path'. Each distinct run of letters is split once, whichever URLs have it.
+    """
+    host, path = F.col("host"), F.coalesce(F.try_url_decode("path"), "path")
+    names = materialize(
+        _parsed(urls, url_col)
+        .distinct()
+        .select("url_key", F.stack(F.lit(2), F.lit("host"), host, F.lit("path"), path))
+        .toDF("url_key", "side", "text")
+        .select("url_key", "side", F.posexplode(_names(F.col("text"))).alias("run", "name"))
     )
+    split = materialize(_split(materialize(names.select("name").distinct()), segmenter))
+    return materialize(
+        names.join(split, "name")
+        .select("url_key", "side", "run", F.posexplode("words").alias("in_run", "word"))
+        .select("url_key", "side", F.struct("run", "in_run").alias("position"), "word")
+    )
+
+
+def label_by_rules(urls: DataFrame, rules: Sequence[UrlRule], *, url_col: str = "url") -> DataFrame:
+    """Training rows `(url, blocked)` from the URLs that a rule decides."""
+    parsed = _parsed(urls, url_col, F.col(url_col).alias("url"))
+    return parsed.select("url", (_ruling(rules)["verdict"] == BLOCK).alias("blocked")).dropna()
 
 
 def fit_url_classifier(
     labelled: DataFrame,
-    segmenter: Segmenter,
+    tokens: DataFrame,
     *,
     smoothing: float = 1.0,
-    max_tokens: int = 200_000,
     url_col: str = "url",
     label_col: str = "blocked",
 ) -> UrlClassifier:
-    """Count tokens over all labelled URLs, and keep weights for the `max_tokens` most frequent.
+    """Count the `url_tokens` of all labelled URLs, which `tokens` must cover, and weigh each.
 
     A word counts apart in hosts and in paths. Rows with a null label teach nothing, and a repeated
     row counts each time. Without any rows, every URL gets a chance of one half.
     """
-    # Every URL also has the empty token, whose counts are thus the sizes of the classes.
-    tokens = F.array_append(_token_column(segmenter, F.col(url_col)), "")
-    counts = materialize(
-        labelled.select(F.col(label_col).cast("boolean").alias("blocked"), tokens.alias("tokens"))
-        .where(F.col("blocked").isNotNull())
-        .select("blocked", F.explode("tokens").alias("token"))
-        .groupBy("token")
+    blocked = F.col(label_col).cast("boolean").alias("blocked")
+    votes = materialize(
+        _parsed(labelled, url_col, blocked)
+        .dropna(subset="blocked")
+        .groupBy("url_key")
         .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
     )
-    words = counts.where("token != ''")
-    _, bad_urls, good_urls = counts.where("token = ''").first() or ("", 0, 0)
-    kinds, all_bad, all_good = words.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("bad", "good")]
+    counts = materialize(tokens.join(votes, "url_key").groupBy(*_TOKEN).agg(*sums))
+    bad_urls, good_urls = votes.select(*sums).first()
+    all_bad, all_good, kinds = counts.select(*sums, F.count("*")).first()
 
-    def log_chance(seen: int, total: int) -> float:
-        return math.log((seen + smoothing) / (total + smoothing * kinds))
+    def log_chance(seen: str, total: int) -> Column:
+        return F.log((F.col(seen) + smoothing) / (total + smoothing * kinds))
 
-    frequent = most_frequent(words.withColumn("n", F.expr("bad + good")), max_tokens, "token")
-    weights = {
-        token: log_chance(bad, all_bad) - log_chance(good, all_good)
-        for token, bad, good, _ in frequent.collect()
-    }
-    return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), weights)
+    weight = log_chance("bad", all_bad) - log_chance("good", all_good)
+    prior = math.log((bad_urls + 1) / (good_urls + 1))
+    return UrlClassifier(prior, counts.select(*_TOKEN, weight.alias("weight")))
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     classifier: UrlClassifier,
+    tokens: DataFrame,
     *,
     block_above: float = 0.5,
     id_col: str = "page_id",
@@ -202,35 +168,74 @@ def judge_urls(
     """One row per page: its id, `host`, `path`, `rule`, `verdict`, `block_chance`, `host_words`.
 
     The longest rule that fits decides, and of equally long ones the first. Where none fits, `rule`
-    is null and the URL is blocked if its chance exceeds `block_above`. Nothing is shuffled.
+    is null and the URL is blocked if its chance, by its `url_tokens`, exceeds `block_above`.
 
     A null URL or one without `://` has an empty host and path, and is judged by the prior. Long
     URLs are read in full. Every row gives a row, also a repeated one or one with a null id, and an
     empty table gives none.
     """
-
-    @F.arrow_udf("block_chance double, host_words array<string>")
-    def assess(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        hosts, paths = hosts.to_pylist(), paths.to_pylist()
-        chances = pa.array(map(classifier.block_chance, hosts, paths), pa.float64())
-        words = pa.array(map(classifier.segmenter.words, hosts), pa.list_(pa.string()))
-        return pa.StructArray.from_arrays([chances, words], ["block_chance", "host_words"])
-
-    url = F.col(url_col)
-    guess = F.when(F.col("model.block_chance") > block_above, BLOCK).otherwise(ALLOW)
+    in_host = F.when(F.col("side") == "host", F.struct("position", "word"))
+    assessed = materialize(
+        tokens.join(classifier.weights, _TOKEN, "left")
+        .groupBy("url_key")
+        .agg(F.sum("weight").alias("weight"), F.sort_array(F.collect_list(in_host)).alias("listed"))
+    )
+    chance = (1 + F.tanh((classifier.prior + F.zeroifnull("weight")) / 2)) / 2
+    guess = F.when(chance > block_above, BLOCK).otherwise(ALLOW)
     return (
-        pages.select(id_col, url_host(url), url_path(url))
-        .toDF("id", "host", "path")
-        .withColumns({"ruling": _ruling(rules), "model": assess("host", "path")})
+        _parsed(pages, url_col, F.col(id_col).alias("id"))
+        .join(assessed, "url_key", "left")
+        .withColumn("ruling", _ruling(rules))
         .select(
             F.col("id").alias(id_col),
             "host",
             "path",
             "ruling.rule",
             F.coalesce("ruling.verdict", guess).alias("verdict"),
-            "model.*",
+            chance.alias("block_chance"),
+            F.coalesce("listed.word", F.array()).alias("host_words"),
+        )
+    )
+
+
+def _parsed(urls: DataFrame, url_col: str, *kept: Column) -> DataFrame:
+    url = F.col(url_col)
+    parts = urls.select(*kept, url_host(url).alias("host"), url_path(url).alias("path"))
+    return parts.withColumn("url_key", F.unhex(F.md5(F.concat("host", "path"))))
+
+
+def _names(text: Column) -> Column:
+    """The lower-cased runs of letters."""
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
+
+
+def _split(names: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """The `words` of each distinct `name`. A join fetches the costs of the known ones in it."""
+    lengths, unknown_cost = segmenter.lengths, segmenter.unknown_cost
+
+    @F.arrow_udf("array<string>")
+    def pieces(batch: pa.Array) -> pa.Array:
+        found = (
+            sorted({name[at : at + n] for n in lengths for at in range(len(name) - n + 1)})
+            for name in batch.to_pylist()
         )
+        return pa.array(found, pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def cheapest(batch: pa.Array, known: pa.Array) -> pa.Array:
+        rows = zip(batch.to_pylist(), known.to_pylist())
+        found = (viterbi(name, dict(costs or ()), unknown_cost) for name, costs in rows)
+        return pa.array(found, pa.list_(pa.string()))
+
+    keyed = names.withColumn("name_key", F.xxhash64("name"))
+    known = (
+        keyed.select("name_key", F.explode_outer(pieces("name")).alias("word"))
+        .join(segmenter.costs.hint("merge"), "word")
+        .groupBy("name_key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("known"))
     )
+    words = cheapest("name", "known").alias("words")
+    return keyed.join(known, "name_key", "left").select("name", words)
 
 
 def _ruling(rules: Sequence[UrlRule]) -> Column:
@@ -245,19 +250,3 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
         )
         rulings.append(F.when(within & F.col("path").startswith(rule.path), ruling))
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
-def _tokens(segmenter: Segmenter, host: str, path: str) -> list[str]:
-    return [
-        *(f"host:{word}" for word in segmenter.words(host)),
-        *(f"path:{word}" for word in segmenter.words(unquote(path))),
-    ]
-
-
-def _token_column(segmenter: Segmenter, url: Column) -> Column:
-    @F.arrow_udf("array<string>")
-    def tokens(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([_tokens(segmenter, *parts) for parts in urls], pa.list_(pa.string()))
-
-    return tokens(url_host(url), url_path(url))

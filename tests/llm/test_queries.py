@@ -1,15 +1,18 @@
 """The ready-made corpus queries and the pipeline on the shared tables."""
 
 import hashlib
+import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crowdgauge.llm import queries, settings
+from crowdgauge.llm import queries, settings, url_filter
 from crowdgauge.llm.vectors import unit_rows
 from crowdgauge.sources.folders import materialize
 from tests.llm.corpus import table
@@ -88,11 +91,49 @@ def test_embedding_queries_agree_with_brute_force(spark, medium_data):
     assert links == list(enumerate((cosines >= 0.9).sum(axis=1)))
 
 
-def test_hosts_with_spam_words_are_the_likely_blocks(spark, medium_data):
-    rows = beside(queries.url_verdicts(spark, medium_data), medium_data, "pages")
-    spam = rows.host.str.contains("casino|bets|pills|ads-|spam")
-    assert rows.block_chance[spam].min() > rows.block_chance[~spam].quantile(0.95)
-    assert set(rows.verdict[rows.rule.isna() & ~spam]) == {"allow"}
+def test_url_chances_are_those_of_plain_naive_bayes(spark, small_data):
+    def names(text):
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    rows = beside(queries.url_verdicts(spark, small_data), small_data, "pages")
+    seen = Counter(word for html in rows.html for word in names(re.sub("<[^<>]*>", " ", html)))
+    costs = dict(zip(seen, np.log(seen.total() / np.array(list(seen.values())))))
+
+    def tokens(row):
+        runs = [(side, name) for side in ("host", "path") for name in names(getattr(row, side))]
+        rarest = max(costs.values())
+        return [(side, w) for side, name in runs for w in url_filter.viterbi(name, costs, rarest)]
+
+    ruled = [rows[rows.rule.notna() & (rows.verdict == verdict)] for verdict in ("block", "allow")]
+    bad, good = (Counter(t for row in part.itertuples() for t in tokens(row)) for part in ruled)
+    kinds = len(bad + good)
+    for row in rows.itertuples():
+        odds = (len(ruled[0]) + 1) / (len(ruled[1]) + 1)
+        for token in filter((bad + good).get, tokens(row)):
+            odds *= (bad[token] + 1) / (bad.total() + kinds)
+            odds /= (good[token] + 1) / (good.total() + kinds)
+        assert row.block_chance == pytest.approx(odds / (1 + odds))
+
+
+def test_held_out_hosts_get_their_verdicts_and_strangers_pass(spark, large_data):
+    made_up = [("http://salads.org/", None), ("http://alphabets.org/", None)]
+    strangers = spark.createDataFrame(made_up, "url string, blocked boolean")
+    pages = queries.read_corpus_table(spark, large_data, "pages")
+    labelled = url_filter.label_by_rules(pages, settings.URL_RULES)
+    segmenter = url_filter.fit_segmenter(pages, text_col="html")
+    tokens = url_filter.url_tokens(labelled.union(strangers), segmenter)
+    held_out = F.crc32(url_filter.url_host(F.col("url"))) % 3 == 0
+    judged = url_filter.judge_urls(
+        labelled.where(held_out).union(strangers),
+        [],
+        url_filter.fit_url_classifier(labelled.where(~held_out), tokens),
+        tokens,
+        block_above=settings.URL_BLOCK_ABOVE,
+        id_col="blocked",
+    )
+    outcomes = Counter(values(judged, "blocked", "verdict"))
+    assert outcomes.pop((None, "allow")) == 2 and outcomes[True, "block"] > 5
+    assert outcomes[True, "block"] + outcomes[False, "allow"] > 0.9 * outcomes.total()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, small_data):
@@ -103,6 +144,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_data):
     rows = [(row.doc_id, row.text + leak * (row is longest), *row[2:]) for row in rows]
     rows += [rows[0], (900, None, None, None, None), (901, "1 2 3", "en", "src0", 5)]
     rows += [(902, "по ка ми до " * 20, None, None, 240)]
+    very_long = " ".join(random.Random(0).choices(longest.text.split(), k=150_000))
+    rows += [(doc_id, very_long, longest.lang, "src0", len(very_long)) for doc_id in (801, 800)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     tables = [table(spark, rows, schema)]
     for _, stage in corpus_pipeline.STAGES:

@@ -8,63 +8,67 @@ import pytest
 
 from crowdgauge.llm import url_filter
 from crowdgauge.llm.settings import URL_RULES
-from crowdgauge.llm.url_filter import Segmenter, UrlRule, fit_url_classifier, judge_urls
-from tests.llm.corpus import plan_of, table
+from crowdgauge.llm.url_filter import LETTER_COST, UrlRule, viterbi
+from tests.llm.corpus import table
 from tests.rows import values
 
-LABELLED = "url string, blocked boolean"
-
 
 def pages(spark, urls):
     return table(spark, enumerate(urls), "page_id long, url string")
 
 
 @pytest.fixture(scope="module")
-def segmenter(spark):
-    texts = [("Lucky slots, lucky garden; rose garden.",), ("The alphabets",), (None,), ("",)]
-    return url_filter.fit_segmenter(table(spark, texts, "text string"))
+def judge(spark):
+    """Judges pages by some rules and a classifier that has learned from some `(url, blocked)`."""
+    texts = [("Lucky slots, lucky garden; rose garden.",), ("Win ads, bets",), (None,), ("",)]
+    segmenter = url_filter.fit_segmenter(table(spark, texts, "text string"))
 
+    def run(asked, rules=(), examples=()):
+        labelled = table(spark, examples, "url string, blocked boolean")
+        tokens = url_filter.url_tokens(asked.select("url").union(labelled.select("url")), segmenter)
+        classifier = url_filter.fit_url_classifier(labelled, tokens)
+        return url_filter.judge_urls(asked, rules, classifier, tokens)
 
-@pytest.fixture(scope="module")
-def untaught(spark, segmenter):
-    return fit_url_classifier(table(spark, [], LABELLED), segmenter)
+    return run
 
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
     rng = random.Random(0)
-    words = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)]
-    segmenter = Segmenter({word: rng.uniform(1, 9) for word in words})
+    costs = {"".join(rng.choices("abc", k=rng.randint(1, 4))): rng.uniform(1, 9) for _ in range(25)}
+
+    def cost(split):
+        return sum(costs.get(word, 9 + LETTER_COST * len(word)) for word in split)
+
     for _ in range(100):
         name = "".join(rng.choices("abcd", k=rng.randint(1, 9)))
         inner = range(1, len(name))
         cuts = itertools.chain(*(itertools.combinations(inner, n) for n in range(len(name))))
         splits = ([name[a:b] for a, b in itertools.pairwise([0, *at, len(name)])] for at in cuts)
-        least = min(sum(map(segmenter.cost, split)) for split in splits)
-        found = segmenter.words(name)
-        assert "".join(found) == name and sum(map(segmenter.cost, found)) == pytest.approx(least)
+        found = viterbi(name, costs, 9)
+        assert "".join(found) == name and cost(found) == pytest.approx(min(map(cost, splits)))
 
 
-def test_names_fall_into_words_and_words_stay_whole(spark, segmenter):
-    assert segmenter.words("BestOnlineCasino24.example") == ["best", "online", "casino", "example"]
-    urls = ["http://freebets.test/", "http://alphabets.test/bets", "http://downloads.test/", None]
-    labelled = url_filter.label_by_host_words(pages(spark, urls), segmenter)
-    assert values(labelled.where("blocked"), "url") == ["http://freebets.test/"]
+def test_a_blocked_word_is_learned_from_examples_and_strangers_pass(spark, judge):
+    examples = [(f"http://{name}.test/", "slots" in name) for name in ("luckyslots", "slotsgarden")]
+    examples += [(f"http://{name}.test/", False) for name in ("rosegarden", "luckyrose", "garden")]
+    urls = [f"http://{host}/" for host in ("WinSlots24.org", "salads.org", "alphabets.org")]
+    rows = judge(pages(spark, urls), examples=examples).orderBy("page_id").collect()
+    assert rows[0].host_words == ["win", "slots", "org"]
+    assert [row.verdict for row in rows] == ["block", "allow", "allow"]
 
 
-def test_scores_are_multinomial_naive_bayes(spark, segmenter):
-    rows = [("a://luckyslots/win", True), *[("a://rosegarden/", False)] * 2, ("a://rose/", None)]
-    classifier = fit_url_classifier(table(spark, rows, LABELLED), segmenter)
-    judged = judge_urls(pages(spark, ["a://slotslucky.test/", "a://luckygarden/"]), [], classifier)
+def test_scores_are_multinomial_naive_bayes(spark, judge):
+    rows = [("a://luckyslots/w%69n", True), *[("a://rosegarden/", False)] * 2, ("a://rose/", None)]
+    judged = judge(pages(spark, ["a://slotslucky.test/", "a://luckygarden/"]), examples=rows)
     # Five tokens, of which the blocked URL has three and the others four; all counts gain one.
     prior, lucky, garden = 2 / 3, (2 / 8) / (1 / 9), (1 / 8) / (3 / 9)
     odds = [prior * lucky * lucky, prior * lucky * garden]
     rows = judged.orderBy("page_id").collect()
     assert [row.block_chance for row in rows] == pytest.approx([x / (1 + x) for x in odds])
     assert [(row.rule, row.verdict) for row in rows] == [(None, "block"), (None, "allow")]
-    assert "Exchange" not in plan_of(judged)
 
 
-def test_the_longest_rule_that_fits_decides(spark, untaught):
+def test_the_longest_rule_that_fits_decides(spark, judge):
     cases = {
         "http://A.Example.COM/en/1?x=/#": ("a.example.com", "/en/1", "example.com/en/", "block"),
         "a://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -78,17 +82,17 @@ def test_the_longest_rule_that_fits_decides(spark, untaught):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = judge_urls(pages(spark, cases), URL_RULES, untaught)
+    judged = judge(pages(spark, cases), URL_RULES)
     assert [row[1:5] for row in values(judged)] == list(cases.values())
 
 
-def test_odd_rows_have_defined_results(spark, untaught):
+def test_odd_rows_have_defined_results(spark, judge):
     long_url = f"http://{'rose' * 5000}.test/{'a/' * 100_000}"
     rows = table(spark, [(None, long_url)] * 2, "page_id long, url string")
     tied = [UrlRule("block", "test"), UrlRule("allow", "test")]
-    for row in (judged := judge_urls(rows, tied, untaught).collect()):
+    for row in (judged := judge(rows, tied).collect()):
         assert row.verdict == "block"
         assert (len(row.path), row.host_words.count("rose")) == (200_001, 5000)
         assert math.isclose(row.block_chance, 0.5)
     assert len(judged) == 2
-    assert judge_urls(pages(spark, []), tied, untaught).isEmpty()
+    assert judge(pages(spark, []), tied).isEmpty()
