@@ -32,6 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
 
     A repeated row stays once. Rows without words or without an id are linked with nothing and stay.
+    Very long texts are compared in full, and of linked texts that tie on their id, a hash picks
+    one.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -40,6 +42,7 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Replace every secret by a placeholder and correct `n_chars`.
 
     No row is dropped or merged, and those without a secret, null texts among them, are unchanged.
+    Very long texts are scanned in full, and rows that tie on their id or text are each redacted.
     """
     ledger = scratch_folder(spark, "ledger")
     return redact_secrets(docs, ledger, key_cols=["doc_id"], length_col="n_chars")
@@ -49,13 +52,19 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Leave out or repeat documents so that the domains get their weights, at the same total size.
 
     Domains are learned from the `labels` table. A repeated document keeps its id. A text without
-    words is drawn like an average one, and if no document is labelled, each stays once.
+    words is drawn like an average one, and if no document is labelled, each stays once. Very long
+    texts count in full, and rows that tie on id and text are drawn together. A weight that the
+    documents cannot reach gives a warning.
     """
     return apply_mixture(docs, domain_mixture(docs, read_corpus_table(spark, data_dir, "labels")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize and pack every row, repeats included. A null or empty text is one end token."""
+    """Tokenize and pack every row, repeats included. A null or empty text is one end token.
+
+    A very long text is cut into several pieces. Rows that tie on their id each get their own
+    pieces.
+    """
     return training_sequences(docs)
 
 

@@ -68,7 +68,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """Each run of `width` values reduced by `combine`, for which repeats must make no difference."""
+    """Each run of `width` values reduced by `combine`, which must not mind repeats."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -24,8 +24,9 @@ EMPTY_SHA256 = hashlib.sha256().hexdigest()
 def joined_sha256(rows: DataFrame, key: str, order: str, item: Column, separator: str) -> DataFrame:
     """Per `key`, the hexadecimal `sha256` of its items joined by `separator`.
 
-    `order` is an integer column without ties, and no item is null. Items are joined in parts by many
-    tasks. The hash is sequential by its nature, so one task then streams a group's parts through it.
+    `order` is an integer column without ties, and no item is null. Items are joined in parts by
+    many tasks. The hash is sequential by its nature, so one task then streams a group's parts
+    through it.
     """
     in_order = F.sort_array(F.collect_list(F.struct(order, item.cast("string").alias("item"))))
     parts = (

@@ -5,8 +5,8 @@ most one system turn. The graph has a vertex for each row and state of that gram
 
 A path weighs one integer. Its high digits are the cost. Below them each row has two octal digits
 for its letters, padded with zero at the end: one for the row itself, after one for an insertion,
-since two insertions in a row never pay. Letters are numbered alphabetically, so the least integer is
-the cheapest path with the alphabetically first letters, and spells them out too.
+since two insertions in a row never pay. Letters are numbered alphabetically, so the least integer
+is the cheapest path with the alphabetically first letters, and spells them out too.
 """
 
 from __future__ import annotations

@@ -85,12 +85,13 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     They would otherwise pile up until a garbage collection, although a chain of stored tables never
     reads them again.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)
 
 
 def map_batches(

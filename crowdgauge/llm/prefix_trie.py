@@ -5,8 +5,9 @@ with the nodes that survive from below, stripped of their last turn. Rows that h
 one node, and as its children are known by then, so are the figures of its whole subtree.
 
 A shuffle per depth would be one per turn of the longest conversation. So a round deals the rows by
-their first `floor` turns, and tasks peel each such branch down to that depth. The floor is as low as
-keeps every branch small, and a node with very many members or children is merged by an aggregate.
+their first `floor` turns, and tasks peel each such branch down to that depth. The floor is as low
+as keeps every branch small, and a node with very many members or children is merged by an
+aggregate.
 """
 
 from __future__ import annotations
@@ -67,12 +68,12 @@ def build_prefix_trie(
     """The trie of all conversations in `turns`, whose ids are integers.
 
     `conversations` may list ids too; one without turns ends at the root. A task peels at most
-    `max_branch` different paths at a time. Only a digest and a word count of each turn are shuffled,
-    so the length of texts is of no concern.
+    `max_branch` different paths at a time. Only a digest and a word count of each turn are
+    shuffled, so the length of texts is of no concern.
 
     Turns are equal if their role and text are, where null is empty. A null turn number comes first.
-    Rows that tie on it are in the order of their digests, and a repeated row is a further turn. Rows
-    with a null id belong to no conversation. Without conversations there is not even a root.
+    Rows that tie on it are in the order of their digests, and a repeated row is a further turn.
+    Rows with a null id belong to no conversation. Without conversations there is not even a root.
     """
     described = _described(turns, id_col, turn_col, role_col, text_col).drop("role", "text")
     if conversations is not None:
@@ -80,7 +81,8 @@ def build_prefix_trie(
         described = described.unionByName(listed, allowMissingColumns=True)
     turn = F.when(F.col("turn_id").isNotNull(), F.struct("turn", "turn_id", "words"))
     path = F.transform(F.sort_array(F.collect_list(turn)), lambda step: step.dropFields("turn"))
-    paths = materialize(described.dropna(subset="conv_id").groupBy("conv_id").agg(path.alias("path")))
+    by_conversation = described.dropna(subset="conv_id").groupBy("conv_id")
+    paths = materialize(by_conversation.agg(path.alias("path")))
 
     last_node = F.aggregate("path.turn_id", F.lit(ROOT), lambda node, t: F.md5(F.concat(node, t)))
     return PrefixTrie(
@@ -89,8 +91,10 @@ def build_prefix_trie(
     )
 
 
-def distinct_turns(turns: DataFrame, *, role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """The `role` and `text` behind each `turn_id`. With the trie, they restore all conversations."""
+def distinct_turns(
+    turns: DataFrame, *, role_col: str = "role", text_col: str = "text"
+) -> DataFrame:
+    """The `role` and `text` behind each `turn_id`. With the trie, they restore the input."""
     spoken = turns.select(text_of(role_col).alias("role"), text_of(text_col))
     return spoken.select(_turn_id(), "role", "text").dropDuplicates(["turn_id"])
 

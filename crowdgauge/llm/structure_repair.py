@@ -1,8 +1,9 @@
 """Repairing conversations so that they hold no blank or repeated turns and their roles alternate.
 
-Rows are handled in *sections* of consecutive turn numbers, so a very long conversation is spread over
-many tasks. Only two letters per row, its role's initial and its fault, meet in the task that finds
-the edits (see `edit_scripts`). Those are then dealt back to the sections, where the texts are.
+Rows are handled in *sections* of consecutive turn numbers, so a very long conversation is spread
+over many tasks. Only two letters per row, its role's initial and its fault, meet in the task that
+finds the edits (see `edit_scripts`). Those are then dealt back to the sections, where the texts
+are.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ _ROLES = {scripts.USER: "user", scripts.ASSISTANT: "assistant"}
 _FAULTS = {"blank": scripts.BLANK, "duplicate": scripts.DUPLICATE, "truncated": scripts.TRUNCATED}
 _SECTION = ["conv_id", "section"]
 _PLANNED = """conv_id long, gaps long, initials string, faults string, cost long, audit string,
-    section long, steps array<array<struct<step: long, edit: string, position: long, role: string>>>"""
+    section long,
+    steps array<array<struct<step: long, edit: string, position: long, role: string>>>"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,14 +68,14 @@ def repair_conversations(
 ) -> Repair:
     """Find and apply each conversation's cheapest edits; of equal ones, the first by alphabet.
 
-    A row's first fault counts: it is blank if it has only white space, a duplicate if an earlier row
-    has its role and text, and truncated if it doesn't end a sentence. Blank rows and duplicates must
-    be deleted. Others may also be kept or given the user's or assistant's role, and turns with an
-    empty text may be inserted. A role is known by its first letter.
+    A row's first fault counts: it is blank if it has only white space, a duplicate if an earlier
+    row has its role and text, and truncated if it doesn't end a sentence. Blank rows and duplicates
+    must be deleted. Others may also be kept or given the user's or assistant's role, and turns with
+    an empty text may be inserted. A role is known by its first letter.
 
-    Ids and turn numbers are integers. A null role or text is empty, and long texts stay whole. A null
-    turn number comes first, and rows that tie are ordered by role and text, so a repeated row is a
-    duplicate. Rows with a null id belong to no conversation. An empty table gives no rows.
+    Ids and turn numbers are integers. A null role or text is empty, and long texts stay whole. A
+    null turn number comes first, and rows that tie are ordered by role and text, so a repeated row
+    is a duplicate. Rows with a null id belong to no conversation. An empty table gives no rows.
     """
     rows = _in_sections(turns, id_col, turn_col, role_col, text_col)
     with shuffles_released(turns.sparkSession):
@@ -85,8 +87,9 @@ def _in_sections(turns: DataFrame, id_col: str, turn_col: str, *spoken: str) ->
     """The rows with their `section`, and their `place` in it from 0."""
     section = F.coalesce(F.shiftright("turn", SECTION_BITS), F.lit(-(2**63)))
     in_order = Window.partitionBy(_SECTION).orderBy("turn", "role", "text")
+    numbers = [F.col(name).cast("long") for name in (id_col, turn_col)]
     return (
-        turns.select(F.col(id_col).cast("long"), F.col(turn_col).cast("long"), *map(text_of, spoken))
+        turns.select(*numbers, *map(text_of, spoken))
         .toDF("conv_id", "turn", "role", "text")
         .dropna(subset="conv_id")
         .withColumn("section", section)
@@ -96,13 +99,14 @@ def _in_sections(turns: DataFrame, id_col: str, turn_col: str, *spoken: str) ->
 
 def _outlines(rows: DataFrame) -> DataFrame:
     """Per conversation its `gaps`, and its `sections` with the `initials` and `faults` of each."""
-    initial = F.left("role", F.lit(1))
+    letter = F.left("role", F.lit(1))
+    initial = F.when(letter.isin(*scripts.INITIALS), letter).otherwise(scripts.OTHER)
     marks = materialize(
         rows.select(
             *_SECTION,
             "place",
             "turn",
-            F.when(initial.isin(*scripts.INITIALS), initial).otherwise(scripts.OTHER).alias("initial"),
+            initial.alias("initial"),
             F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending"),
             F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).alias("said"),
         )
@@ -119,6 +123,7 @@ def _outlines(rows: DataFrame) -> DataFrame:
         .otherwise(scripts.SOUND)
     )
     listed = F.sort_array(F.collect_list(F.struct("place", "initial", fault.alias("fault"))))
+    sections = F.sort_array(F.collect_list(F.struct("section", "initials", "faults")))
     return (
         marks.drop("said")
         .join(firsts, [*_SECTION, "place"], "left")
@@ -133,7 +138,7 @@ def _outlines(rows: DataFrame) -> DataFrame:
         .groupBy("conv_id")
         .agg(
             F.expr("zeroifnull(max(high) - min(low) - (sum(present) - 1)) AS gaps"),
-            F.sort_array(F.collect_list(F.struct("section", "initials", "faults"))).alias("sections"),
+            sections.alias("sections"),
         )
     )
 

@@ -17,7 +17,7 @@ FIGURES = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens
 
 
 def brute_force(conversations):
-    """The `FIGURES` of each node, and the ids that end there, from lists of `(role, text)` by id."""
+    """The `FIGURES` of each node, and the ids that end there, from `(role, text)` lists."""
     members, children = defaultdict(list), defaultdict(set)
     for conv_id, turns in sorted(conversations.items()):
         for depth in range(len(turns) + 1):
@@ -33,7 +33,8 @@ def brute_force(conversations):
         leaves = sum(not children[inner] for inner in subtree)
         parent = members[node[:-1]][0] if node else None
         ending = [conv_id for conv_id in ids if len(conversations[conv_id]) == len(node)]
-        rows.append((ids[0], len(node), parent, len(ids), len(children[node]), leaves, saved, ending))
+        counts = len(ids), len(children[node]), leaves, saved
+        rows.append((ids[0], len(node), parent, *counts, ending))
     return sorted(rows)
 
 
@@ -75,7 +76,8 @@ def test_the_trie_restores_every_conversation(spark):
     conversations = {1: [("u", "a"), ("a", "b")], 2: [("u", "a")], 3: [("u:1", ""), ("u", "1:")]}
     turns = as_turns(spark, conversations)
     trie = build_prefix_trie(turns)
-    nodes = {row.node_id: row for row in trie.nodes.join(distinct_turns(turns), "turn_id").collect()}
+    spoken = trie.nodes.join(distinct_turns(turns), "turn_id")
+    nodes = {row.node_id: row for row in spoken.collect()}
 
     def path(node_id):
         node = nodes.get(node_id)

@@ -60,7 +60,8 @@ def brute_force(rows):
     turns, numbers = [row[2:] for row in sorted(filled)], {row[0] for row in rows} - {None}
     faults = "".join(faults_of(turns))
     gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
-    illegal = sum(a + b not in ("su", "ua", "au") for a, b in itertools.pairwise(initials_of(turns)))
+    pairs = itertools.pairwise(initials_of(turns))
+    illegal = sum(first + second not in ("su", "ua", "au") for first, second in pairs)
     cost, audit, result = search(turns, faults)
     return (gaps, *map(faults.count, "bdt"), illegal, cost, audit), result
 
