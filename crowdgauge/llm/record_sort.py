@@ -30,18 +30,26 @@ Fields = Sequence[np.ndarray]
 
 # Gives each record a number below their count. Numbers compare as the records do, ties included.
 Ranking = Callable[[Fields], np.ndarray]
-Answer = Callable[[Fields, np.ndarray], np.ndarray]
 
 
 class Records(NamedTuple):
-    """A block's records: the elements of some `sources` wherever `present` is true."""
+    """A block's records: the elements of some `sources` at some `positions`.
+
+    `origins` may give further fields for positions. These must ascend in the order of `positions`,
+    and of records that differ only in them, the block may then leave out all but the first.
+    """
 
     sources: Fields
-    present: np.ndarray
+    positions: np.ndarray
+    origins: Callable[[np.ndarray], Fields] | None = None
+
+    def at(self, positions: np.ndarray) -> Fields:
+        origins = self.origins(positions) if self.origins else []
+        return [*_taken(self.sources, positions), *origins]
 
 
 def pack(*fields: np.ndarray) -> bytes:
-    """Equally long vectors of natural numbers, compressed with the bytes of like weight together."""
+    """Equally long vectors of natural numbers, compressed with bytes of like weight together."""
     widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in fields)
     planes = np.empty((sum(widths), len(fields[0])), np.uint8)
     free = iter(planes)
@@ -71,13 +79,9 @@ def rank_fields(fields: Fields) -> np.ndarray:
     """
     count = len(fields[0])
     order, key, distinct = None, np.zeros(count, np.uint64), 1
-    for field in fields if count else []:
-        span = int(field.max()) - int(field.min()) + 1
-        if span * count >= 1 << 64:
-            field, span = np.unique(field, return_inverse=True)[1], count
-        if span * distinct >= 1 << 64:
+    for field, span in _digits(fields if count else []):
+        if span * distinct > 1 << 64:
             (order, key), distinct = _refined(order, key), count
-        field = field - field.min()
         key *= np.uint64(span)
         key += (field if order is None else field[order]).astype(np.uint64)
         distinct *= span
@@ -95,13 +99,17 @@ def first_copies(fields: Fields) -> np.ndarray:
     own = np.arange(len(fields[0]))
     hashes = np.zeros(len(own), np.uint32)
     for field in fields:
-        hashes ^= field.astype(np.uint32, copy=False)
+        np.bitwise_xor(hashes, field, out=hashes, casting="unsafe")
         hashes *= np.uint32(0x9E3779B1)
-    keys = np.sort(hashes.astype(np.int64) << 32 | own)
-    order, starts = keys & 0xFFFFFFFF, np.flatnonzero(np.diff(keys >> 32, prepend=1 << 32))
+    pairs = np.stack([own, hashes], axis=1, dtype="<u4", casting="unsafe")
+    pairs.view("<u8").sort(axis=0)
+    order, hashes = pairs.T
+    starts = np.flatnonzero(np.append(own[:1] == 0, hashes[1:] != hashes[:-1]))
     first = np.empty_like(own)
     first[order] = np.repeat(order[starts], np.diff(starts, append=len(own)))
-    return np.where(np.all([field[first] == field for field in fields], axis=0), first, own)
+    mistaken = np.flatnonzero(np.any([field.take(first) != field for field in fields], axis=0))
+    first[mistaken] = mistaken
+    return first
 
 
 def sort_records(
@@ -109,12 +117,12 @@ def sort_records(
     records_of: Callable[[dict], Records],
     bucket_size: int,
     ranking: Ranking = rank_fields,
-    answer: Answer = lambda _fields, names: names,
+    answer: Callable[[Fields], np.ndarray] | None = None,
 ) -> DataFrame:
     """`(block, values)`: a packed vector with the name of each record, and 0 where there is none.
 
     Names are positive, and compare across all blocks as their records do. With `answer`, the values
-    are what that makes of a bucket's records and their names; it is also shown the record just
+    are instead what that makes of a bucket's records, among which it is also shown the one just
     before the bucket.
 
     A block sends its copies of a record as one. A record that very many blocks have fills several
@@ -125,16 +133,19 @@ def sort_records(
     stride = BUCKET_SLACK * bucket_size
 
     def deal(batches: Batches) -> Batches:
+        _keep_freed_memory()
         for row in rows_of(batches):
             yield _dealt(row["block"], records_of(row), bounds, ranking)
 
     def sort_buckets(batches: Batches) -> Batches:
+        _keep_freed_memory()
         for (bucket,), messages in runs(batches, ["bucket"]):
             if bucket < 0:
                 yield messages
                 continue
             parts = [unpack(data) for data in messages["data"].to_pylist()]
-            answers = answer(*_named(parts, bucket, bounds, ranking, stride))
+            fields = bounds.appended_to(parts, slice(max(bucket - 1, 0), bucket + 1))
+            answers = answer(fields) if answer else _names(ranking(fields), bucket, bounds, stride)
             ends = offsets_of([len(part[0]) for part in parts])
             replies = [pack(answers[start:stop]) for start, stop in pairwise(ends)]
             yield messages.set_column(2, "data", pa.array(replies, pa.binary()))
@@ -165,6 +176,11 @@ class _Bounds(NamedTuple):
         return _joined([*parts, _taken(self.fields, chosen)] if self.fields else parts)
 
 
+def _keep_freed_memory() -> None:
+    """Having freed so large a chunk, glibc reuses smaller ones instead of mapping each anew."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _taken(fields: Fields, chosen: np.ndarray | slice) -> Fields:
     return [field[chosen] for field in fields]
 
@@ -180,12 +196,13 @@ def _bucket_bounds(
 
     def draw(batches: Batches) -> Batches:
         for row in rows_of(batches):
-            (sources, present), rng = records_of(row), np.random.default_rng(row["block"])
-            count = rng.binomial(len(present), SAMPLES_PER_BUCKET / bucket_size)
-            drawn = rng.choice(len(present), count, replace=False)
-            yield pa.record_batch({"data": [pack(*_taken(sources, drawn[present[drawn]]))]})
+            records, rng = records_of(row), np.random.default_rng(row["block"])
+            count = rng.binomial(len(records.positions), SAMPLES_PER_BUCKET / bucket_size)
+            drawn = rng.choice(records.positions, count, replace=False)
+            yield pa.record_batch({"data": [pack(*records.at(drawn))]})
 
-    sample = _joined([unpack(row.data) for row in map_batches(blocks, draw, "data binary").collect()])
+    drawn = map_batches(blocks, draw, "data binary").collect()
+    sample = _joined([unpack(row.data) for row in drawn])
     ranks = ranking(sample) if sample else np.zeros(0, np.intp)
     chosen = np.argsort(ranks)[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]
     return _Bounds(_taken(sample, chosen), np.searchsorted(ranks[chosen], ranks[chosen]))
@@ -193,16 +210,16 @@ def _bucket_bounds(
 
 def _dealt(block: int, records: Records, bounds: _Bounds, ranking: Ranking) -> pa.RecordBatch:
     """A message per bucket, after one to the block itself that tells where each answer belongs."""
-    fields = _taken(records.sources, records.present)
-    first = first_copies(fields)
+    first = first_copies(_taken(records.sources, records.positions))
     sent = np.flatnonzero(first == np.arange(len(first)))
-    fields = _taken(fields, sent)
+    fields = records.at(records.positions[sent])
     ranks, bound_ranks = np.split(ranking(bounds.appended_to([fields])), [len(sent)])
-    ranks, order = np.divmod(np.sort(ranks << 32 | np.arange(len(sent))), 1 << 32)
+    keys = np.sort(ranks << 32 | np.arange(len(sent)))
+    ranks, order = keys >> 32, keys & 0xFFFFFFFF
 
-    number, record_at = np.zeros(len(first), np.uint32), np.zeros(len(records.present), np.uint32)
-    number[sent[order]] = np.arange(1, len(sent) + 1)
-    record_at[records.present] = number[first]
+    number, record_at = (np.zeros(len(like), np.uint32) for like in (first, records.sources[0]))
+    number[sent[order]] = np.arange(1, len(sent) + 1, dtype=np.uint32)
+    record_at[records.positions] = number if records.origins else number[first]
 
     lowest, stop = (np.searchsorted(bound_ranks, ranks, side) for side in ("left", "right"))
     bucket_of = lowest + block % np.maximum(stop - lowest, 1)
@@ -218,26 +235,33 @@ def _dealt(block: int, records: Records, bounds: _Bounds, ranking: Ranking) -> p
     )
 
 
-def _named(
-    parts: Sequence[Fields], bucket: int, bounds: _Bounds, ranking: Ranking, stride: int
-) -> tuple[Fields, np.ndarray]:
-    """A bucket's records followed by its bounds, and their names. Each bucket owns `stride` names.
+def _names(ranks: np.ndarray, bucket: int, bounds: _Bounds, stride: int) -> np.ndarray:
+    """The names of a bucket's records and, last, of its bounds. Each bucket owns `stride` names.
 
     A record that ends several buckets gets the last name of the first of them, in all of them.
     """
-    fields = bounds.appended_to(parts, slice(max(bucket - 1, 0), bucket + 1))
-    ranks = ranking(fields)
     ranks = np.cumsum(np.minimum(np.bincount(ranks), 1))[ranks]
     if ranks.max() >= stride:
         raise OverflowError(f"bucket {bucket} holds more than {stride} distinct records")
     names = bucket * stride + ranks
     if bucket < len(bounds.first_bucket):
         names[ranks == ranks[-1]] = (bounds.first_bucket[bucket] + 1) * stride
-    return fields, names
+    return names
+
+
+def _digits(fields: Fields) -> Iterator[tuple[np.ndarray, int]]:
+    """The fields counted from their least values, in pieces of 32 bits, each with its span."""
+    for field in fields:
+        field = field - field.min()
+        if (greatest := int(field.max())) >> 32:
+            yield field >> 32, (greatest >> 32) + 1
+            yield field & 0xFFFFFFFF, 1 << 32
+        elif greatest:
+            yield field, greatest + 1
 
 
 def _refined(order: np.ndarray | None, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the records by `key`, which is listed in `order`, and their dense ranks in it."""
+    """The order of the records by `key`, which is listed in `order`, and their dense ranks."""
     # A stable sort takes linear time where the keys are nearly in order already.
     step = np.argsort(key, stable=order is not None)
     key = key[step]

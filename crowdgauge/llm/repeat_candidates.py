@@ -1,8 +1,8 @@
 """Narrowing texts to the stretches in which a repeat can lie, without losing one.
 
 A *window* is a string of the length that counts as a repeat, and its *anchor* is the least hash of
-the shorter strings in it (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal
-anchors, so a run of windows whose anchor occurs nowhere else need not be sorted. Nothing here
+the shorter strings in it (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows have
+equal anchors, so a run of windows whose anchor occurs nowhere else need not be sorted. Nothing here
 decides that a window is repeated.
 """
 
@@ -19,7 +19,15 @@ from pyspark.sql.types import StructType
 
 from crowdgauge.llm.batches import Batches, by_bytes, hash_columns, ranges, raw_bytes, sliding
 from crowdgauge.llm.frames import map_batches
-from crowdgauge.llm.record_sort import Fields, Records, pack, rows_of, sort_records, unpack
+from crowdgauge.llm.record_sort import (
+    Fields,
+    Records,
+    pack,
+    rank_fields,
+    rows_of,
+    sort_records,
+    unpack,
+)
 from crowdgauge.sources.folders import materialize
 
 HASHED_BYTES = 1 << 16
@@ -40,7 +48,8 @@ def candidate_spans(segments: DataFrame, window: int, block_size: int) -> DataFr
         found = (_anchor_runs(texts, window) for texts in by_bytes(batches, HASHED_BYTES))
         for block, parts in enumerate(_blockfuls(found, block_size // 4), first_block):
             anchors, *runs = map(np.concatenate, zip(*parts))
-            yield pa.record_batch({"block": [block], "anchors": [pack(anchors)], "runs": [pack(*runs)]})
+            row = {"block": block, "anchors": pack(anchors), "runs": pack(*runs)}
+            yield pa.RecordBatch.from_pylist([row])
 
     def join_runs(batches: Batches) -> Batches:
         return (_shared_spans(row, window) for row in rows_of(batches))
@@ -59,8 +68,9 @@ def candidate_spans(segments: DataFrame, window: int, block_size: int) -> DataFr
 def candidate_stretches(segments: DataFrame, window: int) -> DataFrame:
     """Replace each segment's `start`, `text` and `spans` with a row for each of those stretches.
 
-    A stretch has its own `start` and `text`. Its `landmark` is the least hash in it or in those that
-    it overlaps, and lies `landmark_at` bytes after its start. Near copies mostly agree on that.
+    A stretch has its own `start` and `text`. Its `landmark` is the least hash in it or in those
+    that it overlaps, and lies `landmark_at` bytes after its start. Near copies mostly agree on
+    that.
     """
     others = segments.drop("start", "text", "spans").schema
     added = StructType.fromDDL(_STRETCH)
@@ -75,7 +85,8 @@ def candidate_stretches(segments: DataFrame, window: int) -> DataFrame:
                 for start, *rest in _stretches(row["text"], row["spans"], length)
             ]
             numbers, *columns = map(pa.array, zip(*found))
-            yield pa.record_batch([*batch.select(kept_names).take(numbers).columns, *columns], names)
+            kept = batch.select(kept_names).take(numbers)
+            yield pa.record_batch([*kept.columns, *columns], names)
 
     return map_batches(segments, cut, StructType([*others, *added]).toNullable())
 
@@ -129,21 +140,21 @@ def _blockfuls(found: Iterator[Fields], size: int) -> Iterator[list[Fields]]:
 
 def _anchors_and_origins(row: dict) -> Records:
     (anchors,), (contents, firsts, _) = unpack(row["anchors"]), unpack(row["runs"])
-    return Records([anchors, contents + firsts], np.ones(len(anchors), bool))
+    return Records([anchors, contents + firsts], np.arange(len(anchors)))
 
 
-def _may_be_shared(fields: Fields, names: np.ndarray) -> np.ndarray:
+def _may_be_shared(fields: Fields) -> np.ndarray:
     """Whether a neighbour in the sorted order has the same anchor, or lies in the next bucket."""
-    distinct, place = np.unique(names, return_inverse=True)
-    anchors = np.empty(len(distinct), fields[0].dtype)
+    place = rank_fields(fields)
+    anchors = np.empty(place.max() + 1, fields[0].dtype)
     anchors[place] = fields[0]
     as_before = np.concatenate([[False], anchors[1:] == anchors[:-1], [True]])
     return as_before[place] | as_before[place + 1]
 
 
 def _shared_spans(row: dict, window: int) -> pa.RecordBatch:
-    (is_shared,) = unpack(row["values"])
-    contents, firsts, stops = (field[is_shared > 0].astype(np.int64) for field in unpack(row["runs"]))
+    shared = unpack(row["values"])[0] > 0
+    contents, firsts, stops = (field[shared].astype(np.int64) for field in unpack(row["runs"]))
     parted = np.ones(len(firsts) + 1, bool)
     parted[1:-1] = (contents[1:] != contents[:-1]) | (firsts[1:] != stops[:-1])
     opens, closes = parted[:-1], parted[1:]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, ranges
 from crowdgauge.llm.frames import distilled, map_batches, shuffles_released
-from crowdgauge.llm.record_sort import Fields, Records, first_copies, pack, rows_of, sort_records, unpack
+from crowdgauge.llm.record_sort import Fields, Records, pack, rows_of, unpack
 from crowdgauge.llm.repeat_candidates import candidate_spans, candidate_stretches
-from crowdgauge.llm.suffix_array import rank_suffixes, sampling_period
+from crowdgauge.llm.suffix_array import first_occurrences, sampling_period
 from crowdgauge.sources.folders import materialize
 
 # Blocks and buckets grow with the root of the text, so that a message holds about so many records.
@@ -51,8 +52,8 @@ def remove_repeats(
     `(start, stop)`. `kept` is binary, since a cut can fall inside a character. The result is exact;
     `block_bytes` only sets how much a task holds at a time.
 
-    Ids are integers. A null text is empty, and a long one is processed in full. A row with a null id
-    is compared with nothing and keeps its text. A repeated row is one document and gives its row
+    Ids are integers. A null text is empty, and a long one is processed in full. A row with a null
+    id is compared with nothing and keeps its text. A repeated row is one document and gives its row
     each time; different texts with one id are in the order of their hashes. An empty table gives no
     rows.
     """
@@ -81,7 +82,14 @@ def _repeats(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
         chosen = segments.join(originals, [*_DOCUMENT, "start"])
         return candidate_stretches(chosen.select("id", "twin", "start", "text", "spans"), window)
 
-    found = _sorted_repeats(distilled(narrowed), window, size)
+    def laid_out() -> DataFrame:
+        return _laid_out(distilled(narrowed), size, sampling_period(window))
+
+    def later_runs(batches: Batches) -> Batches:
+        return (_later_runs(row, window) for row in rows_of(batches))
+
+    firsts = first_occurrences(laid_out, window, size, partial(_located, window=window), fields=3)
+    found = map_batches(firsts, later_runs, "id long, twin long, start long, stop long")
     versions = catalog.select(*_DOCUMENT, "twin").distinct()
     span = F.struct("start", "stop")
     return (
@@ -129,21 +137,6 @@ def _catalog(segments: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_repeats(stretches: DataFrame, window: int, size: int) -> DataFrame:
-    """`(id, twin, start, stop)` for each run of windows in `stretches` that are not the earliest."""
-    blocks = materialize(_laid_out(stretches, size, sampling_period(window)))
-    text, layouts = blocks.drop("layout"), blocks.drop("values")
-    ranks = distilled(lambda: rank_suffixes(text, window, size).join(layouts, "block"))
-    firsts = sort_records(ranks, _contenders, size, answer=_is_first)
-
-    def later_runs(batches: Batches) -> Batches:
-        for row in rows_of(batches):
-            yield _later_runs(row, window)
-
-    schema = "id long, twin long, start long, stop long"
-    return map_batches(firsts.join(layouts, "block"), later_runs, schema)
-
-
 def _laid_out(stretches: DataFrame, size: int, period: int) -> DataFrame:
     """Blocks of about `size` symbols, each with the `layout` of its stretches.
 
@@ -178,7 +171,7 @@ def _blockfuls(batches: Batches, size: int) -> Iterator[list[dict]]:
 
 
 def _block(stretches: Sequence[dict], period: int) -> tuple[bytes, bytes]:
-    """The packed symbols of some stretches, and for each its position, length, id, twin and start."""
+    """The packed symbols of some stretches, and their positions, lengths, ids, twins, starts."""
     layout, end = [], 0
     for stretch in stretches:
         position = end + -(end + stretch["landmark_at"]) % period
@@ -196,26 +189,17 @@ def _layout(row: dict) -> np.ndarray:
     return np.frombuffer(row["layout"], np.int64).reshape(5, -1)
 
 
-def _contenders(row: dict) -> Records:
-    """The rank and origin of the block's earliest suffix of each rank. No other can be the first."""
-    (ranks,), (placed, lengths, ids, twins, starts) = unpack(row["values"]), _layout(row)
+def _located(row: dict, records: Records, window: int) -> Records:
+    """A block's windows in the order of the corpus, each with its id, twin and start."""
+    placed, lengths, ids, twins, starts = _layout(row)
     in_order = np.lexsort((starts, twins, ids))
-    positions = ranges(placed[in_order], lengths[in_order])
-    is_earliest = np.zeros(len(ranks), bool)
-    is_earliest[positions[first_copies([ranks[positions]])]] = True
-
-    room = np.diff(placed[1:], prepend=0, append=len(ranks))
-    ids, twins, shifts = (np.repeat(n.view(np.uint64), room) for n in (ids, twins, starts - placed))
-    origin = [ids ^ _SIGN, twins, shifts + np.arange(len(ranks), dtype=np.uint64)]
-    return Records([ranks, *origin], is_earliest & (ranks > 0))
-
-
-def _is_first(fields: Fields, names: np.ndarray) -> np.ndarray:
-    """Whether a suffix begins otherwise than the one before it in the suffix array."""
-    place = np.unique(names, return_inverse=True)[1]
-    prefixes = np.zeros(len(names) + 1, fields[0].dtype)
-    prefixes[place + 1] = fields[0]
-    return prefixes[place + 1] != prefixes[place]
+
+    def origins(positions: np.ndarray) -> Fields:
+        own = np.searchsorted(placed, positions, "right") - 1
+        return [(ids.view(np.uint64) ^ _SIGN)[own], twins[own], positions + (starts - placed)[own]]
+
+    windows = ranges(placed[in_order], lengths[in_order] - window + 1)
+    return Records(records.sources, windows, origins)
 
 
 def _later_runs(row: dict, window: int) -> pa.RecordBatch:

@@ -1,22 +1,21 @@
 """A distributed suffix array by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003).
 
 The text is a table of `(block, values)`, each a packed vector of positive symbols in which 0 ends a
-string. The array is kept in its inverse form, as the rank of the suffix at each position, and
-suffixes are told apart only to a given depth. That is all that a search for repeats of that length
-needs, and it ends the recursion after about log3(depth) levels, however repetitive the text is.
+string. Suffixes are told apart only to a given depth. That is all that a search for repeats of that
+length needs, and it ends the recursion within log3(depth) levels, however repetitive the text is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from crowdgauge.llm.batches import offsets_of, sliding
 from crowdgauge.llm.frames import distilled
-from crowdgauge.llm.record_sort import Fields, Records, rank_fields, sort_records, unpack
-from crowdgauge.sources.folders import materialize
+from crowdgauge.llm.record_sort import Fields, Ranking, Records, rank_fields, sort_records, unpack
 
 # Any two positions both reach the sample, the positions 1 and 2 modulo 3, within so many steps.
 LONGEST_SHIFT = 2
@@ -24,6 +23,8 @@ LONGEST_SHIFT = 2
 # The recursion ends at prefixes so short that they are hardly wider than the records of a merge.
 SORTED_DIRECTLY = 10
 
+Locator = Callable[[dict, Records], Records]
+
 
 def sampling_period(depth: int) -> int:
     """Copies that lie a multiple of this apart in a block are sampled alike on all levels."""
@@ -35,16 +36,57 @@ def rank_suffixes(text: DataFrame, depth: int, bucket_size: int) -> DataFrame:
 
     The rank is 0 where the string ends before that.
     """
+    blocks, records_of, ranking = _comparable(lambda: text, depth, bucket_size)
+    return sort_records(blocks, records_of, bucket_size, ranking)
+
+
+def first_occurrences(
+    build_text: Callable[[], DataFrame], depth: int, bucket_size: int, locate: Locator, fields: int
+) -> DataFrame:
+    """The text's blocks, with `values` 1 where the next `depth` symbols occur for the first time.
+
+    `locate` gives a block's suffixes their origins, so many `fields`, which order those that begin
+    alike. A suffix is thus the first if it begins otherwise than the one before it in the array.
+    """
+    blocks, records_of, rank_prefixes = _comparable(build_text, depth, bucket_size)
+
+    def prefixes_and_places(records: Fields) -> tuple[np.ndarray, np.ndarray]:
+        prefixes = rank_prefixes(records[:-fields])
+        return prefixes, rank_fields([prefixes, *records[-fields:]])
+
+    def compare_adjacent(records: Fields) -> np.ndarray:
+        prefixes, places = prefixes_and_places(records)
+        in_array = np.full(len(places) + 1, -1)
+        in_array[places + 1] = prefixes
+        return prefixes != in_array[places]
+
+    firsts = sort_records(
+        blocks,
+        lambda row: locate(row, records_of(row)),
+        bucket_size,
+        lambda records: prefixes_and_places(records)[1],
+        compare_adjacent,
+    )
+    return blocks.drop("values", "sample_ranks").join(firsts, "block")
+
+
+def _comparable(
+    build_text: Callable[[], DataFrame], depth: int, bucket_size: int
+) -> tuple[DataFrame, Callable[[dict], Records], Ranking]:
+    """A stored table from which any two suffixes can be compared, their records, and the ranking.
+
+    The triples at the sample are sorted and named, and the text of those names is ranked in turn.
+    """
     if depth <= SORTED_DIRECTLY:
-        return sort_records(text, lambda row: _prefixes(row, depth), bucket_size)
+        return distilled(build_text), partial(_prefixes, depth=depth), rank_fields
 
     def with_sample_ranks() -> DataFrame:
-        names = materialize(sort_records(text, _sampled_triples, bucket_size))
-        ranks = rank_suffixes(names, _inner_depth(depth), bucket_size)
+        text = distilled(build_text)
+        names = sort_records(text, _sampled_triples, bucket_size)
+        ranks = distilled(lambda: rank_suffixes(names, _inner_depth(depth), bucket_size))
         return text.join(ranks.withColumnRenamed("values", "sample_ranks"), "block")
 
-    ranked = distilled(with_sample_ranks)
-    return sort_records(ranked, lambda row: _merge_records(row, depth), bucket_size, _merge)
+    return distilled(with_sample_ranks), partial(_merge_records, depth=depth), _merge
 
 
 def _inner_depth(depth: int) -> int:
@@ -69,12 +111,13 @@ def _shifted(values: np.ndarray, shifts: Iterable[int]) -> list[np.ndarray]:
 
 def _prefixes(row: dict, depth: int) -> Records:
     (symbols,) = unpack(row["values"])
-    return Records(_shifted(symbols, range(depth)), _reaches(symbols, depth))
+    return Records(_shifted(symbols, range(depth)), np.flatnonzero(_reaches(symbols, depth)))
 
 
 def _sampled_triples(row: dict) -> Records:
-    sources, present = _prefixes(row, 3)
-    return Records([_sampled(source) for source in sources], _sampled(present))
+    (symbols,) = unpack(row["values"])
+    triples = [_sampled(source) for source in _shifted(symbols, range(3))]
+    return Records(triples, np.flatnonzero(_sampled(_reaches(symbols, 3))))
 
 
 def _merge_records(row: dict, depth: int) -> Records:
@@ -87,7 +130,7 @@ def _merge_records(row: dict, depth: int) -> Records:
     ranks[1::3], ranks[2::3] = np.split(sample_ranks, [len(ranks[1::3])])
     left_out = [*range(LONGEST_SHIFT), *range(3 * _inner_depth(depth), depth)]
     sources = _shifted(ranks[:-1], range(3)) + _shifted(symbols, left_out)
-    return Records(sources, _reaches(symbols, depth))
+    return Records(sources, np.flatnonzero(_reaches(symbols, depth)))
 
 
 def _merge(fields: Fields) -> np.ndarray:
