@@ -158,7 +158,9 @@ def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
         return text.select(_location(), position.alias("line_no"), "line_text")
 
     names = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files], _NAMES))
-    logs = lines(False).join(F.broadcast(names), "location")
+    unlisted = F.raise_error(F.concat(F.lit("read under another name than listed: "), "location"))
+    logs = lines(False).join(F.broadcast(names), "location", "left")
+    logs = logs.withColumn("file_name", F.coalesce("file_name", unlisted))
     if any(file.is_stray for file in files):
         first = F.expr("named_struct('block', 0L, 'position', 0L)")
         strays = names.where("is_stray").join(lines(True).hint("merge"), "location", "left")
