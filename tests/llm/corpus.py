@@ -20,7 +20,8 @@ CLASHING_NAMES = (
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows in two partitions, with further columns whose names clash with the operators'."""
     frame = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 2), schema)
-    return frame.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    further = [name for name in CLASHING_NAMES if name not in frame.columns]
+    return frame.withColumns(dict.fromkeys(further, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
