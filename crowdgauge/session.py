@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 # Recording the Python line behind every column expression doubles the time to build a plan.
 SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def get_session(app_name: str = "crowdgauge") -> SparkSession:
     """The active session, or a new one. Master and sizing are left to `spark-submit`."""
@@ -27,6 +30,19 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
             done.result()
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, look named files up in a task per core, not per file, unless the session says."""
+    is_unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_unset:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialize a module's task functions by value, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
-from crowdgauge.session import send_with_tasks
+from crowdgauge.session import listing_per_core, send_with_tasks
 from crowdgauge.sources.folders import SharedPath, materialize, materialize_parts
 from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
@@ -154,7 +154,8 @@ def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
         )
-        text = reader.text(paths, lineSep="\n").withColumnRenamed("value", "line_text")
+        with listing_per_core(spark):
+            text = reader.text(paths, lineSep="\n").withColumnRenamed("value", "line_text")
         return text.select(_location(), position.alias("line_no"), "line_text")
 
     names = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files], _NAMES))

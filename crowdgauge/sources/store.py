@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from crowdgauge.functions.timeparts import iso_week_key
 from crowdgauge.schemas import INT, READING_KEY, WEEK, SchemaError, columns, conform
+from crowdgauge.session import listing_per_core
 from crowdgauge.sources.commits import DataFile, Partition, Store
 from crowdgauge.sources.folders import materialize
 
@@ -73,7 +74,8 @@ class PartitionedTable:
         if not files:
             return spark.range(0).to(schema).limit(0)
         paths = [f"{base}/{file.path}" for file in files]
-        return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("layer")
+        with listing_per_core(spark):
+            return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("layer")
 
     def near(self, keys: DataFrame, cell: Column) -> DataFrame:
         """The rows that match a row of `keys`, and as few others as the files' ranges allow.
@@ -210,7 +212,8 @@ class PartitionedTable:
             .write.option("maxRecordsPerFile", file_rows)
             .parquet(str(layer), mode="append", partitionBy=list(self.partitioning))
         )
-        written = self.store.spark.read.schema(self._full_schema).parquet(str(layer))
+        with listing_per_core(self.store.spark):
+            written = self.store.spark.read.schema(self._full_schema).parquet(str(layer))
         files = written.groupBy(*self.partitioning, "_metadata.file_name", "_metadata.file_size")
         found = []
         for *partition, name, size, ranges in files.agg(self._ranges(self._ranged)).collect():
