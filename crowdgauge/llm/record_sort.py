@@ -8,8 +8,9 @@ is a range of the sorted order. Records are held as `Fields`: one vector per fie
 from __future__ import annotations
 
 import struct
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from crowdgauge.llm.frames import map_batches
 SAMPLES_PER_BUCKET = 32
 BUCKET_SLACK = 4
 
+# Records of so few fields are ranked faster than their copies could be set aside beforehand.
+NARROW_FIELDS = 3
+
 _MESSAGES = "bucket long, block long, data binary"
 _HEADER = "<I32p"
 
@@ -72,44 +76,55 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return fields
 
 
-def rank_fields(fields: Fields) -> np.ndarray:
-    """Dense ranks from 0 in the order of the first field, then of the second, and so on.
+def sorted_order(fields: Fields, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the records, or of those `among` them, by the first field, then the second...
 
-    As many fields as fit are sorted as one 64-bit key. Further ones only have to refine that order.
+    With them comes whether each differs from the one before. As many leading bits as fit beside a
+    record's number are sorted as one word, and only records that tie on those are looked at again.
     """
-    count = len(fields[0])
-    order, key, distinct = None, np.zeros(count, np.uint64), 1
-    for field, span in _digits(fields if count else []):
-        if span * distinct > 1 << 64:
-            (order, key), distinct = _refined(order, key), count
-        key *= np.uint64(span)
-        key += (field if order is None else field[order]).astype(np.uint64)
-        distinct *= span
-    order, key = _refined(order, key)
-    ranks = np.empty(count, np.intp)
-    ranks[order] = key
+    count, number_bits = len(fields[0] if among is None else among), len(fields[0]).bit_length()
+    unread = deque((field, 8 * field.itemsize) for field in fields if count)
+    order, differs = _sorted_by_next_bits(np.zeros(count, np.uint64), unread, among, number_bits)
+    while unread and len(tied := np.flatnonzero(~(differs & np.append(differs[1:], True)))):
+        groups = np.cumsum(differs[tied], dtype=np.uint64)
+        order[tied], differs[tied] = _sorted_by_next_bits(groups, unread, order[tied], number_bits)
+    return order, differs
+
+
+def rank_fields(fields: Fields) -> np.ndarray:
+    """Dense ranks from 0 in the order of the first field, then of the second, and so on."""
+    order, differs = sorted_order(fields)
+    differs[:1] = False
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(differs, dtype=np.int32)
     return ranks
 
 
-def first_copies(fields: Fields) -> np.ndarray:
-    """For each record the index of the first that equals it, or in rare cases its own.
+def later_copies(records: Records) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of records that equal an earlier one, and of the first one. A few are missed.
 
     Records are matched by a short hash and then compared, which costs far less than ranking them.
     """
-    own = np.arange(len(fields[0]))
-    hashes = np.zeros(len(own), np.uint32)
-    for field in fields:
-        np.bitwise_xor(hashes, field, out=hashes, casting="unsafe")
+    hashes = np.zeros(len(records.sources[0]), np.uint32)
+    for source in records.sources:
+        np.bitwise_xor(hashes, source, out=hashes, casting="unsafe")
         hashes *= np.uint32(0x9E3779B1)
-    pairs = np.stack([own, hashes], axis=1, dtype="<u4", casting="unsafe")
-    pairs.view("<u8").sort(axis=0)
-    order, hashes = pairs.T
-    starts = np.flatnonzero(np.append(own[:1] == 0, hashes[1:] != hashes[:-1]))
-    first = np.empty_like(own)
-    first[order] = np.repeat(order[starts], np.diff(starts, append=len(own)))
-    mistaken = np.flatnonzero(np.any([field.take(first) != field for field in fields], axis=0))
-    first[mistaken] = mistaken
-    return first
+    order, differs = sorted_order([hashes.take(records.positions)])
+    later = np.flatnonzero(~differs)
+    numbers, distances = order.take(later), np.zeros(len(order), np.int32)
+    distances[numbers] = (numbers - order.take(run_starts(differs).take(later))).astype(np.int32)
+
+    numbers = np.flatnonzero(distances != 0)
+    copies, firsts = map(records.positions.take, (numbers, numbers - distances.take(numbers)))
+    equal = np.ones(len(copies), bool)
+    for source in records.sources:
+        equal &= source.take(copies) == source.take(firsts)
+    return copies[equal], firsts[equal]
+
+
+def run_starts(differs: np.ndarray) -> np.ndarray:
+    """For each place in a `sorted_order`, the first place that has an equal record."""
+    return np.maximum.accumulate(np.arange(len(differs), dtype=np.int32) * differs)
 
 
 def sort_records(
@@ -125,7 +140,7 @@ def sort_records(
     are instead what that makes of a bucket's records, among which it is also shown the one just
     before the bucket.
 
-    A block sends its copies of a record as one. A record that very many blocks have fills several
+    A block sends its records that tie as one. A record that very many blocks have fills several
     buckets, so a bucket holds no more than about `bucket_size` however they are distributed.
     """
     bucket_size = max(bucket_size, SAMPLES_PER_BUCKET)
@@ -182,7 +197,7 @@ def _keep_freed_memory() -> None:
 
 
 def _taken(fields: Fields, chosen: np.ndarray | slice) -> Fields:
-    return [field[chosen] for field in fields]
+    return [field[chosen] if isinstance(chosen, slice) else field.take(chosen) for field in fields]
 
 
 def _joined(parts: Sequence[Fields]) -> Fields:
@@ -210,28 +225,34 @@ def _bucket_bounds(
 
 def _dealt(block: int, records: Records, bounds: _Bounds, ranking: Ranking) -> pa.RecordBatch:
     """A message per bucket, after one to the block itself that tells where each answer belongs."""
-    first = first_copies(_taken(records.sources, records.positions))
-    sent = np.flatnonzero(first == np.arange(len(first)))
-    fields = records.at(records.positions[sent])
-    ranks, bound_ranks = np.split(ranking(bounds.appended_to([fields])), [len(sent)])
-    keys = np.sort(ranks << 32 | np.arange(len(sent)))
-    ranks, order = keys >> 32, keys & 0xFFFFFFFF
-
-    number, record_at = (np.zeros(len(like), np.uint32) for like in (first, records.sources[0]))
-    number[sent[order]] = np.arange(1, len(sent) + 1, dtype=np.uint32)
-    record_at[records.positions] = number if records.origins else number[first]
-
-    lowest, stop = (np.searchsorted(bound_ranks, ranks, side) for side in ("left", "right"))
-    bucket_of = lowest + block % np.maximum(stop - lowest, 1)
-    starts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
-    fields = _taken(fields, order)
-    parts = [pack(*_taken(fields, slice(*ends))) for ends in pairwise([*starts, len(sent)])]
+    copies, firsts = later_copies(records) if len(records.sources) > NARROW_FIELDS else ([], [])
+    is_sent = np.zeros(len(records.sources[0]), bool)
+    is_sent[records.positions] = True
+    is_sent[copies] = False
+    sent = np.flatnonzero(is_sent)
+    fields = records.at(sent)
+    all_ranks = ranking(bounds.appended_to([fields]))
+    ranks, bound_ranks = np.split(all_ranks.astype(np.intp), [len(sent)])
+    holders = np.full(all_ranks.max(initial=0) + 1, -1, np.int32)
+    holders[ranks] = np.arange(len(sent), dtype=np.int32)
+    sent_below = np.cumsum(np.append(False, holders >= 0), dtype=np.uint32)
+    order = holders.compress(holders >= 0).astype(np.intp)
+
+    record_at = np.zeros(len(is_sent), np.uint32)
+    record_at[sent] = sent_below[1:].take(ranks)
+    if not records.origins:
+        record_at[copies] = record_at[firsts]
+
+    # Of the buckets that end with one and the same record, each block picks one for that record.
+    lowest, stop = (np.searchsorted(bound_ranks, bound_ranks, side) for side in ("left", "right"))
+    is_reached = np.arange(len(bound_ranks)) >= lowest + block % (stop - lowest)
+    ends = sent_below[bound_ranks + is_reached]
+    fields, messages = _taken(fields, order), {-1 - block: pack(record_at)}
+    for bucket, (start, end) in enumerate(pairwise([0, *ends, len(order)])):
+        if start < end:
+            messages[bucket] = pack(*_taken(fields, slice(start, end)))
     return pa.record_batch(
-        {
-            "bucket": [-1 - block, *bucket_of[starts].tolist()],
-            "block": [block] * (len(parts) + 1),
-            "data": [pack(record_at), *parts],
-        }
+        {"bucket": [*messages], "block": [block] * len(messages), "data": [*messages.values()]}
     )
 
 
@@ -249,22 +270,34 @@ def _names(ranks: np.ndarray, bucket: int, bounds: _Bounds, stride: int) -> np.n
     return names
 
 
-def _digits(fields: Fields) -> Iterator[tuple[np.ndarray, int]]:
-    """The fields counted from their least values, in pieces of 32 bits, each with its span."""
-    for field in fields:
-        field = field - field.min()
-        if (greatest := int(field.max())) >> 32:
-            yield field >> 32, (greatest >> 32) + 1
-            yield field & 0xFFFFFFFF, 1 << 32
-        elif greatest:
-            yield field, greatest + 1
-
-
-def _refined(order: np.ndarray | None, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the records by `key`, which is listed in `order`, and their dense ranks."""
-    # A stable sort takes linear time where the keys are nearly in order already.
-    step = np.argsort(key, stable=order is not None)
-    key = key[step]
-    rises = np.zeros(len(key), np.uint64)
-    rises[1:] = key[1:] != key[:-1]
-    return (step if order is None else order[step]), np.cumsum(rises)
+def _sorted_by_next_bits(
+    key: np.ndarray,
+    unread: deque[tuple[np.ndarray, int]],
+    members: np.ndarray | None,
+    number_bits: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort `members`, or all records, by an ascending `key` and what fits of the `unread` fields.
+
+    Each field is listed with the number of its low bits that are still unread.
+    """
+    room = 64 - number_bits - int(key[-1:].sum()).bit_length()
+    while unread and room:
+        field, left = unread.popleft()
+        digits = (field if members is None else field.take(members)).view(f"u{field.itemsize}")
+        bits = min(left, int(digits.min() ^ digits.max()).bit_length())
+        if bits:
+            digits = digits & (1 << bits) - 1
+            if bits > room:
+                unread.appendleft((field, bits - room))
+                digits, bits = digits >> bits - room, room
+            key <<= bits
+            key |= digits
+            room -= bits
+    key <<= number_bits
+    key |= np.arange(len(key), dtype=np.uint32) if members is None else members.view(np.uint64)
+    key.sort()
+    order = (key & (1 << number_bits) - 1).view(np.int64)
+    key >>= number_bits
+    differs = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=differs[1:])
+    return order, differs

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdgauge.llm.batches import Batches, by_bytes, hash_columns, ranges, raw_bytes, sliding
+from crowdgauge.llm.batches import Batches, by_bytes, ranges, raw_bytes, sliding
 from crowdgauge.llm.frames import map_batches
 from crowdgauge.llm.record_sort import (
     Fields,
@@ -33,6 +33,7 @@ from crowdgauge.sources.folders import materialize
 HASHED_BYTES = 1 << 16
 LANDMARK_BYTES = 16
 
+_MULTIPLIER = 0x9E3779B97F4A7C15
 _STRETCH = "start long, text binary, landmark long, landmark_at long"
 
 
@@ -99,12 +100,14 @@ def _anchor_bytes(window: int) -> int:
 def _hashes(data: np.ndarray | bytes, length: int) -> np.ndarray:
     """A hash of the `length` bytes at each position, by doubling from one machine word."""
     covered = min(length, 8)
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
-    if covered == length:
-        return hash_columns([hashes], len(hashes))
+    words = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
+    hashes = words.astype(np.uint64)
+    hashes ^= hashes >> 29
     while covered < length:
-        hashes = hash_columns([hashes[:-covered], hashes[covered:]], len(hashes) - covered)
-        covered *= 2
+        doubled = hashes[:-covered] * pow(_MULTIPLIER, covered // 8, 1 << 64)
+        doubled += hashes[covered:]
+        hashes, covered = doubled, 2 * covered
+    hashes *= _MULTIPLIER
     return hashes
 
 
@@ -145,7 +148,7 @@ def _anchors_and_origins(row: dict) -> Records:
 
 def _may_be_shared(fields: Fields) -> np.ndarray:
     """Whether a neighbour in the sorted order has the same anchor, or lies in the next bucket."""
-    place = rank_fields(fields)
+    place = rank_fields(fields).astype(np.intp)
     anchors = np.empty(place.max() + 1, fields[0].dtype)
     anchors[place] = fields[0]
     as_before = np.concatenate([[False], anchors[1:] == anchors[:-1], [True]])

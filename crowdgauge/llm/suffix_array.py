@@ -7,15 +7,24 @@ length needs, and it ends the recursion within log3(depth) levels, however repet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crowdgauge.llm.batches import offsets_of, sliding
+from crowdgauge.llm.batches import sliding
 from crowdgauge.llm.frames import distilled
-from crowdgauge.llm.record_sort import Fields, Ranking, Records, rank_fields, sort_records, unpack
+from crowdgauge.llm.record_sort import (
+    Fields,
+    Ranking,
+    Records,
+    rank_fields,
+    run_starts,
+    sort_records,
+    sorted_order,
+    unpack,
+)
 
 # Any two positions both reach the sample, the positions 1 and 2 modulo 3, within so many steps.
 LONGEST_SHIFT = 2
@@ -50,22 +59,18 @@ def first_occurrences(
     """
     blocks, records_of, rank_prefixes = _comparable(build_text, depth, bucket_size)
 
-    def prefixes_and_places(records: Fields) -> tuple[np.ndarray, np.ndarray]:
-        prefixes = rank_prefixes(records[:-fields])
-        return prefixes, rank_fields([prefixes, *records[-fields:]])
+    def places(records: Fields) -> np.ndarray:
+        return rank_fields([rank_prefixes(records[:-fields]), *records[-fields:]])
 
     def compare_adjacent(records: Fields) -> np.ndarray:
-        prefixes, places = prefixes_and_places(records)
-        in_array = np.full(len(places) + 1, -1)
-        in_array[places + 1] = prefixes
-        return prefixes != in_array[places]
+        prefixes = rank_prefixes(records[:-fields])
+        array, _ = sorted_order([prefixes, *records[-fields:]])
+        is_first = np.ones(len(array), bool)
+        is_first[array[1:][np.diff(prefixes.take(array)) == 0]] = False
+        return is_first
 
     firsts = sort_records(
-        blocks,
-        lambda row: locate(row, records_of(row)),
-        bucket_size,
-        lambda records: prefixes_and_places(records)[1],
-        compare_adjacent,
+        blocks, lambda row: locate(row, records_of(row)), bucket_size, places, compare_adjacent
     )
     return blocks.drop("values", "sample_ranks").join(firsts, "block")
 
@@ -105,8 +110,9 @@ def _reaches(symbols: np.ndarray, depth: int) -> np.ndarray:
     return sliding(np.logical_and, np.pad(symbols > 0, (0, depth - 1)), depth)
 
 
-def _shifted(values: np.ndarray, shifts: Iterable[int]) -> list[np.ndarray]:
-    return [np.pad(values, (0, shift))[shift:] for shift in shifts]
+def _shifted(values: np.ndarray, shifts: Sequence[int]) -> list[np.ndarray]:
+    padded = np.pad(values, (0, max(shifts)))
+    return [padded[shift:][: len(values)] for shift in shifts]
 
 
 def _prefixes(row: dict, depth: int) -> Records:
@@ -140,15 +146,11 @@ def _merge(fields: Fields) -> np.ndarray:
     two counts the smaller suffixes of both; the other will count its own under its second shift.
     """
     ranks, leading, trailing = fields[:3], fields[3:], fields[3 + LONGEST_SHIFT :]
-    smaller = np.zeros(len(fields[0]), np.intp)
+    is_sampled, smaller = [rank > 0 for rank in ranks], np.zeros(len(fields[0]), np.int32)
     for shift in range(3):
-        members = np.flatnonzero(ranks[shift] > 0)
         key = [*leading[:shift], ranks[shift], *trailing[shift:]]
-        place = rank_fields([field[members] for field in key])
-        counts_both = ranks[(shift + 1) % 3][members] > 0
-        of_both, of_the_other = (
-            offsets_of(np.bincount(counted, minlength=len(place)))[place]
-            for counted in (place, place[counts_both])
-        )
-        smaller[members] += np.where(counts_both, of_both, of_the_other)
+        order, differs = sorted_order(key, np.flatnonzero(is_sampled[shift]))
+        counts_both, of_both = is_sampled[(shift + 1) % 3].take(order), run_starts(differs)
+        of_the_other = (np.cumsum(counts_both, dtype=np.int32) - counts_both).take(of_both)
+        np.add.at(smaller, order, np.maximum(of_both * counts_both, of_the_other))
     return smaller
