@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -67,15 +68,18 @@ class SharedPath:
             yield files.next().getPath().toString().removeprefix(prefix)
 
     def write_marker(self, text: str = "") -> None:
-        """Create a small new file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all, or raise `FileExistsError`."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self}")
+        try:
+            if not self._link(draft) and (self.exists() or not self._fs.rename(draft, self._path)):
+                raise (FileExistsError if self.exists() else OSError)(f"could not create {self}")
+        finally:
+            self._fs.delete(draft, False)
 
     def read_marker(self) -> str:
         stream = self._fs.open(self._path)
@@ -84,9 +88,21 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _link(self, draft) -> bool:
+        """Try a hard link on a mounted disk, where a rename would replace a rival's file."""
+        if not self.qualified().startswith("file:"):
+            return False
+        try:
+            os.link(*(self._fs.makeQualified(p).toUri().getPath() for p in (draft, self._path)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
 
 class OwnFolder(SharedPath):
-    """A new, uniquely named folder. These are the only paths that the library removes."""
+    """A new, uniquely named folder. These are the only folders that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

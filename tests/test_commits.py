@@ -1,6 +1,8 @@
 """What readers and writers of one store see of each other."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -65,6 +67,35 @@ def test_a_writer_that_was_overtaken_is_refused(spark, out):
     assert values(read_stored(spark, out), "occupancy") == [1]
 
 
+def test_of_writers_that_commit_at_the_same_moment_exactly_one_wins(spark, out):
+    all_ready = Barrier(6, timeout=60)
+
+    def commit(name):
+        store = Store(spark, out)
+        try:
+            with store.change():
+                store.notes["winner"] = name
+                all_ready.wait()
+        except ConcurrentChange:
+            return None
+        return name
+
+    with ThreadPoolExecutor(all_ready.parties) as pool:
+        for attempt in range(10):
+            names = [f"{attempt}-{writer}" for writer in range(all_ready.parties)]
+            winners = list(filter(None, pool.map(commit, names)))
+            assert winners == [Store(spark, out).notes["winner"]]
+    assert not list(Path(out).rglob("*.draft*"))
+
+
+def test_a_marker_is_not_replaced_on_storage_without_links(spark, hadoop_only):
+    marker = SharedPath(spark, f"{hadoop_only}/marker")
+    marker.write_marker("first")
+    with pytest.raises(FileExistsError):
+        marker.write_marker("second")
+    assert marker.read_marker() == "first"
+
+
 def test_every_version_can_be_opened_and_a_torn_commit_is_ignored(spark, out, monkeypatch):
     monkeypatch.setattr(commits, "COMMITS_PER_FOLDER", 2)
     store = Store(spark, out)
