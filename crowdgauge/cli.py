@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge import schemas
 from crowdgauge.functions.labels import WEEKDAYS
 from crowdgauge.functions.timeparts import PERIODS, lookback_start
-from crowdgauge.jobs import collector, history, logs, pages, statistics
+from crowdgauge.jobs import collector, history, levels, logs, pages, statistics
 from crowdgauge.operators.baseline import LOOKBACKS, baseline_profile
 from crowdgauge.operators.charts import format_labels
 from crowdgauge.operators.filters import filter_time_range
@@ -101,6 +101,10 @@ def _run_compact(spark: SparkSession, args: Arguments) -> None:
     history.compact(open_table(Store(spark, args.store)), args.weeks)
 
 
+def _run_keep_levels(spark: SparkSession, args: Arguments) -> None:
+    levels.keep_levels(Store(spark, args.store))
+
+
 def _run_export(spark: SparkSession, args: Arguments) -> None:
     read_stored(spark, args.input, args.table).write.parquet(args.output)
 
@@ -216,6 +220,10 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("store", help="the folder that holds the weekly table")
     _add_week_range(compact)
 
+    keep_levels = commands.add_parser("keep-levels", help=_summary(levels.keep_levels))
+    keep_levels.set_defaults(run=_run_keep_levels)
+    keep_levels.add_argument("store", help="the output of prepare, merge-feeds or import-logs")
+
     export = add("export", _run_export, "Write a stored table, as it is now, as plain Parquet.")
     export.add_argument("--table", default=HISTORY_TABLE, help=f"default: {HISTORY_TABLE}")
 

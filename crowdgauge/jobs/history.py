@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.jobs.levels import level_changes, levels_table
+from crowdgauge.jobs.levels import history_table
 from crowdgauge.operators import merging
 from crowdgauge.operators.readings import (
     clamp_negatives,
@@ -32,7 +32,7 @@ def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     The table keeps each slot's `seq`, so the last arrival wins in whichever run it comes.
     """
     prepared = prepare_readings(read_table(spark, input_dir, "readings"))
-    table = weekly_table(Store(spark, output_dir), HISTORY_TABLE, prepared.drop(*WEEK).schema)
+    table = history_table(Store(spark, output_dir), prepared.drop(*WEEK).schema)
     table.merge(prepared, lambda stored, new: dedup_keep_last(stored.unionByName(new)))
     return table.read().select(*prepared.columns).drop("seq")
 
@@ -43,7 +43,7 @@ def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     The table keeps each feed's last count too, so that feeds can be added in any number of runs.
     """
     merged = merging.merge_feeds(merging.feed_counts(*read_tables(spark, input_dir, *FEED_INPUTS)))
-    table = weekly_table(Store(spark, output_dir), HISTORY_TABLE, merged.schema)
+    table = history_table(Store(spark, output_dir), merged.schema)
     table.merge(merged, lambda stored, new: merging.merge_feeds(merging.last_per_feed(stored, new)))
     return table.read().drop(*WEEK, *merging.FEEDS)
 
@@ -103,21 +103,17 @@ def _with_origin(readings: DataFrame, origin: str) -> DataFrame:
 
 def _load(store: Store, slots: DataFrame, file_rows: int | None = None) -> None:
     """Give a store without a history these rows, and their levels."""
-    table = weekly_table(store, HISTORY_TABLE, slots.schema, file_rows=file_rows)
+    table = history_table(store, slots.schema, file_rows=file_rows)
     if not table.exists():
         with store.change():
             table.append(slots)
-            levels_table(store, file_rows).add(level_changes(table.read([]), table.read()))
+            table.keep_levels()
 
 
 def _rewrite(store: Store, fresh: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
     """Change the weeks that occur in `fresh`, and the levels with them."""
-    table = weekly_table(store, HISTORY_TABLE, open_table(store).schema)
-    if weeks := table.partitions_of(fresh):
-        with store.change():
-            before = table.read(weeks)
-            table.rewrite(weeks, change)
-            levels_table(store).add(level_changes(before, table.read(weeks)))
+    table = history_table(store, open_table(store).schema)
+    table.rewrite(table.partitions_of(fresh), change)
 
 
 def raw_table(spark: SparkSession, folder: str) -> PartitionedTable:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.labels import time_label
+from crowdgauge.jobs.levels import LOGGED_KEY, HistoryTable, history_table
 from crowdgauge.operators import charts, filters, logs, profiles
 from crowdgauge.operators.cleaning import clean_readings
 from crowdgauge.operators.readings import usable_counts
@@ -32,7 +33,6 @@ from crowdgauge.sources.log_files import (
 )
 from crowdgauge.sources.log_format import line_fault
 from crowdgauge.sources.releases import current_release, publish_table, read_published
-from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, weekly_table
 from crowdgauge.sources.week_range import ALL_WEEKS, Week, WeekRange
 
 IMPORTED = columns(
@@ -43,9 +43,9 @@ IMPORTED = columns(
 )
 
 
-def imported_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def imported_table(spark: SparkSession, output_dir: str) -> HistoryTable:
     """The weekly table that `import_logs` and `reload_logs` keep."""
-    return weekly_table(Store(spark, output_dir), HISTORY_TABLE, IMPORTED, (*LOGGED_PLACE, "ts"))
+    return history_table(Store(spark, output_dir), IMPORTED, LOGGED_KEY)
 
 
 def quarantine_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
     Only the files of a centre's changed weeks are opened, and those weeks are returned. The list of
     loaded files is taken before reading and saved after writing, so a file that grows meanwhile, or
     a load that fails, is picked up by the next one. Files that have left the folder keep their
-    rows. A week in which no readable line of any centre is left disappears.
+    rows. A week in which no readable line of any centre is left disappears. The places' levels are
+    committed with the weeks, so the live page gets its ceilings without reading the history.
     """
     ledger = f"{output_dir}/loaded"
     present = changed = list_log_files(spark, log_dir)
@@ -94,7 +95,10 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
     def replace(stored: DataFrame) -> DataFrame:
         return stored.join(changed, centre_week, "left_anti").unionByName(fresh)
 
-    imported_table(spark, output_dir).rewrite(weeks, replace)
+    table = imported_table(spark, output_dir)
+    with table.store.change():
+        table.rewrite(weeks, replace)
+        table.keep_levels()
     publish_table(present, ledger, "files")
     return weeks
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.jobs.kept_reports import KeptReports
-from crowdgauge.jobs.levels import levels_table
+from crowdgauge.jobs.levels import stored_levels
 from crowdgauge.operators import charts
 from crowdgauge.operators.filters import places_named
 from crowdgauge.operators.logs import registered_readings
@@ -113,9 +113,8 @@ class PageReader:
         return _statistics_page(self.readings(chosen), self._tables_dir, request, chosen)
 
     def _live_page(self, request: PageRequest, chosen: DataFrame | None) -> Tables:
-        places, levels, ceilings = self._places, levels_table(self._store), None
-        if levels.table.exists():
-            ceilings = charts.ceiling_of_levels(levels.of_places(chosen))
+        places, levels = self._places, stored_levels(self._store, self._places, chosen)
+        ceilings = None if levels is None else charts.ceiling_of_levels(levels)
         centres = None if chosen is None else places.join(chosen, "centre_id", "left_semi")
         return _live_page(self.readings(centres), places, request, chosen, ceilings)
 
