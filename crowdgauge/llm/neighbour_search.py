@@ -9,18 +9,18 @@ different lengths have no cosine, so each length has a router and partitions of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.llm.batches import Batches, offsets_of, runs
-from crowdgauge.llm.frames import bounded_sample
-from crowdgauge.llm.routing import Router, learn_router
+from crowdgauge.llm.frames import bounded_sample, uniform_draw
+from crowdgauge.llm.routing import NestedRouter, Router, learn_router, undivided
 from crowdgauge.llm.vectors import as_matrix, has_direction, paired_cosines, unit_rows
 from crowdgauge.sources.folders import materialize
 
@@ -35,13 +35,18 @@ _STORED = -1
 class Routers:
     """A router for each length of vector. The partitions of all are numbered in one sequence."""
 
-    def __init__(self, by_length: dict[int, Router]) -> None:
-        counts = [len(router.biases) for router in by_length.values()]
+    def __init__(self, by_length: dict[int, Router | NestedRouter]) -> None:
+        counts = [router.partitions for router in by_length.values()]
         self._by_length, self._first = by_length, dict(zip(by_length, offsets_of(counts)))
         self.partitions = sum(counts)
 
-    def rankings(self, vectors: pa.Array, only_home: bool = False) -> list[np.ndarray]:
+    def rankings(self, vectors: pa.Array, only_home: bool = False) -> Iterator[np.ndarray]:
         """Each vector's partitions, the most probable first or alone. A new length has none."""
+        step = max(1, len(vectors) if only_home else COSINES_AT_ONCE // max(self.partitions, 1))
+        for start in range(0, len(vectors), step):
+            yield from self._ranked(vectors.slice(start, step), only_home)
+
+    def _ranked(self, vectors: pa.Array, only_home: bool) -> list[np.ndarray]:
         found = [np.zeros(0, np.int32)] * len(vectors)
         for length, rows in _by_length(vectors).items():
             if length in self._by_length:
@@ -71,8 +76,10 @@ def build_index(
 ) -> VectorIndex:
     """Learn partitions from at most `sample_size` vectors of each length, and index all of them.
 
-    By default there are a quarter as many `partitions` as the root of the number of vectors, as far
-    as the sample has `SAMPLE_PER_PARTITION` vectors for each. Ids are integers.
+    By default there are a quarter as many `partitions` as the root of the number of vectors. If the
+    sample has too few vectors for that, `SAMPLE_PER_PARTITION` each, it teaches as many as it can,
+    and tasks divide those by second routers, from at most `sample_size` vectors each. Ids are
+    integers.
 
     Rows take no part if their id is null, or if their vector is null, empty or zero, or has a null
     or non-finite component. Of rows that share an id, the one with the least vector counts. An
@@ -80,21 +87,23 @@ def build_index(
     """
     vectors = materialize(_one_per_id(embeddings, id_col, vector_col))
 
-    def router(length: int, count: int) -> Router:
-        sampled = min(count, sample_size)
-        wanted = partitions or min(round(math.sqrt(count) / 4), sampled // SAMPLE_PER_PARTITION)
-        if wanted <= 1:
-            return Router(np.zeros((length, 1)), np.zeros(1))
-        sample = bounded_sample(vectors.where(F.size("vector") == length), sample_size, "id")
+    def router(length: int, count: int) -> Router | NestedRouter:
+        wanted = partitions or round(math.sqrt(count) / 4)
+        taught = partitions or min(wanted, min(count, sample_size) // SAMPLE_PER_PARTITION)
+        if taught <= 1:
+            return undivided(length)
+        own = vectors.where(F.size("vector") == length)
+        sample = bounded_sample(own, sample_size, "id")
         units = unit_rows(as_matrix(sample.toArrow()["vector"].combine_chunks()))
-        return learn_router(units, min(wanted, len(units)))
+        outer = learn_router(units, min(taught, len(units)))
+        return outer if taught == wanted else _divided(own, outer, count / wanted, sample_size)
 
     lengths = sorted(vectors.groupBy(F.size("vector")).count().collect())
     routers = Routers({length: router(length, count) for length, count in lengths})
 
     @F.arrow_udf("int")
     def home(batch: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate(routers.rankings(batch, only_home=True)))
+        return pa.array(np.concatenate([*routers.rankings(batch, only_home=True)]))
 
     rows = materialize(vectors.withColumn("partition", home("vector")))
     sizes = dict(rows.groupBy("partition").count().collect())
@@ -130,7 +139,7 @@ def search(
     @F.arrow_udf("array<int>")
     def route(batch: pa.Array) -> pa.Array:
         visited = [
-            ranking[: max(probes, (sizes[ranking].cumsum() <= k).sum() + 1)]
+            ranking[: max(probes, (sizes[ranking].cumsum() <= k).sum() + 1)].copy()
             for ranking in routers.rankings(batch)
         ]
         return pa.array(visited, pa.list_(pa.int32()))
@@ -143,8 +152,7 @@ def search(
             elif cell == stored_cell:
                 yield from _nearest(rows, stored, k)
 
-    blocks = F.lit([max(1, math.ceil(size / block_rows)) for size in index.sizes])
-    blocks = blocks[F.col("partition")]
+    blocks = _of_partition([max(1, math.ceil(size / block_rows)) for size in index.sizes])
     turns = max(1, math.ceil(asked.count() / block_rows))
     stored = index.rows.withColumns({"block": F.pmod(F.hash("id"), blocks), "turn": F.lit(_STORED)})
     visits = (
@@ -195,6 +203,45 @@ def recall_by_probes(
     return np.bincount(turns, minlength=len(index.sizes)).cumsum() / len(truth)
 
 
+def _divided(
+    vectors: DataFrame, outer: Router, rows_per_partition: float, sample_size: int
+) -> NestedRouter:
+    """Divide each of the router's partitions by its size, learning from a sample of its own."""
+
+    @F.arrow_udf("int")
+    def home(batch: pa.Array) -> pa.Array:
+        return pa.array(outer.home(unit_rows(as_matrix(batch))), pa.int32())
+
+    homed = materialize(vectors.withColumn("partition", home("vector")))
+    counted = dict(homed.groupBy("partition").count().collect())
+    sizes = [counted.get(number, 0) for number in range(outer.partitions)]
+
+    def learn(batches: Batches) -> Batches:
+        for (number,), rows in runs(batches, ["partition"]):
+            units = unit_rows(as_matrix(rows["vector"][:sample_size]))
+            wanted = round(sizes[number] / rows_per_partition)
+            if (parts := min(wanted, len(units) // SAMPLE_PER_PARTITION)) > 1:
+                weights, biases = (array.tolist() for array in learn_router(units, parts))
+                yield pa.record_batch([[number], [weights], [biases]], ["n", "weights", "biases"])
+
+    learned = (
+        homed.withColumn("draw", uniform_draw("id"))
+        .where(F.col("draw") * _of_partition(sizes) < sample_size)
+        .repartition(outer.partitions, "partition")
+        .sortWithinPartitions("partition", "draw", "id")
+        .mapInArrow(learn, "n long, weights array<array<double>>, biases array<double>")
+    )
+    inner = [undivided(len(outer.weights))] * outer.partitions
+    for number, weights, biases in zip(*learned.toArrow().columns):
+        inner[number.as_py()] = Router(np.array(weights.as_py()), np.array(biases.as_py()))
+    return NestedRouter(outer, inner)
+
+
+def _of_partition(numbers: Sequence[int]) -> Column:
+    """Of a number per partition, that of the row's. As text, they are one literal however many."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")[F.col("partition")]
+
+
 def _one_per_id(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
     usable = rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))

@@ -2,6 +2,7 @@
 
 The sample's neighbour graph is cut into parts of like size with few edges between them. A softmax
 classifier then learns in which parts a vector's neighbours lie, which extends the cut to all space.
+A sample can teach only so many parts. For more, each part is cut again from a sample of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ class Router(NamedTuple):
     weights: np.ndarray
     biases: np.ndarray
 
+    @property
+    def partitions(self) -> int:
+        return len(self.biases)
+
+    def log_chances(self, units: np.ndarray) -> np.ndarray:
+        """For each vector, the logarithm of each partition's probability."""
+        odds = units @ self.weights + self.biases
+        odds -= odds.max(axis=1, keepdims=True)
+        return odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
+
     def home(self, units: np.ndarray) -> np.ndarray:
         """The most probable partition of each vector."""
         return (units @ self.weights + self.biases).argmax(axis=1)
@@ -31,6 +42,36 @@ class Router(NamedTuple):
         return np.argsort(-(units @ self.weights + self.biases), axis=1, kind="stable")
 
 
+class NestedRouter(NamedTuple):
+    """An `outer` router, each of whose partitions is divided by an `inner` one."""
+
+    outer: Router
+    inner: list[Router]
+
+    @property
+    def partitions(self) -> int:
+        return sum(router.partitions for router in self.inner)
+
+    def home(self, units: np.ndarray) -> np.ndarray:
+        """The most probable division of each vector's most probable outer partition."""
+        outer, homes, first = self.outer.home(units), np.zeros(len(units), np.intp), 0
+        for number, router in enumerate(self.inner):
+            homes[outer == number] = first + router.home(units[outer == number])
+            first += router.partitions
+        return homes
+
+    def ranking(self, units: np.ndarray) -> np.ndarray:
+        """All divisions for each vector, by the product of both routers' probabilities."""
+        outer = self.outer.log_chances(units)
+        joint = [outer[:, [n]] + router.log_chances(units) for n, router in enumerate(self.inner)]
+        return np.argsort(-np.hstack(joint), axis=1, kind="stable")
+
+
+def undivided(length: int) -> Router:
+    """A router of vectors of this length to a single partition."""
+    return Router(np.zeros((length, 1)), np.zeros(1))
+
+
 def learn_router(units: np.ndarray, parts: int) -> Router:
     """A router to `parts` partitions, from a sample of at least as many unit vectors."""
     units = units.astype(np.float32)

@@ -3,11 +3,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdgauge.llm import routing
 from crowdgauge.llm.embedding_dedup import HashTables, link_embeddings
-from crowdgauge.llm.neighbour_search import build_index, recall_by_probes, search
+from crowdgauge.llm.neighbour_search import (
+    SAMPLE_PER_PARTITION,
+    build_index,
+    recall_by_probes,
+    search,
+)
 from crowdgauge.llm.vectors import unit_rows
 from tests.llm.corpus import components, embeddings
 from tests.rows import values
@@ -76,6 +82,26 @@ def test_the_search_reaches_its_recall_with_exact_scores(spark, spread, most_pro
     assert (scores >= np.sort(cosines[::5])[:, -5, None] - 1e-14).mean() > 0.95
 
 
+def test_with_second_routers_a_query_meets_less_of_a_larger_table(spark, record_property):
+    shares = []
+    for count in (1_000, 16_000):
+        rng = np.random.default_rng(0)
+        vectors = rng.standard_normal((100, 16))[rng.integers(100, size=count)]
+        vectors += 0.2 * rng.standard_normal(vectors.shape)
+        rows, asked = embeddings(spark, enumerate(vectors.tolist())), np.arange(0, count, 50)
+        index, queries = build_index(rows, sample_size=384), rows.where("vec_id % 50 = 0")
+        probes = int(np.searchsorted(recall_by_probes(index, queries, 5), 0.97)) + 1
+        rankings = np.array([*index.routers.rankings(pa.array(vectors[asked].tolist()))])
+        shares.append(np.array(index.sizes)[rankings[:, :probes]].sum(axis=1).mean() / count)
+
+        nearest = np.argsort(-unit_rows(vectors[asked]) @ unit_rows(vectors).T)[:, 1:6]
+        found = values(search(index, queries, 5, probes=probes), "query_id", "vec_id")
+        recall = sum(other in nearest[query // 50] for query, other in found) / nearest.size
+        record_property(f"{count} vectors", f"share {shares[-1]:.3f}, recall {recall:.3f}")
+        assert sum(index.sizes) == count and recall >= 0.9
+    assert len(index.sizes) > 2 * 384 // SAMPLE_PER_PARTITION and shares[1] < 0.7 * shares[0]
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((900, 8))
