@@ -7,9 +7,10 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +66,19 @@ def hadoop_only(spark, tmp_path) -> str:
     return f"viewfs://{name}/mounted"
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Gives the plans of the Parquet writes so far whose path holds some text."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *args, **options):
+        seen.append((path, plan_of(writer._df)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda part: [plan for path, plan in seen if part in path]
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
