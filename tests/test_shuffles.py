@@ -53,3 +53,13 @@ def test_among_several_loads_the_highest_seq_wins(spark, out):
     for rows in ([(5, 1, at(), 10), (6, 2, at(), 20)], [(4, 1, at(), 11), (7, 2, at(), 21)]):
         kept.fold(frame(spark, "readings", rows), streamed=False)
     assert values(kept.daily(), "place_id", "peak", "mean") == [(1, 10, 10), (2, 21, 21)]
+
+
+def test_a_batch_shuffles_the_counts_of_its_slots_once(spark, out, writes):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    refresh.store_history(mondays(large, [4, 5]), out)
+    KeptReports(Store(large, out)).fold(mondays(large, [6]))
+    (judging,) = (plan for plan in writes("/intermediate-")[2:] if "percentile" in plan)
+    assert len(shuffle_widths(judging)) == 1
+    assert values(refresh.read_reports(spark, out)["daily"], "peak") == [5, 6]
