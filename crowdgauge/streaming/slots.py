@@ -10,13 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.functions.timeparts import SLOT_MINUTES, duration
 from crowdgauge.operators.merging import union_weeks
-from crowdgauge.operators.quality import with_delay
 from crowdgauge.operators.readings import floor_time
-from crowdgauge.schemas import BIGINT, COUNTER_COLUMNS, COUNTERS, READINGS, WALL_CLOCK, columns
+from crowdgauge.schemas import (
+    BIGINT,
+    COUNTER_COLUMNS,
+    COUNTERS,
+    READINGS,
+    WALL_CLOCK,
+    WEEK,
+    columns,
+)
+from crowdgauge.shuffles import per_place_lookup
 from crowdgauge.sources.commits import Store
-from crowdgauge.sources.folders import materialize
 from crowdgauge.sources.layers import LayeredTable
-from crowdgauge.sources.store import PartitionedTable, weekly_table
+from crowdgauge.sources.store import InRanges, PartitionedTable, weekly_table
 from crowdgauge.streaming.runner import fold_batches
 
 LATENESS = timedelta(hours=1)
@@ -33,7 +40,9 @@ def _per_slot(rows: DataFrame, *further: Column) -> DataFrame:
     """The last arrival of each slot, the sum of its `arrivals`, and any `further` aggregates."""
     counters = [F.max_by(name, "seq").alias(name) for name in COUNTERS]
     arrivals = F.sum("arrivals").alias("arrivals")
-    return rows.groupBy(*SLOT_KEY).agg(F.max("seq").alias("seq"), *counters, arrivals, *further)
+    # Naming a slot's week and day too spares rows that are dealt by those another shuffle.
+    keys = [*SLOT_KEY, *(name for name in (*WEEK, "day") if name in rows.columns)]
+    return rows.groupBy(*keys).agg(F.max("seq").alias("seq"), *counters, arrivals, *further)
 
 
 def slots_table(store: Store) -> LayeredTable:
@@ -64,38 +73,86 @@ def _closed_slots(store: Store) -> LayeredTable:
     """The slots as they were emitted. Later layers only add to their `late_rows`."""
     schema = columns(SLOTS, late_rows=BIGINT)
     table = weekly_table(store, "final_slots", schema, SLOT_KEY, "slot_start")
-    return LayeredTable(table, lambda rows: _per_slot(rows, F.sum("late_rows").alias("late_rows")))
+    late_rows = F.sum("late_rows").alias("late_rows")
+    return LayeredTable(table, lambda rows: _per_slot(rows, late_rows), unique_in_layer=True)
+
+
+def _ticks(stamps: DataFrame, wait: Column) -> DataFrame:
+    """What each `day` of a place must know of the stamps on its other days: a `seq` and a `ts`.
+
+    A stamp closes the slots that start `wait` or more before it. Where that reaches into another
+    day, that day gets the stamp. Every day before gets only the first stamp that closes all of it.
+    """
+    days = {"day": F.to_date("ts"), "reach": F.to_date(F.col("ts") - wait)}
+    dated = stamps.select("place_id", "seq", "ts").dropna(subset="ts").withColumns(days)
+    firsts = dated.groupBy("place_id", *days).agg(
+        F.struct(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts")).alias("first")
+    )
+    later_days = Window.partitionBy("place_id").orderBy(F.desc("day"))
+    closing = F.min("first").over(later_days.rowsBetween(Window.unboundedPreceding, -1))
+    whole_days = (
+        firsts.selectExpr("place_id", "stack(2, reach, first, day, NULL) AS (day, first)")
+        .groupBy("place_id", "day")
+        .agg(F.min("first").alias("first"))
+        .withColumn("closing", closing)
+        .where("closing IS NOT NULL")
+        .select("place_id", "day", "closing.*")
+    )
+    reaching = dated.where("reach != day").selectExpr("place_id", "reach AS day", "seq", "ts")
+    return whole_days.unionByName(reaching)
 
 
 def fold_final_slots(batch: DataFrame, store: Store, lateness: timedelta) -> None:
-    """Judge a batch row by row, emit the slots that it closes, and keep the others waiting."""
-    waiting = _open_slots(store)
-    buckets = waiting.partitions_of(batch)
-    earlier = waiting.read(buckets)
-    deadline = F.col("slot_start") + duration(timedelta(minutes=SLOT_MINUTES) + lateness)
+    """Judge a batch row by row, emit the slots that it closes, and keep the others waiting.
 
-    clocks = earlier.select(
-        "place_id", F.lit(_BEFORE_ALL_ARRIVALS).alias("seq"), F.col("last_ts").alias("ts")
+    The batch is shuffled once, into the ranges that it is stored in. With its `_ticks`, each day of
+    a place is judged there on its own, so a busy place is spread over many tasks.
+    """
+    waiting, closed = _open_slots(store), _closed_slots(store)
+    buckets = waiting.partitions_of(batch)
+    wait = duration(timedelta(minutes=SLOT_MINUTES) + lateness)
+    deadline = F.col("slot_start") + wait
+
+    # A waiting slot stands for its rows so far, which came in time and before the whole batch.
+    earlier = waiting.read(buckets).withColumnsRenamed({"last_ts": "ts", "arrivals": "waited"})
+    rows = union_weeks(batch.select(*READINGS.fieldNames()), earlier.drop("slot_start", "bucket"))
+    has_waited, n_rows = F.col("waited").isNotNull(), F.coalesce("waited", F.lit(1))
+    turn = F.when(has_waited, _BEFORE_ALL_ARRIVALS).otherwise(F.col("seq"))
+
+    clocks = per_place_lookup(rows.groupBy("place_id").agg(F.max("ts").alias("clock")))
+    clocks = clocks.withColumnRenamed("place_id", "clock_of")
+    still_open = (
+        floor_time(rows, into="slot_start")
+        .join(clocks, F.expr("place_id <=> clock_of"))
+        .where(F.col("clock") < deadline)
+        .withColumn("arrivals", n_rows)
     )
-    arrived = batch.select(*READINGS.fieldNames(), F.lit(True).alias("is_new"))
-    is_late = F.col("ts") + F.col("delay") >= deadline
-    judged = floor_time(with_delay(union_weeks(arrived, clocks)).where("is_new"), into="slot_start")
-    judged = judged.withColumns(
-        {
-            "seq": F.when(~is_late, F.col("seq")),
-            "arrivals": (~is_late).cast("long"),
-            "late_rows": is_late.cast("long"),
-            "last_ts": F.col("ts"),
-        }
+
+    ticks = _ticks(rows.withColumn("seq", turn), wait).withColumn("is_tick", F.lit(True))
+    days = union_weeks(rows.withColumn("day", F.to_date("ts")), ticks)
+    midnight = F.col("day").cast(WALL_CLOCK)
+    dealt = closed.table.dealt(days.withColumn("slot_start", midnight), "place_id", "day")
+    in_turn = Window.partitionBy(*WEEK, "place_id", "day").orderBy("turn")
+    clock, last_clock = (
+        F.max("ts").over(in_turn.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
     )
-    further = map(F.expr, ("zeroifnull(sum(late_rows)) AS late_rows", "max(last_ts) AS last_ts"))
-    is_closed = F.max("last_ts").over(Window.partitionBy("place_id")) >= deadline
-    slots = materialize(
-        _per_slot(union_weeks(judged, earlier), *further).withColumn("is_closed", is_closed)
+    timed = dealt.withColumn("turn", turn).withColumns({"clock": clock, "last_clock": last_clock})
+    is_late = ~has_waited & (F.col("clock") >= deadline)
+    judged = (
+        floor_time(timed.where("is_tick IS NULL"), into="slot_start")
+        .where(F.col("last_clock") >= deadline)
+        .withColumns(
+            {
+                "seq": F.when(~is_late, F.col("seq")),
+                "arrivals": F.when(is_late, 0).otherwise(n_rows),
+                "late_rows": is_late.cast("long"),
+            }
+        )
     )
     with store.change():
-        _closed_slots(store).add(slots.where("is_closed"))
-        waiting.rewrite(buckets, lambda _: slots.where("NOT is_closed"))
+        closed.add(InRanges(closed.resolve(judged)))
+        waiting.rewrite(buckets, lambda _: _per_slot(still_open, F.max("ts").alias("last_ts")))
 
 
 def stream_final_slots(

@@ -63,3 +63,16 @@ def test_a_batch_shuffles_the_counts_of_its_slots_once(spark, out, writes):
     (judging,) = (plan for plan in writes("/intermediate-")[2:] if "percentile" in plan)
     assert len(shuffle_widths(judging)) == 1
     assert values(refresh.read_reports(spark, out)["daily"], "peak") == [5, 6]
+
+
+def test_lateness_is_judged_across_days_and_weeks_without_a_copy_of_the_batch(spark, out, writes):
+    rng = random.Random(3)
+    nights = [at("00:00", days=n // 30 - rng.choice([0, 0, 0, 0, 1, 8])) for n in range(450)]
+    times = [night + timedelta(minutes=rng.randint(-100, 100)) for night in nights]
+    rows = numbered((rng.randint(1, 6), ts, n) for n, ts in enumerate(times))
+    for batch in (rows[:220], rows[220:]):
+        slots.fold_final_slots(frame(spark, "readings", batch), Store(spark, out), slots.LATENESS)
+    tallies = ("occupancy", "arrivals", "late_rows", "waiting_rows")
+    report = values(slots.lateness_report(spark, out), *slots.SLOT_KEY, *tallies)
+    assert report == list(judged_row_by_row(rows))
+    assert not any("entries" in plan for plan in writes("/intermediate-"))
