@@ -12,13 +12,20 @@ from crowdgauge.jobs.levels import history_table
 from crowdgauge.operators import merging
 from crowdgauge.operators.readings import (
     clamp_negatives,
+    dedup_by_week,
     dedup_keep_last,
     latest_per_slot,
     prepare_readings,
 )
-from crowdgauge.schemas import READINGS, WEEK, SchemaError
+from crowdgauge.schemas import READING_KEY, READINGS, WEEK, SchemaError
 from crowdgauge.sources.commits import Store
-from crowdgauge.sources.store import HISTORY_TABLE, PartitionedTable, open_table, weekly_table
+from crowdgauge.sources.store import (
+    HISTORY_TABLE,
+    InRanges,
+    PartitionedTable,
+    open_table,
+    weekly_table,
+)
 from crowdgauge.sources.tables import read_table, read_tables
 from crowdgauge.sources.week_range import ALL_WEEKS, WeekRange
 
@@ -125,7 +132,12 @@ def compact(table: PartitionedTable, week_range: WeekRange = ALL_WEEKS) -> None:
     """Rewrite weeks of raw readings into few files, keeping the last row per place and time."""
     if "seq" not in table.schema.names or "streamed" in table.schema.names:
         raise SchemaError(f"{table.store.root} holds no raw readings")
-    table.rewrite(week_range.choose(table.partitions()), dedup_keep_last)
+
+    def last_rows(stored: DataFrame) -> DataFrame | InRanges:
+        kept = dedup_by_week(stored)
+        return InRanges(kept) if tuple(table.key) == READING_KEY else kept
+
+    table.rewrite(week_range.choose(table.partitions()), last_rows)
 
 
 def week_figures(stored: DataFrame) -> DataFrame:

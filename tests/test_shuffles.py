@@ -76,3 +76,11 @@ def test_lateness_is_judged_across_days_and_weeks_without_a_copy_of_the_batch(sp
     report = values(slots.lateness_report(spark, out), *slots.SLOT_KEY, *tallies)
     assert report == list(judged_row_by_row(rows))
     assert not any("entries" in plan for plan in writes("/intermediate-"))
+
+
+def test_compaction_shuffles_once(spark, out, writes):
+    table = history.raw_table(spark, out)
+    table.append(frame(spark, "readings", [(1, 1, at(), 4), (2, 1, at(), 5)]))
+    history.compact(table)
+    assert [len(shuffle_widths(plan)) for plan in writes("/readings/")] == [1, 1]
+    assert values(table.read(), "occupancy") == [5]
