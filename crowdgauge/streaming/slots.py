@@ -47,7 +47,8 @@ def _per_slot(rows: DataFrame, *further: Column) -> DataFrame:
 
 def slots_table(store: Store) -> LayeredTable:
     """The last arrival of each place and quarter hour, and the number of `arrivals` there."""
-    return LayeredTable(weekly_table(store, "slots", SLOTS, SLOT_KEY, "slot_start"), _per_slot)
+    table = weekly_table(store, "slots", SLOTS, SLOT_KEY, "slot_start")
+    return LayeredTable(table, _per_slot, unique_in_layer=True)
 
 
 def stream_slot_latest(
@@ -57,7 +58,8 @@ def stream_slot_latest(
 
     def fold(batch: DataFrame, store: Store) -> None:
         arrived = floor_time(batch, into="slot_start").withColumn("arrivals", F.lit(1))
-        slots_table(store).add(_per_slot(arrived))
+        slots = slots_table(store)
+        slots.add(InRanges(_per_slot(slots.table.dealt(arrived.select(*SLOTS.fieldNames())))))
 
     return fold_batches(readings, fold, folder, every)
 

@@ -84,3 +84,11 @@ def test_compaction_shuffles_once(spark, out, writes):
     history.compact(table)
     assert [len(shuffle_widths(plan)) for plan in writes("/readings/")] == [1, 1]
     assert values(table.read(), "occupancy") == [5]
+
+
+def test_latest_slots_are_shuffled_once_and_settled_weeks_are_read_as_they_are(spark, out, writes):
+    batches = [mondays(spark, [4, 5])]
+    replay(batches, f"{out}/landed", lambda stream: slots.stream_slot_latest(stream, out))
+    assert [len(shuffle_widths(plan)) for plan in writes("/slots/")] == [1]
+    stored = slots.slots_table(Store(spark, out)).read()
+    assert not shuffle_widths(plan_of(stored)) and values(stored, "occupancy") == [4, 5]
