@@ -38,9 +38,9 @@ def prepare(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 
     The table keeps each slot's `seq`, so the last arrival wins in whichever run it comes.
     """
-    prepared = prepare_readings(read_table(spark, input_dir, "readings"))
+    prepared = prepare_readings(read_table(spark, input_dir, "readings"), by_week=True)
     table = history_table(Store(spark, output_dir), prepared.drop(*WEEK).schema)
-    table.merge(prepared, lambda stored, new: dedup_keep_last(stored.unionByName(new)))
+    table.merge(InRanges(prepared), lambda stored, new: dedup_keep_last(stored.unionByName(new)))
     return table.read().select(*prepared.columns).drop("seq")
 
 

@@ -90,9 +90,9 @@ def with_calendar(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns(calendar_parts("ts", *missing)) if missing else rows
 
 
-def prepare_readings(readings: DataFrame) -> DataFrame:
+def prepare_readings(readings: DataFrame, by_week: bool = False) -> DataFrame:
     """The canonical table: one row per place and slot, with every calendar column."""
-    return with_calendar(clamp_negatives(latest_per_slot(readings)), *CALENDAR_PARTS)
+    return with_calendar(clamp_negatives(latest_per_slot(readings, by_week)), *CALENDAR_PARTS)
 
 
 def reported_slots(readings: DataFrame) -> DataFrame:

@@ -92,3 +92,9 @@ def test_latest_slots_are_shuffled_once_and_settled_weeks_are_read_as_they_are(s
     assert [len(shuffle_widths(plan)) for plan in writes("/slots/")] == [1]
     stored = slots.slots_table(Store(spark, out)).read()
     assert not shuffle_widths(plan_of(stored)) and values(stored, "occupancy") == [4, 5]
+
+
+def test_preparing_shuffles_once_and_derives_the_calendar_after(spark, fifty_tasks, out, writes):
+    assert history.prepare(spark, fifty_tasks, out).count() == 700
+    (plan,) = writes("/readings/")
+    assert shuffle_widths(plan) == [50] and "season" not in plan.split("Exchange")[1]
