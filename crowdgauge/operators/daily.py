@@ -9,6 +9,7 @@ from crowdgauge.functions.rounding import rounded_mean
 from crowdgauge.functions.timeparts import MINUTES_PER_DAY, minute_of_day
 from crowdgauge.operators.cleaning import fence_outliers
 from crowdgauge.operators.readings import with_calendar
+from crowdgauge.shuffles import deal
 
 
 def earliest_peak(value: str) -> Column:
@@ -43,7 +44,7 @@ def cleaned_days(series: DataFrame) -> DataFrame:
 
     Closed days are dropped once they are single rows, which saves sorting all readings by date.
     """
-    return daily_peak_mean(fence_outliers(series.repartition("place_id"))).where("peak > 0")
+    return daily_peak_mean(fence_outliers(deal(series, "place_id"))).where("peak > 0")
 
 
 def annotate_day_stats(series: DataFrame) -> DataFrame:

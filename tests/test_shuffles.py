@@ -65,6 +65,11 @@ def test_a_batch_shuffles_the_counts_of_its_slots_once(spark, out, writes):
     assert values(refresh.read_reports(spark, out)["daily"], "peak") == [5, 6]
 
 
+def test_lookbacks_are_cleaned_in_tasks_of_bounded_size(spark, fifty_tasks):
+    reducing, cleaning = shuffle_widths(plan_of(QUERIES["baseline_profiles"](spark, fifty_tasks)))
+    assert reducing == 50 and cleaning == 200
+
+
 def test_lateness_is_judged_across_days_and_weeks_without_a_copy_of_the_batch(spark, out, writes):
     rng = random.Random(3)
     nights = [at("00:00", days=n // 30 - rng.choice([0, 0, 0, 0, 1, 8])) for n in range(450)]
