@@ -10,9 +10,9 @@ from crowdgauge.operators.readings import slot_series
 from crowdgauge.sources.tables import read_table
 
 
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_series(spark: SparkSession, data_dir: str, by_week: bool = False) -> DataFrame:
     """The stored readings with one count per place and quarter hour."""
-    return slot_series(read_table(spark, data_dir, "readings"))
+    return slot_series(read_table(spark, data_dir, "readings"), by_week)
 
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def baseline_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def baseline_backtest(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
     """The live comparison replayed for every past week: how well the baseline matched."""
-    return baseline.baseline_backtest(read_series(spark, data_dir), weeks)
+    return baseline.baseline_backtest(read_series(spark, data_dir, by_week=True), weeks)
 
 
 def temporal_comparison(spark: SparkSession, data_dir: str, years: Choice = None) -> DataFrame:

@@ -70,6 +70,11 @@ def test_lookbacks_are_cleaned_in_tasks_of_bounded_size(spark, fifty_tasks):
     assert reducing == 50 and cleaning == 200
 
 
+def test_the_backtest_runs_in_tasks_of_bounded_size(spark, fifty_tasks):
+    *of_readings, _ = shuffle_widths(plan_of(QUERIES["baseline_backtest"](spark, fifty_tasks)))
+    assert sorted(of_readings) == [50, 50, 50, 50, 200]
+
+
 def test_lateness_is_judged_across_days_and_weeks_without_a_copy_of_the_batch(spark, out, writes):
     rng = random.Random(3)
     nights = [at("00:00", days=n // 30 - rng.choice([0, 0, 0, 0, 1, 8])) for n in range(450)]
