@@ -74,7 +74,7 @@ def store_weeks(store: Store, readings: DataFrame, file_rows: int | None = None)
     The table has one clamped row per slot, with its `origin`: 'stored' or 'fresh'. A week's files
     each hold a range of places, so the fewer `file_rows`, the less a page for one place reads.
     """
-    _load(store, _with_origin(readings, "stored"), file_rows)
+    _load(store, _with_origin(readings, "stored", by_week=True), file_rows)
 
 
 def file_rows_for_pages(readings: DataFrame) -> int:
@@ -98,22 +98,23 @@ def upsert_readings(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """
     readings, fresh = read_tables(spark, input_dir, "readings", "fresh_readings")
     store = Store(spark, output_dir)
-    _load(store, latest_per_slot(readings).drop("seq").withColumn("action", F.lit("kept")))
+    slots = latest_per_slot(readings, by_week=True).drop("seq")
+    _load(store, slots.withColumn("action", F.lit("kept")))
     _rewrite(store, fresh, lambda stored: merging.upsert(stored, latest_per_slot(fresh)))
     return open_table(store).read().drop(*WEEK)
 
 
-def _with_origin(readings: DataFrame, origin: str) -> DataFrame:
-    slots = clamp_negatives(latest_per_slot(readings).drop("seq"))
+def _with_origin(readings: DataFrame, origin: str, by_week: bool = False) -> DataFrame:
+    slots = clamp_negatives(latest_per_slot(readings, by_week).drop("seq"))
     return slots.withColumn("origin", F.lit(origin))
 
 
 def _load(store: Store, slots: DataFrame, file_rows: int | None = None) -> None:
-    """Give a store without a history these rows, and their levels."""
+    """Give a store without a history these rows, which are dealt by week, and their levels."""
     table = history_table(store, slots.schema, file_rows=file_rows)
     if not table.exists():
         with store.change():
-            table.append(slots)
+            table.append(InRanges(slots))
             table.keep_levels()
 
 

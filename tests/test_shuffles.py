@@ -104,6 +104,11 @@ def test_latest_slots_are_shuffled_once_and_settled_weeks_are_read_as_they_are(s
     assert not shuffle_widths(plan_of(stored)) and values(stored, "occupancy") == [4, 5]
 
 
+def test_a_history_for_pages_is_stored_with_one_shuffle(spark, out, writes):
+    history.store_weeks(Store(spark, out), mondays(spark, [4, 5]))
+    assert [len(shuffle_widths(plan)) for plan in writes("/readings/")] == [1]
+
+
 def test_preparing_shuffles_once_and_derives_the_calendar_after(spark, fifty_tasks, out, writes):
     assert history.prepare(spark, fifty_tasks, out).count() == 700
     (plan,) = writes("/readings/")
