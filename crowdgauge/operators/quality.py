@@ -18,6 +18,7 @@ from crowdgauge.operators.readings import (
     with_centre,
 )
 from crowdgauge.schemas import WEEK
+from crowdgauge.shuffles import deal, deal_ranges
 from crowdgauge.sources.folders import materialize
 
 
@@ -36,8 +37,9 @@ def reading_quality(readings: DataFrame, places: DataFrame) -> DataFrame:
         "conflicts": (F.min(occupancy) < F.max(occupancy)).cast("int"),
         **{name: F.count_if(fault) for name, fault in faults.items()},
     }
+    # Most slots have one row, so summing them up before the shuffle would only fill memory.
     per_place = (
-        floor_time(readings, into="slot_start")
+        deal(floor_time(readings, into="slot_start"), "place_id", "slot_start")
         .groupBy("place_id", "slot_start")
         .agg(
             *[figure.alias(name) for name, figure in per_slot.items()],

@@ -113,3 +113,9 @@ def test_preparing_shuffles_once_and_derives_the_calendar_after(spark, fifty_tas
     assert history.prepare(spark, fifty_tasks, out).count() == 700
     (plan,) = writes("/readings/")
     assert shuffle_widths(plan) == [50] and "season" not in plan.split("Exchange")[1]
+
+
+def test_faults_are_counted_per_slot_only_after_a_sized_shuffle(spark, fifty_tasks):
+    plan = plan_of(QUERIES["reading_quality"](spark, fifty_tasks))
+    assert 50 in shuffle_widths(plan)
+    assert "Aggregate" not in plan.partition("REPARTITION_BY_NUM")[2]
