@@ -33,6 +33,7 @@ from crowdgauge.sources.log_files import (
 )
 from crowdgauge.sources.log_format import line_fault
 from crowdgauge.sources.releases import current_release, publish_table, read_published
+from crowdgauge.sources.store import InRanges
 from crowdgauge.sources.week_range import ALL_WEEKS, Week, WeekRange
 
 IMPORTED = columns(
@@ -90,12 +91,13 @@ def reload_logs(spark: SparkSession, log_dir: str, output_dir: str) -> list[Week
 
     centre_week = ["centre_id", *WEEK]
     affected = present.join(changed, centre_week, "left_semi")
-    fresh = logs.normalize_readings(scan_weekly_logs(spark, log_dir, affected))
+    fresh = logs.normalize_readings(scan_weekly_logs(spark, log_dir, affected), by_week=True)
+    table = imported_table(spark, output_dir)
 
-    def replace(stored: DataFrame) -> DataFrame:
-        return stored.join(changed, centre_week, "left_anti").unionByName(fresh)
+    def replace(stored: DataFrame) -> InRanges:
+        unchanged = table.dealt(stored.join(changed, centre_week, "left_anti"))
+        return InRanges(fresh.unionByName(unchanged))
 
-    table = imported_table(spark, output_dir)
     with table.store.change():
         table.rewrite(weeks, replace)
         table.keep_levels()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.timeparts import epoch_minutes, week_date
 from crowdgauge.operators.readings import clamp_negatives, with_calendar
 from crowdgauge.schemas import COUNTERS, LOGGED_PLACE, READINGS, WEEK
+from crowdgauge.shuffles import deal, deal_ranges
 from crowdgauge.sources import log_format
 
 
@@ -22,14 +23,19 @@ def dated_lines(lines: DataFrame, week_rule: str = "iso") -> DataFrame:
 
 
 def normalize_readings(
-    lines: DataFrame, week_rule: str = "iso", skip_first_row: bool = False, per_file: bool = False
+    lines: DataFrame,
+    week_rule: str = "iso",
+    skip_first_row: bool = False,
+    per_file: bool = False,
+    by_week: bool = False,
 ) -> DataFrame:
     """One reading per centre, logged name and time, with negative occupancy clamped.
 
     Of the lines for one time the last wins, by file name and then position, and it wins whole:
     names that only the earlier lines have vanish. With `per_file`, files don't compete.
     `skip_first_row` and the week rule "first_monday" reproduce older imports, which took line 1
-    for a header and counted weeks from the first Monday of January.
+    for a header and counted weeks from the first Monday of January. With `by_week`, the lines are
+    dealt by ranges of weeks and centres before they are taken apart, as a weekly table stores them.
     """
     if skip_first_row:
         lines = lines.where(F.col("line_no") != 1)
@@ -40,6 +46,8 @@ def normalize_readings(
         .withColumn("rank", F.row_number().over(last_first))
         .where(F.col("rank") == 1)
     )
+    if by_week:
+        winners = deal_ranges(winners, *WEEK, "centre_id")
     columns = ("centre_id", "file_name", "place", "ts", *COUNTERS, *WEEK)
     readings = clamp_negatives(log_format.decode_payload(winners)).select(*columns)
     return with_calendar(readings, "year", "period")

@@ -119,3 +119,10 @@ def test_faults_are_counted_per_slot_only_after_a_sized_shuffle(spark, fifty_tas
     plan = plan_of(QUERIES["reading_quality"](spark, fifty_tasks))
     assert 50 in shuffle_widths(plan)
     assert "Aggregate" not in plan.partition("REPARTITION_BY_NUM")[2]
+
+
+def test_reloaded_lines_are_taken_apart_after_their_last_shuffle(spark, tmp_path, out, writes):
+    logs.reload_logs(spark, log_folder(tmp_path / "logs", 2), out)
+    (plan,) = writes("/readings/")
+    assert "Generate" not in plan.partition("Exchange")[2]
+    assert values(logs.imported_table(spark, out).read(), "occupancy") == [3, 3, 4, 4]
