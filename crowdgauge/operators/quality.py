@@ -151,7 +151,7 @@ def with_delay(readings: DataFrame) -> DataFrame:
     table of carried maxima has at most one row per shuffle partition and is broadcast. All columns
     are stored on the way, so pass only those that are needed.
     """
-    in_ranges = readings.repartitionByRange("place_id", "seq")
+    in_ranges = deal_ranges(readings, "place_id", "seq")
     ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy("place_id").orderBy("range_no").rowsBetween(*before)
@@ -163,7 +163,8 @@ def with_delay(readings: DataFrame) -> DataFrame:
         .dropna()
     )
     clock = F.greatest("ts", "carried", F.max("ts").over(earlier_rows))
-    return ranged.join(F.broadcast(carried), ["place_id", "range_no"], "left").select(
+    dealt = deal(ranged, "place_id", "range_no")
+    return dealt.join(F.broadcast(carried), ["place_id", "range_no"], "left").select(
         *readings.columns, (clock - F.col("ts")).alias("delay")
     )
 
@@ -197,9 +198,10 @@ def lateness_limit_losses(
         F.count_if(F.col("overdue") >= timeparts.duration(timedelta(minutes=limit)))
         for limit in limits
     ]
+    delayed = floor_time(with_delay(readings.select("place_id", "seq", "ts")), into="slot_start")
+    overdue = delayed.withColumn("overdue", F.col("ts") + F.col("delay") - slot_end)
     return (
-        floor_time(with_delay(readings.select("place_id", "seq", "ts")), into="slot_start")
-        .withColumn("overdue", F.col("ts") + F.col("delay") - slot_end)
+        deal(overdue, "place_id", "slot_start")
         .groupBy("place_id", "slot_start")
         .agg(
             F.count("*").alias("n_rows"),

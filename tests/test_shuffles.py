@@ -126,3 +126,9 @@ def test_reloaded_lines_are_taken_apart_after_their_last_shuffle(spark, tmp_path
     (plan,) = writes("/readings/")
     assert "Generate" not in plan.partition("Exchange")[2]
     assert values(logs.imported_table(spark, out).read(), "occupancy") == [3, 3, 4, 4]
+
+
+def test_losses_are_counted_in_tasks_of_bounded_size(spark, fifty_tasks, writes):
+    plan = plan_of(QUERIES["lateness_limit_losses"](spark, fifty_tasks))
+    assert [shuffle_widths(ranging) for ranging in writes("/intermediate-")] == [[50]]
+    assert sum(width >= 50 for width in shuffle_widths(plan)) == 2
