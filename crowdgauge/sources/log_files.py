@@ -12,6 +12,7 @@ before any file is opened. Spark's text source then gets the chosen files, a bat
 from __future__ import annotations
 
 import itertools
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.schemas import WEEK
 from crowdgauge.session import listing_per_core, send_with_tasks
+from crowdgauge.shuffles import task_count
 from crowdgauge.sources.folders import SharedPath, materialize, materialize_parts
 from crowdgauge.sources.log_format import file_partition_columns, is_well_named
 from crowdgauge.sources.week_range import Week
@@ -30,6 +32,8 @@ send_with_tasks(__name__)
 
 SINGLE_CENTRE = 0
 FILES_PER_SCAN = 50_000
+FILES_PER_TASK = 1000
+TEXT_BYTES_PER_TASK = 64 << 20
 FOLDERS_PER_LISTING = 500
 FILE_KEY = ["centre_id", "file_name"]
 
@@ -100,8 +104,9 @@ def scan_weekly_logs(spark: SparkSession, folder: str, files: DataFrame | None =
     """
     files = list_log_files(spark, folder) if files is None else files
     location = F.concat(F.lit(f"{SharedPath(spark, folder).qualified()}/"), "path")
+    is_stray = F.col("iso_year").isNull().alias("is_stray")
     chosen = files.where("length > 0").select(
-        *FILE_KEY, location.alias("location"), F.col("iso_year").isNull().alias("is_stray")
+        *FILE_KEY, location.alias("location"), is_stray, "length"
     )
     if len(few := chosen.limit(FILES_PER_SCAN + 1).collect()) <= FILES_PER_SCAN:
         return _scan(spark, few)
@@ -131,7 +136,8 @@ def number_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Each of these small rows stands for much work, so they must not be merged into few tasks."""
-    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    at_least = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return work.repartition(max(at_least, task_count(work)), *keys)
 
 
 def _without_wildcards(path: str) -> str:
@@ -146,6 +152,9 @@ def _location() -> Column:
 
 def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
     """The lines of at most `FILES_PER_SCAN` files, whose names are thus few enough to broadcast."""
+    # Spark charges 4 MB for opening a file, and so would start a task for every 32 small logs.
+    work = len(files) / FILES_PER_TASK + sum(file.length for file in files) / TEXT_BYTES_PER_TASK
+    tasks = max(math.ceil(work), 2 * spark.sparkContext.defaultParallelism)
 
     def lines(is_stray: bool) -> DataFrame:
         reader = spark.read.options(ignoreCorruptFiles=is_stray, ignoreMissingFiles=is_stray)
@@ -156,7 +165,7 @@ def _scan(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
         )
         with listing_per_core(spark):
             text = reader.text(paths, lineSep="\n").withColumnRenamed("value", "line_text")
-        return text.select(_location(), position.alias("line_no"), "line_text")
+        return text.select(_location(), position.alias("line_no"), "line_text").coalesce(tasks)
 
     names = spark.createDataFrame(pa.Table.from_pylist([file.asDict() for file in files], _NAMES))
     unlisted = F.raise_error(F.concat(F.lit("read under another name than listed: "), "location"))

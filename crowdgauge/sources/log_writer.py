@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.schemas import BIGINT, WALL_CLOCK, columns
 from crowdgauge.session import send_with_tasks
+from crowdgauge.shuffles import deal
 from crowdgauge.sources.commits import Store
 from crowdgauge.sources.folders import OwnFolder, SharedPath, finished_step, materialize
 from crowdgauge.sources.log_files import FILE_KEY, Batches, spread, stored_name
@@ -84,8 +85,7 @@ def _parts(lines: DataFrame, order: str) -> DataFrame:
     text = F.concat(F.replace("line_text", F.lit("\n"), F.lit("\\")), F.lit("\n")).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(order, text)))["text"]
     return (
-        lines.withColumn("part", F.expr(f"{order} div {PART_LINES}"))
-        .repartition(*FILE_KEY, "part")
+        deal(lines.withColumn("part", F.expr(f"{order} div {PART_LINES}")), *FILE_KEY, "part")
         .groupBy(*FILE_KEY, "part")
         .agg(F.array_join(in_order, "").cast("binary").alias("text"))
         .select(path.alias("path"), "part", "text")

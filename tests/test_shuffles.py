@@ -132,3 +132,10 @@ def test_losses_are_counted_in_tasks_of_bounded_size(spark, fifty_tasks, writes)
     plan = plan_of(QUERIES["lateness_limit_losses"](spark, fifty_tasks))
     assert [shuffle_widths(ranging) for ranging in writes("/intermediate-")] == [[50]]
     assert sum(width >= 50 for width in shuffle_widths(plan)) == 2
+
+
+def test_small_logs_share_their_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    lines = scan_weekly_logs(session, log_folder(tmp_path / "logs", 5 * cores))
+    assert lines.count() == 5 * cores and lines.rdd.getNumPartitions() == 2 * cores
