@@ -42,7 +42,7 @@ def normalize_readings(
     rivals = ["centre_id", "ts", *(["file_name"] if per_file else [])]
     last_first = Window.partitionBy(*rivals).orderBy(F.desc("file_name"), F.desc("line_no"))
     winners = (
-        dated_lines(lines, week_rule)
+        deal(dated_lines(lines, week_rule), *rivals)
         .withColumn("rank", F.row_number().over(last_first))
         .where(F.col("rank") == 1)
     )

@@ -139,3 +139,11 @@ def test_small_logs_share_their_tasks(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
     lines = scan_weekly_logs(session, log_folder(tmp_path / "logs", 5 * cores))
     assert lines.count() == 5 * cores and lines.rdd.getNumPartitions() == 2 * cores
+
+
+def test_logs_are_cleaned_in_tasks_of_bounded_size(spark, tmp_path, out, writes, monkeypatch):
+    monkeypatch.setattr(shuffles, "TASK_BYTES", len(LOG_LINE))
+    heatmap = logs.weekday_heatmap(spark, log_folder(tmp_path / "logs", 12), out)
+    (plan,) = writes(out)
+    assert [width >= 12 for width in shuffle_widths(plan)] == [True, True]
+    assert values(heatmap, "people", "n_readings") == [(3, 12), (4, 12)]
